@@ -31,7 +31,8 @@ def encode_position(block: str, row: str, bay: str, tier: str) -> Column:
 
 def parse_position(text: str) -> Column:
     """A position as a struct of ``POSITION_PARTS``; null unless it is a block code and three possible slot numbers."""
-    block, *numbers = (f"split_part({text}, ':', {place})" for place in range(1, len(POSITION_PARTS) + 1))
+    places = range(1, len(POSITION_PARTS) + 1)
+    block, *numbers = (f"substring_index(substring_index({text}, ':', {place}), ':', -1)" for place in places)
     slots = [f"int({number})" for number in numbers]
     in_range = " AND ".join(f"{slot} BETWEEN 1 AND {MAX_SLOT_NUMBER}" for slot in slots)
     parts = ", ".join(f"{value} AS {name}" for value, name in zip([block, *slots], POSITION_PARTS, strict=True))

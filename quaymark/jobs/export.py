@@ -44,5 +44,5 @@ def _records(warehouse: Warehouse, table: Table, folder: str) -> DataFrame:
         records = warehouse.distinct(table).select(csv_record(table).alias("value"))
     else:
         records = warehouse.spark.read.text(f"{folder}/{table.name}").where(f"value != '{','.join(table.columns)}'")
-    record_id = f"bigint(split_part(value, ',', {table.key_length}))"
+    record_id = f"bigint(substring_index(substring_index(value, ',', {table.key_length}), ',', -1))"
     return records.selectExpr(f"'{table.name}' AS table_name", f"{record_id} AS record_id", "value AS csv_record")

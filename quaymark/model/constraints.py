@@ -75,9 +75,6 @@ TEXT_LIMITS = {
 # The tables that foreign keys name, by column. ``date_key`` names a calendar day and any other key a lookup member.
 PARENT_TABLES = {table.id_column: table for table in (PORTS, TERMINALS, VESSELS, CALLS, CONTAINERS)}
 
-# Foreign keys whose parents grow with the traffic.
-GROWING_KEYS = tuple(table.id_column for table in (VESSELS, CALLS, CONTAINERS))
-
 
 def foreign_keys(table: Table) -> list[str]:
     """The columns of ``table`` that refer to another table."""

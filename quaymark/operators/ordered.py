@@ -29,7 +29,7 @@ class Histories:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Histories:
-        """Keys and order columns must not be null, and the last order column must tell a group's rows apart."""
+        """Keys and order columns must not be null. The last order column is an id that only copies of a row share."""
         hot = find_hot_keys(rows, keys, order[-1])
         return cls(_with_slices(rows, keys, order, hot) if hot else rows, keys, order, hot)
 
@@ -37,6 +37,12 @@ class Histories:
     def rows(self) -> DataFrame:
         return self._sliced.drop("_slice")
 
+    def without_copies(self) -> Histories:
+        """Keep one of the rows that share a place in the order. They lie side by side, so this needs no shuffle."""
+        row_id = F.col(self._order[-1])
+        marked = self._sliced.withColumn("_is_copy", F.lag(row_id).over(self._window()).eqNullSafe(row_id))
+        return replace(self, _sliced=marked.where("NOT _is_copy").drop("_is_copy"))
+
     def with_previous(self, name: str, *columns: str) -> Histories:
         """Add a struct of the previous row's ``columns``; null in a group's first row."""
         values = F.struct(*columns)

@@ -50,12 +50,16 @@ def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
     return estimated_bytes(rows) * growth <= setting(rows.sparkSession, BROADCAST_BYTES)
 
 
-def probe(rows: DataFrame, row_id: str, share: float) -> DataFrame:
-    """About ``share`` of the rows, chosen by a hash of their id: repeatable, and pushed below earlier shuffles."""
-    return rows if share >= 1 else rows.where(f"shiftrightunsigned(xxhash64({row_id}), 1) < {int(share * 2**63)}")
+def probe(rows: DataFrame, row_id: str | None, share: float) -> DataFrame:
+    """About ``share`` of the rows. Chosen by a hash of their id, they are repeatable and picked before any shuffle."""
+    if share >= 1:
+        return rows
+    if row_id is None:
+        return rows.sample(share, seed=0)
+    return rows.where(f"shiftrightunsigned(xxhash64({row_id}), 1) < {int(share * 2**63)}")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str | None = None) -> HotKeys | None:
     """The values of ``keys`` with too many rows for one task, if there are any.
 
     Only the hashes of a few keys per task are fetched: any further key holds well under one task's share.

@@ -1,22 +1,20 @@
 """What to expect of an arriving ship: its risk of delay and its time at the berth.
 
-Both are ridge regressions on what is known on arrival. The predictors are categories, so the training calls are first
-collapsed to one weighted row per combination, and the optimizer's many passes run over those instead of the facts.
-Categories are hashed, which gives null and unseen ones no effect rather than no prediction.
+Both are ridge regressions on what is known on arrival. A call is described by traits such as ``port=3``, so the
+training calls collapse to one weighted row per set of traits, and the solver's passes run over those instead of the
+facts. A null or unseen trait simply has no effect, so every call gets a prediction.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.model.tables import TERMINALS, VESSELS
-from quaymark.operators.frames import named, summarise
+from quaymark.operators.frames import summarise
 from quaymark.operators.joins import lookup, with_dimensions
 from quaymark.sources.scratch import Scratch
 from quaymark.sources.warehouse import Warehouse
@@ -41,7 +39,9 @@ _BERTH_PREDICTORS = {
     "port_season": "concat(port_key, '/', pmod(month, 12) div 3)",
     "vessel_weight": "round(2 * log2(deadweight_tonnes))",
 }
-_HASH_BUCKETS = 1 << 15
+
+# Spark's direct solvers take this many features, which is far more traits than the small dimensions give.
+_MOST_TRAITS = 4096
 
 # How strongly each effect is pulled towards none. The pull doesn't grow with the data, so it fades as calls add up.
 _DELAY_PENALTY = 15.0
@@ -50,17 +50,10 @@ _BERTH_PENALTY = 5.0
 
 def delay_risk(warehouse: Warehouse, from_year: int) -> DataFrame:
     """The ``delay_probability`` of each call booked in ``from_year`` or later, learnt from the earlier ones."""
-    model = LogisticRegression(family="binomial")
-    scored = _learn_and_predict(
-        warehouse,
-        from_year,
-        predictors=_DELAY_PREDICTORS,
-        label="if(is_delayed IN (0, 1), is_delayed, NULL)",
-        model=model,
-        penalty=_DELAY_PENALTY,
-        estimate=vector_to_array("probability")[1],
-    )
-    return scored.selectExpr("port_call_id", "is_delayed", "round(estimate, 6) AS delay_probability")
+    model = GeneralizedLinearRegression(family="binomial")
+    label = "if(is_delayed IN (0, 1), is_delayed, NULL)"
+    scored = _learn_and_predict(warehouse, from_year, _DELAY_PREDICTORS, label, model, _DELAY_PENALTY)
+    return scored.selectExpr("port_call_id", "is_delayed", "round(prediction, 6) AS delay_probability")
 
 
 def berth_hours(warehouse: Warehouse, from_year: int) -> DataFrame:
@@ -68,42 +61,25 @@ def berth_hours(warehouse: Warehouse, from_year: int) -> DataFrame:
 
     The model fits the logarithm of the hours, so effects multiply and the prediction is a positive, typical stay.
     """
-    scored = _learn_and_predict(
-        warehouse,
-        from_year,
-        predictors=_BERTH_PREDICTORS,
-        label="ln(at_berth_hours)",
-        model=LinearRegression(solver="l-bfgs"),
-        penalty=_BERTH_PENALTY,
-        estimate=F.col("prediction"),
-    )
-    return scored.selectExpr("port_call_id", "at_berth_hours", "exp(round(estimate, 6)) AS predicted_berth_hours")
+    model = LinearRegression(solver="normal", standardization=False)
+    scored = _learn_and_predict(warehouse, from_year, _BERTH_PREDICTORS, "ln(at_berth_hours)", model, _BERTH_PENALTY)
+    return scored.selectExpr("port_call_id", "at_berth_hours", "exp(round(prediction, 6)) AS predicted_berth_hours")
 
 
 def _learn_and_predict(
-    warehouse: Warehouse,
-    from_year: int,
-    *,
-    predictors: dict[str, str],
-    label: str,
-    model: Estimator,
-    penalty: float,
-    estimate: Column,
+    warehouse: Warehouse, from_year: int, predictors: dict[str, str], label: str, model: Estimator, penalty: float
 ) -> DataFrame:
-    """The later calls with an ``estimate`` of ``label``. If that never varied, or was never seen, it is a constant."""
-    hasher = FeatureHasher(inputCols=list(predictors), outputCol="features", numFeatures=_HASH_BUCKETS)
+    """The later calls with a ``prediction`` of ``label``. If that never varied, or was never seen, it is a constant."""
     past = _arrivals(warehouse, f"year < {from_year} AND {label} IS NOT NULL", predictors)
-    # A classifier needs the two outcomes as separate rows, while a mean is all that least squares needs.
-    cell = [*predictors, "is_delayed"] if isinstance(model, LogisticRegression) else list(predictors)
     coming = _arrivals(warehouse, f"year >= {from_year}", predictors)
     with Scratch(warehouse.spark) as scratch:
-        cells = scratch.keep(summarise(past, cell, label=f"avg({label})", calls="count(*)"))
+        cells = scratch.keep(summarise(past, ["traits"], label=f"avg({label})", calls="count(*)"))
         calls, lowest, highest = cells.selectExpr("sum(calls)", "min(label)", "max(label)").first()
         if lowest == highest:
-            return coming.withColumn("estimate", F.lit(lowest or 0.0))
-        settings = {model.weightCol: "calls", model.regParam: penalty / calls, model.standardization: False}
-        fitted = model.fit(hasher.transform(cells), settings)
-    return fitted.transform(hasher.transform(coming)).withColumn("estimate", estimate)
+            return coming.withColumn("prediction", F.lit(lowest or 0.0))
+        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MOST_TRAITS)
+        fitted = Pipeline(stages=[encoder, model.setWeightCol("calls").setRegParam(penalty / calls)]).fit(cells)
+    return fitted.transform(coming)
 
 
 def _arrivals(warehouse: Warehouse, where: str, predictors: dict[str, str]) -> DataFrame:
@@ -113,5 +89,5 @@ def _arrivals(warehouse: Warehouse, where: str, predictors: dict[str, str]) -> D
         warehouse.table(TERMINALS).select("terminal_key", "crane_count"),
         how="left",
     )
-    categories = {name: f"string({value})" for name, value in predictors.items()}
-    return calls.select("port_call_id", "is_delayed", "at_berth_hours", *named(categories))
+    traits = ", ".join(f"concat('{name}=', string({value}))" for name, value in predictors.items())
+    return calls.selectExpr("port_call_id", "is_delayed", "at_berth_hours", f"array_compact(array({traits})) AS traits")

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from quaymark.functions.conditions import each_match
+from quaymark.functions.conditions import any_of, each_match
 from quaymark.model.constraints import CHECKS, FULLY_REQUIRED, TEXT_LIMITS, failed_checks
 from quaymark.model.requests import FIELD_RULES
 from quaymark.model.tables import REQUESTS, Table
@@ -49,23 +49,24 @@ def null_profile(warehouse: Warehouse, columns: Mapping[Table, Sequence[str]]) -
 def text_lengths(warehouse: Warehouse) -> DataFrame:
     """Per limited text column: its longest value and the number of rows that are too long or empty.
 
-    Only offending values keep their row's id, so the rest collapse before the shuffle and copies still count once.
+    Only offending rows keep their id, so the rest collapse before the shuffle and copies still count once.
     """
     measured = []
     for table, limits in TEXT_LIMITS.items():
-        values = ", ".join(f"'{column}', {limit}, length({column})" for column, limit in limits.items())
-        stacked = warehouse.table(table).selectExpr(
-            table.id_column, f"stack({len(limits)}, {values}) AS (column_name, length_limit, length)"
+        offends = any_of(f"length({column}) NOT BETWEEN 1 AND {limit}" for column, limit in limits.items())
+        rows = warehouse.table(table).selectExpr(f"if({offends}, {table.id_column}, NULL) AS offender", *limits)
+        lengths = summarise(rows, ["offender"], **{column: f"max(length({column}))" for column in limits})
+        values = ", ".join(f"'{table.name}', '{column}', {limit}, {column}" for column, limit in limits.items())
+        measured.append(
+            lengths.selectExpr(f"stack({len(limits)}, {values}) AS (table_name, column_name, length_limit, length)")
         )
-        offender = f"if(length = 0 OR length > length_limit, string({table.id_column}), NULL) AS offender"
-        measured.append(stacked.selectExpr(f"'{table.name}' AS table_name", "*", offender).drop(table.id_column))
     limited = constant_rows(
         warehouse.spark,
         [*COLUMN_KEY, "length_limit"],
         [(table.name, column, limit) for table, limits in TEXT_LIMITS.items() for column, limit in limits.items()],
     )
     return summarise(
-        union_all([limited, *measured]).distinct(),
+        union_all([limited, *measured]),
         limited.columns,
         longest="max(length)",
         too_long_rows="count_if(length > length_limit)",
@@ -103,5 +104,5 @@ def request_field_errors(warehouse: Warehouse) -> DataFrame:
             findings[f"{rule.field} missing"] = f"{rule.applies} AND {rule.field} IS NULL"
     errors = warehouse.table(REQUESTS).select("request_id", each_match(findings).alias("finding")).distinct()
     return errors.selectExpr(
-        "request_id", "split_part(finding, ' ', 1) AS field_name", "split_part(finding, ' ', 2) AS problem"
+        "request_id", "substring_index(finding, ' ', 1) AS field_name", "substring_index(finding, ' ', -1) AS problem"
     )

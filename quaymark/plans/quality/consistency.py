@@ -43,7 +43,7 @@ def cargo_call_mismatches(warehouse: Warehouse) -> DataFrame:
     calls = warehouse.calls().selectExpr("port_call_id", *(f"{key} AS call_{key}" for key in COPIED_KEYS))
     pairs = ", ".join(f"'{key}', bigint({key}), bigint(call_{key})" for key in COPIED_KEYS)
     return (
-        lookup(warehouse.table(MOVEMENTS), calls, "port_call_id", row_id="cargo_movement_id")
+        lookup(warehouse.with_few_copies(MOVEMENTS), calls, "port_call_id", row_id="cargo_movement_id")
         .where(any_of(f"{key} IS DISTINCT FROM call_{key}" for key in COPIED_KEYS))
         .selectExpr(
             "cargo_movement_id",

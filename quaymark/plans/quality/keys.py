@@ -6,12 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quaymark.model.constraints import GROWING_KEYS, PARENT_TABLES, UNIQUE_CODES, foreign_keys
+from quaymark.functions.conditions import any_of
+from quaymark.functions.dates import is_calendar_day
+from quaymark.model.constraints import PARENT_TABLES, UNIQUE_CODES, foreign_keys
 from quaymark.model.tables import DIMENSIONS, FACTS, YARD_TABLES, Table
 from quaymark.operators.frames import summarise, union_all, zero_nulls
-from quaymark.operators.joins import lookup
+from quaymark.operators.joins import flag_known
+from quaymark.operators.skew import fits_broadcast
 from quaymark.plans.quality.columns import COLUMN_KEY, null_profile
-from quaymark.plans.staging.calendar import calendar_days
+from quaymark.sources.scratch import Scratch
 from quaymark.sources.warehouse import Warehouse
 
 _AUDITED_TABLES = (*DIMENSIONS, *FACTS, *YARD_TABLES)
@@ -19,11 +22,9 @@ _FOREIGN_KEYS = {table: foreign_keys(table) for table in _AUDITED_TABLES if fore
 
 
 def known_keys(warehouse: Warehouse, column: str) -> DataFrame:
-    """The distinct values that the foreign key ``column`` may take, in one column of that name."""
+    """The distinct values that a foreign key other than ``date_key`` may take, in one column of that name."""
     if column in PARENT_TABLES:
         return warehouse.distinct(PARENT_TABLES[column]).select(column)
-    if column == "date_key":
-        return calendar_days(warehouse).select(column)
     return warehouse.members(column.removesuffix("_key")).select(column)
 
 
@@ -43,13 +44,41 @@ def duplicate_keys(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def flag_orphans(rows: DataFrame, keys: Sequence[str], warehouse: Warehouse, scratch: Scratch, row_id: str) -> DataFrame:
+    """Add ``<key>_orphan`` for each foreign key of the stored ``rows``: whether it has a value that no parent has.
+
+    Where the parent is large, the few unknown values are found first from the key column alone. Joining those instead
+    spares the wide rows a shuffle per key.
+    """
+    flagged, is_orphan = rows, {}
+    for key in keys:
+        if key == "date_key":
+            is_orphan[key] = f"NOT {is_calendar_day(warehouse.period)}"
+        elif fits_broadcast(parents := known_keys(warehouse, key)):
+            flagged = flag_known(flagged, parents, f"{key}_listed")
+            is_orphan[key] = f"{key} IS NOT NULL AND NOT {key}_listed"
+        else:
+            unknown = scratch.keep(rows.select(key).distinct().join(parents, key, "left_anti"))
+            flagged = flag_known(flagged, unknown, f"{key}_listed", row_id=row_id)
+            is_orphan[key] = f"{key}_listed"
+    return flagged.selectExpr(*rows.columns, *(f"{test} AS {key}_orphan" for key, test in is_orphan.items()))
+
+
 def orphan_rows(warehouse: Warehouse) -> DataFrame:
     """Every foreign key value without a parent, with the table, column and id of the row that holds it."""
-    checks = []
-    for table, columns in _FOREIGN_KEYS.items():
-        checks += [(table, [column]) for column in columns if column in GROWING_KEYS]
-        checks += [(table, [column for column in columns if column not in GROWING_KEYS])]
-    return union_all(_orphans(warehouse, table, columns) for table, columns in checks if columns).distinct()
+    scratch = Scratch(warehouse.spark)
+    findings = []
+    for table, keys in _FOREIGN_KEYS.items():
+        flagged = flag_orphans(warehouse.with_few_copies(table), keys, warehouse, scratch, table.id_column)
+        values = ", ".join(f"'{key}', if({key}_orphan, string({key}), NULL)" for key in keys)
+        findings.append(
+            flagged.where(any_of(f"{key}_orphan" for key in keys)).selectExpr(
+                f"'{table.name}' AS table_name",
+                f"string({table.id_column}) AS record_key",
+                f"stack({len(keys)}, {values}) AS (column_name, key_value)",
+            )
+        )
+    return union_all(findings).where("key_value IS NOT NULL").distinct()
 
 
 def orphan_summary(warehouse: Warehouse, orphans: DataFrame) -> DataFrame:
@@ -57,20 +86,3 @@ def orphan_summary(warehouse: Warehouse, orphans: DataFrame) -> DataFrame:
     checked = null_profile(warehouse, _FOREIGN_KEYS).selectExpr(*COLUMN_KEY, "row_count - null_count AS checked_rows")
     counts = summarise(orphans, COLUMN_KEY, orphan_rows="count(*)", orphan_values="count(DISTINCT key_value)")
     return zero_nulls(checked.join(counts, COLUMN_KEY, "left"), "orphan_rows", "orphan_values")
-
-
-def _orphans(warehouse: Warehouse, table: Table, columns: Sequence[str]) -> DataFrame:
-    """Check several keys of a table in one scan and one join, by stacking them and their parents."""
-    references = warehouse.table(table).unpivot(table.id_column, columns, "column_name", "key_value")
-    key_type = dict(references.dtypes)["key_value"]
-    parents = union_all(
-        known_keys(warehouse, name).selectExpr(f"'{name}' AS column_name", f"cast({name} AS {key_type}) AS key_value")
-        for name in columns
-    )
-    set_values = references.where("key_value IS NOT NULL")
-    return lookup(set_values, parents, parents.columns, "left_anti", row_id=table.id_column).selectExpr(
-        f"'{table.name}' AS table_name",
-        "column_name",
-        f"string({table.id_column}) AS record_key",
-        "string(key_value) AS key_value",
-    )

@@ -7,12 +7,11 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 
 from quaymark.functions.conditions import first_match, mapped
-from quaymark.functions.dates import is_calendar_day
-from quaymark.model.constraints import FULLY_REQUIRED, GROWING_KEYS, failed_checks, foreign_keys
+from quaymark.model.constraints import FULLY_REQUIRED, failed_checks, foreign_keys
 from quaymark.model.tables import CALLS, MOVEMENTS, Table
 from quaymark.operators.frames import summarise, union_all
 from quaymark.operators.joins import flag_known, lookup
-from quaymark.plans.quality.keys import known_keys
+from quaymark.plans.quality.keys import flag_orphans, known_keys
 from quaymark.sources.scratch import Scratch
 from quaymark.sources.warehouse import Warehouse
 
@@ -27,30 +26,20 @@ def screen(
     """Add the ``reason`` to refuse each row, as ``flaw`` or ``flaw:column``; null for a sound row.
 
     ``rows`` is a stored table with a boolean ``malformed``, and ``taken`` holds the keys that they may not use. Foreign
-    keys but the ``unchecked`` are looked up in ``warehouse``. For large parents, the few unknown values are found from
-    the key column alone, so that the wide rows needn't be shuffled.
+    keys but the ``unchecked`` are looked up in ``warehouse``.
     """
     required = table.columns if table in FULLY_REQUIRED else table.key
+    keys = [key for key in foreign_keys(table) if key not in unchecked]
     reasons = {
         "malformed": "malformed",
-        **{f"null_value:{column}": f"{column} IS NULL" for column in required},
+        **{f"null_value:{column}": f"{column} IS NULL" for column in (*required, *keys)},
         **{f"failed_check:{column}": failed for column, failed in failed_checks(table).items()},
         "duplicate_key": "key_is_taken",
+        **{f"missing_parent:{key}": f"{key}_orphan" for key in keys},
     }
-    row_id = f"xxhash64({', '.join(table.columns)})"
-    flagged = flag_known(rows, scratch.measured(taken), "key_is_taken", row_id=row_id)
-    for key in foreign_keys(table):
-        if key in unchecked:
-            continue
-        if key == "date_key":
-            is_unknown = f"NOT {is_calendar_day(warehouse.period)}"
-        elif key in GROWING_KEYS:
-            unknown = lookup(rows.select(key).distinct(), known_keys(warehouse, key), key, "left_anti")
-            flagged = flag_known(flagged, scratch.measured(unknown), is_unknown := f"{key}_unknown", row_id=row_id)
-        else:
-            flagged = flag_known(flagged, known_keys(warehouse, key), f"{key}_known")
-            is_unknown = f"NOT {key}_known"
-        reasons[f"missing_parent:{key}"] = is_unknown
+    row_id = f"xxhash64({', '.join(rows.columns)})"
+    flagged = flag_orphans(rows, keys, warehouse, scratch, row_id)
+    flagged = flag_known(flagged, scratch.measured(taken), "key_is_taken", row_id=row_id)
     return flagged.select(*rows.columns, first_match(reasons).alias("reason"))
 
 

@@ -17,29 +17,23 @@ from quaymark.sources.warehouse import Warehouse
 FISCAL_YEAR_START_MONTH = 10
 
 
-def calendar_days(warehouse: Warehouse) -> DataFrame:
-    """The ``full_date`` and ``date_key`` of every day of the period."""
-    period = warehouse.period
-    return warehouse.spark.range((period.last_day - period.first_day).days + 1, numPartitions=1).selectExpr(
-        f"date_add(DATE '{period.first_day}', int(id)) AS full_date",
-        "year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS date_key",
-    )
-
-
 def date_dimension(warehouse: Warehouse) -> DataFrame:
     """One row per day of the period, with calendar and fiscal periods, the season and the day's holidays.
 
     Holidays that coincide are listed once per name, in the order of their keys.
     """
-    days = calendar_days(warehouse)
-    holidays = holiday_dates(warehouse.members("holiday"), warehouse.period)
+    period = warehouse.period
+    day_numbers = warehouse.spark.range((period.last_day - period.first_day).days + 1, numPartitions=1)
+    days = day_numbers.selectExpr(f"date_add(DATE '{period.first_day}', int(id)) AS full_date")
+    holidays = holiday_dates(warehouse.members("holiday"), period)
     named_days = summarise(
         union_all([days, holidays.selectExpr("full_date", "struct(holiday_key, holiday_name) AS holiday")]),
         ["full_date"],
-        date_key="max(date_key)",
         holidays="array_distinct(sort_array(collect_list(holiday)).holiday_name)",
     )
     columns = {
+        "date_key": "year(full_date) * 10000 + month(full_date) * 100 + day(full_date)",
+        "full_date": "full_date",
         "year": "year(full_date)",
         "quarter": "quarter(full_date)",
         "month": "month(full_date)",
@@ -55,7 +49,7 @@ def date_dimension(warehouse: Warehouse) -> DataFrame:
         "holiday_name": "array_join(holidays, ' | ')",
         "season_name": season_name("month(full_date)"),
     }
-    return named_days.select("date_key", "full_date", *named(columns))
+    return named_days.select(named(columns))
 
 
 def holiday_dates(rules: DataFrame, period: Period) -> DataFrame:

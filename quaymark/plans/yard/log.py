@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from quaymark.functions.conditions import mapped, one_of
 from quaymark.functions.containers import POSITION_PARTS, encode_position, parse_position, status_after
@@ -35,8 +34,9 @@ _HAS_KNOWN_TYPE = one_of("event_type", EVENT_TYPES)
 
 def container_histories(warehouse: Warehouse, *columns: str, where: str = "true") -> Histories:
     """Each container's distinct events in the order in which they happened, with the named ``columns``."""
-    events = warehouse.distinct(EVENTS, "container_number", "event_timestamp", *columns, where=where)
-    return Histories.of(events, ["container_number"], ["event_timestamp", "event_id"])
+    order = ["event_timestamp", "event_id"]
+    events = warehouse.with_few_copies(EVENTS).where(where).select("container_number", *order, *columns)
+    return Histories.of(events, ["container_number"], order).without_copies()
 
 
 def recent_events(warehouse: Warehouse, limit: int = 50) -> DataFrame:
@@ -45,9 +45,11 @@ def recent_events(warehouse: Warehouse, limit: int = 50) -> DataFrame:
     Spark keeps only the best ``limit`` rows per container in each task before it shuffles them, provided that the
     limit is at most ``spark.sql.optimizer.windowGroupLimitThreshold``. So a hot container arrives already cut down.
     """
-    newest_first = Window.partitionBy("container_number").orderBy(F.desc("event_timestamp"), F.desc("event_id"))
-    ranked = warehouse.distinct(EVENTS).withColumn("recency_rank", F.row_number().over(newest_first))
-    return ranked.where(F.col("recency_rank") <= limit)
+    newest_first = "OVER (PARTITION BY container_number ORDER BY event_timestamp DESC, event_id DESC)"
+    ranked = warehouse.with_few_copies(EVENTS).selectExpr(
+        "*", f"dense_rank() {newest_first} AS recency_rank", f"row_number() {newest_first} > rank() {newest_first} AS is_copy"
+    )
+    return ranked.where(f"recency_rank <= {limit:d} AND NOT is_copy").drop("is_copy")
 
 
 def latest_status(events: DataFrame, *, by_event_time: bool = False) -> DataFrame:

@@ -10,6 +10,7 @@ from quaymark.functions.dates import date_key_periods, is_calendar_day, quarter_
 from quaymark.model.period import DEFAULT_PERIOD, Period
 from quaymark.model.tables import CALLS, LOOKUP, LOOKUP_ATTRIBUTES, MOVEMENTS, REPEATING_TABLES, Table
 from quaymark.operators.frames import widen_smallints
+from quaymark.operators.skew import find_hot_keys
 from quaymark.session import in_parallel
 from quaymark.sources.scratch import Scratch
 from quaymark.sources.store import Snapshot, TableStore
@@ -45,12 +46,23 @@ class Warehouse:
             self._opened[table] = widen_smallints(self.snapshot.read(table.name))
         return self._opened[table]
 
+    def may_repeat(self, table: Table) -> bool:
+        return table in REPEATING_TABLES and table.name not in self._unique
+
+    def with_few_copies(self, table: Table) -> DataFrame:
+        """The rows for a plan that drops copies within a shuffle it needs anyway.
+
+        They are the stored rows, unless one of them comes so often that its copies would swamp a task.
+        """
+        flooded = self.may_repeat(table) and find_hot_keys(self.table(table), [table.id_column])
+        return self.distinct(table) if flooded else self.table(table)
+
     def distinct(self, table: Table, *columns: str, where: str = "true") -> DataFrame:
         """Each row that meets ``where`` once, with its id and ``columns``, or with all columns if none are named."""
         rows = self.table(table).where(where)
         if columns:
             rows = rows.selectExpr(table.id_column, *columns)
-        if table not in REPEATING_TABLES or table.name in self._unique:
+        if not self.may_repeat(table):
             return rows
         # Grouping by id lets Spark prune unused columns, but it would sort rather than hash rows that carry text.
         has_text = any(data_type == "string" for _, data_type in rows.dtypes)
@@ -83,7 +95,7 @@ class Warehouse:
 
     def deduplicated(self, scratch: Scratch, *tables: Table) -> Warehouse:
         """This warehouse with the copies in ``tables`` dropped once and for all, for a job that runs many plans."""
-        pending = {table: self.distinct(table) for table in tables if table.name not in self._unique}
+        pending = {table: self.distinct(table) for table in tables if self.may_repeat(table)}
         return self.with_unique_tables(in_parallel(self.spark, scratch.keep, pending))
 
     def _dated(self, table: Table, where: str) -> DataFrame:
