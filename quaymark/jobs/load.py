@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quaymark.jobs.append import DELIVERY_LEDGER, ROLLED_BACK_LINES
 from quaymark.jobs.export import exported_folder
 from quaymark.model.period import DEFAULT_PERIOD, Period
 from quaymark.model.tables import CALLS, FACTS, LOOKUP, LOOKUP_ATTRIBUTES, MOVEMENTS, PORTS, TERMINALS, VESSELS, Table
@@ -58,6 +59,8 @@ def load_tables(changes: Transaction, csv_dir: str, options: LoadOptions) -> Non
     if not Location(spark, csv_dir).exists():
         raise FileNotFoundError(f"there is no folder {csv_dir} to load from")
     folder = exported_folder(spark, csv_dir)
+    # The facts that deliveries brought go with the old warehouse, so those deliveries may be appended again.
+    changes.forget(DELIVERY_LEDGER, ROLLED_BACK_LINES)
     changes.notes[PERIOD_NOTE] = [options.period.first_year, options.period.last_year]
     changes.notes[UNIQUE_TABLES_NOTE] = [table.name for table in FACTS]
     with Scratch(spark) as scratch:

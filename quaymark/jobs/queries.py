@@ -104,9 +104,8 @@ def container_log_append(spark: SparkSession, data_dir: str, target: str | None
 def container_gate_in_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Serve the gate-ins, and return the containers that entered. A returning one only changes status and place."""
     served = _serve(spark, data_dir, target, GATE_IN)
-    entered = summarise(
-        served.read(ACCEPTED_REQUESTS), ["container_number"], is_new="any(stored_status IS NULL)", gate_ins="count(*)"
-    )
+    gate_ins = _of_endpoint(served, ACCEPTED_REQUESTS, GATE_IN)
+    entered = summarise(gate_ins, ["container_number"], is_new="any(stored_status IS NULL)", gate_ins="count(*)")
     return _master(served).join(entered, "container_number")
 
 
@@ -114,15 +113,16 @@ def container_move_apply(spark: SparkSession, data_dir: str, target: str | None
     """Serve the yard moves, and return each one's outcome with the positions that it went from and to."""
     served = _serve(spark, data_dir, target, MOVE)
     keys = ("request_id", "container_number")
-    moved = served.read(REQUEST_LOG).selectExpr(*keys, f"'{ACCEPTED}' AS outcome", "from_position", "to_position")
-    return union_all([moved, served.read(REFUSED_REQUESTS).select(*keys, "outcome")])
+    logged, refused = (_of_endpoint(served, name, MOVE) for name in (REQUEST_LOG, REFUSED_REQUESTS))
+    moved = logged.selectExpr(*keys, f"'{ACCEPTED}' AS outcome", "from_position", "to_position")
+    return union_all([moved, refused.select(*keys, "outcome")])
 
 
 def container_event_apply(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Serve the lifecycle events, and return the status before and after of each container that had one."""
     served = _serve(spark, data_dir, target, EVENT)
     applied = summarise(
-        served.read(ACCEPTED_REQUESTS),
+        _of_endpoint(served, ACCEPTED_REQUESTS, EVENT),
         ["container_number"],
         previous_status="min_by(stored_status, request_id)",
         last_request_id="max(request_id)",
@@ -148,5 +148,9 @@ def _serve(spark: SparkSession, data_dir: str, target: str | None, endpoint: str
     return yard_service.apply_requests(store, warehouse.distinct(REQUESTS), endpoint)
 
 
+def _of_endpoint(snapshot: Snapshot, name: str, endpoint: str) -> DataFrame:
+    return snapshot.read(name).where(f"endpoint = '{endpoint}'")
+
+
 def _master(snapshot: Snapshot) -> DataFrame:
     return Warehouse(snapshot).table(CONTAINERS).select(*RECORD_COLUMNS)

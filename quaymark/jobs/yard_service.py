@@ -20,7 +20,7 @@ VALID_REQUESTS, INVALID_REQUESTS = "valid_requests", "invalid_requests"
 ACCEPTED_REQUESTS, REFUSED_REQUESTS = "accepted_requests", "refused_requests"
 ACCEPTED_RESERVATIONS, REFUSED_RESERVATIONS = "accepted_reservations", "refused_reservations"
 
-# The log entries that requests gave, with their ``request_id``. The same files are part of the event log.
+# The log entries that requests gave, with their request's id and endpoint. The same files are part of the event log.
 REQUEST_LOG = "request_log"
 
 _LAST_EVENT_ID_NOTE = "last_event_id"

@@ -54,19 +54,17 @@ def date_dimension(warehouse: Warehouse) -> DataFrame:
 
 def holiday_dates(rules: DataFrame, period: Period) -> DataFrame:
     """The day of each holiday rule in each year. Incomplete rules and days that don't exist give no row."""
-    day_of_month = f"""CASE
-        WHEN holiday_day IS NOT NULL THEN holiday_day
-        WHEN holiday_weekday NOT BETWEEN 1 AND 7 THEN NULL
-        WHEN holiday_nth = {LAST} THEN day(month_end) - pmod(weekday(month_end) + 1 - holiday_weekday, 7)
-        ELSE 1 + pmod(holiday_weekday - 1 - weekday(month_start), 7) + 7 * (holiday_nth - 1)
+    falls_on_day = f"""CASE
+        WHEN holiday_day IS NOT NULL THEN day(full_date) = holiday_day
+        WHEN weekday(full_date) + 1 = holiday_weekday THEN
+            if(holiday_nth = {LAST}, full_date + 7 > last_day(full_date), (day(full_date) + 6) div 7 = holiday_nth)
     END"""
-    month = "if(holiday_month BETWEEN 1 AND 12, holiday_month, NULL)"
     return (
         for_each_year(rules, period)
-        .selectExpr("*", f"make_date(year, {month}, 1) AS month_start", "last_day(month_start) AS month_end")
-        .withColumn("day_of_month", F.expr(day_of_month))
-        .where("day_of_month BETWEEN 1 AND day(month_end)")
-        .selectExpr("holiday_key", "holiday_name", "date_add(month_start, day_of_month - 1) AS full_date")
+        .selectExpr("*", "make_date(year, if(holiday_month BETWEEN 1 AND 12, holiday_month, NULL), 1) AS month_start")
+        .selectExpr("*", "explode(sequence(month_start, last_day(month_start))) AS full_date")
+        .where(falls_on_day)
+        .select("holiday_key", "holiday_name", "full_date")
     )
 
 

@@ -76,6 +76,7 @@ def log_entries(accepted: DataFrame) -> DataFrame:
     """The log entry of each judged and accepted request. A move starts where the container's previous move ended."""
     moves = accepted.where(f"endpoint = '{MOVE}'").select(
         "request_id",
+        "endpoint",
         "container_number",
         "port_call_id",
         "operator",
@@ -84,7 +85,7 @@ def log_entries(accepted: DataFrame) -> DataFrame:
         encode_position(*REQUESTED_POSITION).alias("to_position"),
     )
     chained = Histories.of(moves, ["container_number"], ["request_id"]).with_previous("previous", "to_position").rows
-    common = ("request_id", "container_number", "operator", "received_at AS created_at")
+    common = ("request_id", "endpoint", "container_number", "operator", "received_at AS created_at")
     on_receipt = "received_at AS event_timestamp"
     entries = [
         accepted.where(f"endpoint = '{GATE_IN}'").selectExpr(*common, on_receipt, "'gate-in' AS event_type"),
@@ -100,4 +101,4 @@ def log_entries(accepted: DataFrame) -> DataFrame:
             *common, "event_timestamp", "event_type", "port_call_id", "from_position", "to_position"
         ),
     ]
-    return union_all(entries).select(*LOG_ENTRY_COLUMNS)
+    return union_all(entries).select(*LOG_ENTRY_COLUMNS, "endpoint")

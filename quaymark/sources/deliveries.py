@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quaymark.functions.conditions import literal
-from quaymark.model.tables import DELIVERY_LINES, FACTS, Table
+from quaymark.model.tables import DELIVERY_LINES, FACTS, Table, schema_text
 from quaymark.operators.frames import summarise
 from quaymark.operators.joins import lookup
 from quaymark.operators.ordered import Histories
@@ -27,7 +28,7 @@ _HEADER_NAMES = "transform(split(lower(line_text), ','), name -> trim(name))"
 def read_delivery_folders(spark: SparkSession, root: str, scratch: Scratch) -> DataFrame:
     """The numbered lines of all files ``<root>/<delivery id>/<table>.csv``."""
     lines = spark.read.text(f"{root}/*/*.csv").selectExpr(
-        "bigint(split_part(_metadata.file_path, '/', -2)) AS delivery_id",
+        "bigint(substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)) AS delivery_id",
         "left(_metadata.file_name, length(_metadata.file_name) - length('.csv')) AS file_stem",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
@@ -54,24 +55,21 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
         .selectExpr("delivery_id", "size(names) AS width", f"array({places}) AS places")
     )
     bound = lookup(own.where("line_no != 1"), headers, "delivery_id", "left", row_id="line_no")
-    fields, values = [], []
-    for index, (column, data_type) in enumerate(table.types.items()):
-        omitted = "'0'" if column in table.measures else "''"
-        spelling = rf"""r'\A("?)({_SPELLINGS[data_type.partition("(")[0]]})\1\z'"""
-        fields.append(f"coalesce(get(fields, places[{index}] - 1), {omitted}) AS {column}_text")
-        values.append(f"""if({column}_text RLIKE {spelling},
-            try_cast(replace({column}_text, '"') AS {data_type}), NULL) AS {column}""")
-    fits = " AND ".join(f"""({column} IS NOT NULL OR {column}_text IN ('', '""'))""" for column in table.columns)
+    in_table_order = ", ".join(
+        f"coalesce(get(fields, places[{index}] - 1), '{'0' if column in table.measures else ''}')"
+        for index, column in enumerate(table.columns)
+    )
+    well_spelt = F.expr("size(fields) = width") & F.col("record").rlike(_record_pattern(table))
+    schema = schema_text({**table.types, "unreadable": "string"})
+    typed = F.from_csv(F.when(well_spelt, F.col("record")), schema, {"columnNameOfCorruptRecord": "unreadable"})
     return (
-        bound.selectExpr("*", "split(line_text, ',') AS fields")
-        .selectExpr("*", *fields)
-        .selectExpr("*", *values)
-        .selectExpr("*", f"(size(fields) = width AND {fits}) IS NOT TRUE AS malformed")
+        bound.selectExpr("*", "split(line_text, ',') AS fields", f"concat_ws(',', {in_table_order}) AS record")
+        .withColumn("typed", typed)
         .selectExpr(
             "delivery_id",
             "line_no",
-            "malformed",
-            *(f"if(malformed, NULL, {column}) AS {column}" for column in table.columns),
+            "typed IS NULL OR typed.unreadable IS NOT NULL AS malformed",
+            *(f"if(malformed, NULL, typed.{column}) AS {column}" for column in table.columns),
             "if(malformed, line_text, NULL) AS line_text",
         )
     )
@@ -103,5 +101,11 @@ def describe_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def _record_pattern(table: Table) -> str:
+    """A whole line in the table's column order, in which any field may be quoted or empty."""
+    spellings = (_SPELLINGS[data_type.partition("(")[0]] for data_type in table.types.values())
+    return r"\A" + ",".join(f'({spelling}|"({spelling})?")?' for spelling in spellings) + r"\z"
+
+
 def _column_names(table: Table) -> str:
     return f"array({', '.join(map(literal, table.columns))})"

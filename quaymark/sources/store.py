@@ -8,6 +8,7 @@ that stops half way has changed nothing. Published files are never rewritten or
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -22,6 +23,7 @@ from quaymark.session import in_parallel
 from quaymark.sources.files import Location, OwnFolder
 
 VERSIONS_FOLDER = "_versions"
+DATA_FOLDER = "data"
 
 # An upserted table is rewritten as one part when it would have more parts than this.
 MAX_UPSERT_PARTS = 8
@@ -136,12 +138,17 @@ class Transaction:
         """Rewrite a table that has gathered many parts as one."""
         self.replace(name, self.write(self.after.read(name)))
 
+    def forget(self, *names: str) -> None:
+        """Leave tables out of the next version. Their files stay."""
+        for name in names:
+            self.tables.pop(name, None)
+
 
 class TableStore:
     """The versioned tables under ``root``.
 
-    Until its first version is published, a store shows the tables of ``origin`` or else the ``<table>.parquet`` files
-    and folders in ``root``. Later versions refer to those where they lie instead of copying them.
+    A store starts out with the tables of ``origin``, and it also shows any ``<table>.parquet`` files and folders in
+    ``root``. Its versions refer to those where they lie instead of copying them.
     """
 
     def __init__(self, spark: SparkSession, root: str, origin: str | None = None) -> None:
@@ -151,13 +158,16 @@ class TableStore:
 
     def snapshot(self) -> Snapshot:
         """The newest version."""
-        versions = self.root / VERSIONS_FOLDER
-        newest = max((name for name in versions.names() if name.endswith(".json")), default=None)
-        if newest is None:
-            return self._first_snapshot()
-        listing = json.loads((versions / newest).read_text())
-        tables = {name: StoredTable(**table) for name, table in listing["tables"].items()}
-        return Snapshot(self.spark, listing["version"], tables, listing["notes"])
+        version = self._newest_version()
+        tables, notes = {}, {}
+        if version:
+            listing = json.loads(self._version_file(version).read_text())
+            tables = {name: StoredTable(**table) for name, table in listing["tables"].items()}
+            notes = listing["notes"]
+        elif self._origin is not None:
+            start = TableStore(self.spark, self._origin).snapshot()
+            tables, notes = start.tables, start.notes
+        return Snapshot(self.spark, version, {**self._plain_tables(), **tables}, notes)
 
     def read(self, name: str) -> DataFrame:
         """A table of the newest version."""
@@ -167,7 +177,7 @@ class TableStore:
     def transaction(self) -> Iterator[Transaction]:
         """Publish the block's changes as the next version, unless it raises or changes nothing."""
         before = self.snapshot()
-        folder = OwnFolder(self.spark, str(self.root), f"v{before.version + 1}")
+        folder = OwnFolder(self.spark, f"{self.root}/{DATA_FOLDER}", f"v{before.version + 1}")
         changes = Transaction(before, folder)
         try:
             yield changes
@@ -185,19 +195,27 @@ class TableStore:
 
     def _publish(self, snapshot: Snapshot) -> None:
         tables = {name: asdict(table) for name, table in snapshot.tables.items()}
-        listing = {"version": snapshot.version, "tables": tables, "notes": snapshot.notes}
-        (self.root / f"{VERSIONS_FOLDER}/{snapshot.version:012d}.json").create_text(json.dumps(listing, indent=1))
+        listing = json.dumps({"tables": tables, "notes": snapshot.notes}, indent=1)
+        self._version_file(snapshot.version).create_text(listing)
+
+    def _version_file(self, version: int) -> Location:
+        return self.root / f"{VERSIONS_FOLDER}/{version:012d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions count up from 1 without gaps, so a search finds the last without listing a stream's many files."""
+        beyond = 1
+        while self._version_file(beyond).exists():
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unknown, True, key=lambda version: not self._version_file(version).exists())
 
-    def _first_snapshot(self) -> Snapshot:
-        if self._origin is not None:
-            return replace(TableStore(self.spark, self._origin).snapshot(), version=0)
+    def _plain_tables(self) -> dict[str, StoredTable]:
         present = set(self.root.names())
-        tables = {
+        return {
             table.name: StoredTable(table.types, [f"{self.root}/{table.name}.parquet"])
             for table in ALL_TABLES
             if f"{table.name}.parquet" in present
         }
-        return Snapshot(self.spark, tables=tables)
 
 
 def _apply_updates(base: DataFrame, updates: Sequence[DataFrame], key: list[str]) -> DataFrame:

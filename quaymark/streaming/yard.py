@@ -23,6 +23,7 @@ CONTAINER_EFFECTS, WAITING_EFFECTS = "container_effects", "waiting_effects"
 LIVE_OCCUPANCY = "live_block_occupancy"
 
 _NUMBER = "container_number"
+_COUNTED_MASTER_NOTE = "live_occupancy_inputs"
 
 
 @dataclass(frozen=True)
@@ -55,12 +56,13 @@ def start_container_state(feed: Feed) -> StreamingQuery:
 def start_yard_occupancy(feed: Feed) -> StreamingQuery:
     """Do the work of ``start_container_state`` and keep ``live_block_occupancy`` in step with the master.
 
-    Only the first batch counts the whole master. Later ones add what the containers they touch have changed.
+    A batch only adds what the containers it touches have changed. The whole master is counted at the start, and again
+    if another job has changed it.
     """
 
     def update(batch: DataFrame, changes: Transaction) -> None:
         changed = _update_master(feed, batch, changes)
-        if LIVE_OCCUPANCY in changes.before:
+        if changes.notes.get(_COUNTED_MASTER_NOTE) == changes.before.tables[CONTAINERS.name].paths:
             parts = [
                 changes.before.read(LIVE_OCCUPANCY).select(*BLOCK_KEY, "occupied").distinct(),
                 occupancy.block_counts(changed.after),
@@ -71,6 +73,7 @@ def start_yard_occupancy(feed: Feed) -> StreamingQuery:
             counts = occupancy.block_counts(changes.after.read(CONTAINERS.name))
         blocks = occupancy.open_blocks(feed.still_tables())
         changes.replace_all({LIVE_OCCUPANCY: occupancy.block_occupancy(blocks, counts)})
+        changes.notes[_COUNTED_MASTER_NOTE] = changes.tables[CONTAINERS.name].paths
 
     return feed.start("container_state", feed.distinct(REQUESTS), update)
 
