@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from quaymark.model.tables import CALLS, CONTAINERS, LOOKUP, PORTS, REQUESTS, TERMINALS
 from quaymark.model.vocabulary import STATUS_AFTER_EVENT
 
@@ -47,7 +49,7 @@ def _is_valid(request: dict, tables: dict) -> bool:
         "container": [
             length("iso_type_code") == 4,
             request["size_feet"] in (20, 40, 45, 48),
-            (request["cargo_value_usd"] or 0) >= 0,
+            Decimal(request["cargo_value_usd"] or 0) >= 0,
             known(PORTS) and known(TERMINALS) and request["carrier_key"] in carriers,
         ],
         "position": [
@@ -69,7 +71,7 @@ def _new_container(number: str, request: dict) -> dict:
         "container_number": number,
         **{name: request[name] for name in ("iso_type_code", "size_feet", "carrier_key")},
         **{name: bool(request[name]) for name in ("is_hazardous", "is_reefer")},
-        "cargo_value_usd": request["cargo_value_usd"] or 0,
+        "cargo_value_usd": Decimal(request["cargo_value_usd"] or 0),
         "created_at": request["received_at"],
     }
 
