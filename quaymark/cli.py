@@ -12,13 +12,17 @@ from typing import get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymark.jobs.append import append_deliveries
+from quaymark.jobs.audit import audit_everything
 from quaymark.jobs.export import export_csv, exported_folder
 from quaymark.jobs.load import LoadOptions, full_refresh
 from quaymark.jobs.monthly_totals import refresh_monthly_totals
-from quaymark.jobs.publish import publish_marts
+from quaymark.jobs.publish import publish_marts, publish_report
 from quaymark.jobs.scorecard import load_to_scorecard
+from quaymark.jobs.yard_service import apply_requests, request_outcomes, take_in_reservations
 from quaymark.model.holidays import NATIONAL_HOLIDAYS
 from quaymark.model.period import DEFAULT_PERIOD, Period
+from quaymark.model.tables import REQUESTS, RESERVATIONS, YARD_TABLES, Table, schema_text
+from quaymark.model.vocabulary import ENDPOINTS
 from quaymark.plans.marts.catalog import ALL_MARTS
 from quaymark.queries import QUERIES
 from quaymark.session import start_session
@@ -42,6 +46,8 @@ STREAMS = {
     "yard-occupancy": yard.start_yard_occupancy,
 }
 
+_YARD_TABLES = {table.name: table for table in YARD_TABLES}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -96,6 +102,39 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish_marts(Warehouse.open(spark, args.data), TableStore(spark, args.data), ALL_MARTS)
 
 
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the answers to the seven standing questions in the warehouse."""
+    return publish_report(Warehouse.open(spark, args.data), TableStore(spark, args.data))
+
+
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the findings of all audits in the warehouse."""
+    return audit_everything(Warehouse.open(spark, args.data), TableStore(spark, args.data))
+
+
+def _serve(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply files of gate-ins, moves and events to the container master and its log."""
+    return request_outcomes(apply_requests(TableStore(spark, args.data), _feed(spark, args, REQUESTS), args.endpoint))
+
+
+def _reserve(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check files of maintenance reservations and add the sound ones."""
+    filed = take_in_reservations(TableStore(spark, args.data), _feed(spark, args, RESERVATIONS))
+    return filed.groupBy("outcome").count()
+
+
+def _import(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace one yard table, such as the blocks, by the rows of some files. They aren't checked; see audit."""
+    with TableStore(spark, args.data).transaction() as changes:
+        changes.replace(args.table, changes.write(_feed(spark, args, _YARD_TABLES[args.table])))
+    return changes.after.read(args.table).groupBy().count()
+
+
+def _feed(spark: SparkSession, args: Namespace, table: Table) -> DataFrame:
+    reader = spark.read.schema(schema_text(table.types)).option("mode", "FAILFAST")
+    return reader.load(args.feed, format=args.feed_format).distinct()
+
+
 def _totals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge newly appended facts into the monthly totals."""
     return refresh_monthly_totals(TableStore(spark, args.data))
@@ -140,7 +179,16 @@ def _parser() -> ArgumentParser:
     command("append", _append).add_argument("deliveries")
     command("export", _export).add_argument("target")
     command("publish", _publish)
+    command("report", _report)
+    command("audit", _audit)
     command("totals", _totals)
+    serve = command("serve", _serve)
+    serve.add_argument("--endpoint", choices=ENDPOINTS, help="serve only this kind of request")
+    bring_in = command("import", _import)
+    bring_in.add_argument("table", choices=_YARD_TABLES)
+    for intake in (serve, command("reserve", _reserve), bring_in):
+        intake.add_argument("feed", help="a file or a folder of files")
+        intake.add_argument("--feed-format", choices=("parquet", "json"), default="parquet")
     follow = command("follow", _follow)
     follow.add_argument("job", choices=STREAMS)
     follow.add_argument("--target", required=True, help="where the job keeps its tables and its progress")
@@ -156,7 +204,7 @@ def _summary(function: Callable) -> str:
 
 
 def _options(query: Callable, assignments: Sequence[str]) -> dict[str, object]:
-    """Keyword arguments from ``name=value`` texts: ISO dates and times where the query takes them, else JSON or text."""
+    """Keyword arguments from ``name=value`` texts: ISO dates and times where those are due, else JSON or text."""
     hints = get_type_hints(query)
     options = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):

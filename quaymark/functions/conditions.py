@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def literal(value: Constant) -> str:
     return "NULL" if value is None else str(value)
 
 
+def as_list(choice: Constant | Collection[Constant]) -> list[Constant]:
+    """An option that takes one value or several, as a list."""
+    return [choice] if isinstance(choice, Constant) else list(choice)
+
+
 def one_of(column: str, values: Iterable[Constant]) -> str:
     """The SQL condition that ``column`` holds one of ``values``."""
     return f"{column} IN ({', '.join(map(literal, values))})"

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quaymark.functions.conditions import mapped, one_of
+from quaymark.functions.conditions import as_list, mapped, one_of
 from quaymark.model.vocabulary import ABSENT_STATUSES, EXIT_EVENTS, MAX_SLOT_NUMBER, STATUS_AFTER_EVENT
 
 # SQL conditions on a master row and on a log entry.
@@ -19,6 +21,13 @@ REQUESTED_POSITION = ("to_block", "to_row", "to_bay", "to_tier")
 _POSITION_PATTERN = r"\A[^:]{1,10}(:[0-9]{1,5}){3}\z"
 
 
+def has_number(numbers: str | Collection[str] | None) -> Column:
+    """The condition that a row is about one of the containers ``numbers``, whatever their case. None means all."""
+    if numbers is None:
+        return F.lit(True)
+    return F.col("container_number").isin([number.upper() for number in as_list(numbers)])
+
+
 def status_after(event_type: str) -> Column:
     """The status that an event of this type gives; null for an unknown type."""
     return mapped(event_type, STATUS_AFTER_EVENT)

@@ -23,7 +23,7 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def is_calendar_day(period: Period) -> str:
-    """The SQL condition that ``date_key`` is a real day of the period. It needs no join and its range is pushed down."""
+    """The SQL condition that ``date_key`` is a real day of the period. It needs no join and can be pushed down."""
     year, month, day = "int(date_key div 10000)", "int(date_key div 100 % 100)", "date_key % 100"
     return f"""(
         date_key >= {period.first_year}0101 AND date_key <= {period.last_year}1231 AND

@@ -30,7 +30,7 @@ def scan_deliveries(store: TableStore, lines: DataFrame, table: Table) -> DataFr
 
 
 def append_deliveries(store: TableStore, lines: DataFrame) -> DataFrame:
-    """Add the sound deliveries in ``lines`` to the warehouse in ``store``, and return the ledger of all outcomes so far.
+    """Add the sound deliveries in ``lines`` to the warehouse in ``store``, and return the ledger of all outcomes.
 
     Stored rows aren't touched. A flawed delivery adds nothing, and its lines are kept in ``rolled_back_lines``. A
     delivery that is in the ledger is never looked at again, so a corrected one needs a new id.
@@ -48,7 +48,7 @@ def append_deliveries(store: TableStore, lines: DataFrame) -> DataFrame:
             ids = committed.read(spark).select("delivery_id")
             for table, rows in parsed.items():
                 sound = lookup(rows, ids, "delivery_id", "left_semi", row_id="line_no")
-                additions[table.name] = sound.select(*table.columns)
+                additions[table.name] = sound.select(*table.columns).sortWithinPartitions(*table.file_order)
         if rolled_back.paths:
             reasons = rolled_back.read(spark).select("delivery_id", "outcome")
             additions[ROLLED_BACK_LINES] = lookup(lines, reasons, "delivery_id", row_id="line_no")

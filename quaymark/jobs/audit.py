@@ -23,6 +23,8 @@ AUDITS = {
     "implausible_cargo": (consistency.implausible_cargo, "1"),
     "cargo_call_mismatches": (consistency.cargo_call_mismatches, "1"),
     "contradicted_call_columns": (consistency.contradicted_call_columns, "1"),
+    "dimension_mismatches": (consistency.dimension_mismatches, "1"),
+    "vessel_overlaps": (consistency.vessel_overlaps, "1"),
     "master_log_drift": (consistency.master_log_drift, "1"),
     "position_chain_breaks": (consistency.position_chain_breaks, "1"),
 }

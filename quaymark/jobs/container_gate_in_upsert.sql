@@ -1,6 +1,7 @@
 WITH entries AS (
     SELECT
-        container_number, arg_max((port_key, terminal_key), request_id) AS place, NOT is_stored AS is_new, count(*) AS gate_ins
+        container_number, arg_max((port_key, terminal_key), request_id) AS place, NOT is_stored AS is_new,
+        count(*) AS gate_ins
     FROM {{accepted_requests}}
     WHERE endpoint = 'container'
     GROUP BY ALL

@@ -8,6 +8,7 @@ WITH records(table_name, record_id, fields) AS (
     FROM (SELECT COLUMNS(*)::VARCHAR FROM fact_cargo_movements)
 )
 SELECT table_name, record_id, array_to_string([
-    if(regexp_matches(field, '[,"\r\n]'), '"' || replace(field, '"', '""') || '"', coalesce(field, '')) FOR field IN fields
+    if(regexp_matches(field, '[,"\r\n]'), '"' || replace(field, '"', '""') || '"',
+        coalesce(field, '')) FOR field IN fields
 ], ',') AS csv_record
 FROM records

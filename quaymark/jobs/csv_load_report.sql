@@ -10,7 +10,8 @@ WITH files AS (
     GROUP BY 1, 2
 )
 SELECT
-    delivery_id, file_stem, is_present, data_lines, sum(data_lines) OVER (PARTITION BY delivery_id)::BIGINT AS delivery_lines,
+    delivery_id, file_stem, is_present, data_lines,
+    sum(data_lines) OVER (PARTITION BY delivery_id)::BIGINT AS delivery_lines,
     if(header IS NULL, NULL, coalesce(array_to_string(list_sort([c FOR c IN wanted IF c NOT IN header]), ','), ''))
         AS missing_columns,
     if(header IS NULL, NULL, coalesce(

@@ -7,5 +7,7 @@ UNION ALL SELECT 'request_field_errors', count(*) FROM {{dq_request_field_errors
 UNION ALL SELECT 'implausible_cargo', count(*) FROM {{dq_cargo_plausibility}}
 UNION ALL SELECT 'cargo_call_mismatches', count(*) FROM {{dq_cargo_call_mismatch}}
 UNION ALL SELECT 'contradicted_call_columns', count(*) FROM {{dq_call_derived_columns}}
+UNION ALL SELECT 'dimension_mismatches', count(*) FROM {{dq_dimension_mismatch}}
+UNION ALL SELECT 'vessel_overlaps', count(*) FROM {{dq_vessel_overlaps}}
 UNION ALL SELECT 'master_log_drift', count(*) FROM {{dq_master_log_drift}}
 UNION ALL SELECT 'position_chain_breaks', count(*) FROM {{dq_position_chain_breaks}}

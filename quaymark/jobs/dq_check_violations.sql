@@ -1,6 +1,7 @@
 WITH tests(table_name, record_key, passed) AS (
     SELECT 'fact_port_calls', port_call_id::VARCHAR, MAP {
-        'berth_datetime': berth_datetime >= arrival_datetime, 'departure_datetime': departure_datetime >= berth_datetime,
+        'berth_datetime': berth_datetime >= arrival_datetime,
+        'departure_datetime': departure_datetime >= berth_datetime,
         'berth_waiting_hours': berth_waiting_hours >= 0, 'at_berth_hours': at_berth_hours >= 0,
         'is_delayed': is_delayed IN (0, 1)
     } FROM fact_port_calls

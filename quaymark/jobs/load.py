@@ -10,7 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from quaymark.jobs.append import DELIVERY_LEDGER, ROLLED_BACK_LINES
 from quaymark.jobs.export import exported_folder
 from quaymark.model.period import DEFAULT_PERIOD, Period
-from quaymark.model.tables import CALLS, FACTS, LOOKUP, LOOKUP_ATTRIBUTES, MOVEMENTS, PORTS, TERMINALS, VESSELS, Table
+from quaymark.model.tables import (
+    CALLS,
+    FACTS,
+    LOOKUP,
+    LOOKUP_ATTRIBUTES,
+    MOVEMENTS,
+    PORTS,
+    TERMINALS,
+    VESSELS,
+    YARD_TABLES,
+    Table,
+)
 from quaymark.operators.frames import constant_rows, summarise, union_all
 from quaymark.plans.quality.screening import repeated_keys, screen
 from quaymark.plans.staging.calendar import national_holiday_members
@@ -46,7 +57,8 @@ def full_refresh(spark: SparkSession, csv_dir: str, target: str, options: LoadOp
     """Replace the warehouse in ``target`` by the CSV files in ``csv_dir``, and return the ``load_counts``.
 
     Exact copies load once. Rows that break a rule go to ``rejected_<table>`` with their reason. An absent file gives
-    an empty table. Until the last table is written, readers see the previous warehouse.
+    an empty table. The yard's tables stay as they are, or start out empty. Until the last table is written, readers
+    see the previous warehouse.
     """
     with TableStore(spark, target).transaction() as changes:
         load_tables(changes, csv_dir, options or LoadOptions())
@@ -63,6 +75,8 @@ def load_tables(changes: Transaction, csv_dir: str, options: LoadOptions) -> Non
     changes.forget(DELIVERY_LEDGER, ROLLED_BACK_LINES)
     changes.notes[PERIOD_NOTE] = [options.period.first_year, options.period.last_year]
     changes.notes[UNIQUE_TABLES_NOTE] = [table.name for table in FACTS]
+    for table in YARD_TABLES:
+        changes.append(table.name, StoredTable(table.types, []))
     with Scratch(spark) as scratch:
 
         def parse(table: Table) -> DataFrame:
@@ -73,7 +87,7 @@ def load_tables(changes: Transaction, csv_dir: str, options: LoadOptions) -> Non
         def sort_out(table: Table) -> tuple[StoredTable, StoredTable]:
             rows = parsed[table]
             screened = screen(rows, table, Warehouse(changes.after), repeated_keys(rows, table), scratch)
-            return changes.write_split(screened.drop("malformed"), "reason IS NULL")
+            return changes.write_split(screened.drop("malformed"), "reason IS NULL", table.file_order)
 
         parsed = in_parallel(spark, parse, {table: table for table in LOADED_TABLES})
         for stage in LOAD_STAGES:

@@ -13,7 +13,8 @@ WITH committed AS (
     FROM movements JOIN {{calendar_build}} USING (date_key)
 )
 SELECT
-    port_key, year, month, sum(calls) FILTER (is_new)::BIGINT AS calls_added, sum(teu) FILTER (is_new)::BIGINT AS teu_added,
+    port_key, year, month, sum(calls) FILTER (is_new)::BIGINT AS calls_added,
+    sum(teu) FILTER (is_new)::BIGINT AS teu_added,
     sum(calls)::BIGINT AS total_calls, sum(teu)::BIGINT AS total_teu
 FROM facts
 GROUP BY ALL

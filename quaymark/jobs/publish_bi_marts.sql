@@ -6,6 +6,7 @@ WITH marts(mart_name, year, teu, calls) AS (
     UNION ALL SELECT 'mart_vessel_dwell_analysis', year, 0, 0 FROM {{mart_vessel_dwell_analysis}}
     UNION ALL SELECT 'mart_terminal_performance', year, total_teu, total_calls FROM {{mart_terminal_performance}}
 )
-SELECT mart_name, year, count(*) AS row_count, coalesce(sum(teu), 0)::BIGINT AS teu_total, sum(calls)::BIGINT AS call_total
+SELECT mart_name, year, count(*) AS row_count, coalesce(sum(teu), 0)::BIGINT AS teu_total,
+    sum(calls)::BIGINT AS call_total
 FROM marts
 GROUP BY ALL

@@ -135,7 +135,7 @@ def container_event_apply(spark: SparkSession, data_dir: str, target: str | None
 def maintenance_intake(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """File the submitted reservations under accepted and refused, and return each one's outcome."""
     warehouse, store = _open(spark, data_dir, target)
-    filed = yard_service.take_in_reservations(store, warehouse.distinct(RESERVATIONS))
+    filed = yard_service.take_in_reservations(store, warehouse.distinct(RESERVATIONS), are_stored=True)
     return filed.select("maintenance_id", "terminal_key", "block_code", "outcome")
 
 

@@ -6,9 +6,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from quaymark.model.tables import CONTAINERS, EVENTS, REQUESTS, TERMINALS
+from quaymark.model.tables import CONTAINERS, EVENTS, REQUESTS, RESERVATIONS, TERMINALS
 from quaymark.model.vocabulary import MOVE
-from quaymark.operators.frames import union_all
+from quaymark.operators.frames import summarise, union_all
 from quaymark.operators.joins import lookup
 from quaymark.plans.yard import effects, requests
 from quaymark.plans.yard.maintenance import judge_reservations
@@ -46,8 +46,8 @@ def apply_requests(store: TableStore, feed: DataFrame, endpoint: str | None = No
     """
     with store.transaction() as changes:
         warehouse = Warehouse(changes.before)
-        chosen = feed.where(feed.endpoint == endpoint) if endpoint else feed
-        fresh = _unseen(chosen.select(*REQUESTS.columns), "request_id", changes.before, ACCEPTED_REQUESTS, REFUSED_REQUESTS)
+        chosen = (feed.where(feed.endpoint == endpoint) if endpoint else feed).select(*REQUESTS.columns)
+        fresh = _unseen(chosen, "request_id", changes.before, ACCEPTED_REQUESTS, REFUSED_REQUESTS)
         # A batch of moves names stored containers, so a number of the wrong length is simply one that isn't found.
         judged = requests.judge(warehouse, fresh, unchecked=["container_number"] if endpoint == MOVE else [])
         accepted = changes.append_split(judged, requests.IS_ACCEPTED, ACCEPTED_REQUESTS, REFUSED_REQUESTS)
@@ -56,6 +56,12 @@ def apply_requests(store: TableStore, feed: DataFrame, endpoint: str | None = No
     return changes.after
 
 
+def request_outcomes(snapshot: Snapshot) -> DataFrame:
+    """The number of requests served so far per endpoint and outcome."""
+    served = union_all(snapshot.read(name) for name in (ACCEPTED_REQUESTS, REFUSED_REQUESTS))
+    return summarise(served, ["endpoint", "outcome"], request_count="count(*)")
+
+
 def append_to_log(changes: Transaction, accepted: DataFrame) -> None:
     """Append one log entry per accepted request.
 
@@ -74,13 +80,22 @@ def append_to_log(changes: Transaction, accepted: DataFrame) -> None:
     changes.append(EVENTS.name, replace(part, types=EVENTS.types))
 
 
-def take_in_reservations(store: TableStore, submitted: DataFrame) -> DataFrame:
-    """File each new one of the distinct ``submitted`` reservations under accepted or refused, and return all so far."""
+def take_in_reservations(store: TableStore, submitted: DataFrame, *, are_stored: bool = False) -> DataFrame:
+    """File each new one of the distinct ``submitted`` reservations under accepted or refused, and return all so far.
+
+    The accepted ones also join the table that the yard's queries read, unless they ``are_stored`` there already.
+    """
+    records = (ACCEPTED_RESERVATIONS, REFUSED_RESERVATIONS)
+    in_use = () if are_stored else (RESERVATIONS.name,)
     with store.transaction() as changes:
-        fresh = _unseen(submitted, "maintenance_id", changes.before, ACCEPTED_RESERVATIONS, REFUSED_RESERVATIONS)
+        fresh = _unseen(submitted, "maintenance_id", changes.before, *records, *in_use)
         judged = judge_reservations(fresh, Warehouse(changes.before).table(TERMINALS))
-        changes.append_split(judged, requests.IS_ACCEPTED, ACCEPTED_RESERVATIONS, REFUSED_RESERVATIONS)
-    return union_all(changes.after.read(name) for name in (ACCEPTED_RESERVATIONS, REFUSED_RESERVATIONS))
+        accepted, refused = changes.write_split(judged, requests.IS_ACCEPTED)
+        changes.append(ACCEPTED_RESERVATIONS, accepted)
+        changes.append(REFUSED_RESERVATIONS, refused)
+        if not are_stored:
+            changes.append(RESERVATIONS.name, replace(accepted, types=RESERVATIONS.types))
+    return union_all(changes.after.read(name) for name in records)
 
 
 def _rewrite_master(changes: Transaction, accepted: DataFrame) -> None:
@@ -98,4 +113,4 @@ def _last_event_id(snapshot: Snapshot) -> int:
 
 def _unseen(rows: DataFrame, id_column: str, snapshot: Snapshot, *records: str) -> DataFrame:
     seen = [snapshot.read(name).select(id_column) for name in records if name in snapshot]
-    return lookup(rows, union_all(seen), id_column, "left_anti") if seen else rows
+    return lookup(rows, union_all(seen).distinct(), id_column, "left_anti") if seen else rows

@@ -11,12 +11,14 @@ class Table:
     """A table's name and its Spark SQL types by column, in column order.
 
     The first ``key_length`` columns identify a row. ``measures`` default to 0 when a delivered file omits them.
+    Loaded files are sorted by ``file_order``, which does the work of an index: filters on it skip Parquet pages.
     """
 
     name: str
     types: Mapping[str, str] = field(compare=False, repr=False)
     key_length: int = field(default=1, repr=False)
     measures: tuple[str, ...] = field(default=(), repr=False)
+    file_order: tuple[str, ...] = field(default=(), repr=False)
 
     @property
     def columns(self) -> list[str]:
@@ -157,6 +159,7 @@ CALLS = Table(
         "is_delayed",
         "delay_hours",
     ),
+    file_order=("date_key", "port_key"),
 )
 
 MOVEMENTS = Table(
@@ -182,6 +185,7 @@ MOVEMENTS = Table(
         "is_hazardous": "smallint",
     },
     measures=("teu_count", "weight_tonnes", "unit_count", "cargo_value_usd", "is_hazardous"),
+    file_order=("date_key", "port_key"),
 )
 
 YARD_BLOCKS = Table(

@@ -18,7 +18,7 @@ _RANK_TOLERANCE = 1e-12
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``node`` of the undirected edges ``(source, target)`` with a ``component`` label that its whole group shares.
+    """Each ``node`` of the undirected edges ``(source, target)`` with a ``component`` label that its group shares.
 
     In each pass every node joins the neighbour, or itself, that a hash ranks first, and the edges are rewritten
     between the merged nodes. Even a path halves, so the passes grow with the logarithm of the graph, not its diameter.
@@ -39,11 +39,11 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
             .selectExpr("least(new_source, new_target) AS source", "greatest(new_source, new_target) AS target")
             .distinct()
         )
-    # Each join only looks at the merges of one pass, which get smaller and smaller.
-    components = merges[0]
-    for merged in merges[1:]:
-        later = merged.selectExpr("node AS component", "component AS merged_into")
-        components = lookup(components, later, "component", "left", row_id="node").selectExpr(
+    # Labels are handed down from the last and smallest pass, so only the final join sees all nodes.
+    components = merges.pop()
+    for merged in reversed(merges):
+        later = components.selectExpr("node AS component", "component AS merged_into")
+        components = lookup(merged, later, "component", "left", row_id="node").selectExpr(
             "node", "coalesce(merged_into, component) AS component"
         )
     return components
@@ -77,7 +77,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, scratch: Scratch, damping: flo
     """
     size = nodes.count()
     outflow = summarise(edges, ["source"], outflow="sum(weight)")
-    shares = lookup(edges, outflow, "source", row_id="target").selectExpr("source", "target", "weight / outflow AS share")
+    weighed = lookup(edges, outflow, "source", row_id="target")
+    shares = weighed.selectExpr("source", "target", "weight / outflow AS share")
     if size <= DIRECT_SOLVE_NODES:
         return _solved_ranks(nodes, shares, damping)
     return _iterated_ranks(nodes, scratch.keep(shares), size, damping, scratch)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymark.operators.skew import find_hot_keys, fits_broadcast, task_count
+from quaymark.operators.skew import find_hot_keys, fits_broadcast
 
 
 def lookup(
@@ -21,23 +21,35 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to the ``parents`` they refer to. ``how`` is inner, left, left_semi or left_anti.
 
-    Parents that pass the size check are broadcast, and otherwise both sides are shuffled. If ``rows`` may have hot
-    keys, null included, name the column that tells them apart as ``row_id``: the rows of such a key are then spread
-    over all tasks by that id and only this key's parents are repeated for each. The keys must have the same types on
-    both sides. ``growth`` is the most by which an ``explode`` has multiplied the parents, which estimates miss.
+    Parents that pass the size check are broadcast. Otherwise both sides are shuffled, though only the ``referenced``
+    parents if the rows are few. If ``rows`` may have hot keys, null included, name the column that tells them apart
+    as ``row_id``: the rows of such a key are then spread over the tasks by that id, and only this key's parents are
+    repeated for each. The keys must have the same types on both sides. ``growth`` is the most by which an ``explode``
+    has multiplied the parents, which estimates miss.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(parents, growth):
         return rows.join(F.broadcast(parents), keys, how)
+    parents = referenced(parents, rows, *keys)
     hot = find_hot_keys(rows, keys, row_id) if row_id else None
     if hot is None:
         return rows.join(parents, keys, how)
-    salts = 4 * task_count(rows.sparkSession)
+    salts = hot.most_pieces
     spread = rows.withColumn("_salt", F.expr(f"if({hot.condition}, pmod(hash({row_id}), {salts}), 0)"))
     repeated = parents.withColumn("_salt", F.expr(f"explode(sequence(0, if({hot.condition}, {salts - 1}, 0)))"))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def referenced(parents: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """Large ``parents`` cut down to those that small ``rows`` refer to; in any other case all of them.
+
+    This is done while the parents are scanned, so a small batch never shuffles the large table that it is joined to.
+    """
+    if fits_broadcast(parents) or not fits_broadcast(rows):
+        return parents
+    return parents.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+
+
 def with_dimensions(rows: DataFrame, *dimensions: DataFrame, how: str = "inner") -> DataFrame:
     """Add the attributes of dimensions, each joined on its first column. An inner join drops unknown keys."""
     for dimension in dimensions:

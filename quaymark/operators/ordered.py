@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quaymark.operators.skew import HOT_KEY_ROWS, PROBES_PER_GROUP, HotKeys, find_hot_keys, probe, setting, task_count
+from quaymark.operators.skew import PROBES_PER_GROUP, HotKeys, find_hot_keys, probe
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -26,6 +26,8 @@ class Histories:
     _keys: Sequence[str]
     _order: Sequence[str]
     _hot: HotKeys | None
+    # The same rows before their copies were dropped. Slices are summarised from these, which needn't be sorted first.
+    _with_copies: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Histories:
@@ -41,7 +43,7 @@ class Histories:
         """Keep one of the rows that share a place in the order. They lie side by side, so this needs no shuffle."""
         row_id = F.col(self._order[-1])
         marked = self._sliced.withColumn("_is_copy", F.lag(row_id).over(self._window()).eqNullSafe(row_id))
-        return replace(self, _sliced=marked.where("NOT _is_copy").drop("_is_copy"))
+        return replace(self, _sliced=marked.where("NOT _is_copy").drop("_is_copy"), _with_copies=self._sliced)
 
     def with_previous(self, name: str, *columns: str) -> Histories:
         """Add a struct of the previous row's ``columns``; null in a group's first row."""
@@ -71,28 +73,33 @@ class Histories:
     ) -> Histories:
         """Add ``inside``, the result within a slice, completed by the aggregate of ``value`` over earlier slices."""
         if self._hot is None:
-            return replace(self, _sliced=self._sliced.withColumn(name, inside))
+            return self._holding(self._sliced.withColumn(name, inside))
         slice_key = [*self._keys, "_slice"]
         earlier_slices = Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        source = self._sliced if self._with_copies is None else self._with_copies
+        values = source.where(self._hot.condition).withColumn("_value", value)
+        if self._with_copies is not None and aggregate is F.sum:
+            # Copies must add to a sum only once. Zeros need no id for that, so they collapse before the shuffle.
+            values = values.selectExpr(*slice_key, "_value", f"if(_value != 0, {self._order[-1]}, NULL)").distinct()
         carried = (
-            self._sliced.where(self._hot.condition)
-            .groupBy(*slice_key)
-            .agg(aggregate(value).alias("_summary"))
+            values.groupBy("_slice", *self._keys)
+            .agg(aggregate("_value").alias("_summary"))
             .select(*slice_key, aggregate("_summary").over(earlier_slices).alias("_earlier"))
         )
         # One row per slice, and the number of slices is a small multiple of the number of tasks.
         joined = self._sliced.join(F.broadcast(carried), slice_key, "left")
-        return replace(self, _sliced=joined.select(*self._sliced.columns, complete(F.col("_earlier")).alias(name)))
+        return self._holding(joined.select(*self._sliced.columns, complete(F.col("_earlier")).alias(name)))
+
+    def _holding(self, sliced: DataFrame) -> Histories:
+        return Histories(sliced, self._keys, self._order, self._hot)
 
 
 def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame:
     """Add ``_slice``: how many of its key's cut points lie at or before the row."""
-    spark = rows.sparkSession
-    slice_rows = max(setting(spark, HOT_KEY_ROWS) // 2, hot.total_rows // (8 * task_count(spark)), 1)
-    probes_per_slice = min(PROBES_PER_GROUP, slice_rows)
+    probes_per_slice = min(PROBES_PER_GROUP, hot.piece_rows)
     place = f"struct({', '.join(order)})"
     cuts = (
-        probe(rows.where(hot.condition), order[-1], probes_per_slice / slice_rows)
+        probe(rows.where(hot.condition), order[-1], probes_per_slice / hot.piece_rows)
         .selectExpr(*keys, f"{place} AS _place")
         .withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy("_place")))
         .groupBy(*keys, F.expr(f"_number div {probes_per_slice}"))
@@ -100,10 +107,10 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(_cut)) AS _cuts"))
     )
-    # The slice size grows with the data, so that all keys together have about eight cuts per task.
-    sliced = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_slice", F.lit(0))
-    for bit in reversed(range((2 * hot.largest_rows // slice_rows).bit_length())):
+    # All keys together have about eight cuts per task. Each row finds its place among them by bisection.
+    sliced = rows.join(F.broadcast(cuts), list(keys), "left").selectExpr("*", f"{place} AS _place", "0 AS _slice")
+    for bit in reversed(range((2 * hot.most_pieces).bit_length())):
         further = f"_slice + {1 << bit}"
-        step = f"if(try_element_at(_cuts, {further}) <= {place}, {further}, _slice)"
+        step = f"if(try_element_at(_cuts, {further}) <= _place, {further}, _slice)"
         sliced = sliced.withColumn("_slice", F.expr(step))
     return sliced.select(*rows.columns, "_slice")

@@ -5,6 +5,7 @@ The answers only steer how work is divided. Every row is processed whatever they
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,17 +20,28 @@ _DEFAULTS = {BROADCAST_BYTES: 10 * 1024 * 1024, HOT_KEY_ROWS: 50_000}
 # A group of the size in question shows up this many times in a probe, which measures it to about a sixth.
 PROBES_PER_GROUP = 32
 
+# A key is only hot if it also holds more than one task's share of the rows divided by this.
+_KEYS_PER_TASK = 4
+
 # A table smaller than this many bytes per row of a hot key is a moment's work for one task and isn't probed.
 _BYTES_PER_ROW = 100
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The largest groups of a table: ``condition`` is SQL that is true for their rows."""
+    """The largest groups of a table. ``condition`` is SQL that is true for their rows.
+
+    ``piece_rows`` is the size to cut them down to. It grows with the data, so that all of them together never make
+    more than about eight pieces per task.
+    """
 
     condition: str
-    total_rows: int
     largest_rows: int
+    piece_rows: int
+
+    @property
+    def most_pieces(self) -> int:
+        return math.ceil(self.largest_rows / self.piece_rows)
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -62,23 +74,27 @@ def probe(rows: DataFrame, row_id: str | None, share: float) -> DataFrame:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str | None = None) -> HotKeys | None:
     """The values of ``keys`` with too many rows for one task, if there are any.
 
-    Only the hashes of a few keys per task are fetched: any further key holds well under one task's share.
+    A hot key holds a good part of one task's share, so there are only a few per task, and only their hashes are
+    fetched. In a large table, any number of big but even groups stay as they are.
     """
     spark = rows.sparkSession
-    hot_rows = setting(spark, HOT_KEY_ROWS)
+    hot_rows, most_keys = setting(spark, HOT_KEY_ROWS), _KEYS_PER_TASK * task_count(spark)
     if estimated_bytes(rows) < hot_rows * _BYTES_PER_ROW:
         return None
     share = min(1.0, PROBES_PER_GROUP / hot_rows)
     key_hash = f"xxhash64({', '.join(keys)})"
-    largest = (
+    whole_then_largest = (
         probe(rows, row_id, share)
-        .groupBy(F.expr(f"{key_hash} AS key_hash"))
+        .selectExpr(f"{key_hash} AS key_hash")
+        .rollup("key_hash")
         .agg(F.expr(f"bigint(count(*) / {share}D) AS size"))
         .where(f"size >= {hot_rows}")
-        .orderBy(F.desc("size"), "key_hash")
-        .take(4 * task_count(spark))
+        .orderBy(F.desc("size"), F.asc_nulls_first("key_hash"))
+        .take(1 + most_keys)
     )
-    if not largest:
+    hot = [group for group in whole_then_largest[1:] if group.size * most_keys >= whole_then_largest[0].size]
+    if not hot:
         return None
-    hashes = ", ".join(f"{group.key_hash}L" for group in largest)
-    return HotKeys(f"{key_hash} IN ({hashes})", sum(group.size for group in largest), largest[0].size)
+    hashes = ", ".join(f"{group.key_hash}L" for group in hot)
+    piece_rows = max(hot_rows // 2, sum(group.size for group in hot) // (2 * most_keys), 1)
+    return HotKeys(f"{key_hash} IN ({hashes})", hot[0].size, piece_rows)

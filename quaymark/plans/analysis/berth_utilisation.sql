@@ -1,7 +1,8 @@
 WITH months AS (
     SELECT *, opens + INTERVAL 1 MONTH AS closes
     FROM (
-        SELECT terminal_key, berths, unnest(generate_series(DATE '2022-01-01', DATE '2024-12-01', INTERVAL 1 MONTH)) AS opens
+        SELECT terminal_key, berths, unnest(generate_series(DATE '2022-01-01', DATE '2024-12-01',
+            INTERVAL 1 MONTH)) AS opens
         FROM dim_terminal
     )
 ), stays AS (

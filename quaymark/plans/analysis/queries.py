@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quaymark.plans.analysis import alerts, berths, questions, studies
+from quaymark.plans.analysis import alerts, berths, questions, studies, tracing, trends
 from quaymark.sources.warehouse import Warehouse
 
 
@@ -67,3 +69,20 @@ def delay_alerts(spark: SparkSession, data_dir: str, *, threshold_hours: int = a
     """All delayed calls whose turnaround passed the threshold, for trying a threshold out on past traffic."""
     warehouse = Warehouse.open(spark, data_dir)
     return alerts.describe(warehouse, warehouse.calls(where=alerts.is_overdue(threshold_hours)), threshold_hours)
+
+
+def cargo_trace(spark: SparkSession, data_dir: str, *, port_call_id: int | None = None) -> DataFrame:
+    """Every cargo batch with the call, ship, carrier, terminal and route behind it, or the link that is broken."""
+    return tracing.trace_cargo(Warehouse.open(spark, data_dir), port_call_id)
+
+
+def carrier_route_snapshot(
+    spark: SparkSession, data_dir: str, *, days: int = 90, last_day: date | None = None
+) -> DataFrame:
+    """How each carrier has lately done on each route, beside the same stretch of time before."""
+    return trends.recent_service(Warehouse.open(spark, data_dir), days, last_day)
+
+
+def fiscal_year_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each port's calls, TEU and growth per fiscal year, which starts in October."""
+    return trends.fiscal_years(Warehouse.open(spark, data_dir))

@@ -10,5 +10,6 @@ SELECT
     sum(weight_tonnes)::DECIMAL(22, 2) AS total_weight_tonnes,
     sum(cargo_value_usd)::DECIMAL(25, 2) AS total_cargo_value_usd,
     sum(is_hazardous)::BIGINT AS hazardous_movement_count
-FROM (SELECT *, unnest(['direction', 'cargo_mix', 'value_weight', 'hazardous_trend']) AS visual FROM {{named_movements}})
+FROM (SELECT *, unnest(['direction', 'cargo_mix', 'value_weight', 'hazardous_trend']) AS visual
+    FROM {{named_movements}})
 GROUP BY 1, 2, 3, 4, 5, 6

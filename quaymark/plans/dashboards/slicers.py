@@ -7,6 +7,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaymark.functions.conditions import as_list
+
 Choice = str | int | Collection[str] | Collection[int] | None
 
 SLICERS = ("year", "quarter", "port_name", "cargo_category", "direction_name", "alliance")
@@ -19,5 +21,5 @@ def sliced(rows: DataFrame, **slicers: Choice) -> DataFrame:
         if name not in offered:
             raise ValueError(f"this visual can't be sliced by {name}; it offers {', '.join(offered)}")
         if choice is not None:
-            rows = rows.where(F.col(name).isin([choice] if isinstance(choice, str | int) else list(choice)))
+            rows = rows.where(F.col(name).isin(as_list(choice)))
     return rows

@@ -13,7 +13,8 @@ SELECT
     round(avg(turnaround_hours)::DECIMAL(38, 9), 2)::DOUBLE AS avg_turnaround_hours,
     round(avg(crane_moves_total))::BIGINT AS avg_crane_moves,
     round((100 * count(*) FILTER (is_delayed = 1) / total_calls)::DECIMAL(38, 9), 1)::DOUBLE AS delay_rate_pct,
-    round((100 * total_teu / nullif(max(annual_capacity_teu), 0))::DECIMAL(38, 9), 1)::DOUBLE AS capacity_utilisation_pct
+    round((100 * total_teu / nullif(max(annual_capacity_teu), 0))::DECIMAL(38, 9),
+        1)::DOUBLE AS capacity_utilisation_pct
 FROM facts JOIN dim_port USING (port_key)
 GROUP BY 1, 2, 3, 4, 5, 6
 HAVING total_calls > 0

@@ -1,5 +1,6 @@
 WITH RECURSIVE calls AS (
-    SELECT DISTINCT * FROM fact_port_calls WHERE arrival_datetime <= berth_datetime AND berth_datetime < departure_datetime
+    SELECT DISTINCT * FROM fact_port_calls WHERE arrival_datetime <= berth_datetime
+        AND berth_datetime < departure_datetime
 ), departures AS (
     SELECT terminal_key, departure_datetime AS departed, min(port_call_id) AS leaver FROM calls GROUP BY ALL
 ), waits AS MATERIALIZED (

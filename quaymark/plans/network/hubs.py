@@ -19,9 +19,9 @@ def legs(warehouse: Warehouse) -> DataFrame:
         "port_call_id", "vessel_key", "arrival_datetime", "port_key"
     )
     known = lookup(calls, warehouse.table(PORTS).select("port_key"), "port_key", "left_semi")
-    voyages = Histories.of(known, ["vessel_key"], ["arrival_datetime", "port_call_id"]).with_previous("last", "port_key")
-    sailed = voyages.rows.selectExpr("last.port_key AS source", "port_key AS target").where("source != target")
-    return summarise(sailed, ["source", "target"], weight="count(*)")
+    voyages = Histories.of(known, ["vessel_key"], ["arrival_datetime", "port_call_id"])
+    sailed = voyages.with_previous("last", "port_key").rows.selectExpr("last.port_key AS source", "port_key AS target")
+    return summarise(sailed.where("source != target"), ["source", "target"], weight="count(*)")
 
 
 def hub_ranks(warehouse: Warehouse) -> DataFrame:

@@ -36,7 +36,7 @@ def waited_for(warehouse: Warehouse) -> DataFrame:
 def wait_chains(warehouse: Warehouse) -> DataFrame:
     """Each call with the call that began its queue and the number of ships in between, however many they are."""
     scratch = Scratch(warehouse.spark)
-    parents = scratch.keep(waited_for(warehouse).withColumnsRenamed({"port_call_id": "node", "waited_for_id": "parent"}))
-    return tree_roots(parents, scratch).selectExpr(
-        "node AS port_call_id", "terminal_key", "parent AS waited_for_id", "root AS root_call_id", "depth AS chain_depth"
+    parents = waited_for(warehouse).withColumnsRenamed({"port_call_id": "node", "waited_for_id": "parent"})
+    return tree_roots(scratch.keep(parents), scratch).withColumnsRenamed(
+        {"node": "port_call_id", "parent": "waited_for_id", "root": "root_call_id", "depth": "chain_depth"}
     )

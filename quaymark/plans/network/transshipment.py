@@ -20,7 +20,8 @@ def call_links(warehouse: Warehouse) -> DataFrame:
     calls = "previous.port_call_id, port_call_id"
     return (
         handovers.with_previous("previous", "event_type", "port_call_id")
-        .rows.where("previous.event_type = 'discharge' AND event_type = 'load' AND previous.port_call_id != port_call_id")
+        .rows.where("previous.event_type = 'discharge' AND event_type = 'load'")
+        .where("previous.port_call_id != port_call_id")
         .selectExpr(f"least({calls}) AS source", f"greatest({calls}) AS target")
         .distinct()
     )

@@ -55,7 +55,7 @@ def _history(monthly: DataFrame, year: int) -> DataFrame:
 
 
 def _fit_ports(history: DataFrame) -> DataFrame:
-    """Each port's mean level and yearly wave. ``trust`` discounts the wave by the part of it that noise would explain."""
+    """Each port's mean level and yearly wave. ``trust`` discounts the wave by what noise would explain of it."""
     ports = summarise(
         history,
         ["port_key"],

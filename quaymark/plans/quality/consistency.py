@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from quaymark.functions.conditions import any_of, each_match
 from quaymark.functions.dates import MICROS_PER_HOUR, wall_clock_micros
 from quaymark.functions.exact import if_positive, row_ratio
-from quaymark.model.tables import CALLS, CONTAINERS, EVENTS, MOVEMENTS
-from quaymark.operators.frames import zero_nulls
+from quaymark.model.tables import CALLS, CONTAINERS, EVENTS, FACTS, MOVEMENTS, TERMINALS, VESSELS, YARD_BLOCKS
+from quaymark.operators.frames import union_all, zero_nulls
 from quaymark.operators.joins import lookup, with_dimensions
+from quaymark.operators.ordered import Histories
 from quaymark.plans.yard.log import container_histories, latest_status
 from quaymark.sources.warehouse import Warehouse
 
@@ -20,6 +21,12 @@ HOURS_TOLERANCE = "0.02"
 # The keys that a cargo movement copies from its call. Its route is its own.
 COPIED_KEYS = ("date_key", "port_key", "terminal_key", "vessel_key", "carrier_key", "ship_size_class_key")
 
+# Keys that a dimension already fixes, with the tables that repeat them: a terminal's port and a vessel's size class.
+IMPLIED_KEYS = {
+    "port_key": (TERMINALS, (*FACTS, YARD_BLOCKS, CONTAINERS)),
+    "ship_size_class_key": (VESSELS, FACTS),
+}
+
 
 def implausible_cargo(warehouse: Warehouse) -> DataFrame:
     """Movements whose weight doesn't suit their TEU, or whose TEU and units don't suit their kind of cargo."""
@@ -55,6 +62,51 @@ def cargo_call_mismatches(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def dimension_mismatches(warehouse: Warehouse) -> DataFrame:
+    """Rows whose port isn't that of their terminal, or whose size class isn't that of their vessel. Nulls pass."""
+    findings = []
+    for column, (dimension, tables) in IMPLIED_KEYS.items():
+        key = dimension.id_column
+        implied = warehouse.table(dimension).selectExpr(key, f"{column} AS dimension_value")
+        for table in tables:
+            rows = warehouse.with_few_copies(table).selectExpr(table.id_column, key, f"{column} AS row_value")
+            differing = lookup(rows, implied, key, row_id=table.id_column).where("row_value != dimension_value")
+            findings.append(
+                differing.selectExpr(
+                    f"'{table.name}' AS table_name",
+                    f"string({table.id_column}) AS record_key",
+                    f"'{column}' AS column_name",
+                    "row_value",
+                    "dimension_value",
+                )
+            )
+    return union_all(findings).distinct()
+
+
+def vessel_overlaps(warehouse: Warehouse) -> DataFrame:
+    """Calls that begin while their vessel is still on an earlier one, each with the earlier call that ends last.
+
+    A vessel row that stands for many ships, such as all unlisted barges, is bound to show up here.
+    """
+    is_stay = "vessel_key IS NOT NULL AND departure_datetime > arrival_datetime"
+    stays = warehouse.with_few_copies(CALLS).where(is_stay).select(
+        "port_call_id", "vessel_key", "arrival_datetime", "departure_datetime"
+    )
+    return (
+        Histories.of(stays, ["vessel_key"], ["arrival_datetime", "port_call_id"])
+        .without_copies()
+        .with_max_before("earlier", "struct(departure_datetime, port_call_id)")
+        .rows.where("arrival_datetime < earlier.departure_datetime")
+        .selectExpr(
+            "port_call_id",
+            "vessel_key",
+            "earlier.port_call_id AS earlier_call_id",
+            "arrival_datetime AS overlap_from",
+            "least(departure_datetime, earlier.departure_datetime) AS overlap_until",
+        )
+    )
+
+
 def contradicted_call_columns(warehouse: Warehouse) -> DataFrame:
     """The stored dates, periods and hours of calls that aren't what their timestamps give."""
     expected = {
@@ -69,12 +121,15 @@ def contradicted_call_columns(warehouse: Warehouse) -> DataFrame:
         f"'{column}', cast({column} AS decimal(14,2)), cast({value} AS decimal(14,2))"
         for column, value in expected.items()
     )
+    moments = {name: F.expr(wall_clock_micros(f"{name}_datetime")) for name in ("arrival", "berth", "departure")}
     return (
         warehouse.table(CALLS)
-        .withColumns({name: F.expr(wall_clock_micros(f"{name}_datetime")) for name in ("arrival", "berth", "departure")})
+        .withColumns(moments)
         .selectExpr("port_call_id", f"stack({len(expected)}, {pairs}) AS (column_name, stored, expected)")
         .where(f"abs(stored - expected) > {HOURS_TOLERANCE}")
-        .selectExpr("port_call_id", "column_name", "double(stored) AS stored_value", "double(expected) AS expected_value")
+        .selectExpr(
+            "port_call_id", "column_name", "double(stored) AS stored_value", "double(expected) AS expected_value"
+        )
         .distinct()
     )
 

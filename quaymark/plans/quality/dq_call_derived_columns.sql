@@ -1,7 +1,8 @@
 WITH compared AS (
     SELECT
         port_call_id,
-        unnest(['date_key', 'year', 'month', 'berth_waiting_hours', 'turnaround_hours', 'at_berth_hours']) AS column_name,
+        unnest(['date_key', 'year', 'month', 'berth_waiting_hours', 'turnaround_hours',
+            'at_berth_hours']) AS column_name,
         unnest([date_key, year, month, berth_waiting_hours, turnaround_hours, at_berth_hours]) AS found,
         round(unnest([
             strftime(arrival_datetime, '%Y%m%d')::INT, year(arrival_datetime), month(arrival_datetime),

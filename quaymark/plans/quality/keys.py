@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from quaymark.functions.conditions import any_of
 from quaymark.functions.dates import is_calendar_day
 from quaymark.model.constraints import PARENT_TABLES, UNIQUE_CODES, foreign_keys
-from quaymark.model.tables import DIMENSIONS, FACTS, YARD_TABLES, Table
+from quaymark.model.tables import DIMENSIONS, FACTS, YARD_TABLES
 from quaymark.operators.frames import summarise, union_all, zero_nulls
-from quaymark.operators.joins import flag_known
+from quaymark.operators.joins import flag_known, lookup
 from quaymark.operators.skew import fits_broadcast
 from quaymark.plans.quality.columns import COLUMN_KEY, null_profile
 from quaymark.sources.scratch import Scratch
@@ -44,7 +44,9 @@ def duplicate_keys(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def flag_orphans(rows: DataFrame, keys: Sequence[str], warehouse: Warehouse, scratch: Scratch, row_id: str) -> DataFrame:
+def flag_orphans(
+    rows: DataFrame, keys: Sequence[str], warehouse: Warehouse, scratch: Scratch, row_id: str
+) -> DataFrame:
     """Add ``<key>_orphan`` for each foreign key of the stored ``rows``: whether it has a value that no parent has.
 
     Where the parent is large, the few unknown values are found first from the key column alone. Joining those instead
@@ -58,7 +60,7 @@ def flag_orphans(rows: DataFrame, keys: Sequence[str], warehouse: Warehouse, scr
             flagged = flag_known(flagged, parents, f"{key}_listed")
             is_orphan[key] = f"{key} IS NOT NULL AND NOT {key}_listed"
         else:
-            unknown = scratch.keep(rows.select(key).distinct().join(parents, key, "left_anti"))
+            unknown = scratch.keep(lookup(rows.select(key).distinct(), parents, key, "left_anti"))
             flagged = flag_known(flagged, unknown, f"{key}_listed", row_id=row_id)
             is_orphan[key] = f"{key}_listed"
     return flagged.selectExpr(*rows.columns, *(f"{test} AS {key}_orphan" for key, test in is_orphan.items()))

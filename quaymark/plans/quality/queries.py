@@ -51,3 +51,13 @@ def dq_master_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_position_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged moves that start somewhere other than where the previous move ended."""
     return consistency.position_chain_breaks(Warehouse.open(spark, data_dir))
+
+
+def dq_dimension_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that name another port than their terminal's, or another size class than their vessel's."""
+    return consistency.dimension_mismatches(Warehouse.open(spark, data_dir))
+
+
+def dq_vessel_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls that put a vessel in two places at once."""
+    return consistency.vessel_overlaps(Warehouse.open(spark, data_dir))

@@ -21,7 +21,12 @@ COMMITTED = "committed"
 
 
 def screen(
-    rows: DataFrame, table: Table, warehouse: Warehouse, taken: DataFrame, scratch: Scratch, unchecked: Collection[str] = ()
+    rows: DataFrame,
+    table: Table,
+    warehouse: Warehouse,
+    taken: DataFrame,
+    scratch: Scratch,
+    unchecked: Collection[str] = (),
 ) -> DataFrame:
     """Add the ``reason`` to refuse each row, as ``flaw`` or ``flaw:column``; null for a sound row.
 

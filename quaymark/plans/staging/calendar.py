@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quaymark.functions.dates import month_name, season_name
 from quaymark.model.holidays import LAST, NATIONAL_HOLIDAYS

@@ -14,7 +14,8 @@ SELECT
     ] AS cargo_value_tier,
     if(
         cargo_type_key BETWEEN 1 AND 8,
-        ['Container', 'Container', 'Reefer', 'Dry Bulk', 'Liquid Bulk', 'RoRo', 'Break Bulk', 'Hazardous'][cargo_type_key],
+        ['Container', 'Container', 'Reefer', 'Dry Bulk', 'Liquid Bulk', 'RoRo', 'Break Bulk',
+            'Hazardous'][cargo_type_key],
         'Other'
     ) AS cargo_family,
     is_weekend, is_public_holiday, season_name, turnaround_band, region AS port_region

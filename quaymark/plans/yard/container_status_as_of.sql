@@ -1,5 +1,6 @@
 WITH log AS (
-    SELECT *, TIMESTAMPTZ '2024-10-01 00:00:00+00' AS moment FROM ops_container_event JOIN {{event_statuses}} USING (event_type)
+    SELECT *, TIMESTAMPTZ '2024-10-01 00:00:00+00' AS moment FROM ops_container_event
+    JOIN {{event_statuses}} USING (event_type)
 ), recorded AS (
     SELECT DISTINCT ON (container_number) container_number, event_id AS recorded_event_id, status AS recorded_status
     FROM log WHERE created_at <= moment ORDER BY container_number, event_id DESC

@@ -13,5 +13,6 @@ WITH positions AS (
 SELECT
     event_id, side, position_text, well_formed, if(well_formed, parts[1], NULL) AS block_code,
     if(well_formed, numbers[1], NULL) AS slot_row, if(well_formed, numbers[2], NULL) AS slot_bay,
-    if(well_formed, numbers[3], NULL) AS slot_tier, block_code || ':' || array_to_string(numbers, ':') AS canonical_position
+    if(well_formed, numbers[3], NULL) AS slot_tier,
+    block_code || ':' || array_to_string(numbers, ':') AS canonical_position
 FROM split

@@ -7,7 +7,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame
 
 from quaymark.functions.containers import IS_EXIT
-from quaymark.functions.dates import hours_between, instant, utc_date, wall_clock_micros
+from quaymark.functions.dates import MICROS_PER_DAY, hours_between, instant, utc_date, wall_clock_micros
 from quaymark.model.tables import CONTAINERS, EVENTS, TERMINALS
 from quaymark.operators.frames import named, summarise
 from quaymark.operators.joins import lookup
@@ -15,11 +15,15 @@ from quaymark.plans.yard.log import container_histories
 from quaymark.sources.warehouse import Warehouse
 
 
-def visits(warehouse: Warehouse) -> DataFrame:
-    """Each container's history cut into visits, each of which ends with a gate-out or a load or is still open."""
-    numbered = container_histories(warehouse, "event_type").with_sum_before("earlier_exits", f"int({IS_EXIT})")
+def visits(warehouse: Warehouse, until: datetime | None = None) -> DataFrame:
+    """Each container's history, whole or ``until`` a moment, cut into visits that end with a gate-out or a load.
+
+    The events after the last of these form a visit that is still open.
+    """
+    happened = "true" if until is None else f"event_timestamp <= {instant(until)}"
+    histories = container_histories(warehouse, "event_type", where=happened)
     grouped = summarise(
-        numbered.rows,
+        histories.with_sum_before("earlier_exits", f"int({IS_EXIT})").rows,
         ["container_number", "earlier_exits"],
         entry="min(struct(event_timestamp, event_id, event_type))",
         exit_type=f"max(event_type) FILTER (WHERE {IS_EXIT})",
@@ -27,7 +31,11 @@ def visits(warehouse: Warehouse) -> DataFrame:
         event_count="count(*)",
         shift_count="count_if(event_type = 'shift')",
     )
-    start = {"visit_number": "earlier_exits + 1", "entry_type": "entry.event_type", "started_at": "entry.event_timestamp"}
+    start = {
+        "visit_number": "earlier_exits + 1",
+        "entry_type": "entry.event_type",
+        "started_at": "entry.event_timestamp",
+    }
     return grouped.select(
         "container_number",
         *named(start),
@@ -39,6 +47,16 @@ def visits(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def overstays(warehouse: Warehouse, moment: datetime, free_days: int) -> DataFrame:
+    """The stored containers whose visit was open at ``moment`` for longer than ``free_days``. A day begun counts."""
+    still_open = visits(warehouse, until=moment).where("ended_at IS NULL")
+    days = f"(unix_micros({instant(moment)}) - unix_micros(started_at) + {MICROS_PER_DAY - 1}) div {MICROS_PER_DAY}"
+    overdue = still_open.selectExpr("*", f"{days} - {free_days:d} AS days_over").where("days_over > 0")
+    return lookup(overdue, warehouse.table(CONTAINERS), "container_number").select(
+        "container_number", "terminal_key", "carrier_key", "is_reefer", "is_hazardous", "started_at", "days_over"
+    )
+
+
 def daily_stock(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
     """The containers that each terminal held at the end of every UTC day.
 

@@ -6,12 +6,13 @@ happened. The log has one very hot key, the placeholder for unreadable container
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from quaymark.functions.conditions import mapped, one_of
-from quaymark.functions.containers import POSITION_PARTS, encode_position, parse_position, status_after
+from quaymark.functions.containers import POSITION_PARTS, encode_position, has_number, parse_position, status_after
 from quaymark.functions.dates import MICROS_PER_SECOND, instant, utc_date, utc_hour
 from quaymark.functions.percentiles import percentiles
 from quaymark.model.tables import CONTAINERS, EVENTS
@@ -39,15 +40,18 @@ def container_histories(warehouse: Warehouse, *columns: str, where: str = "true"
     return Histories.of(events, ["container_number"], order).without_copies()
 
 
-def recent_events(warehouse: Warehouse, limit: int = 50) -> DataFrame:
-    """The newest events of every container, numbered from 1.
+def recent_events(warehouse: Warehouse, limit: int = 50, numbers: str | Collection[str] | None = None) -> DataFrame:
+    """The newest events of every container, or of those with the given ``numbers``, numbered from 1.
 
     Spark keeps only the best ``limit`` rows per container in each task before it shuffles them, provided that the
     limit is at most ``spark.sql.optimizer.windowGroupLimitThreshold``. So a hot container arrives already cut down.
     """
     newest_first = "OVER (PARTITION BY container_number ORDER BY event_timestamp DESC, event_id DESC)"
-    ranked = warehouse.with_few_copies(EVENTS).selectExpr(
-        "*", f"dense_rank() {newest_first} AS recency_rank", f"row_number() {newest_first} > rank() {newest_first} AS is_copy"
+    events = warehouse.with_few_copies(EVENTS) if numbers is None else warehouse.distinct(EVENTS)
+    ranked = events.where(has_number(numbers)).selectExpr(
+        "*",
+        f"dense_rank() {newest_first} AS recency_rank",
+        f"row_number() {newest_first} > rank() {newest_first} AS is_copy",
     )
     return ranked.where(f"recency_rank <= {limit:d} AND NOT is_copy").drop("is_copy")
 
@@ -139,6 +143,8 @@ def containers_handled(warehouse: Warehouse) -> DataFrame:
         first_event_at="min(event_timestamp)",
         last_event_at="max(event_timestamp)",
     )
-    placed = lookup(container_months, warehouse.table(CONTAINERS).select("container_number", "port_key"), "container_number")
+    ports = warehouse.table(CONTAINERS).select("container_number", "port_key")
+    placed = lookup(container_months, ports, "container_number")
     sketches = summarise(placed, keys, sketch=f"hll_sketch_agg(xxhash64(container_number), {_SKETCH_BITS})", **span)
-    return sketches.cube(*keys).agg(*named({"approx_containers": "hll_sketch_estimate(hll_union_agg(sketch))", **span}))
+    figures = {"approx_containers": "hll_sketch_estimate(hll_union_agg(sketch))", **span}
+    return sketches.cube(*keys).agg(*named(figures))

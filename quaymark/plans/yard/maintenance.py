@@ -42,6 +42,11 @@ def in_force(warehouse: Warehouse, moment: datetime, terminal_key: int | None =
     return warehouse.distinct(RESERVATIONS, where=condition)
 
 
+def closed_blocks(warehouse: Warehouse, moment: datetime) -> DataFrame:
+    """The terminal and code of each block that a reservation closes at ``moment``."""
+    return in_force(warehouse, moment).select(*BLOCK_KEY).distinct()
+
+
 def closures(warehouse: Warehouse) -> DataFrame:
     """The periods for which each block is closed, merged from reservations that overlap or touch."""
     reservations = _block_reservations(warehouse).where(_HAS_WINDOW)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.model.tables import CONTAINERS
+from quaymark.operators.joins import referenced
 
 # What the yard service shows of a container.
 RECORD_COLUMNS = [name for name in CONTAINERS.columns if name != "vessel_key"]
@@ -14,5 +15,7 @@ RECORD_COLUMNS = [name for name in CONTAINERS.columns if name != "vessel_key"]
 def find_containers(numbers: DataFrame, master: DataFrame) -> DataFrame:
     """The record for each distinct spelling in the ``container_number`` column of ``numbers``, whatever its case."""
     spellings = numbers.selectExpr("container_number AS requested_number").dropna().distinct()
-    found = spellings.join(master, F.expr("upper(requested_number) = container_number"), "left")
+    wanted = spellings.selectExpr("upper(requested_number) AS container_number")
+    records = referenced(master, wanted, "container_number")
+    found = spellings.join(records, F.expr("upper(requested_number) = container_number"), "left")
     return found.selectExpr("requested_number", "container_number IS NOT NULL AS found", *RECORD_COLUMNS)

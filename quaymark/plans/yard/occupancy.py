@@ -13,7 +13,7 @@ from quaymark.functions.exact import percent
 from quaymark.model.tables import CONTAINERS, YARD_BLOCKS
 from quaymark.operators.frames import summarise, union_all, zero_nulls
 from quaymark.operators.joins import lookup
-from quaymark.plans.yard.maintenance import BLOCK_KEY, in_force
+from quaymark.plans.yard.maintenance import BLOCK_KEY, closed_blocks, in_force
 from quaymark.sources.warehouse import Warehouse
 
 GRID = ("row_count", "bay_count", "tier_count")
@@ -56,6 +56,25 @@ def bay_occupancy(blocks: DataFrame, master: DataFrame) -> DataFrame:
     return _with_share(filled.selectExpr("yard_block_id", *BLOCK_KEY, "slot_bay AS bay_number", capacity, "occupied"))
 
 
+def usable_capacity(warehouse: Warehouse, moment: datetime) -> DataFrame:
+    """Per terminal and block type: its slots, those that maintenance closes at ``moment``, and those left to fill.
+
+    An overfull block has no free slots, but doesn't take any from the others.
+    """
+    blocks = block_occupancy(open_blocks(warehouse), block_counts(warehouse.table(CONTAINERS)))
+    closed = closed_blocks(warehouse, moment).withColumn("is_closed", F.lit(True))
+    return summarise(
+        blocks.join(closed, BLOCK_KEY, "left"),
+        ["terminal_key", "block_type"],
+        block_count="count(*)",
+        closed_blocks="count(is_closed)",
+        capacity="sum(capacity)",
+        occupied="sum(occupied)",
+        closed_slots="sum(if(is_closed, capacity, 0))",
+        free_slots="sum(if(is_closed, 0, greatest(capacity - occupied, 0)))",
+    )
+
+
 def placement_violations(warehouse: Warehouse, moment: datetime) -> DataFrame:
     """One row per stacked container and rule that its place breaks, with maintenance as it stands at ``moment``."""
     containers = stacked_containers(warehouse.table(CONTAINERS))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from quaymark.functions.conditions import as_list
 from quaymark.model.tables import CONTAINERS, EVENTS, REQUESTS
 from quaymark.plans.yard import flow, log, maintenance, master, occupancy, slots
 from quaymark.sources.warehouse import Warehouse
@@ -16,15 +19,21 @@ QUARTER_START = datetime(2024, 10, 1, tzinfo=timezone.utc)
 FIRST_LOG_DAY, LAST_LOG_DAY = date(2024, 6, 1), date(2024, 11, 30)
 
 
-def container_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master record behind every container number that the request feed mentions, whatever its case."""
+def container_lookup(spark: SparkSession, data_dir: str, *, numbers: str | Collection[str] | None = None) -> DataFrame:
+    """The master record behind each given number, by default each that the request feed mentions, in any case."""
     warehouse = Warehouse.open(spark, data_dir)
-    return master.find_containers(warehouse.table(REQUESTS), warehouse.table(CONTAINERS))
+    if numbers is None:
+        wanted = warehouse.table(REQUESTS)
+    else:
+        wanted = spark.createDataFrame(pa.table({"container_number": pa.array(as_list(numbers), pa.string())}))
+    return master.find_containers(wanted, warehouse.table(CONTAINERS))
 
 
-def container_event_history(spark: SparkSession, data_dir: str, *, limit: int = 50) -> DataFrame:
-    """The newest log entries of every container."""
-    return log.recent_events(Warehouse.open(spark, data_dir), limit)
+def container_event_history(
+    spark: SparkSession, data_dir: str, *, limit: int = 50, numbers: str | Collection[str] | None = None
+) -> DataFrame:
+    """The newest log entries of every container, or of the given ones."""
+    return log.recent_events(Warehouse.open(spark, data_dir), limit, numbers)
 
 
 def container_current_state(spark: SparkSession, data_dir: str, *, by_event_time: bool = False) -> DataFrame:
@@ -42,6 +51,12 @@ def event_position_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.parsed_positions(Warehouse.open(spark, data_dir))
 
 
+def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and late events per type and hour over the whole log, for checking or rebuilding the live counts."""
+    warehouse = Warehouse.open(spark, data_dir)
+    return log.hourly_counts(warehouse.distinct(EVENTS, "event_type", "event_timestamp", "created_at"))
+
+
 def recording_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events get recorded, by type and month."""
     return log.recording_lag(Warehouse.open(spark, data_dir))
@@ -57,6 +72,13 @@ def container_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.visits(Warehouse.open(spark, data_dir))
 
 
+def container_overstays(
+    spark: SparkSession, data_dir: str, *, moment: datetime = MASTER_TAKEN_AT, free_days: int = 7
+) -> DataFrame:
+    """Containers that have been on a terminal for longer than their free days, and by how many."""
+    return flow.overstays(Warehouse.open(spark, data_dir), moment, free_days)
+
+
 def yard_daily_stock(
     spark: SparkSession, data_dir: str, *, first_day: date = FIRST_LOG_DAY, last_day: date = LAST_LOG_DAY
 ) -> DataFrame:
@@ -82,6 +104,11 @@ def yard_bay_occupancy(spark: SparkSession, data_dir: str, *, terminal_key: int
     return occupancy.bay_occupancy(occupancy.open_blocks(warehouse, terminal_key), warehouse.table(CONTAINERS))
 
 
+def yard_usable_capacity(spark: SparkSession, data_dir: str, *, moment: datetime = MASTER_TAKEN_AT) -> DataFrame:
+    """The slots that each terminal can still fill per kind of block, once maintenance is taken off."""
+    return occupancy.usable_capacity(Warehouse.open(spark, data_dir), moment)
+
+
 def yard_placement_violations(spark: SparkSession, data_dir: str, *, moment: datetime = MASTER_TAKEN_AT) -> DataFrame:
     """Containers in an unknown, closed or unsuitable block, outside its grid, or in another container's slot."""
     return occupancy.placement_violations(Warehouse.open(spark, data_dir), moment)

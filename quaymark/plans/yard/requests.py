@@ -13,7 +13,7 @@ from quaymark.model.requests import is_storable
 from quaymark.model.tables import CALLS, CONTAINERS, PORTS, REQUESTS, TERMINALS
 from quaymark.model.vocabulary import GATE_IN
 from quaymark.operators.frames import summarise
-from quaymark.operators.joins import flag_known, lookup
+from quaymark.operators.joins import flag_known, lookup, referenced
 from quaymark.sources.warehouse import Warehouse
 
 ACCEPTED = "accepted"
@@ -24,7 +24,7 @@ IS_VALID = "verdict = 'valid'"
 def validate(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Add each request's ``verdict``: 'invalid', 'bad_reference' or 'valid', whether or not its container exists."""
     verdicts = {"invalid": "NOT is_storable", "bad_reference": "names_unknown_key OR names_unknown_call"}
-    checked = _with_call_checked(warehouse, _with_fields_checked(warehouse, requests))
+    checked = _with_call_checked(_with_fields_checked(warehouse, requests), _named_calls(warehouse, requests))
     as_sent = checked.withColumn("container_number", F.col("sent_number"))
     return as_sent.select(*REQUESTS.columns, first_match(verdicts, otherwise="valid").alias("verdict"))
 
@@ -38,7 +38,8 @@ def judge(warehouse: Warehouse, requests: DataFrame, unchecked: Collection[str]
     """
     checked = _with_fields_checked(warehouse, requests, unchecked)
     gate_ins = checked.where(f"endpoint = '{GATE_IN}' AND is_storable AND NOT names_unknown_key")
-    stored = warehouse.table(CONTAINERS).select(
+    numbers = requests.withColumn("container_number", F.upper("container_number"))
+    stored = referenced(warehouse.table(CONTAINERS), numbers, "container_number").select(
         "container_number",
         F.col("status").alias("stored_status"),
         encode_position(*MASTER_POSITION).alias("stored_position"),
@@ -52,8 +53,8 @@ def judge(warehouse: Warehouse, requests: DataFrame, unchecked: Collection[str]
         "unknown_container": "stored_status IS NULL AND (first_gate_in <= request_id) IS NOT TRUE",
         "unknown_call": "names_unknown_call",
     }
-    matched = lookup(_with_call_checked(warehouse, checked), containers, "container_number", "left", row_id="request_id")
-    return matched.select(
+    with_calls = _with_call_checked(checked, _named_calls(warehouse, requests))
+    return lookup(with_calls, containers, "container_number", "left", row_id="request_id").select(
         *REQUESTS.columns,
         "sent_number",
         "stored_status",
@@ -63,7 +64,8 @@ def judge(warehouse: Warehouse, requests: DataFrame, unchecked: Collection[str]
 
 
 def _with_fields_checked(warehouse: Warehouse, requests: DataFrame, unchecked: Collection[str] = ()) -> DataFrame:
-    rows = requests.withColumns({"sent_number": F.col("container_number"), "container_number": F.upper("container_number")})
+    number = F.col("container_number")
+    rows = requests.withColumns({"sent_number": number, "container_number": F.upper(number)})
     parents = {
         "port_key": warehouse.table(PORTS),
         "terminal_key": warehouse.table(TERMINALS),
@@ -73,12 +75,18 @@ def _with_fields_checked(warehouse: Warehouse, requests: DataFrame, unchecked: C
         rows = flag_known(rows, parent.select(key), f"{key}_known")
     all_known = " AND ".join(f"{key}_known" for key in parents)
     return rows.selectExpr(
-        "*", f"{is_storable(unchecked)} AS is_storable", f"endpoint = '{GATE_IN}' AND NOT ({all_known}) AS names_unknown_key"
+        "*",
+        f"{is_storable(unchecked)} AS is_storable",
+        f"endpoint = '{GATE_IN}' AND NOT ({all_known}) AS names_unknown_key",
     )
 
 
-def _with_call_checked(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    rows = flag_known(requests, warehouse.distinct(CALLS).select("port_call_id"), "call_known", row_id="request_id")
-    return rows.selectExpr(
+def _named_calls(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    calls = referenced(warehouse.table(CALLS).select("port_call_id"), requests, "port_call_id")
+    return calls.distinct() if warehouse.may_repeat(CALLS) else calls
+
+
+def _with_call_checked(requests: DataFrame, calls: DataFrame) -> DataFrame:
+    return flag_known(requests, calls, "call_known", row_id="request_id").selectExpr(
         "*", f"endpoint != '{GATE_IN}' AND port_call_id IS NOT NULL AND NOT call_known AS names_unknown_call"
     )

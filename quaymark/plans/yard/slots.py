@@ -18,7 +18,7 @@ from quaymark.model.tables import CONTAINERS
 from quaymark.operators.frames import summarise, union_all
 from quaymark.operators.joins import lookup
 from quaymark.operators.ordered import Histories
-from quaymark.plans.yard.maintenance import BLOCK_KEY, in_force
+from quaymark.plans.yard.maintenance import BLOCK_KEY, closed_blocks
 from quaymark.plans.yard.occupancy import CAPACITY, GRID, IS_IN_GRID, SLOT_KEY, open_blocks, stacked_containers
 from quaymark.sources.scratch import Scratch
 from quaymark.sources.warehouse import Warehouse
@@ -43,7 +43,7 @@ def assign_slots(warehouse: Warehouse, moment: datetime) -> DataFrame:
         "container_number", "terminal_key", first_match(_KIND_OF_CONTAINER).alias("wanted")
     )
     held = stacked_containers(master).select(*SLOT_KEY).distinct()
-    usable = open_blocks(warehouse).join(in_force(warehouse, moment).select(*BLOCK_KEY).distinct(), BLOCK_KEY, "left_anti")
+    usable = open_blocks(warehouse).join(closed_blocks(warehouse, moment), BLOCK_KEY, "left_anti")
     blocks = summarise(
         usable.withColumn("wanted", mapped("block_type", _KIND_OF_BLOCK)).where(f"least({', '.join(GRID)}) > 0"),
         [*BLOCK_KEY, "wanted", *GRID],

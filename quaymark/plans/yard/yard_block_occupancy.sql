@@ -3,7 +3,8 @@ WITH blocks AS (
         yard_block_id, terminal_key, block_code, block_type,
         b.row_count::INT AS row_count, b.bay_count::INT AS bay_count, b.tier_count::INT AS tier_count,
         b.row_count::BIGINT * b.bay_count * b.tier_count AS capacity,
-        (SELECT count(*) FROM {{stacked_containers}} c WHERE (c.terminal_key, c.block_code) = (b.terminal_key, b.block_code))
+        (SELECT count(*) FROM {{stacked_containers}} c
+            WHERE (c.terminal_key, c.block_code) = (b.terminal_key, b.block_code))
             AS occupied
     FROM ops_yard_block b
     WHERE is_active

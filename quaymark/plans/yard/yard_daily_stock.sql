@@ -6,7 +6,8 @@ WITH spells AS (
 ), in_stock AS (
     SELECT * FROM spells JOIN ops_container USING (container_number) WHERE event_type NOT IN ('gate-out', 'load')
 ), days AS (
-    SELECT terminal_key, unnest(generate_series(DATE '2024-06-01', DATE '2024-11-30', INTERVAL 1 DAY))::DATE AS stock_date
+    SELECT terminal_key, unnest(generate_series(DATE '2024-06-01', DATE '2024-11-30',
+        INTERVAL 1 DAY))::DATE AS stock_date
     FROM dim_terminal
 )
 SELECT

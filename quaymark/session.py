@@ -20,14 +20,29 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Jobs and micro-batches build many short plans. These keep the cost of planning and compiling each one low.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Results don't depend on them, so any other session works too."""
+    """A session with the recommended settings. Results don't depend on them, so any other session works too.
+
+    On a single machine a shuffle gets one task per core, unless the number of tasks is set.
+    """
     builder = SparkSession.builder.appName("quaymark").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_machine(spark) and spark.conf.get(_SHUFFLE_TASKS, None) is None:
+        spark.conf.set(_SHUFFLE_TASKS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Mapping[Key, Item]) -> dict[Key, Result]:

@@ -42,7 +42,7 @@ def csv_record(table: Table) -> Column:
 
 
 def write_csv(rows: DataFrame, table: Table, folder: str) -> None:
-    """Write ``rows`` to the new folder ``<folder>/<table>``, as one file per task, each of which starts with the header."""
+    """Write ``rows`` to the new folder ``<folder>/<table>``, as one file per task, each with the header."""
     header = ",".join(table.columns)
     if rows.isEmpty():
         text = constant_rows(rows.sparkSession, ["text"], [[header]])
@@ -52,10 +52,10 @@ def write_csv(rows: DataFrame, table: Table, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, folder: str, table: Table, *, allow_other_columns: bool = False) -> DataFrame:
-    """The typed rows of the file ``<table>.csv`` or the files in ``<table>``, with ``RAW_RECORD``. None if both are absent.
+    """The typed rows of the file ``<table>.csv`` or the files in ``<table>``, with ``RAW_RECORD``.
 
     Each file is bound by its own header, in which order, case and outer spaces don't matter. A measure that the header
-    omits is 0, and any other omitted column null.
+    omits is 0, and any other omitted column null. Without any file there are no rows.
     """
     parts = [no_rows(spark, {**table.types, RAW_RECORD: "string"})]
     for path in (f"{folder}/{table.name}.csv", f"{folder}/{table.name}"):
@@ -68,7 +68,9 @@ def read_csv(spark: SparkSession, folder: str, table: Table, *, allow_other_colu
             if not known or len(set(names)) < len(names) or (known != names and not allow_other_columns):
                 raise HeaderError(f"{files[0]} doesn't start with a header of distinct {table.name} columns")
             rows = _read_layout(spark, path, table, names)
-            parts.append(_completed(rows.where(F.col("_metadata.file_path").isin(files)) if len(layouts) > 1 else rows, table))
+            if len(layouts) > 1:
+                rows = rows.where(F.col("_metadata.file_path").isin(files))
+            parts.append(_completed(rows, table))
     return union_all(parts)
 
 

@@ -76,7 +76,7 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
-    """Per delivery and fact table: whether it has that file, its data lines, and how its header differs from the table."""
+    """Per delivery and fact table: whether it has that file, its data lines, and the flaws of its header."""
     files = []
     for table in FACTS:
         own = f"file_stem = '{table.name}'"
@@ -87,7 +87,7 @@ def describe_files(lines: DataFrame) -> DataFrame:
     headers_only = lines.selectExpr(*DELIVERY_LINES.key, "if(line_no = 1, line_text, NULL) AS line_text")
     return (
         summarise(headers_only, ["delivery_id"], files=f"array({', '.join(files)})")
-        .selectExpr("delivery_id", "aggregate(files.data_lines, 0L, (a, b) -> a + b) AS delivery_lines", "inline(files)")
+        .selectExpr("*", "aggregate(files.data_lines, 0L, (a, b) -> a + b) AS delivery_lines", "inline(files)")
         .selectExpr("*", f"{_HEADER_NAMES} AS names")
         .selectExpr(
             "delivery_id",

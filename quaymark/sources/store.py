@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 
 from quaymark.model.tables import ALL_TABLES, schema_text
 from quaymark.operators.frames import no_rows, union_all
+from quaymark.operators.skew import estimated_bytes
 from quaymark.session import in_parallel
 from quaymark.sources.files import Location, OwnFolder
 
 VERSIONS_FOLDER = "_versions"
 DATA_FOLDER = "data"
 
-# An upserted table is rewritten as one part when it would have more parts than this.
+# The updates of an upserted table are merged when it would have more parts than this. The table itself is only
+# rewritten once they have grown to this share of its size.
 MAX_UPSERT_PARTS = 8
+_REWRITE_SHARE = 0.25
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -98,9 +101,12 @@ class Transaction:
         rows.write.partitionBy(*partition_by).parquet(path)
         return StoredTable(dict(rows.dtypes), [path])
 
-    def write_split(self, rows: DataFrame, condition: str) -> tuple[StoredTable, StoredTable]:
+    def write_split(
+        self, rows: DataFrame, condition: str, file_order: Sequence[str] = ()
+    ) -> tuple[StoredTable, StoredTable]:
         """Write, in one pass, the rows that meet ``condition`` and the rest. A side without rows has no paths."""
-        (folder,) = self.write(rows.selectExpr("*", f"({condition}) IS TRUE AS passed"), ["passed"]).paths
+        sides = rows.selectExpr("*", f"({condition}) IS TRUE AS passed").sortWithinPartitions("passed", *file_order)
+        (folder,) = self.write(sides, ["passed"]).paths
         written = Location(self.before.spark, folder).names()
         passed, rest = (
             StoredTable(dict(rows.dtypes), [f"{folder}/{side}"] if side in written else [])
@@ -130,8 +136,15 @@ class Transaction:
     def upsert(self, name: str, part: StoredTable, key: Sequence[str]) -> None:
         """Add rows, one per non-null ``key``, that replace the table's rows of the same key."""
         self.append(name, part)
-        self.tables[name] = replace(self.tables[name], upsert_key=list(key))
-        if len(self.tables[name].paths) > MAX_UPSERT_PARTS:
+        table = self.tables[name] = replace(self.tables[name], upsert_key=list(key))
+        if len(table.paths) <= MAX_UPSERT_PARTS:
+            return
+        oldest, *later = table.paths
+        base, updates = (replace(table, paths=paths).read(self.before.spark) for paths in ([oldest], later))
+        update_bytes = estimated_bytes(StoredTable(table.types, later).read(self.before.spark))
+        if update_bytes < _REWRITE_SHARE * estimated_bytes(base):
+            self.tables[name] = replace(table, paths=[oldest, *self.write(updates).paths])
+        else:
             self.compact(name)
 
     def compact(self, name: str) -> None:

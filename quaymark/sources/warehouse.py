@@ -34,6 +34,7 @@ class Warehouse:
         self.period = period or (Period(*noted_years) if noted_years else DEFAULT_PERIOD)
         self._unique = set(snapshot.notes.get(UNIQUE_TABLES_NOTE, ()))
         self._opened: dict[Table, DataFrame] = {}
+        self._flooded: dict[Table, bool] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, period: Period | None = None) -> Warehouse:
@@ -54,8 +55,9 @@ class Warehouse:
 
         They are the stored rows, unless one of them comes so often that its copies would swamp a task.
         """
-        flooded = self.may_repeat(table) and find_hot_keys(self.table(table), [table.id_column])
-        return self.distinct(table) if flooded else self.table(table)
+        if table not in self._flooded:
+            self._flooded[table] = self.may_repeat(table) and find_hot_keys(self.table(table), table.key) is not None
+        return self.distinct(table) if self._flooded[table] else self.table(table)
 
     def distinct(self, table: Table, *columns: str, where: str = "true") -> DataFrame:
         """Each row that meets ``where`` once, with its id and ``columns``, or with all columns if none are named."""

@@ -53,10 +53,10 @@ def start_monthly_throughput(feed: Feed) -> StreamingQuery:
 
 
 def start_cargo_matching(feed: Feed) -> StreamingQuery:
-    """Append each movement to ``matched_movements`` once its call has come, and hold it in ``pending_movements`` until then.
+    """Append each movement to ``matched_movements`` once its call has come.
 
     A stream-to-stream join without a time limit would keep every movement in its state for ever, and all those of a
-    hot call in one task. Here a movement is only kept while it waits.
+    hot call in one task. Here a movement is only kept while it waits, in ``pending_movements``.
     """
 
     def match(batch: DataFrame, changes: Transaction) -> None:
@@ -71,7 +71,8 @@ def start_cargo_matching(feed: Feed) -> StreamingQuery:
         waiting = changes.before.read_or_empty(PENDING_MOVEMENTS, new_movements).select(*MOVEMENTS.columns)
         calls = changes.after.read(ARRIVED_CALLS)
         joined = lookup(new_movements.union(waiting), calls, "port_call_id", "left", row_id="cargo_movement_id")
-        matched, pending = changes.write_split(joined.selectExpr("*", "turnaround_band IS NOT NULL AS matched"), "matched")
+        flagged = joined.selectExpr("*", "turnaround_band IS NOT NULL AS matched")
+        matched, pending = changes.write_split(flagged, "matched")
         changes.append(MATCHED_MOVEMENTS, matched)
         changes.replace(PENDING_MOVEMENTS, pending)
 

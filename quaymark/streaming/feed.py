@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quaymark.model.tables import Table, schema_text
 from quaymark.operators.frames import widen_smallints
+from quaymark.operators.skew import find_hot_keys
 from quaymark.session import default_settings
 from quaymark.sources.scratch import Scratch
 from quaymark.sources.store import TableStore, Transaction
@@ -51,12 +54,17 @@ class Feed:
         return Warehouse.open(self.spark, self.tables_dir or self.source_dir)
 
     def read(self, table: Table) -> DataFrame:
-        """The rows of ``table`` as they arrive, repeats included."""
+        """The rows of ``table`` as they arrive. They may still repeat, but none so often that it swamps a task.
+
+        A stream's ``dropDuplicates`` sends all copies of a row to one task, so they are thinned out before it. Only
+        a job that ends with the files at hand can see beforehand that there is no need.
+        """
         reader = self.spark.readStream.schema(schema_text(table.types))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # Written as a pattern, the path may name a single file as well as a folder.
-        return widen_smallints(reader.parquet(f"{self.source_dir}/{{{table.name}.parquet}}"))
+        rows = widen_smallints(reader.parquet(f"{self.source_dir}/{{{table.name}.parquet}}"))
+        return _thinned(rows, table.id_column) if self.interval or self._is_flooded(table) else rows
 
     def distinct(self, table: Table, *columns: str, where: str = "true") -> DataFrame:
         """The first arrival of each row that meets ``where``, with its id and ``columns``, or all if none are named."""
@@ -78,7 +86,8 @@ class Feed:
         def upsert(batch: DataFrame, changes: Transaction) -> None:
             changes.upsert(name, changes.write(batch), key)
 
-        return self._start(name, aggregate.writeStream.outputMode("update").foreachBatch(self._exactly_once(name, upsert)))
+        changed_rows = aggregate.writeStream.outputMode("update")
+        return self._start(name, changed_rows.foreachBatch(self._exactly_once(name, upsert)))
 
     def start_landing(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append ``rows`` to the folder ``<target>/<name>``, through Spark's own exactly-once file sink."""
@@ -88,6 +97,10 @@ class Feed:
         """What ``start_landing`` has written under ``name``, which has the columns of ``like``."""
         return self.spark.read.schema(like.schema).parquet(f"{self.target}/{name}")
 
+    def _is_flooded(self, table: Table) -> bool:
+        at_hand = TableStore(self.spark, self.source_dir).snapshot()
+        return table.name in at_hand and find_hot_keys(at_hand.read(table.name), [table.id_column]) is not None
+
     def _exactly_once(self, name: str, handle: BatchHandler) -> Callable[[DataFrame, int], None]:
         """A batch's number is published with its changes, so a batch that Spark replays after a stop is recognised."""
         progress = f"last_batch_of_{name}"
@@ -108,3 +121,14 @@ class Feed:
         paced = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         with default_settings(self.spark, _STATE_SETTINGS):
             return paced.option("checkpointLocation", f"{self.target}/_checkpoints/{name}").start()
+
+
+def _thinned(rows: DataFrame, id_column: str) -> DataFrame:
+    """Keep one row per id of each Arrow batch. This needs neither state nor a shuffle."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, places = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(places)
+
+    return rows.mapInArrow(first_of_each, rows.schema)

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quaymark.jobs.yard_service import ACCEPTED_REQUESTS, INVALID_REQUESTS, REFUSED_REQUESTS, VALID_REQUESTS, append_to_log
+from quaymark.jobs.yard_service import (
+    ACCEPTED_REQUESTS,
+    INVALID_REQUESTS,
+    REFUSED_REQUESTS,
+    VALID_REQUESTS,
+    append_to_log,
+)
 from quaymark.model.tables import CONTAINERS, REQUESTS
 from quaymark.model.vocabulary import EVENT
 from quaymark.operators.frames import summarise, union_all
@@ -99,7 +105,8 @@ def _update_master(feed: Feed, batch: DataFrame, changes: Transaction) -> _Chang
     changes.upsert(CONTAINERS.name, updated, [_NUMBER])
 
     after = updated.read(feed.spark)
-    return _ChangedContainers(lookup(changes.before.read(CONTAINERS.name), after.select(_NUMBER), _NUMBER, "left_semi"), after)
+    before = lookup(changes.before.read(CONTAINERS.name), after.select(_NUMBER), _NUMBER, "left_semi")
+    return _ChangedContainers(before, after)
 
 
 def _with_existence(candidates: DataFrame, earlier: DataFrame, stored: DataFrame) -> DataFrame:

@@ -16,7 +16,10 @@ from tests.building import at
 
 Choices = Mapping[str, Sequence]
 
-NAMES = ["Tern", "tern", " Tern ", "Tern, ex Gull", 'The "Tern"', "Two\nlines", "Two\r\nlines", "#1", "夜鷺😀", "back\\", ""]
+NAMES = [
+    *("Tern", "tern", " Tern ", "Tern, ex Gull", 'The "Tern"'),
+    *("Two\nlines", "Two\r\nlines", "#1", "夜鷺😀", "back\\", ""),
+]
 
 _NUMBERS = [*(f"TESU{serial:07d}" for serial in range(90)), "ÉÉSU0000001", "SHORT1"]
 _BLOCK_CODES = ["A1", "A1", "A1", "A2", "A3", "a1", "A1 "]
@@ -144,7 +147,8 @@ class _Maker(Random):
             port_call_id=self.hot(7, range(1, 250)),
             date_key=int(f"{self.choice(_ARRIVALS[1:]) + timedelta(days=self.randrange(3)):%Y%m%d}"),
             **self._shared_keys(),
-            **self.draw(cargo_type_key=range(1, 10), direction_key=range(1, 5), country_key=[1, 2], incoterm_key=[1, 2, 3]),
+            **self.draw(cargo_type_key=range(1, 10), direction_key=range(1, 5)),
+            **self.draw(country_key=[1, 2], incoterm_key=[1, 2, 3]),
             **self.draw(teu_count=[0, 1, 8, 200], unit_count=[0, 8], weight_tonnes=["7.99", "63.96", "200.04", "1599"]),
             **self.draw(cargo_value_usd=["0.5", "99999.99", 100000, 1000000, 10000000], is_hazardous=[0, 1]),
         )
@@ -172,8 +176,10 @@ class _Maker(Random):
 
     def block(self, number: int) -> dict:
         usual = self.draw(terminal_key=[1, 2, 3], block_code=_BLOCK_CODES, block_type=BLOCK_TYPES, tier_count=[1, 2, 3])
-        oddities = {"row_count": [0, -1, 200], "bay_count": [0, -1, 200], "block_type": ["Import"], "is_active": [False]}
-        return self.spoil(building.block(number, **usual), 0.1, {**oddities, "terminal_key": [99]})
+        oddities = {"row_count": [0, -1, 200], "bay_count": [0, -1, 200], "block_type": ["Import"]}
+        return self.spoil(
+            building.block(number, **usual), 0.1, {**oddities, "is_active": [False], "terminal_key": [99]}
+        )
 
     def container(self, number: str) -> dict:
         position = (self.choice(_BLOCK_CODES), *self.choices([1, 2], k=3)) if self.random() < 0.6 else (None,) * 4
@@ -227,8 +233,11 @@ class _Maker(Random):
         spelling = self.choice([str.upper, str.upper, str.lower])
         row = {
             **building.request(number, self.choice(ENDPOINTS)),
-            **building.request(number, self.choice(ENDPOINTS), container_number=spelling(self.hot(_NUMBERS[0], _NUMBERS))),
-            **self.draw(terminal_key=[1, 2], size_feet=[20, 40], is_reefer=[None, True], cargo_value_usd=[None, "9.99"]),
+            **building.request(
+                number, self.choice(ENDPOINTS), container_number=spelling(self.hot(_NUMBERS[0], _NUMBERS))
+            ),
+            **self.draw(terminal_key=[1, 2], size_feet=[20, 40]),
+            **self.draw(is_reefer=[None, True], cargo_value_usd=[None, "9.99"]),
             **self.draw(to_block=_BLOCK_CODES, to_row=[1, 2], event_type=EVENT_TYPES, port_call_id=[None, None, 5]),
         }
         oddities = {
@@ -250,7 +259,8 @@ class _Maker(Random):
 
     def _shared_keys(self) -> dict:
         keys = self.draw(port_key=[1, 1, 2, 3, 4], terminal_key=[1, 1, 1, 2, 3], ship_size_class_key=[1, 2, 3])
-        return {**keys, "vessel_key": self.hot(1, range(1, 13)), **self.draw(carrier_key=range(1, 10), route_key=range(1, 7))}
+        keys["vessel_key"] = self.hot(1, range(1, 13))
+        return {**keys, **self.draw(carrier_key=range(1, 10), route_key=range(1, 7))}
 
     def _odd_keys(self, row: dict) -> Choices:
         optional = {name: [None, 99] for name in row if name.endswith("_key")}
@@ -259,11 +269,16 @@ class _Maker(Random):
     def _file(self, rows: list[dict]) -> list[str]:
         columns = self.sample(list(rows[0]), k=len(rows[0]) - (self.random() < 0.1))
         odd_fields = [
-            *('""', '"1"', '"1', '"1,5"', " 1", "+1", "1e0", "1.", ".5", "-0", "١", "0001", "1.005", "999999.995", "32768"),
-            *("9223372036854775808", "2023-02-29 00:00:00", "2023-03-15 24:00:00", "2023-03-15T10:00:00", "2023-03-15"),
+            *('""', '"1"', '"1', '"1,5"', " 1", "+1", "1e0", "1.", ".5", "-0", "١", "0001"),
+            *("1.005", "999999.995", "32768", "9223372036854775808"),
+            *("2023-02-29 00:00:00", "2023-03-15 24:00:00", "2023-03-15T10:00:00", "2023-03-15"),
         ]
         chance = self.choice([0, 0, 0, 0.04])
-        spoilt = [self.spoil({name: row[name] for name in columns}, chance, dict.fromkeys(columns, odd_fields)) for row in rows]
+        spoilt = [
+            self.spoil({name: row[name] for name in columns}, chance, dict.fromkeys(columns, odd_fields))
+            for row in rows
+        ]
         header, *lines = building.csv_text(spoilt)
-        headers = [header, header.upper(), header.replace(",", " , "), f"{header},", f"{header},Zeta,été", f"{header},year"]
+        flawed = [f"{header},", f"{header},Zeta,été", f"{header},year"]
+        headers = [header, header.upper(), header.replace(",", " , "), *flawed]
         return [*self.choices(headers, weights=[30, 5, 5, 1, 1, 1]), *lines, *([""] if self.random() < 0.02 else [])]

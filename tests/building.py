@@ -60,7 +60,7 @@ def vessel(key: int, **changes) -> dict:
 
 
 def call(number: int, **changes) -> dict:
-    keys = dict.fromkeys(("port_key", "terminal_key", "vessel_key", "carrier_key", "ship_size_class_key", "route_key"), 1)
+    keys = {f"{parent}_key": 1 for parent in "port terminal vessel carrier ship_size_class route".split()}
     times = {"arrival_datetime": clock(0), "berth_datetime": clock(2), "departure_datetime": clock(12)}
     hours = {"berth_waiting_hours": 2, "at_berth_hours": 10, "turnaround_hours": 12}
     work = {"crane_moves_total": 100, "is_delayed": 0, "delay_hours": 0, "year": 2023, "month": 3}

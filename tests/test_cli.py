@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from quaymark.cli import main
-from quaymark.model.tables import CALLS, MOVEMENTS, RESERVATIONS
+from quaymark.model.tables import CALLS, MOVEMENTS, REQUESTS, RESERVATIONS, YARD_BLOCKS
 from quaymark.queries import QUERIES
-from tests.building import call, csv_text, movement, reservation
+from tests.building import at, block, call, csv_text, movement, request, reservation, write_parquet
 from tests.comparing import tuples
 
 
@@ -31,6 +33,22 @@ def test_export_load_append_and_ask(spark, folder_of, tmp_path):
     assert tuples(spark.read.text(answer)) == [("2,10",), ("total_calls,total_teu",)]
 
 
+def test_a_new_warehouse_gets_its_yard_from_blocks_requests_and_reservations(spark, folder_of, tmp_path):
+    files, warehouse, blocks, requests, reservations = (tmp_path / name for name in "abcde")
+    main(["export", str(files), "--data", folder_of({})])
+    main(["load", str(files), "--data", str(warehouse)])
+    write_parquet(blocks, YARD_BLOCKS, [block(1), block(2)])
+    write_parquet(requests, REQUESTS, [request(1, "container"), request(2, "position", to_block="A2")] * 2)
+    reservations.write_text("\n".join(json.dumps(reservation(n, reason="x" * n), default=str) for n in range(2)))
+    main(["import", YARD_BLOCKS.name, str(blocks), "--data", str(warehouse)])
+    main(["serve", str(requests), "--data", str(warehouse)])
+    for _ in range(2):
+        main(["reserve", str(reservations), "--feed-format", "json", "--data", str(warehouse)])
+    usable = QUERIES["yard_usable_capacity"](spark, str(warehouse), moment=at(5))
+    assert tuples(usable, "occupied", "closed_slots", "free_slots") == [(1, 8, 7)]
+    assert QUERIES["dq_duplicate_keys"](spark, str(warehouse)).count() == 0
+
+
 def test_options_reach_the_query_and_unknown_ones_are_refused(spark, folder_of, tmp_path, capsys):
     folder = folder_of({RESERVATIONS: [reservation(1), reservation(2, terminal_key=2)]})
     run, output = ["run", "active_maintenance", "--data", folder], str(tmp_path / "output")

@@ -98,4 +98,6 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark_at_scale, tmp_path)
         (tmp_path / str(number) / f"{CALLS.name}.csv").write_text("\r\n".join(lines))
     with Scratch(session) as scratch:
         found = tuples(read_delivery_folders(session, str(tmp_path), scratch))
-    assert found == [tuple(line.values()) for number, lines in files.items() for line in delivered(number, CALLS, lines)]
+    assert found == [
+        tuple(line.values()) for number, lines in files.items() for line in delivered(number, CALLS, lines)
+    ]

@@ -37,7 +37,12 @@ FLAWED = {
         call(7, crane_moves_total=1),
         call(8, crane_moves_total="many"),
     ],
-    MOVEMENTS: [movement(1), movement(2, cargo_value_usd="0.5"), movement(3, port_call_id=3), movement(4, teu_count=-1)],
+    MOVEMENTS: [
+        movement(1),
+        movement(2, cargo_value_usd="0.5"),
+        movement(3, port_call_id=3),
+        movement(4, teu_count=-1),
+    ],
 }
 
 
@@ -57,8 +62,8 @@ def test_an_export_reads_back_exactly(spark_at_scale, awkward_dir, tmp_path):
     tables = (VESSELS, CALLS, MOVEMENTS)
     export_csv(Warehouse.open(spark_at_scale, awkward_dir), str(tmp_path), tables)
     for table in tables:
-        back = read_csv(spark_at_scale, exported_folder(spark_at_scale, str(tmp_path)), table).drop(RAW_RECORD).fillna("")
-        assert_same_rows(back, TableStore(spark_at_scale, awkward_dir).read(table.name).distinct())
+        back = read_csv(spark_at_scale, exported_folder(spark_at_scale, str(tmp_path)), table).drop(RAW_RECORD)
+        assert_same_rows(back.fillna(""), TableStore(spark_at_scale, awkward_dir).read(table.name).distinct())
 
 
 def test_an_export_is_standard_csv_and_replaces_the_one_before(spark, folder_of, tmp_path):
@@ -68,7 +73,8 @@ def test_an_export_is_standard_csv_and_replaces_the_one_before(spark, folder_of,
     (file,) = exported_files(spark, str(tmp_path), VESSELS)
     with file.open(newline="", encoding="utf-8") as text:
         assert [row["vessel_name"] for row in csv.DictReader(text)] == NAMES
-    assert [file.read_text() for file in exported_files(spark, str(tmp_path), CALLS)] == [",".join(CALLS.columns) + "\n"]
+    (header_only,) = exported_files(spark, str(tmp_path), CALLS)
+    assert header_only.read_text() == ",".join(CALLS.columns) + "\n"
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
@@ -134,9 +140,13 @@ def test_a_refused_or_stopped_load_leaves_the_warehouse_as_it_was(spark, tmp_pat
 
 def test_small_dimensions_may_come_in_files_of_their_own(spark, tmp_path):
     folder, target = csv_folder(tmp_path / "csv", {LOOKUP: []}), str(tmp_path / "warehouse")
-    Path(folder, "dim_carrier.csv").write_text('carrier_key,carrier_code,carrier_name,alliance\n4,TL,"Tern, Ltd",North\n')
+    Path(folder, "dim_carrier.csv").write_text(
+        'carrier_key,carrier_code,carrier_name,alliance\n4,TL,"Tern, Ltd",North\n'
+    )
     Path(folder, "dim_ship_size_class.csv").write_text("ship_size_class_key,class_name,min_teu\n1,Small,0\n")
-    full_refresh(spark, folder, target, LoadOptions(strict=True, period=Period(2024, 2025), holidays=["US", "ES", "IT"]))
+    full_refresh(
+        spark, folder, target, LoadOptions(strict=True, period=Period(2024, 2025), holidays=["US", "ES", "IT"])
+    )
     warehouse = Warehouse.open(spark, target)
     assert tuples(warehouse.members("carrier")) == [(4, "TL", "Tern, Ltd", "North", None)]
     assert tuples(warehouse.members("ship_size_class")) == [(1, "Small", "Small")]
@@ -149,3 +159,11 @@ def test_small_dimensions_may_come_in_files_of_their_own(spark, tmp_path):
         "Thanksgiving Day",
         "",
     ]
+
+
+def test_loaded_facts_lie_in_date_order(spark, tmp_path):
+    days = [20230301 + number * 11 % 28 for number in range(28)]
+    folder = csv_folder(tmp_path / "csv", {CALLS: [call(number, date_key=day) for number, day in enumerate(days)]})
+    full_refresh(spark, folder, str(tmp_path / "warehouse"))
+    stored = TableStore(spark, str(tmp_path / "warehouse")).read(CALLS.name)
+    assert [row.date_key for row in stored.collect()] == sorted(days)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quaymark.operators import graphs
 from quaymark.operators.frames import constant_rows
 from quaymark.operators.intervals import join_containing, merge_overlapping
-from quaymark.operators.joins import lookup
+from quaymark.operators.joins import lookup, referenced
 from quaymark.operators.ordered import Histories
 from quaymark.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS, find_hot_keys
 from quaymark.sources.scratch import Scratch
@@ -35,7 +35,10 @@ def session(spark):
 @pytest.fixture(scope="module")
 def skewed(session) -> DataFrame:
     return session.range(ROWS).selectExpr(
-        "id", "if(id % 3 = 0, 0L, id % 997) AS key", "pmod(hash(id), 4) AS moment", "nullif(hash(id, 1) % 50, 7) AS value"
+        "id",
+        "if(id % 3 = 0, 0L, id % 997) AS key",
+        "pmod(hash(id), 4) AS moment",
+        "nullif(hash(id, 1) % 50, 7) AS value",
     )
 
 
@@ -51,6 +54,18 @@ def test_only_the_hot_key_is_found(skewed):
     assert find_hot_keys(skewed.where("key > 0"), ["key"], "id") is None
 
 
+def test_many_large_but_even_groups_are_not_hot(session):
+    assert find_hot_keys(session.range(ROWS * 5).selectExpr("id", "id % 100 AS key"), ["key"], "id") is None
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_few_rows_find_their_parents_in_a_large_table(spark_at_scale, how):
+    rows = spark_at_scale.range(40).selectExpr("id", "nullif(id div 2 * 100, 300) AS key")
+    parents = spark_at_scale.range(1500).selectExpr("id AS key", "id * 2 AS attribute")
+    assert referenced(parents, rows, "key").count() == 14
+    assert_same_rows(lookup(rows, parents, "key", how), rows.join(parents, "key", how))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(session, skewed, how):
     rows = skewed.withColumn("key", F.expr("if(id % 5 = 1, NULL, key)"))
@@ -79,6 +94,13 @@ def test_sliced_histories_equal_plain_windows(skewed):
     assert tuples(found.rows, *columns) == tuples(expected, *columns)
 
 
+def test_a_sum_counts_copies_once_and_carries_over_slices_of_zeros(skewed):
+    rows = skewed.withColumn("value", F.expr("int(id % 9000 = 0)"))
+    histories = Histories.of(rows.union(rows), ["key"], ["id"]).without_copies()
+    expected = rows.selectExpr("id", "sum(value) OVER (PARTITION BY key ORDER BY id) - value")
+    assert tuples(histories.with_sum_before("total", "value").rows, "id", "total") == tuples(expected)
+
+
 def test_histories_spread_a_hot_key_even_if_its_times_tie(skewed):
     histories = Histories.of(skewed, ["key"], ["moment", "id"])
     assert largest_task_share(histories.with_previous("last", "value").rows) < 0.2
@@ -89,7 +111,9 @@ def test_interval_join_equals_comparing_every_pair(spark_at_scale):
     points = [(number, random.choice("aab"), random.randrange(-90, 90) * 1800) for number in range(200)]
     lengths = [-1800, 0, 1800, 36_000, 400_000, 9_000_000, 3_000_000_000]
     starts = [random.randrange(-90, 90) * 1800 for _ in range(60)]
-    intervals = [(number, random.choice("ab"), start, start + random.choice(lengths)) for number, start in enumerate(starts)]
+    intervals = [
+        (number, random.choice("ab"), start, start + random.choice(lengths)) for number, start in enumerate(starts)
+    ]
     joined = join_containing(
         with_times(constant_rows(spark_at_scale, ["point", "key", "at"], points), "at"),
         with_times(constant_rows(spark_at_scale, ["span", "key", "opens", "closes"], intervals), "opens", "closes"),
@@ -142,7 +166,9 @@ def edge_schema(spark):
 
 
 def test_roots_of_a_deep_chain_and_a_wide_fan(spark_at_scale):
-    forest = spark_at_scale.range(900).selectExpr("id AS node", "if(id < 600, nullif(id - 1, -1), nullif(600L, id)) AS parent")
+    forest = spark_at_scale.range(900).selectExpr(
+        "id AS node", "if(id < 600, nullif(id - 1, -1), nullif(600L, id)) AS parent"
+    )
     with Scratch(spark_at_scale) as scratch:
         found = tuples(graphs.tree_roots(scratch.keep(forest), scratch), "node", "root", "depth")
     assert found == [(node, 0, node) if node < 600 else (node, 600, int(node > 600)) for node in range(900)]
@@ -156,7 +182,8 @@ def test_page_rank_equals_power_iteration(spark, monkeypatch, direct_limit):
     outflow = [sum(weight for (source, _), weight in weights.items() if source == node) for node in range(5)]
     for _ in range(300):
         passed = [
-            sum(ranks[s] * (weights.get((s, t), 0) / outflow[s] if outflow[s] else 0.2) for s in range(5)) for t in range(5)
+            sum(ranks[s] * (weights.get((s, t), 0) / outflow[s] if outflow[s] else 0.2) for s in range(5))
+            for t in range(5)
         ]
         ranks = [(1 - damping) / 5 + damping * rank for rank in passed]
     edges = constant_rows(spark, ["source", "target", "weight"], [(*ends, weight) for ends, weight in weights.items()])

@@ -15,7 +15,9 @@ from quaymark.queries import QUERIES
 from quaymark.sources.warehouse import Warehouse
 
 SINGLE_PLAN_QUERIES = [
-    name for name, query in QUERIES.items() if re.search(r"staging|marts|analysis|dashboards|quality|yard", query.__module__)
+    name
+    for name, query in QUERIES.items()
+    if re.search(r"staging|marts|analysis|dashboards|quality|yard", query.__module__)
 ]
 
 
@@ -56,6 +58,8 @@ def test_histories_are_cut_down_before_their_one_shuffle(spark, sample_dir):
 
 
 def test_calls_are_broadcast_only_while_they_are_small(spark, spark_at_scale, awkward_dir):
-    small, large = (plan_of(QUERIES["dq_cargo_call_mismatch"](session, awkward_dir)) for session in (spark, spark_at_scale))
+    small, large = (
+        plan_of(QUERIES["dq_cargo_call_mismatch"](session, awkward_dir)) for session in (spark, spark_at_scale)
+    )
     assert "BroadcastHashJoin" in small
     assert "Broadcast" not in large and "_salt" in large

@@ -43,7 +43,9 @@ def test_berth_hours_beat_the_mean_of_the_size_class(spark, data_root, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_last_year(spark, data_root, scale):
     forecast = monthly_teu_forecast(spark, str(data_root / scale))
-    ((own, naive),) = tuples(forecast, "sum(abs(forecast_teu - actual_teu))", "sum(abs(previous_year_teu - actual_teu))")
+    ((own, naive),) = tuples(
+        forecast, "sum(abs(forecast_teu - actual_teu))", "sum(abs(previous_year_teu - actual_teu))"
+    )
     assert own < naive
 
 
@@ -63,7 +65,8 @@ def test_every_later_call_gets_a_prediction_that_its_outcome_does_not_affect(
 
 
 def test_models_cope_with_no_history_and_with_one_that_never_varied(spark, folder_of):
-    assert tuples(berth_hours_model(spark, folder_of({CALLS: [call(2, year=2024)]})), "predicted_berth_hours") == [(1.0,)]
+    no_history = folder_of({CALLS: [call(2, year=2024)]})
+    assert tuples(berth_hours_model(spark, no_history), "predicted_berth_hours") == [(1.0,)]
     uniform = folder_of({CALLS: [call(1), call(2, year=2024)]})
     assert tuples(delay_risk_model(spark, uniform), "delay_probability") == [(0.0,)]
     assert tuples(berth_hours_model(spark, uniform), "round(predicted_berth_hours, 3)") == [(10.0,)]
@@ -77,4 +80,5 @@ def test_the_forecast_follows_growth_and_ignores_the_year_itself(spark, folder_o
         for number, (key, year, month, amount) in enumerate([*months, (2, 2023, 12, 50)])
     ]
     forecast = monthly_teu_forecast(spark, folder_of({PORTS: [port(1), port(2), port(3)], MOVEMENTS: movements}))
-    assert tuples(forecast, "port_key", "round(forecast_teu, 6)") == [(1, 121.0)] * 12 + [(2, 55.0)] * 12 + [(3, 0.0)] * 12
+    expected = [(1, 121.0)] * 12 + [(2, 55.0)] * 12 + [(3, 0.0)] * 12
+    assert tuples(forecast, "port_key", "round(forecast_teu, 6)") == expected

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -97,7 +97,8 @@ def test_slicers_take_one_value_or_several(spark, folder_of):
 
 def test_twelve_months_before_a_leap_day_is_28_february(spark, folder_of):
     calls = [call(number, date_key=day) for number, day in enumerate([20240229, 20230228, 20230227])]
-    assert by_key(dashboards.dash_slowest_calls(spark, folder_of({CALLS: calls})), "port_call_id", "slow_rank") == {0: 1, 1: 2}
+    slowest = dashboards.dash_slowest_calls(spark, folder_of({CALLS: calls}))
+    assert by_key(slowest, "port_call_id", "slow_rank") == {0: 1, 1: 2}
 
 
 def test_published_marts_serve_dashboards_until_the_facts_change(spark, folder_of, tmp_path):
@@ -119,3 +120,34 @@ def test_published_marts_serve_dashboards_until_the_facts_change(spark, folder_o
 
 def test_the_report_lists_empty_answers_too(spark, folder_of, tmp_path):
     assert tuples(analysis_report_run(spark, folder_of({}), str(tmp_path))) == [(name, 0, 0) for name in sorted(REPORT)]
+
+
+def test_a_trace_follows_the_call_and_names_the_first_broken_link(spark, folder_of):
+    calls = [call(1), call(2, vessel_key=None, carrier_key=9)]
+    movements = [movement(1, port_key=9), movement(2, port_call_id=2), movement(3, port_call_id=3)]
+    folder = folder_of({CALLS: calls, MOVEMENTS: movements})
+    assert tuples(analysis.cargo_trace(spark, folder), "cargo_movement_id", "port_name", "broken_link") == [
+        (1, "Port 1", None),
+        (2, "Port 1", "vessel"),
+        (3, None, "call"),
+    ]
+    assert tuples(analysis.cargo_trace(spark, folder, port_call_id=2), "cargo_movement_id") == [(2,)]
+
+
+def test_a_snapshot_compares_two_stretches_of_equal_length(spark, folder_of):
+    folder = folder_of({CALLS: [call(day, date_key=20230300 + day, turnaround_hours=day) for day in range(1, 7)]})
+    columns = ("last_day", "recent_turnaround_hours", "earlier_turnaround_hours")
+    assert tuples(analysis.carrier_route_snapshot(spark, folder, days=2), *columns) == [(date(2023, 3, 6), 5.5, 3.5)]
+    first_day = analysis.carrier_route_snapshot(spark, folder, days=2, last_day=date(2023, 3, 1))
+    assert tuples(first_day, *columns) == [(date(2023, 3, 1), 1.0, None)]
+
+
+def test_fiscal_years_start_in_october_and_grow_by_their_daily_pace(spark, folder_of):
+    movements = [movement(1, date_key=20220930, teu_count=273), movement(2, date_key=20221001, teu_count=730)]
+    years = analysis.fiscal_year_throughput(spark, folder_of({MOVEMENTS: movements}))
+    assert tuples(years, "fiscal_year", "day_count", "teu_per_day", "growth_pct") == [
+        (2022, 273, 1.0, None),
+        (2023, 365, 2.0, 100.0),
+        (2024, 366, 0.0, -100.0),
+        (2025, 92, 0.0, None),
+    ]

@@ -63,6 +63,19 @@ def test_upserts_replace_by_key_and_stay_few_parts(spark, tmp_path):
     assert by_key(store.read("latest"), "key", "value") == expected
 
 
+def test_small_upserts_leave_a_large_table_where_it_is(spark, tmp_path):
+    store, updated = TableStore(spark, str(tmp_path)), MAX_UPSERT_PARTS + 1
+    with store.transaction() as changes:
+        large = changes.write(spark.range(100_000).selectExpr("id AS key", "-1 AS value"))
+        changes.upsert("latest", large, ["key"])
+        for step in range(updated):
+            update = spark.range(step, updated, numPartitions=1).selectExpr("id AS key", f"{step} AS value")
+            changes.upsert("latest", changes.write(update), ["key"])
+    first, *later = store.snapshot().tables["latest"].paths
+    assert ([first], len(later), store.read("latest").count()) == (large.paths, 2, 100_000)
+    assert tuples(store.read("latest").where("value >= 0")) == [(step, step) for step in range(updated)]
+
+
 def test_a_split_counts_null_as_failing_and_allows_an_empty_side(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     with store.transaction() as changes:
@@ -103,7 +116,9 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict[str, str]) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert shared_folder(cluster({CHECKPOINT_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

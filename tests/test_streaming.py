@@ -66,23 +66,36 @@ def test_landed_events_stay_unique_across_restarts(spark, awkward, tmp_path):
         assert_matches_sql(landed, sql_text("stream_event_dedup"), arrivals.source)
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_state_sees_it(spark_at_scale, tmp_path):
+    arrivals = Arrivals(tmp_path, {})
+    arrivals.add(EVENTS, [event(max(number, 0), "shift") for number in range(-100, 200)])
+    feed = Feed(spark_at_scale, arrivals.source, arrivals.target)
+    feed.start_landing("as_read", feed.read(EVENTS)).awaitTermination()
+    assert tuples(feed.landed("as_read", like=feed.read(EVENTS)), "event_id") == [(number,) for number in range(200)]
+
+
 def test_a_late_gate_in_admits_the_moves_that_followed_it(spark, tmp_path):
     arrivals = Arrivals(tmp_path, {**plain_dimensions(), CONTAINERS: [], CALLS: []})
     columns = ("status", "current_row", "requests_applied")
-    arrivals.add(REQUESTS, [request(1, "position", to_row=1), request(3, "position", to_row=3), request(4, "container")])
+    arrivals.add(
+        REQUESTS, [request(1, "position", to_row=1), request(3, "position", to_row=3), request(4, "container")]
+    )
     state = streams.stream_container_state(spark, arrivals.source, arrivals.target)
     assert tuples(state, *columns) == [("on-terminal", None, 1)]
     arrivals.add(REQUESTS, [request(2, "container", size_feet=20), request(4, "container")])
     state = streams.stream_container_state(spark, arrivals.source, arrivals.target)
     assert tuples(state, *columns) == [("on-terminal", 3, 3)]
-    assert tuples(TableStore(spark, arrivals.target).read(CONTAINERS.name), "container_number", "size_feet") == [(BOX, 20)]
+    master = TableStore(spark, arrivals.target).read(CONTAINERS.name)
+    assert tuples(master, "container_number", "size_feet") == [(BOX, 20)]
 
 
 def test_an_hour_is_final_two_hours_after_it_ends(spark, tmp_path):
     arrivals = Arrivals(tmp_path, {})
 
     def counts_after(*events: tuple[int, float, float]) -> list[tuple]:
-        rows = [event(number, "shift", event_timestamp=at(when), created_at=at(noted)) for number, when, noted in events]
+        rows = [
+            event(number, "shift", event_timestamp=at(when), created_at=at(noted)) for number, when, noted in events
+        ]
         arrivals.add(EVENTS, rows)
         counts = streams.stream_hourly_counts_with_cutoff(spark, arrivals.source, arrivals.target)
         return tuples(counts, "window_start", "event_count")

@@ -6,11 +6,8 @@ from datetime import date
 
 import pytest
 
-from quaymark.jobs.audit import CHECK_SUMMARY, ORPHAN_ROWS
-from quaymark.jobs.queries import dq_check_violations, dq_orphan_keys
 from quaymark.model.tables import CONTAINERS, EVENTS, RESERVATIONS, YARD_BLOCKS
 from quaymark.plans.yard import queries as yard
-from quaymark.sources.store import TableStore
 from tests.building import BOX, OTHER_BOX, at, block, container, event, reservation
 from tests.comparing import by_key, duckdb_over, tuples
 
@@ -49,7 +46,9 @@ def test_stock_is_carried_over_days_without_events(spark, folder_of):
 def test_occupancy_ignores_containers_that_left_and_does_not_overflow(spark, folder_of):
     blocks = [block(1), block(2, row_count=32767, bay_count=32767, tier_count=4), block(3, terminal_key=2)]
     containers = [container(BOX, ("A1", 1, 1, 1)), container(OTHER_BOX, ("A1", 1, 1, 2), status="loaded")]
-    occupancy = yard.yard_block_occupancy(spark, folder_of({YARD_BLOCKS: blocks, CONTAINERS: containers}), terminal_key=1)
+    occupancy = yard.yard_block_occupancy(
+        spark, folder_of({YARD_BLOCKS: blocks, CONTAINERS: containers}), terminal_key=1
+    )
     assert tuples(occupancy, "capacity", "occupied", "occupancy_pct") == [(8, 1, 12.5), (4 * 32767**2, 0, 0.0)]
 
 
@@ -65,15 +64,30 @@ def test_a_reservation_is_in_force_at_both_of_its_ends(spark, folder_of):
     assert tuples(active, "maintenance_id") == [(1,), (2,)]
 
 
-def test_audits_keep_their_details(spark, folder_of, tmp_path):
-    folder = folder_of({EVENTS: [event(1, "lift"), event(1, "lift")]})
-    assert dq_orphan_keys(spark, folder, str(tmp_path)).count() == 30
-    dq_check_violations(spark, folder, str(tmp_path))
-    store = TableStore(spark, str(tmp_path))
-    assert tuples(store.read(ORPHAN_ROWS)) == [(EVENTS.name, "1", "container_number", BOX)]
-    counts = by_key(store.read(CHECK_SUMMARY), "table_name || '.' || column_name", "violation_count")
-    assert counts.pop(f"{EVENTS.name}.event_type") == 1
-    assert set(counts.values()) == {0}
+def test_single_containers_are_found_whatever_their_case(spark, folder_of):
+    events = [event(1, "gate-in"), event(1, "gate-in"), event(2, "gate-in", container_number=OTHER_BOX)]
+    folder = folder_of({CONTAINERS: [container(BOX)], EVENTS: events})
+    records = yard.container_lookup(spark, folder, numbers=[BOX.lower(), "it's absent"])
+    assert by_key(records, "requested_number", "container_number") == {BOX.lower(): BOX, "it's absent": None}
+    assert tuples(yard.container_event_history(spark, folder, numbers=BOX.lower()), "event_id") == [(1,)]
+    assert yard.container_lookup(spark, folder, numbers=[]).count() == 0
+
+
+def test_an_overstay_starts_just_after_the_free_days_and_ends_with_the_exit(spark, folder_of):
+    events = [event(1, "gate-in", event_timestamp=at(0)), event(2, "gate-out", event_timestamp=at(100))]
+    folder = folder_of({CONTAINERS: [container(BOX)], EVENTS: events})
+    overstays = (yard.container_overstays(spark, folder, moment=at(hours), free_days=2) for hours in (48, 48.1, 100))
+    assert [tuples(found, "days_over") for found in overstays] == [[], [(1,)], []]
+
+
+def test_closed_and_overfull_blocks_offer_no_slots(spark, folder_of):
+    tables = {
+        YARD_BLOCKS: [block(1), block(2), block(3, row_count=1, bay_count=1, tier_count=1)],
+        CONTAINERS: [container(number, ("A3", 1, 1, 1)) for number in (BOX, OTHER_BOX)],
+        RESERVATIONS: [reservation(1), reservation(2)],
+    }
+    usable = yard.yard_usable_capacity(spark, folder_of(tables), moment=at(5))
+    assert tuples(usable) == [(1, "import", 3, 1, 17, 2, 8, 8)]
 
 
 def test_a_gap_under_a_stack_is_filled_and_a_vast_block_costs_nothing(spark, folder_of):

@@ -38,7 +38,10 @@ def test_a_returning_container_keeps_its_attributes_and_position(spark, folder_o
 
 
 def test_the_last_event_to_arrive_sets_the_status(spark, folder_of):
-    events = [request(1, "event", event_timestamp=at(9)), request(2, "event", event_type="discharge", event_timestamp=at(1))]
+    events = [
+        request(1, "event", event_timestamp=at(9)),
+        request(2, "event", event_type="discharge", event_timestamp=at(1)),
+    ]
     applied = jobs.container_event_apply(spark, folder_of({CONTAINERS: [container(BOX)], REQUESTS: events}))
     assert tuples(applied) == [(BOX, "in-yard", "at-quay", 2, 2)]
 
