@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from quaymark.model.tables import FACTS
 from quaymark.operators.frames import summarise, union_all, zero_nulls
-from quaymark.plans.marts.ports import PORT_MONTH
+from quaymark.plans.marts.cargo import PORT_MONTH
 from quaymark.sources.store import Snapshot, TableStore
 from quaymark.sources.warehouse import Warehouse
 

@@ -6,10 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quaymark.model.tables import FACTS
 from quaymark.operators.frames import constant_rows, summarise, union_all
 from quaymark.plans.analysis import questions
-from quaymark.plans.marts.catalog import DASHBOARD_MARTS, MART_INPUTS_NOTE, Mart, mart_inputs
+from quaymark.plans.marts.catalog import DASHBOARD_MARTS, MART_INPUTS_NOTE, Mart, mart_inputs, prepared_for
 from quaymark.plans.staging.calendar import date_dimension
 from quaymark.sources.scratch import Scratch
 from quaymark.sources.store import TableStore
@@ -45,8 +44,8 @@ def publish_marts(warehouse: Warehouse, store: TableStore, marts: Sequence[Mart]
     Published into the warehouse's own store, they serve dashboards and questions until the facts change.
     """
     with store.transaction() as changes, Scratch(store.spark) as scratch:
-        settled = warehouse.deduplicated(scratch, *FACTS)
-        changes.replace_all({mart.name: mart.compute(settled) for mart in marts}, partition_by=["year"])
+        prepared = prepared_for(marts, warehouse, scratch)
+        changes.replace_all({mart.name: mart.compute(prepared) for mart in marts}, partition_by=["year"])
         inputs = {mart.name: mart_inputs(warehouse) for mart in marts}
         changes.notes[MART_INPUTS_NOTE] = {**changes.notes.get(MART_INPUTS_NOTE, {}), **inputs}
     return summarise(
@@ -61,8 +60,9 @@ def publish_marts(warehouse: Warehouse, store: TableStore, marts: Sequence[Mart]
 def publish_report(warehouse: Warehouse, store: TableStore) -> DataFrame:
     """Replace the answers to all standing questions together, and return control totals read back from them."""
     with store.transaction() as changes, Scratch(store.spark) as scratch:
-        settled = warehouse.deduplicated(scratch, *FACTS)
-        changes.replace_all({name: answer(settled) for name, (answer, _) in REPORT.items()})
+        unpublished = [mart for mart in questions.MARTS if not mart.is_current(warehouse)]
+        prepared = prepared_for(unpublished, warehouse, scratch)
+        changes.replace_all({name: answer(prepared) for name, (answer, _) in REPORT.items()})
     answers = (
         changes.after.read(name).selectExpr(f"'{name}' AS question", "1 AS answer_row", f"{control} AS control")
         for name, (_, control) in REPORT.items()

@@ -8,9 +8,9 @@ from quaymark.functions.dates import date_key_periods
 from quaymark.functions.exact import percent
 from quaymark.jobs.load import LoadOptions, load_tables
 from quaymark.model.tables import PORTS
-from quaymark.operators.frames import zero_nulls
 from quaymark.operators.joins import with_dimensions
-from quaymark.plans.marts.figures import call_figures, with_cargo
+from quaymark.plans.marts.cargo import PORT_YEAR
+from quaymark.plans.marts.figures import call_figures, cargo_figures, with_cargo
 from quaymark.plans.staging.facts import staged_calls, staged_movements
 from quaymark.sources.store import TableStore
 from quaymark.sources.warehouse import Warehouse
@@ -32,9 +32,8 @@ def load_to_scorecard(spark: SparkSession, csv_dir: str, target: str, options: L
 
 
 def _scorecard(calls: DataFrame, movements: DataFrame, ports: DataFrame) -> DataFrame:
-    keys = ["port_key", "year"]
-    years = with_cargo(call_figures(calls, keys), movements.withColumns(date_key_periods()), keys)
-    return with_dimensions(zero_nulls(years, "movement_count"), ports).select(
+    cargo = cargo_figures(movements.withColumns(date_key_periods()), PORT_YEAR)
+    return with_dimensions(with_cargo(call_figures(calls, PORT_YEAR), cargo), ports).select(
         "port_key",
         "port_name",
         "year",

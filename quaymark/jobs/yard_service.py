@@ -13,6 +13,7 @@ from quaymark.operators.joins import lookup
 from quaymark.plans.yard import effects, requests
 from quaymark.plans.yard.maintenance import judge_reservations
 from quaymark.session import in_parallel
+from quaymark.sources.scratch import Scratch
 from quaymark.sources.store import Snapshot, StoredTable, TableStore, Transaction
 from quaymark.sources.warehouse import Warehouse
 
@@ -31,9 +32,9 @@ def sort_requests(store: TableStore, feed: DataFrame) -> DataFrame:
 
     Nothing is applied. Returns all requests filed so far.
     """
-    with store.transaction() as changes:
+    with store.transaction() as changes, Scratch(store.spark) as scratch:
         fresh = _unseen(feed, "request_id", changes.before, VALID_REQUESTS, INVALID_REQUESTS)
-        validated = requests.validate(Warehouse(changes.before), fresh)
+        validated = requests.validate(Warehouse(changes.before), fresh, scratch)
         changes.append_split(validated, requests.IS_VALID, VALID_REQUESTS, INVALID_REQUESTS)
     return union_all(changes.after.read(name) for name in (VALID_REQUESTS, INVALID_REQUESTS))
 
@@ -44,12 +45,12 @@ def apply_requests(store: TableStore, feed: DataFrame, endpoint: str | None = No
     The master, the log and the records of accepted and refused requests change together. A request that is in those
     records is never served again. Returns the tables as they then stand.
     """
-    with store.transaction() as changes:
+    with store.transaction() as changes, Scratch(store.spark) as scratch:
         warehouse = Warehouse(changes.before)
         chosen = (feed.where(feed.endpoint == endpoint) if endpoint else feed).select(*REQUESTS.columns)
         fresh = _unseen(chosen, "request_id", changes.before, ACCEPTED_REQUESTS, REFUSED_REQUESTS)
         # A batch of moves names stored containers, so a number of the wrong length is simply one that isn't found.
-        judged = requests.judge(warehouse, fresh, unchecked=["container_number"] if endpoint == MOVE else [])
+        judged = requests.judge(warehouse, fresh, scratch, unchecked=["container_number"] if endpoint == MOVE else [])
         accepted = changes.append_split(judged, requests.IS_ACCEPTED, ACCEPTED_REQUESTS, REFUSED_REQUESTS)
         steps = {"log": append_to_log, "master": _rewrite_master}
         in_parallel(store.spark, lambda step: step(changes, accepted), steps)

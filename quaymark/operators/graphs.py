@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quaymark.operators.frames import summarise, union_all
 from quaymark.operators.joins import lookup
+from quaymark.operators.skew import estimated_bytes
 from quaymark.sources.scratch import Scratch
 
 # PageRank solves a graph of up to this many nodes as one small linear system, and iterates over a larger one.
@@ -40,12 +42,11 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
             .distinct()
         )
     # Labels are handed down from the last and smallest pass, so only the final join sees all nodes.
-    components = merges.pop()
-    for merged in reversed(merges):
-        later = components.selectExpr("node AS component", "component AS merged_into")
-        components = lookup(merged, later, "component", "left", row_id="node").selectExpr(
-            "node", "coalesce(merged_into, component) AS component"
-        )
+    components = merges[-1]
+    for later, merged in pairwise(reversed(merges)):
+        labels = components.selectExpr("node AS component", "component AS merged_into")
+        joined = lookup(merged, labels, "component", "left", row_id="node", parent_bytes=estimated_bytes(later))
+        components = joined.selectExpr("node", "coalesce(merged_into, component) AS component")
     return components
 
 

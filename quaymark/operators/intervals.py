@@ -12,6 +12,7 @@ from quaymark.functions.dates import MICROS_PER_HOUR, floor_div
 from quaymark.operators.frames import summarise
 from quaymark.operators.joins import lookup
 from quaymark.operators.ordered import Histories
+from quaymark.operators.skew import estimated_bytes
 
 # Time is laid out in grids with cells of an hour, 32 hours, 43 days and so on, up to millennia.
 _CELLS_PER_INTERVAL = 32
@@ -37,7 +38,8 @@ def join_containing(
     looking = points.withColumn("_width", F.explode(F.lit(widths or _CELL_WIDTHS[:1]))).withColumn(
         "_cell", F.expr(floor_div(f"unix_micros({at})", "_width"))
     )
-    nearby = lookup(looking, entered, [*keys, "_width", "_cell"], row_id=row_id, growth=_CELLS_PER_INTERVAL + 1)
+    entered_bytes = estimated_bytes(entered) * (_CELLS_PER_INTERVAL + 1)
+    nearby = lookup(looking, entered, [*keys, "_width", "_cell"], row_id=row_id, parent_bytes=entered_bytes)
     return nearby.where(f"{at} BETWEEN {start} AND {end}").drop("_width", "_cell")
 
 

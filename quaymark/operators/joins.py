@@ -17,18 +17,18 @@ def lookup(
     how: str = "inner",
     *,
     row_id: str | None = None,
-    growth: int = 1,
+    parent_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to the ``parents`` they refer to. ``how`` is inner, left, left_semi or left_anti.
 
     Parents that pass the size check are broadcast. Otherwise both sides are shuffled, though only the ``referenced``
     parents if the rows are few. If ``rows`` may have hot keys, null included, name the column that tells them apart
     as ``row_id``: the rows of such a key are then spread over the tasks by that id, and only this key's parents are
-    repeated for each. The keys must have the same types on both sides. ``growth`` is the most by which an ``explode``
-    has multiplied the parents, which estimates miss.
+    repeated for each. The keys must have the same types on both sides. ``parent_bytes`` is a better bound of the
+    parents' size than the optimizer's, which overlooks an ``explode`` and multiplies across joins.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(parents, growth):
+    if fits_broadcast(parents, parent_bytes):
         return rows.join(F.broadcast(parents), keys, how)
     parents = referenced(parents, rows, *keys)
     hot = find_hot_keys(rows, keys, row_id) if row_id else None

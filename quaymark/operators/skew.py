@@ -58,8 +58,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
-    return estimated_bytes(rows) * growth <= setting(rows.sparkSession, BROADCAST_BYTES)
+def fits_broadcast(rows: DataFrame, known_bytes: int | None = None) -> bool:
+    """Whether ``rows`` are small enough to send to every executor, by the estimate or by a better bound."""
+    size = estimated_bytes(rows) if known_bytes is None else known_bytes
+    return size <= setting(rows.sparkSession, BROADCAST_BYTES)
 
 
 def probe(rows: DataFrame, row_id: str | None, share: float) -> DataFrame:

@@ -13,6 +13,15 @@ from quaymark.operators.frames import summarise
 from quaymark.plans.marts import catalog
 from quaymark.sources.warehouse import Warehouse
 
+MARTS = (
+    catalog.ANNUAL_COMPARISON,
+    catalog.TERMINAL_PERFORMANCE,
+    catalog.VESSEL_PERFORMANCE,
+    catalog.ROUTE_ANALYSIS,
+    catalog.MONTHLY_THROUGHPUT,
+    catalog.MARKET_SHARE,
+)
+
 
 def compare_annual_throughput(warehouse: Warehouse) -> DataFrame:
     """Each port's year in thousands of TEU, millions of tonnes and billions of dollars."""

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
-from quaymark.model.tables import DIMENSIONS, FACTS
-from quaymark.plans.marts import ports, routes, vessels
+from quaymark.model.tables import CALLS, DIMENSIONS, FACTS
+from quaymark.plans.marts import cargo, ports, routes, vessels
+from quaymark.session import in_parallel
+from quaymark.sources.scratch import Scratch
 from quaymark.sources.warehouse import Warehouse
 
 # The note in which a publication records the state of the warehouse that each mart was computed from.
@@ -18,15 +20,31 @@ MART_INPUTS_NOTE = "mart_inputs"
 
 @dataclass(frozen=True)
 class Mart:
+    """A mart's table name, its plan, and the grain of the cargo totals that the plan starts from, if any."""
+
     name: str
     compute: Callable[[Warehouse], DataFrame]
+    cargo_grain: cargo.Grain | None = None
+
+    def is_current(self, warehouse: Warehouse) -> bool:
+        """Whether the mart was published from this very state of the warehouse."""
+        return warehouse.snapshot.notes.get(MART_INPUTS_NOTE, {}).get(self.name) == mart_inputs(warehouse)
 
     def of(self, warehouse: Warehouse) -> DataFrame:
         """The published table if it is up to date with ``warehouse``, and otherwise the plan that computes it."""
-        snapshot = warehouse.snapshot
-        if snapshot.notes.get(MART_INPUTS_NOTE, {}).get(self.name) == mart_inputs(warehouse):
-            return snapshot.read(self.name)
-        return self.compute(warehouse)
+        return warehouse.snapshot.read(self.name) if self.is_current(warehouse) else self.compute(warehouse)
+
+
+def prepared_for(marts: Collection[Mart], warehouse: Warehouse, scratch: Scratch) -> Warehouse:
+    """``warehouse`` with the work that ``marts`` share done once: the cargo summed, and the calls rid of copies."""
+    grains = sorted({mart.cargo_grain for mart in marts if mart.cargo_grain})
+    if len(grains) < 2:
+        return warehouse
+    steps = {
+        "cargo_totals": lambda: cargo.cargo_per_each(warehouse, grains, scratch),
+        "unique": lambda: {CALLS: scratch.keep(warehouse.distinct(CALLS))} if warehouse.may_repeat(CALLS) else {},
+    }
+    return warehouse.with_prepared(**in_parallel(warehouse.spark, lambda step: step(), steps))
 
 
 def mart_inputs(warehouse: Warehouse) -> str:
@@ -36,15 +54,15 @@ def mart_inputs(warehouse: Warehouse) -> str:
     return sha256(repr((paths, warehouse.period)).encode()).hexdigest()
 
 
-MONTHLY_THROUGHPUT = Mart("mart_port_monthly_throughput", ports.monthly_throughput)
-ANNUAL_COMPARISON = Mart("mart_port_comparison_annual", ports.annual_comparison)
-TERMINAL_PERFORMANCE = Mart("mart_terminal_performance", ports.terminal_performance)
+MONTHLY_THROUGHPUT = Mart("mart_port_monthly_throughput", ports.monthly_throughput, cargo.PORT_MONTH)
+ANNUAL_COMPARISON = Mart("mart_port_comparison_annual", ports.annual_comparison, cargo.PORT_YEAR)
+TERMINAL_PERFORMANCE = Mart("mart_terminal_performance", ports.terminal_performance, cargo.TERMINAL_QUARTER)
 STAGED_THROUGHPUT = Mart("mart_port_throughput", ports.staged_monthly_throughput)
 DWELL_ANALYSIS = Mart("mart_vessel_dwell_analysis", vessels.dwell_analysis)
-VESSEL_PERFORMANCE = Mart("mart_vessel_performance", vessels.vessel_performance)
-MARKET_SHARE = Mart("mart_carrier_market_share", vessels.carrier_market_share)
-CARGO_BY_ROUTE = Mart("mart_cargo_by_route_and_direction", routes.cargo_by_route_and_direction)
-ROUTE_ANALYSIS = Mart("mart_route_analysis", routes.route_analysis)
+VESSEL_PERFORMANCE = Mart("mart_vessel_performance", vessels.vessel_performance, cargo.FLEET_YEAR)
+MARKET_SHARE = Mart("mart_carrier_market_share", vessels.carrier_market_share, cargo.CALL)
+CARGO_BY_ROUTE = Mart("mart_cargo_by_route_and_direction", routes.cargo_by_route_and_direction, cargo.FLOW_QUARTER)
+ROUTE_ANALYSIS = Mart("mart_route_analysis", routes.route_analysis, cargo.ROUTE_QUARTER)
 
 DASHBOARD_MARTS = (
     MONTHLY_THROUGHPUT,

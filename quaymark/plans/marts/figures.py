@@ -19,6 +19,7 @@ CARGO_SUMS = {
     **{f"{name}_teu": f"sum(if(direction_key = {key}, teu_count, NULL))" for name, key in DIRECTION_KEYS.items()},
     "hazardous_movements": "sum(is_hazardous)",
 }
+CARGO_FIGURES = {"movement_count": "count(*)", **CARGO_SUMS, "unrounded_value_usd": "sum(cargo_value_usd)"}
 
 
 def call_figures(calls: DataFrame, keys: Sequence[str], **further: Column | str) -> DataFrame:
@@ -44,10 +45,11 @@ def call_figures(calls: DataFrame, keys: Sequence[str], **further: Column | str)
 
 
 def cargo_figures(movements: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The count and the ``CARGO_SUMS`` per group of movements."""
-    return summarise(movements, keys, movement_count="count(*)", **CARGO_SUMS)
+    """The ``CARGO_FIGURES`` per group of movements."""
+    return summarise(movements, keys, **CARGO_FIGURES)
 
 
-def with_cargo(rows: DataFrame, movements: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the ``CARGO_SUMS`` of the movements that share a row's ``keys``; 0 where there is nothing to sum."""
-    return zero_nulls(rows.join(cargo_figures(movements, keys), list(keys), "left"), *CARGO_SUMS)
+def with_cargo(rows: DataFrame, cargo: DataFrame) -> DataFrame:
+    """Add the ``cargo_figures`` of the group that a row belongs to; 0 where there is nothing to sum."""
+    keys = [name for name in cargo.columns if name not in CARGO_FIGURES]
+    return zero_nulls(rows.join(cargo, keys, "left"), "movement_count", *CARGO_SUMS)

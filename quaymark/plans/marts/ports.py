@@ -9,13 +9,12 @@ from quaymark.functions.exact import as_decimal, if_positive, mean, percent, rat
 from quaymark.model.tables import PORTS, TERMINALS
 from quaymark.operators.frames import zero_nulls
 from quaymark.operators.joins import with_dimensions
-from quaymark.plans.marts.figures import CARGO_SUMS, call_figures, with_cargo
+from quaymark.plans.marts.cargo import PORT_MONTH, PORT_YEAR, TERMINAL_QUARTER, cargo_per
+from quaymark.plans.marts.figures import CARGO_SUMS, call_figures, cargo_figures, with_cargo
 from quaymark.plans.staging.calendar import for_each_month
 from quaymark.plans.staging.facts import staged_calls, staged_movements
 from quaymark.sources.warehouse import Warehouse
 
-PORT_MONTH = ["port_key", "year", "month"]
-
 _PORT_COLUMNS = ("port_key", "port_name", "country_name", "continent", "port_type")
 _TERMINAL_COLUMNS = ("terminal_name", "terminal_type", "crane_count")
 _STAY_TIMES = ("avg_waiting_hours", "avg_berth_hours", "avg_turnaround_hours")
@@ -25,7 +24,7 @@ _BAND_COUNTS = ("fast_calls", "normal_calls", "slow_calls", "very_slow_calls")
 def monthly_throughput(warehouse: Warehouse) -> DataFrame:
     """Calls, delays, stay times and cargo for every port and month of the period, idle months included."""
     calls = call_figures(warehouse.calls(), PORT_MONTH)
-    months = _port_months(warehouse, calls, ["avg_crane_moves"], warehouse.dated_movements())
+    months = _port_months(warehouse, calls, ["avg_crane_moves"], cargo_per(warehouse, PORT_MONTH))
     return months.withColumnRenamed("total_calls", "total_port_calls")
 
 
@@ -36,13 +35,13 @@ def staged_monthly_throughput(warehouse: Warehouse) -> DataFrame:
         **{name: f"count_if(turnaround_band_id = {band})" for band, name in enumerate(_BAND_COUNTS, start=1)},
     }
     calls = call_figures(staged_calls(warehouse), PORT_MONTH, **further)
-    return _port_months(warehouse, calls, list(further), staged_movements(warehouse).withColumns(date_key_periods()))
+    cargo = cargo_figures(staged_movements(warehouse).withColumns(date_key_periods()), PORT_MONTH)
+    return _port_months(warehouse, calls, list(further), cargo)
 
 
 def annual_comparison(warehouse: Warehouse) -> DataFrame:
     """The scorecard: traffic, cargo, speed, delays and capacity use per port and year with calls."""
-    keys = ["port_key", "year"]
-    years = with_cargo(call_figures(warehouse.calls(), keys), warehouse.dated_movements(), keys)
+    years = with_cargo(call_figures(warehouse.calls(), PORT_YEAR), cargo_per(warehouse, PORT_YEAR))
     return with_dimensions(years, warehouse.table(PORTS)).select(
         *_PORT_COLUMNS,
         "year",
@@ -63,10 +62,9 @@ def terminal_performance(warehouse: Warehouse) -> DataFrame:
 
     Productivity is worked out from the rounded averages, so that it can be checked from the row itself.
     """
-    keys = ["terminal_key", "year", "quarter"]
-    calls = call_figures(warehouse.calls(where="month BETWEEN 1 AND 12"), ["port_key", *keys])
+    calls = call_figures(warehouse.calls(where="month BETWEEN 1 AND 12"), ["port_key", *TERMINAL_QUARTER])
     quarters = with_dimensions(
-        with_cargo(calls, warehouse.dated_movements(), keys),
+        with_cargo(calls, cargo_per(warehouse, TERMINAL_QUARTER)),
         warehouse.table(PORTS).select("port_key", "port_name"),
         warehouse.table(TERMINALS).select("terminal_key", *_TERMINAL_COLUMNS),
     )
@@ -88,11 +86,11 @@ def terminal_performance(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _port_months(warehouse: Warehouse, calls: DataFrame, further: list[str], movements: DataFrame) -> DataFrame:
+def _port_months(warehouse: Warehouse, calls: DataFrame, further: list[str], cargo: DataFrame) -> DataFrame:
     """Spread monthly figures over all ports and months. An idle month shows zeros, but has no rate and no ratio."""
     spine = for_each_month(warehouse.table(PORTS).select(*_PORT_COLUMNS), warehouse.period)
-    months = zero_nulls(spine.join(calls, PORT_MONTH, "left"), "total_calls", "delayed_calls", *_STAY_TIMES, *further)
-    return with_cargo(months, movements, PORT_MONTH).select(
+    months = with_cargo(spine.join(calls, list(PORT_MONTH), "left"), cargo)
+    return zero_nulls(months, "total_calls", "delayed_calls", *_STAY_TIMES, *further).select(
         *_PORT_COLUMNS,
         "year",
         "month",

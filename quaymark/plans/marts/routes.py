@@ -9,7 +9,8 @@ from quaymark.functions.exact import as_decimal, percent
 from quaymark.model.tables import LOOKUP_ATTRIBUTES, PORTS
 from quaymark.operators.frames import summarise, zero_nulls
 from quaymark.operators.joins import with_dimensions
-from quaymark.plans.marts.figures import call_figures, cargo_figures
+from quaymark.plans.marts.cargo import FLOW_QUARTER, ROUTE_QUARTER, cargo_per
+from quaymark.plans.marts.figures import call_figures
 from quaymark.sources.warehouse import Warehouse
 
 # How the figures of cargo flows add up to those of a coarser group.
@@ -17,27 +18,18 @@ FLOW_TOTALS = {
     "movement_count": "sum(movement_count)",
     "total_teu": "sum(total_teu)",
     "total_weight_tonnes": "cast(sum(total_weight_tonnes) AS decimal(22,2))",
-    "total_cargo_value_usd": "cast(sum(total_cargo_value_usd) AS decimal(25,2))",
-    "hazardous_movement_count": "sum(hazardous_movement_count)",
+    "total_cargo_value_usd": "cast(sum(unrounded_value_usd) AS decimal(25,2))",
+    "hazardous_movement_count": "sum(hazardous_movements)",
 }
 
 
 def cargo_flows(warehouse: Warehouse) -> DataFrame:
-    """Unrounded cargo totals per known port, route, direction, cargo type and quarter, with their names.
+    """Cargo totals per known port, route, direction, cargo type and quarter, with their names.
 
     Movements are grouped by their numeric keys, and the names are joined to the few groups afterwards.
     """
-    flows = summarise(
-        warehouse.dated_movements(),
-        ["port_key", "route_key", "direction_key", "cargo_type_key", "year", "quarter"],
-        movement_count="count(*)",
-        total_teu="sum(teu_count)",
-        total_weight_tonnes="sum(weight_tonnes)",
-        total_cargo_value_usd="sum(cargo_value_usd)",
-        hazardous_movement_count="sum(is_hazardous)",
-    )
     return with_dimensions(
-        flows,
+        cargo_per(warehouse, FLOW_QUARTER),
         warehouse.table(PORTS).select("port_key", "port_name", "country_name"),
         *(warehouse.members(dimension) for dimension in ("route", "direction", "cargo_type")),
     )
@@ -60,8 +52,7 @@ def route_analysis(warehouse: Warehouse, *, legacy_quarters: bool = False) -> Da
     calls = warehouse.calls()
     if legacy_quarters:
         calls = calls.withColumn("quarter", F.expr("int(month div 3) + 1"))
-    cargo = cargo_figures(warehouse.dated_movements(), [*keys, "direction_key"])
-    flows = cargo.join(call_figures(calls, keys), keys, "left")
+    flows = cargo_per(warehouse, ROUTE_QUARTER).join(call_figures(calls, keys), keys, "left")
     return with_dimensions(
         zero_nulls(flows, "avg_waiting_hours", "avg_turnaround_hours", "delay_flags_pct"),
         warehouse.members("route"),

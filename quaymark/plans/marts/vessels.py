@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from quaymark.functions.bands import turnaround_band
 from quaymark.functions.exact import percent, ratio, row_ratio
-from quaymark.model.tables import CALLS, MOVEMENTS, PORTS, TERMINALS, VESSELS
+from quaymark.model.tables import CALLS, PORTS, TERMINALS, VESSELS
 from quaymark.operators.frames import summarise
 from quaymark.operators.joins import lookup, with_dimensions
-from quaymark.plans.marts.figures import call_figures, cargo_figures, with_cargo
+from quaymark.plans.marts.cargo import CALL, FLEET_YEAR, cargo_per
+from quaymark.plans.marts.figures import call_figures, with_cargo
 from quaymark.plans.staging.calendar import date_dimension
 from quaymark.sources.warehouse import Warehouse
 
@@ -54,9 +55,8 @@ def dwell_analysis(warehouse: Warehouse) -> DataFrame:
 
 def vessel_performance(warehouse: Warehouse) -> DataFrame:
     """Stay times, delays and cargo per carrier, ship size class, port and year with calls."""
-    keys = ["carrier_key", "ship_size_class_key", "port_key", "year"]
     return with_dimensions(
-        with_cargo(call_figures(warehouse.calls(), keys), warehouse.dated_movements(), keys),
+        with_cargo(call_figures(warehouse.calls(), FLEET_YEAR), cargo_per(warehouse, FLEET_YEAR)),
         warehouse.members("carrier"),
         warehouse.members("ship_size_class"),
         warehouse.table(PORTS).select("port_key", "port_name"),
@@ -90,9 +90,8 @@ def carrier_market_share(warehouse: Warehouse) -> DataFrame:
     Cargo is credited to the port, carrier and day of its call. It is summed per call first, which makes the join one
     to one, however much cargo a call has, and turns the count of distinct calls into a plain count.
     """
-    cargo_per_call = cargo_figures(warehouse.distinct(MOVEMENTS), ["port_call_id"])
     calls = with_dimensions(
-        warehouse.dated_calls().join(cargo_per_call, "port_call_id"),
+        warehouse.dated_calls().join(cargo_per(warehouse, CALL), "port_call_id"),
         warehouse.table(PORTS).select("port_key", "port_name"),
         warehouse.members("carrier"),
     )

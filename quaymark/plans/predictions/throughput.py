@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from quaymark.model.period import Period
 from quaymark.model.tables import PORTS
 from quaymark.operators.frames import summarise
+from quaymark.plans.marts.cargo import PORT_MONTH, cargo_per
 from quaymark.plans.marts.figures import with_cargo
-from quaymark.plans.marts.ports import PORT_MONTH
 from quaymark.plans.staging.calendar import for_each_month
 from quaymark.sources.scratch import Scratch
 from quaymark.sources.warehouse import Warehouse
@@ -21,11 +21,12 @@ _WAVES = {"cosine": "cos(month * pi() / 6)", "sine": "sin(month * pi() / 6)"}
 
 
 def teu_forecast(warehouse: Warehouse, year: int) -> DataFrame:
-    """The forecast for every port and month of ``year`` from the years before, beside what happened then and a year
-    earlier. The facts are read once; the model is fitted on their monthly totals.
+    """The forecast for every port and month of ``year``, beside what happened then and a year earlier.
+
+    Only the years before count. The facts are read once; the model is fitted on their monthly totals.
     """
     spine = for_each_month(warehouse.table(PORTS).select("port_key"), Period(warehouse.period.first_year, year))
-    totals = with_cargo(spine, warehouse.dated_movements(), PORT_MONTH).select(*PORT_MONTH, "total_teu")
+    totals = with_cargo(spine, cargo_per(warehouse, PORT_MONTH)).select(*PORT_MONTH, "total_teu")
     monthly = Scratch(warehouse.spark).keep(totals)
     compared = summarise(
         monthly,

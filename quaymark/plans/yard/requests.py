@@ -7,36 +7,40 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymark.functions.conditions import first_match
+from quaymark.functions.conditions import any_of, first_match
 from quaymark.functions.containers import MASTER_POSITION, encode_position
 from quaymark.model.requests import is_storable
-from quaymark.model.tables import CALLS, CONTAINERS, PORTS, REQUESTS, TERMINALS
+from quaymark.model.tables import CONTAINERS, REQUESTS
 from quaymark.model.vocabulary import GATE_IN
 from quaymark.operators.frames import summarise
-from quaymark.operators.joins import flag_known, lookup, referenced
+from quaymark.operators.joins import lookup, referenced
+from quaymark.operators.skew import estimated_bytes
+from quaymark.plans.quality.keys import flag_orphans
+from quaymark.sources.scratch import Scratch
 from quaymark.sources.warehouse import Warehouse
 
 ACCEPTED = "accepted"
 IS_ACCEPTED = f"outcome = '{ACCEPTED}'"
 IS_VALID = "verdict = 'valid'"
 
+_GATE_IN_KEYS = ("port_key", "terminal_key", "carrier_key")
 
-def validate(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+
+def validate(warehouse: Warehouse, requests: DataFrame, scratch: Scratch) -> DataFrame:
     """Add each request's ``verdict``: 'invalid', 'bad_reference' or 'valid', whether or not its container exists."""
     verdicts = {"invalid": "NOT is_storable", "bad_reference": "names_unknown_key OR names_unknown_call"}
-    checked = _with_call_checked(_with_fields_checked(warehouse, requests), _named_calls(warehouse, requests))
-    as_sent = checked.withColumn("container_number", F.col("sent_number"))
+    as_sent = _with_checks(warehouse, requests, scratch).withColumn("container_number", F.col("sent_number"))
     return as_sent.select(*REQUESTS.columns, first_match(verdicts, otherwise="valid").alias("verdict"))
 
 
-def judge(warehouse: Warehouse, requests: DataFrame, unchecked: Collection[str] = ()) -> DataFrame:
+def judge(warehouse: Warehouse, requests: DataFrame, scratch: Scratch, unchecked: Collection[str] = ()) -> DataFrame:
     """Add the ``outcome`` that each request would have if they were served one by one in ``request_id`` order.
 
     A move or event needs its container to be in the master or to have been gated in by an earlier request. The number
     is put in upper case, and rows also get it as ``sent_number`` and the container's ``stored_status`` and
     ``stored_position``. ``unchecked`` names fields whose rules are waived.
     """
-    checked = _with_fields_checked(warehouse, requests, unchecked)
+    checked = _with_checks(warehouse, requests, scratch, unchecked)
     gate_ins = checked.where(f"endpoint = '{GATE_IN}' AND is_storable AND NOT names_unknown_key")
     numbers = requests.withColumn("container_number", F.upper("container_number"))
     stored = referenced(warehouse.table(CONTAINERS), numbers, "container_number").select(
@@ -53,8 +57,9 @@ def judge(warehouse: Warehouse, requests: DataFrame, unchecked: Collection[str]
         "unknown_container": "stored_status IS NULL AND (first_gate_in <= request_id) IS NOT TRUE",
         "unknown_call": "names_unknown_call",
     }
-    with_calls = _with_call_checked(checked, _named_calls(warehouse, requests))
-    return lookup(with_calls, containers, "container_number", "left", row_id="request_id").select(
+    # There is at most one container for each that is stored and each that is requested.
+    size = estimated_bytes(stored) + estimated_bytes(requests.select("container_number", "request_id"))
+    return lookup(checked, containers, "container_number", "left", row_id="request_id", parent_bytes=size).select(
         *REQUESTS.columns,
         "sent_number",
         "stored_status",
@@ -63,30 +68,19 @@ def judge(warehouse: Warehouse, requests: DataFrame, unchecked: Collection[str]
     )
 
 
-def _with_fields_checked(warehouse: Warehouse, requests: DataFrame, unchecked: Collection[str] = ()) -> DataFrame:
+def _with_checks(
+    warehouse: Warehouse, requests: DataFrame, scratch: Scratch, unchecked: Collection[str] = ()
+) -> DataFrame:
+    """Put the number in upper case, and add what can be told of a request without knowing its container."""
     number = F.col("container_number")
-    rows = requests.withColumns({"sent_number": number, "container_number": F.upper(number)})
-    parents = {
-        "port_key": warehouse.table(PORTS),
-        "terminal_key": warehouse.table(TERMINALS),
-        "carrier_key": warehouse.members("carrier"),
-    }
-    for key, parent in parents.items():
-        rows = flag_known(rows, parent.select(key), f"{key}_known")
-    all_known = " AND ".join(f"{key}_known" for key in parents)
-    return rows.selectExpr(
-        "*",
-        f"{is_storable(unchecked)} AS is_storable",
-        f"endpoint = '{GATE_IN}' AND NOT ({all_known}) AS names_unknown_key",
-    )
-
-
-def _named_calls(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    calls = referenced(warehouse.table(CALLS).select("port_call_id"), requests, "port_call_id")
-    return calls.distinct() if warehouse.may_repeat(CALLS) else calls
-
-
-def _with_call_checked(requests: DataFrame, calls: DataFrame) -> DataFrame:
-    return flag_known(requests, calls, "call_known", row_id="request_id").selectExpr(
-        "*", f"endpoint != '{GATE_IN}' AND port_call_id IS NOT NULL AND NOT call_known AS names_unknown_call"
+    unknown_key = any_of(f"{key}_orphan" for key in _GATE_IN_KEYS)
+    return (
+        flag_orphans(requests, [*_GATE_IN_KEYS, "port_call_id"], warehouse, scratch, "request_id")
+        .withColumns({"sent_number": number, "container_number": F.upper(number)})
+        .selectExpr(
+            "*",
+            f"{is_storable(unchecked)} AS is_storable",
+            f"endpoint = '{GATE_IN}' AND ({unknown_key}) AS names_unknown_key",
+            f"endpoint != '{GATE_IN}' AND port_call_id_orphan AS names_unknown_call",
+        )
     )

@@ -11,8 +11,6 @@ from quaymark.model.period import DEFAULT_PERIOD, Period
 from quaymark.model.tables import CALLS, LOOKUP, LOOKUP_ATTRIBUTES, MOVEMENTS, REPEATING_TABLES, Table
 from quaymark.operators.frames import widen_smallints
 from quaymark.operators.skew import find_hot_keys
-from quaymark.session import in_parallel
-from quaymark.sources.scratch import Scratch
 from quaymark.sources.store import Snapshot, TableStore
 
 # Notes that the loader publishes: the calendar's years, and the tables that are known to hold no repeated rows.
@@ -32,6 +30,7 @@ class Warehouse:
         self.spark = snapshot.spark
         noted_years = snapshot.notes.get(PERIOD_NOTE)
         self.period = period or (Period(*noted_years) if noted_years else DEFAULT_PERIOD)
+        self.cargo_totals: Mapping[tuple[str, ...], DataFrame] = {}
         self._unique = set(snapshot.notes.get(UNIQUE_TABLES_NOTE, ()))
         self._opened: dict[Table, DataFrame] = {}
         self._flooded: dict[Table, bool] = {}
@@ -88,18 +87,16 @@ class Warehouse:
         members = self.table(LOOKUP).where(f"dimension = '{dimension}'")
         return members.selectExpr(*own_names, *LOOKUP_ATTRIBUTES[dimension])
 
-    def with_unique_tables(self, tables: Mapping[Table, DataFrame]) -> Warehouse:
-        """This warehouse with some tables swapped for DataFrames that hold no repeated rows."""
+    def with_prepared(
+        self, unique: Mapping[Table, DataFrame], cargo_totals: Mapping[tuple[str, ...], DataFrame]
+    ) -> Warehouse:
+        """This warehouse with results that many plans can start from: tables without copies, and totals by grain."""
         changed = Warehouse(self.snapshot, self.period)
-        changed._opened = {**self._opened, **tables}
-        changed._unique = self._unique | {table.name for table in tables}
+        changed.cargo_totals = cargo_totals
+        changed._opened = {**self._opened, **unique}
+        changed._unique = self._unique | {table.name for table in unique}
         return changed
 
-    def deduplicated(self, scratch: Scratch, *tables: Table) -> Warehouse:
-        """This warehouse with the copies in ``tables`` dropped once and for all, for a job that runs many plans."""
-        pending = {table: self.distinct(table) for table in tables if self.may_repeat(table)}
-        return self.with_unique_tables(in_parallel(self.spark, scratch.keep, pending))
-
     def _dated(self, table: Table, where: str) -> DataFrame:
         rows = self.distinct(table, where=f"{is_calendar_day(self.period)} AND ({where})")
         return rows.withColumns(date_key_periods())

@@ -13,8 +13,9 @@ from quaymark.model.tables import CALLS, MOVEMENTS, PORTS
 from quaymark.operators.frames import summarise, union_all, zero_nulls
 from quaymark.operators.joins import lookup, with_dimensions
 from quaymark.plans.analysis import alerts
+from quaymark.plans.marts.cargo import PORT_MONTH
 from quaymark.plans.marts.figures import DELAYED_CALLS
-from quaymark.plans.marts.ports import PORT_MONTH
+from quaymark.sources.scratch import Scratch
 from quaymark.sources.store import Transaction
 from quaymark.streaming.feed import Feed
 
@@ -26,7 +27,7 @@ ARRIVED_CALLS, MATCHED_MOVEMENTS, PENDING_MOVEMENTS = "arrived_calls", "matched_
 def start_delay_alerts(feed: Feed, threshold_hours: int = alerts.THRESHOLD_HOURS) -> StreamingQuery:
     """Append one row to ``delay_alerts`` for each delayed call over the threshold. Only their ids are remembered."""
 
-    def append_alerts(calls: DataFrame, changes: Transaction) -> None:
+    def append_alerts(calls: DataFrame, changes: Transaction, _: Scratch) -> None:
         changes.append(DELAY_ALERTS, changes.write(alerts.describe(feed.still_tables(), calls, threshold_hours)))
 
     return feed.start(DELAY_ALERTS, feed.distinct(CALLS, where=alerts.is_overdue(threshold_hours)), append_alerts)
@@ -59,7 +60,7 @@ def start_cargo_matching(feed: Feed) -> StreamingQuery:
     hot call in one task. Here a movement is only kept while it waits, in ``pending_movements``.
     """
 
-    def match(batch: DataFrame, changes: Transaction) -> None:
+    def match(batch: DataFrame, changes: Transaction, _: Scratch) -> None:
         new_calls = zero_nulls(batch.where("call IS NOT NULL").select("call.*"), "turnaround_hours").select(
             "port_call_id",
             F.col("terminal_key").alias("call_terminal_key"),

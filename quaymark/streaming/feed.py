@@ -18,7 +18,8 @@ from quaymark.sources.scratch import Scratch
 from quaymark.sources.store import TableStore, Transaction
 from quaymark.sources.warehouse import Warehouse
 
-BatchHandler = Callable[[DataFrame, Transaction], None]
+BatchWriter = Callable[[DataFrame, Transaction], None]
+BatchHandler = Callable[[DataFrame, Transaction, Scratch], None]
 
 # Remembered ids have no age limit, so they are kept on disk rather than on the heap, and checkpointed as changes.
 _STATE_SETTINGS = {
@@ -72,11 +73,11 @@ class Feed:
         return (rows.select(table.id_column, *columns) if columns else rows).dropDuplicates([table.id_column])
 
     def start(self, name: str, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
-        """Run ``handle`` on each micro-batch of ``rows``. It gets a stored copy, which it may read many times."""
+        """Run ``handle`` on each micro-batch of ``rows``. It gets a stored copy to read at will, and scratch space."""
 
         def handle_copy(batch: DataFrame, changes: Transaction) -> None:
             with Scratch(self.spark) as scratch:
-                handle(scratch.keep(batch), changes)
+                handle(scratch.keep(batch), changes, scratch)
 
         return self._start(name, rows.writeStream.foreachBatch(self._exactly_once(name, handle_copy)))
 
@@ -101,7 +102,7 @@ class Feed:
         at_hand = TableStore(self.spark, self.source_dir).snapshot()
         return table.name in at_hand and find_hot_keys(at_hand.read(table.name), [table.id_column]) is not None
 
-    def _exactly_once(self, name: str, handle: BatchHandler) -> Callable[[DataFrame, int], None]:
+    def _exactly_once(self, name: str, write: BatchWriter) -> Callable[[DataFrame, int], None]:
         """A batch's number is published with its changes, so a batch that Spark replays after a stop is recognised."""
         progress = f"last_batch_of_{name}"
 
@@ -112,7 +113,7 @@ class Feed:
                     # The stream's own state only moves on if the batch is computed.
                     batch.write.format("noop").mode("append").save()
                 else:
-                    handle(batch, changes)
+                    write(batch, changes)
                     changes.notes[progress] = [stream_id, number]
 
         return run_batch

@@ -21,6 +21,7 @@ from quaymark.operators.frames import summarise, union_all
 from quaymark.operators.joins import lookup
 from quaymark.plans.yard import effects, occupancy, requests
 from quaymark.plans.yard.maintenance import BLOCK_KEY
+from quaymark.sources.scratch import Scratch
 from quaymark.sources.store import Transaction
 from quaymark.streaming.feed import Feed
 
@@ -43,8 +44,8 @@ class _ChangedContainers:
 def start_event_intake(feed: Feed) -> StreamingQuery:
     """Append accepted lifecycle events to the log and the others, with their outcome, to ``refused_requests``."""
 
-    def take_in(events: DataFrame, changes: Transaction) -> None:
-        judged = requests.judge(feed.still_tables(), events)
+    def take_in(events: DataFrame, changes: Transaction, scratch: Scratch) -> None:
+        judged = requests.judge(feed.still_tables(), events, scratch)
         append_to_log(changes, changes.append_split(judged, requests.IS_ACCEPTED, ACCEPTED_REQUESTS, REFUSED_REQUESTS))
 
     return feed.start("event_intake", feed.distinct(REQUESTS, where=f"endpoint = '{EVENT}'"), take_in)
@@ -53,8 +54,8 @@ def start_event_intake(feed: Feed) -> StreamingQuery:
 def start_container_state(feed: Feed) -> StreamingQuery:
     """Keep the container master equal to what serving all requests so far in ``request_id`` order would give."""
 
-    def update(batch: DataFrame, changes: Transaction) -> None:
-        _update_master(feed, batch, changes)
+    def update(batch: DataFrame, changes: Transaction, scratch: Scratch) -> None:
+        _update_master(feed, batch, changes, scratch)
 
     return feed.start("container_state", feed.distinct(REQUESTS), update)
 
@@ -66,8 +67,8 @@ def start_yard_occupancy(feed: Feed) -> StreamingQuery:
     if another job has changed it.
     """
 
-    def update(batch: DataFrame, changes: Transaction) -> None:
-        changed = _update_master(feed, batch, changes)
+    def update(batch: DataFrame, changes: Transaction, scratch: Scratch) -> None:
+        changed = _update_master(feed, batch, changes, scratch)
         if changes.notes.get(_COUNTED_MASTER_NOTE) == changes.before.tables[CONTAINERS.name].paths:
             parts = [
                 changes.before.read(LIVE_OCCUPANCY).select(*BLOCK_KEY, "occupied").distinct(),
@@ -84,13 +85,14 @@ def start_yard_occupancy(feed: Feed) -> StreamingQuery:
     return feed.start("container_state", feed.distinct(REQUESTS), update)
 
 
-def _update_master(feed: Feed, batch: DataFrame, changes: Transaction) -> _ChangedContainers:
+def _update_master(feed: Feed, batch: DataFrame, changes: Transaction, scratch: Scratch) -> _ChangedContainers:
     """Fold a batch into the containers' effects, and upsert the master rows of those that it touches.
 
     The effects always apply to the master as it stood when the stream began, so the order of batches doesn't matter.
     """
     still = feed.still_tables()
-    valid = changes.append_split(requests.validate(still, batch), requests.IS_VALID, VALID_REQUESTS, INVALID_REQUESTS)
+    validated = requests.validate(still, batch, scratch)
+    valid = changes.append_split(validated, requests.IS_VALID, VALID_REQUESTS, INVALID_REQUESTS)
     new = effects.request_effects(valid.withColumn(_NUMBER, F.upper(_NUMBER)))
     candidates = new.unionByName(changes.before.read_or_empty(WAITING_EFFECTS, new).select(*new.columns))
     numbers = candidates.select(_NUMBER).distinct()

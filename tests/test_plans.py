@@ -9,10 +9,14 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrame
 
-from quaymark.model.tables import FACTS
+from quaymark.duckdb_sql import sql_text
+from quaymark.model.tables import FACTS, MOVEMENTS
+from quaymark.plans.marts.catalog import ALL_MARTS, prepared_for
 from quaymark.plans.marts.ports import annual_comparison
 from quaymark.queries import QUERIES
+from quaymark.sources.scratch import Scratch
 from quaymark.sources.warehouse import Warehouse
+from tests.comparing import assert_matches_sql
 
 SINGLE_PLAN_QUERIES = [
     name
@@ -47,10 +51,20 @@ def test_facts_known_to_be_unique_are_not_shuffled(spark, sample_dir):
     raw = Warehouse.open(spark, sample_dir)
     by_id = r"hashpartitioning\((port_call_id|cargo_movement_id)"
     assert len(re.findall(by_id, plan_of(annual_comparison(raw)))) == 2
-    loaded = raw.with_unique_tables({table: raw.table(table) for table in FACTS})
+    loaded = raw.with_prepared(unique={table: raw.table(table) for table in FACTS}, cargo_totals={})
     assert not re.search(by_id, plan_of(annual_comparison(loaded)))
 
 
+def test_marts_that_share_one_pass_do_not_read_the_cargo_again(spark, awkward_dir):
+    marts = [mart for mart in ALL_MARTS if mart.cargo_grain]
+    with Scratch(spark) as scratch:
+        prepared = prepared_for(marts, Warehouse.open(spark, awkward_dir), scratch)
+        for mart in marts:
+            rows = mart.compute(prepared)
+            assert not any(MOVEMENTS.name in file for file in rows.inputFiles())
+            assert_matches_sql(rows, sql_text(mart.name), awkward_dir)
+
+
 def test_histories_are_cut_down_before_their_one_shuffle(spark, sample_dir):
     plan = plan_of(QUERIES["container_event_history"](spark, sample_dir))
     assert "50, Partial" in plan
