@@ -142,7 +142,8 @@ def _totals(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job."""
-    feed = Feed(spark, args.source or args.data, args.target, args.data, args.interval, args.files_per_batch)
+    source = args.source or args.data
+    feed = Feed(spark, source, args.target, args.data, args.interval, args.files_per_batch, args.feed_format)
     STREAMS[args.job](feed).awaitTermination()
 
 
@@ -186,15 +187,17 @@ def _parser() -> ArgumentParser:
     serve.add_argument("--endpoint", choices=ENDPOINTS, help="serve only this kind of request")
     bring_in = command("import", _import)
     bring_in.add_argument("table", choices=_YARD_TABLES)
-    for intake in (serve, command("reserve", _reserve), bring_in):
+    reserve = command("reserve", _reserve)
+    for intake in (serve, reserve, bring_in):
         intake.add_argument("feed", help="a file or a folder of files")
-        intake.add_argument("--feed-format", choices=("parquet", "json"), default="parquet")
     follow = command("follow", _follow)
     follow.add_argument("job", choices=STREAMS)
     follow.add_argument("--target", required=True, help="where the job keeps its tables and its progress")
     follow.add_argument("--source", help="where the files arrive, if not in the warehouse folder")
     follow.add_argument("--interval", help="such as '1 minute'; without it the job ends once it has caught up")
     follow.add_argument("--files-per-batch", type=int)
+    for reader in (serve, reserve, bring_in, follow):
+        reader.add_argument("--feed-format", choices=("parquet", "json"), default="parquet")
     command("compact", _compact).add_argument("table")
     return parser
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from quaymark.model.tables import (
     FACTS,
     LOOKUP,
     LOOKUP_ATTRIBUTES,
+    LOOKUP_DETAILS,
     MOVEMENTS,
     PORTS,
     TERMINALS,
@@ -26,6 +27,7 @@ from quaymark.operators.frames import constant_rows, summarise, union_all
 from quaymark.plans.quality.screening import repeated_keys, screen
 from quaymark.plans.staging.calendar import national_holiday_members
 from quaymark.session import in_parallel
+from quaymark.sources import dimension_files
 from quaymark.sources.csv_files import RAW_RECORD, read_csv
 from quaymark.sources.files import Location
 from quaymark.sources.scratch import Scratch
@@ -77,10 +79,14 @@ def load_tables(changes: Transaction, csv_dir: str, options: LoadOptions) -> Non
     changes.notes[UNIQUE_TABLES_NOTE] = [table.name for table in FACTS]
     for table in YARD_TABLES:
         changes.append(table.name, StoredTable(table.types, []))
+    own_files = dimension_files.read_dimension_files(spark, folder)
+    _replace_details(changes, own_files)
     with Scratch(spark) as scratch:
 
         def parse(table: Table) -> DataFrame:
-            records = _read_lookup(spark, folder, options) if table == LOOKUP else _read_table(spark, folder, table)
+            records = _read_table(spark, folder, table)
+            if table == LOOKUP:
+                records = union_all([records, *_further_members(spark, own_files, options)])
             distinct = summarise(records, records.columns, copies="count(*)")
             return scratch.keep(distinct.selectExpr("*", f"{RAW_RECORD} IS NOT NULL AS malformed"))
 
@@ -126,21 +132,19 @@ def _read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return read_csv(spark, folder, table).fillna("", [name for name in table.text_columns if name not in optional])
 
 
-def _read_lookup(spark: SparkSession, folder: str, options: LoadOptions) -> DataFrame:
-    """The small dimensions, which come in one file or in one each, such as ``dim_carrier.csv``."""
-    parts = [_read_table(spark, folder, LOOKUP)]
-    present = {name.removesuffix(".csv") for name in Location(spark, folder).names()}
-    for dimension, attributes in LOOKUP_ATTRIBUTES.items():
-        if f"dim_{dimension}" not in present:
-            continue
-        sources = {f"member_{part}": f"{dimension}_{part}" for part in ("key", "code", "name")}
-        if dimension == "ship_size_class":
-            sources.update(member_code="class_name", member_name="class_name")
-        sources.update({name: name for name in attributes})
-        own_file = Table(f"dim_{dimension}", {source: LOOKUP.types[name] for name, source in sources.items()})
-        members = read_csv(spark, folder, own_file, allow_other_columns=True)
-        renamed = (f"{source} AS {name}" for name, source in sources.items())
-        parts.append(members.selectExpr(f"'{dimension}' AS dimension", *renamed, RAW_RECORD))
+def _further_members(spark: SparkSession, own_files: Mapping[str, DataFrame], options: LoadOptions) -> list[DataFrame]:
+    """Records for the lookup table besides those of its own file."""
+    members = [dimension_files.as_members(dimension, records) for dimension, records in own_files.items()]
     if options.holidays:
-        parts.append(national_holiday_members(spark, options.holidays, _FIRST_NATIONAL_HOLIDAY_KEY))
-    return union_all(parts)
+        members.append(national_holiday_members(spark, options.holidays, _FIRST_NATIONAL_HOLIDAY_KEY))
+    return members
+
+
+def _replace_details(changes: Transaction, own_files: Mapping[str, DataFrame]) -> None:
+    changes.forget(*map(dimension_files.details_table, LOOKUP_DETAILS))
+    changes.replace_all(
+        {
+            dimension_files.details_table(dimension): dimension_files.details(dimension, own_files[dimension])
+            for dimension in own_files.keys() & LOOKUP_DETAILS.keys()
+        }
+    )

@@ -111,6 +111,22 @@ LOOKUP_ATTRIBUTES = {
     "holiday": ("holiday_month", "holiday_day", "holiday_weekday", "holiday_nth"),
 }
 
+# Descriptive columns that a small dimension may have when it comes in a file of its own. No report depends on them.
+LOOKUP_DETAILS = {
+    "cargo_type": {"unit": "string", "is_hazmat_capable": "boolean"},
+    "country": {"continent": "string"},
+    "incoterm": {"risk_transfer": "string", "insurance_responsibility": "string"},
+    "ship_size_class": {
+        "class_name": "string",
+        "min_teu": "int",
+        "max_teu": "int",
+        "min_dwt": "int",
+        "max_dwt": "int",
+        "description": "string",
+    },
+    "direction": {"description": "string"},
+}
+
 VESSELS = Table(
     "dim_vessel",
     {

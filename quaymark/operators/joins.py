@@ -47,7 +47,16 @@ def referenced(parents: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     """
     if fits_broadcast(parents) or not fits_broadcast(rows):
         return parents
-    return parents.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+    return in_range_of(parents, rows, keys[0]).join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+
+
+def in_range_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of ``table`` between the lowest and highest ``key`` of ``rows``, which is a number or a text.
+
+    Parquet skips what lies outside, so checking rising ids against a long history reads only its recent files.
+    """
+    lowest, highest = rows.select(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
 
 
 def with_dimensions(rows: DataFrame, *dimensions: DataFrame, how: str = "inner") -> DataFrame:

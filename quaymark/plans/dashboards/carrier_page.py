@@ -79,8 +79,8 @@ def size_classes_by_carrier(warehouse: Warehouse, **slicers: Choice) -> DataFram
 def slowest_calls(warehouse: Warehouse, top: int = 100, **slicers: Choice) -> DataFrame:
     """The longest stays of the twelve months that end with the latest call's day."""
     calls = described_calls(warehouse)
-    latest = "max(date_key)"
-    year_before = calls.selectExpr(f"{latest} - 10000 - int({latest} % 10000 = 229)").scalar()
+    latest_day = F.to_date(F.max("date_key").cast("string"), "yyyyMMdd")
+    year_before = calls.select(F.date_format(F.add_months(latest_day, -12), "yyyyMMdd").cast("int")).scalar()
     slowest_first = [F.desc("turnaround_hours"), F.asc("port_call_id")]
     return (
         sliced(calls, **slicers)

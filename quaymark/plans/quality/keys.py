@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quaymark.functions.conditions import any_of
+from quaymark.functions.conditions import any_of, one_of
 from quaymark.functions.dates import is_calendar_day
 from quaymark.model.constraints import PARENT_TABLES, UNIQUE_CODES, foreign_keys
 from quaymark.model.tables import DIMENSIONS, FACTS, YARD_TABLES
@@ -49,20 +49,22 @@ def flag_orphans(
 ) -> DataFrame:
     """Add ``<key>_orphan`` for each foreign key of the stored ``rows``: whether it has a value that no parent has.
 
-    Where the parent is large, the few unknown values are found first from the key column alone. Joining those instead
-    spares the wide rows a shuffle per key.
+    The keys of a tiny parent are written into the plan and those of a small one broadcast. Where the parent is large,
+    the few unknown values are found first from the key column alone, which spares the wide rows a shuffle per key.
     """
     flagged, is_orphan = rows, {}
     for key in keys:
         if key == "date_key":
             is_orphan[key] = f"NOT {is_calendar_day(warehouse.period)}"
+        elif key in warehouse.few_keys:
+            is_orphan[key] = f"{key} IS NOT NULL AND NOT {one_of(key, warehouse.few_keys[key])}"
         elif fits_broadcast(parents := known_keys(warehouse, key)):
-            flagged = flag_known(flagged, parents, f"{key}_listed")
-            is_orphan[key] = f"{key} IS NOT NULL AND NOT {key}_listed"
+            flagged = flag_known(flagged, parents, f"{key}_known")
+            is_orphan[key] = f"{key} IS NOT NULL AND NOT {key}_known"
         else:
             unknown = scratch.keep(lookup(rows.select(key).distinct(), parents, key, "left_anti"))
-            flagged = flag_known(flagged, unknown, f"{key}_listed", row_id=row_id)
-            is_orphan[key] = f"{key}_listed"
+            flagged = flag_known(flagged, unknown, f"{key}_unknown", row_id=row_id)
+            is_orphan[key] = f"{key}_unknown"
     return flagged.selectExpr(*rows.columns, *(f"{test} AS {key}_orphan" for key, test in is_orphan.items()))
 
 

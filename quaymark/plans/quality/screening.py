@@ -10,7 +10,7 @@ from quaymark.functions.conditions import first_match, mapped
 from quaymark.model.constraints import FULLY_REQUIRED, failed_checks, foreign_keys
 from quaymark.model.tables import CALLS, MOVEMENTS, Table
 from quaymark.operators.frames import summarise, union_all
-from quaymark.operators.joins import flag_known, lookup
+from quaymark.operators.joins import flag_known, in_range_of, lookup
 from quaymark.plans.quality.keys import flag_orphans, known_keys
 from quaymark.sources.scratch import Scratch
 from quaymark.sources.warehouse import Warehouse
@@ -63,8 +63,7 @@ def delivery_outcomes(
     """
     lines = [deliveries.selectExpr("delivery_id")]
     for table, rows in parsed.items():
-        stored = lookup(warehouse.table(table).select(table.id_column), _ids(rows, table), table.id_column, "left_semi")
-        taken = repeated_keys(rows, table).union(stored).distinct()
+        taken = repeated_keys(rows, table).union(_stored_ids(rows, table, warehouse)).distinct()
         screened = screen(rows, table, warehouse, taken, scratch, unchecked=["port_call_id"])
         lines.append(screened.selectExpr("delivery_id", f"'{table.name}' AS file_stem", "line_no", "reason"))
     lines.append(_movements_without_call(parsed, warehouse))
@@ -87,8 +86,11 @@ def delivery_outcomes(
     )
 
 
-def _ids(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.where("NOT malformed").select(table.id_column).distinct()
+def _stored_ids(rows: DataFrame, table: Table, warehouse: Warehouse) -> DataFrame:
+    """The ids of well-formed ``rows`` that the warehouse already has."""
+    key = table.id_column
+    ids = rows.where("NOT malformed").select(key)
+    return lookup(in_range_of(warehouse.table(table).select(key), ids, key), ids.distinct(), key, "left_semi")
 
 
 def _movements_without_call(parsed: Mapping[Table, DataFrame], warehouse: Warehouse) -> DataFrame:

@@ -115,5 +115,6 @@ def lift_reconciliation(warehouse: Warehouse) -> DataFrame:
         container_count="count(DISTINCT container_number)",
         crane_moves_total="max(crane_moves_total)",
         unlogged_moves="max(crane_moves_total) - count(*)",
+        # Unlike OR, the bitwise form is null as soon as either end of the stay is.
         lifts_outside_stay="sum(int(lifted < berthed) | int(lifted > departed))",
     )

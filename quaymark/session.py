@@ -26,21 +26,21 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
-
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Results don't depend on them, so any other session works too.
-
-    On a single machine a shuffle gets one task per core, unless the number of tasks is set.
-    """
+    """A session with the recommended settings. Results don't depend on them, so any other session works too."""
     builder = SparkSession.builder.appName("quaymark").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_single_machine(spark) and spark.conf.get(_SHUFFLE_TASKS, None) is None:
-        spark.conf.set(_SHUFFLE_TASKS, spark.sparkContext.defaultParallelism)
+    _set_defaults(spark, machine_settings(spark))
     return spark
 
 
+def machine_settings(spark: SparkSession) -> dict[str, str]:
+    """On a single machine, one shuffle task per core. A cluster has to size its shuffles for its data."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores)} if is_single_machine(spark) else {}
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
 
@@ -55,11 +55,16 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Ma
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the session doesn't set itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    unset = _set_defaults(spark, settings)
     try:
         yield
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def _set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

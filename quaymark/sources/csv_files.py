@@ -51,7 +51,7 @@ def write_csv(rows: DataFrame, table: Table, folder: str) -> None:
     text.write.option("maxRecordsPerFile", 0).text(f"{folder}/{table.name}")
 
 
-def read_csv(spark: SparkSession, folder: str, table: Table, *, allow_other_columns: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The typed rows of the file ``<table>.csv`` or the files in ``<table>``, with ``RAW_RECORD``.
 
     Each file is bound by its own header, in which order, case and outer spaces don't matter. A measure that the header
@@ -64,8 +64,7 @@ def read_csv(spark: SparkSession, folder: str, table: Table, *, allow_other_colu
         layouts = _files_by_header(spark, path)
         for header, files in layouts.items():
             names = [name.strip().strip('"').lower() for name in (header or "").split(",")]
-            known = [name for name in names if name in table.types]
-            if not known or len(set(names)) < len(names) or (known != names and not allow_other_columns):
+            if len(table.types.keys() & names) < len(names):
                 raise HeaderError(f"{files[0]} doesn't start with a header of distinct {table.name} columns")
             rows = _read_layout(spark, path, table, names)
             if len(layouts) > 1:

@@ -26,10 +26,8 @@ from quaymark.sources.files import Location, OwnFolder
 VERSIONS_FOLDER = "_versions"
 DATA_FOLDER = "data"
 
-# The updates of an upserted table are merged when it would have more parts than this. The table itself is only
-# rewritten once they have grown to this share of its size.
+# Reading an upserted table has to reconcile its parts, so it never keeps more than this many.
 MAX_UPSERT_PARTS = 8
-_REWRITE_SHARE = 0.25
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -92,6 +90,10 @@ class Transaction:
         """The tables as they will stand once published."""
         return Snapshot(self.before.spark, self.before.version + 1, dict(self.tables), dict(self.notes))
 
+    @property
+    def changed_tables(self) -> list[str]:
+        return [name for name, table in self.tables.items() if table != self.before.tables.get(name)]
+
     def new_path(self) -> str:
         return f"{self._folder}/{uuid4().hex[:12]}"
 
@@ -136,16 +138,21 @@ class Transaction:
     def upsert(self, name: str, part: StoredTable, key: Sequence[str]) -> None:
         """Add rows, one per non-null ``key``, that replace the table's rows of the same key."""
         self.append(name, part)
-        table = self.tables[name] = replace(self.tables[name], upsert_key=list(key))
-        if len(table.paths) <= MAX_UPSERT_PARTS:
+        self.tables[name] = replace(self.tables[name], upsert_key=list(key))
+        self.limit_parts(name, MAX_UPSERT_PARTS)
+
+    def limit_parts(self, name: str, most: int) -> None:
+        """If a table has more than ``most`` parts, rewrite the newest as one.
+
+        An older part is only included once those after it are as large, so small changes leave a big table alone.
+        """
+        table, spark = self.tables[name], self.before.spark
+        if len(table.paths) <= most:
             return
-        oldest, *later = table.paths
-        base, updates = (replace(table, paths=paths).read(self.before.spark) for paths in ([oldest], later))
-        update_bytes = estimated_bytes(StoredTable(table.types, later).read(self.before.spark))
-        if update_bytes < _REWRITE_SHARE * estimated_bytes(base):
-            self.tables[name] = replace(table, paths=[oldest, *self.write(updates).paths])
-        else:
-            self.compact(name)
+        sizes = [estimated_bytes(replace(table, paths=[path]).read(spark)) for path in table.paths]
+        kept = next((place for place in range(most) if sizes[place] <= sum(sizes[place + 1 :])), most - 1)
+        merged = self.write(replace(table, paths=table.paths[kept:]).read(spark))
+        self.tables[name] = replace(table, paths=[*table.paths[:kept], *merged.paths])
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has gathered many parts as one."""

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quaymark.functions.conditions import one_of
 from quaymark.functions.dates import date_key_periods, is_calendar_day, quarter_of
 from quaymark.model.period import DEFAULT_PERIOD, Period
-from quaymark.model.tables import CALLS, LOOKUP, LOOKUP_ATTRIBUTES, MOVEMENTS, REPEATING_TABLES, Table
-from quaymark.operators.frames import widen_smallints
+from quaymark.model.tables import CALLS, LOOKUP, LOOKUP_ATTRIBUTES, MOVEMENTS, PORTS, REPEATING_TABLES, TERMINALS, Table
+from quaymark.operators.frames import union_all, widen_smallints
 from quaymark.operators.skew import find_hot_keys
 from quaymark.sources.store import Snapshot, TableStore
 
@@ -17,6 +20,8 @@ from quaymark.sources.store import Snapshot, TableStore
 PERIOD_NOTE = "period"
 UNIQUE_TABLES_NOTE = "unique_tables"
 
+_MOST_FETCHED_KEYS = 1000
+
 
 class Warehouse:
     """A fixed state of the dimensions, facts and yard tables.
@@ -87,6 +92,19 @@ class Warehouse:
         members = self.table(LOOKUP).where(f"dimension = '{dimension}'")
         return members.selectExpr(*own_names, *LOOKUP_ATTRIBUTES[dimension])
 
+    @cached_property
+    def few_keys(self) -> dict[str, list[int]]:
+        """The keys of the lookup members, ports and terminals stored so far, by column. Empty if they are many."""
+        members = self.table(LOOKUP).where(one_of("dimension", LOOKUP_ATTRIBUTES))
+        parts = [members.selectExpr("concat(dimension, '_key') AS name", "member_key AS key")]
+        for table in (PORTS, TERMINALS):
+            if table.name in self.snapshot:
+                parts.append(self.table(table).selectExpr(f"'{table.id_column}' AS name", f"{table.id_column} AS key"))
+        keys = sorted(union_all(parts).take(_MOST_FETCHED_KEYS + 1))
+        if len(keys) > _MOST_FETCHED_KEYS:
+            return {}
+        return {name: [row.key for row in rows] for name, rows in groupby(keys, key=lambda row: row.name)}
+
     def with_prepared(
         self, unique: Mapping[Table, DataFrame], cargo_totals: Mapping[tuple[str, ...], DataFrame]
     ) -> Warehouse:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from quaymark.model.tables import Table, schema_text
 from quaymark.operators.frames import widen_smallints
 from quaymark.operators.skew import find_hot_keys
-from quaymark.session import default_settings
+from quaymark.session import default_settings, machine_settings
+from quaymark.sources.files import Location
 from quaymark.sources.scratch import Scratch
 from quaymark.sources.store import TableStore, Transaction
 from quaymark.sources.warehouse import Warehouse
@@ -21,6 +23,9 @@ from quaymark.sources.warehouse import Warehouse
 BatchWriter = Callable[[DataFrame, Transaction], None]
 BatchHandler = Callable[[DataFrame, Transaction, Scratch], None]
 
+# Every batch adds a part to the tables that it appends to. They are merged beyond this number.
+MAX_APPENDED_PARTS = 32
+
 # Remembered ids have no age limit, so they are kept on disk rather than on the heap, and checkpointed as changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,7 +38,7 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Feed:
-    """Parquet files that arrive in ``<source_dir>/<table>.parquet``, and the ``target`` of a job that follows them.
+    """Files that arrive in ``<source_dir>/<table>.<file_format>``, and the ``target`` of a job that follows them.
 
     The tables that stand still are in ``tables_dir``, by default ``source_dir``. With an ``interval`` such as
     '1 minute' the job runs until it is stopped; without one it works off the files that are there and ends.
@@ -45,6 +50,11 @@ class Feed:
     tables_dir: str | None = None
     interval: str | None = None
     files_per_batch: int | None = None
+    file_format: Literal["parquet", "json"] = "parquet"
+
+    def __post_init__(self) -> None:
+        if str(Location(self.spark, self.target)) == str(Location(self.spark, self.tables_dir or self.source_dir)):
+            raise ValueError(f"a stream needs a target of its own, since the tables in {self.target} must stand still")
 
     @property
     def store(self) -> TableStore:
@@ -60,12 +70,18 @@ class Feed:
         A stream's ``dropDuplicates`` sends all copies of a row to one task, so they are thinned out before it. Only
         a job that ends with the files at hand can see beforehand that there is no need.
         """
-        reader = self.spark.readStream.schema(schema_text(table.types))
+        name, schema = f"{table.name}.{self.file_format}", schema_text(table.types)
+        if not (Location(self.spark, self.source_dir) / name).exists():
+            raise FileNotFoundError(f"there is no {name} in {self.source_dir} to follow")
+        # Written as a pattern, the path may name a single file as well as a folder.
+        source = {"path": f"{self.source_dir}/{{{name}}}", "format": self.file_format, "schema": schema}
+        reader = self.spark.readStream.option("mode", "FAILFAST")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # Written as a pattern, the path may name a single file as well as a folder.
-        rows = widen_smallints(reader.parquet(f"{self.source_dir}/{{{table.name}.parquet}}"))
-        return _thinned(rows, table.id_column) if self.interval or self._is_flooded(table) else rows
+        rows = widen_smallints(reader.load(**source))
+        if self.interval or find_hot_keys(self.spark.read.load(**source), table.key):
+            return _thinned(rows, table.id_column)
+        return rows
 
     def distinct(self, table: Table, *columns: str, where: str = "true") -> DataFrame:
         """The first arrival of each row that meets ``where``, with its id and ``columns``, or all if none are named."""
@@ -98,10 +114,6 @@ class Feed:
         """What ``start_landing`` has written under ``name``, which has the columns of ``like``."""
         return self.spark.read.schema(like.schema).parquet(f"{self.target}/{name}")
 
-    def _is_flooded(self, table: Table) -> bool:
-        at_hand = TableStore(self.spark, self.source_dir).snapshot()
-        return table.name in at_hand and find_hot_keys(at_hand.read(table.name), [table.id_column]) is not None
-
     def _exactly_once(self, name: str, write: BatchWriter) -> Callable[[DataFrame, int], None]:
         """A batch's number is published with its changes, so a batch that Spark replays after a stop is recognised."""
         progress = f"last_batch_of_{name}"
@@ -114,13 +126,15 @@ class Feed:
                     batch.write.format("noop").mode("append").save()
                 else:
                     write(batch, changes)
+                    for table in changes.changed_tables:
+                        changes.limit_parts(table, MAX_APPENDED_PARTS)
                     changes.notes[progress] = [stream_id, number]
 
         return run_batch
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         paced = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        with default_settings(self.spark, _STATE_SETTINGS):
+        with default_settings(self.spark, {**_STATE_SETTINGS, **machine_settings(self.spark)}):
             return paced.option("checkpointLocation", f"{self.target}/_checkpoints/{name}").start()
 
 

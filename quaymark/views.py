@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from quaymark.model.tables import DIMENSIONS, FACTS, LOOKUP, LOOKUP_ATTRIBUTES
 from quaymark.plans.marts.catalog import ALL_MARTS
 from quaymark.plans.staging.calendar import date_dimension
 from quaymark.plans.staging.facts import staged_calls, staged_movements
+from quaymark.sources.dimension_files import details_table
 from quaymark.sources.warehouse import Warehouse
 
 
@@ -15,10 +18,17 @@ def register_views(warehouse: Warehouse) -> list[str]:
     views = {name: snapshot.read(name) for name in snapshot.tables}
     if LOOKUP.name in snapshot:
         views["dim_date"] = date_dimension(warehouse)
-        views.update({f"dim_{dimension}": warehouse.members(dimension) for dimension in LOOKUP_ATTRIBUTES})
+        views.update({f"dim_{dimension}": _dimension(warehouse, dimension) for dimension in LOOKUP_ATTRIBUTES})
     if all(table.name in snapshot for table in (*DIMENSIONS, *FACTS)):
         views.update(stg_port_calls=staged_calls(warehouse), stg_cargo_movements=staged_movements(warehouse))
         views.update({mart.name: mart.of(warehouse) for mart in ALL_MARTS})
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return sorted(views)
+
+
+def _dimension(warehouse: Warehouse, dimension: str) -> DataFrame:
+    members = warehouse.members(dimension)
+    if details_table(dimension) not in warehouse.snapshot:
+        return members
+    return members.join(warehouse.snapshot.read(details_table(dimension)), f"{dimension}_key", "left")

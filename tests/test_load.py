@@ -17,6 +17,7 @@ from quaymark.plans.staging.calendar import date_dimension
 from quaymark.sources.csv_files import RAW_RECORD, HeaderError, read_csv
 from quaymark.sources.store import TableStore
 from quaymark.sources.warehouse import Warehouse
+from quaymark.views import register_views
 from tests.awkward import NAMES
 from tests.building import call, clock, csv_text, movement, plain_dimensions, terminal, vessel
 from tests.comparing import assert_same_rows, by_key, tuples
@@ -150,6 +151,8 @@ def test_small_dimensions_may_come_in_files_of_their_own(spark, tmp_path):
     warehouse = Warehouse.open(spark, target)
     assert tuples(warehouse.members("carrier")) == [(4, "TL", "Tern, Ltd", "North", None)]
     assert tuples(warehouse.members("ship_size_class")) == [(1, "Small", "Small")]
+    register_views(warehouse)
+    assert tuples(spark.table("dim_ship_size_class"), "class_name", "min_teu", "max_teu") == [("Small", 0, None)]
     holidays = by_key(date_dimension(warehouse), "date_key", "holiday_name")
     assert len(holidays) == 731
     assert [holidays[day] for day in (20240101, 20240115, 20240527, 20241128, 20241129)] == [

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from quaymark.jobs.audit import CHECK_SUMMARY, ORPHAN_ROWS
-from quaymark.jobs.queries import dq_check_violations, dq_orphan_keys
-from quaymark.model.tables import CALLS, CONTAINERS, EVENTS, MOVEMENTS, REQUESTS
+from quaymark.jobs.queries import dq_check_violations, dq_orphan_keys, request_validation
+from quaymark.model.tables import CALLS, CONTAINERS, EVENTS, MOVEMENTS, PORTS, REQUESTS
 from quaymark.plans.quality import queries as quality
 from quaymark.sources.store import TableStore
-from tests.building import BOX, call, clock, container, event, movement, request
+from tests.building import BOX, call, clock, container, event, movement, port, request
 from tests.comparing import by_key, tuples
 
 
@@ -55,3 +55,9 @@ def test_a_long_call_overlaps_all_that_begin_before_it_ends(spark, folder_of):
     calls = [call(own, arrival_datetime=clock(a), departure_datetime=clock(b)) for own, (a, b) in stays.items()]
     findings = quality.dq_vessel_overlaps(spark, folder_of({CALLS: calls * 2}))
     assert tuples(findings) == [(2, 1, 1, clock(1), clock(2)), (3, 1, 1, clock(5), clock(10))]
+
+
+def test_keys_are_checked_alike_when_a_dimension_is_too_long_to_list(spark, folder_of):
+    gate_ins = [request(1, "container", port_key=1500), request(2, "container", port_key=1501)]
+    folder = folder_of({PORTS: [port(key) for key in range(1501)], REQUESTS: gate_ins})
+    assert by_key(request_validation(spark, folder), "request_id", "verdict") == {1: "valid", 2: "bad_reference"}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pytest
@@ -106,6 +107,27 @@ def test_an_hour_is_final_two_hours_after_it_ends(spark, tmp_path):
     assert counts_after((7, 0.2, 0.2), (8, 5, 5)) == [(at(0), 2), (at(2), 1)]
 
 
+def test_json_files_are_followed_and_many_batches_leave_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quaymark.streaming.feed.MAX_APPENDED_PARTS", 2)
+    arrivals = Arrivals(tmp_path, plain_dimensions())
+    inbox = Path(arrivals.source, f"{CALLS.name}.json")
+    inbox.mkdir()
+    for number in range(4):
+        (inbox / f"{number}.json").write_text(json.dumps(call(number, is_delayed=1), default=str))
+    feed = Feed(spark, arrivals.source, arrivals.target, files_per_batch=1, file_format="json")
+    facts.start_delay_alerts(feed, threshold_hours=10).awaitTermination()
+    tables = feed.store.snapshot()
+    assert tuples(tables.read(facts.DELAY_ALERTS), "port_call_id") == [(0,), (1,), (2,), (3,)]
+    assert tables.version == 4 and len(tables.tables[facts.DELAY_ALERTS].paths) <= 2
+
+
+def test_a_feed_needs_its_files_and_a_target_of_its_own(spark, tmp_path):
+    with pytest.raises(ValueError, match="target of its own"):
+        Feed(spark, str(tmp_path), f"{tmp_path}/")
+    with pytest.raises(FileNotFoundError, match=CALLS.name):
+        streams.stream_delay_alerts(spark, str(tmp_path))
+
+
 def test_a_feed_with_an_interval_keeps_running(spark, tmp_path):
     arrivals = Arrivals(tmp_path, plain_dimensions())
     arrivals.add(CALLS, [call(1, is_delayed=1, turnaround_hours=10)])
