@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymark.jobs.append import append_deliveries
@@ -47,6 +48,13 @@ STREAMS = {
 }
 
 _YARD_TABLES = {table.name: table for table in YARD_TABLES}
+_OPTION_PARSERS = {
+    str: str,
+    int: int,
+    bool: lambda text: {"true": True, "false": False}[text.lower()],
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -58,8 +66,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         result = args.action(start_session(), args)
-    except (ValueError, LookupError, FileNotFoundError, ConcurrentWriteError) as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
+    except (ValueError, LookupError, FileNotFoundError, ConcurrentWriteError, AnalysisException) as error:
+        parser.exit(1, f"{parser.prog}: {str(error).strip().splitlines()[0]}\n")
     if result is not None and args.output:
         result.write.options(header=True, escape='"').save(args.output, format=args.format)
     elif result is not None:
@@ -132,7 +140,10 @@ def _import(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _feed(spark: SparkSession, args: Namespace, table: Table) -> DataFrame:
     reader = spark.read.schema(schema_text(table.types)).option("mode", "FAILFAST")
-    return reader.load(args.feed, format=args.feed_format).distinct()
+    rows = reader.load(args.feed, format=args.feed_format)
+    if not rows.where(f"{table.id_column} IS NULL").isEmpty():
+        raise ValueError(f"{args.feed} has rows without a {table.id_column}")
+    return rows.distinct()
 
 
 def _totals(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -207,16 +218,24 @@ def _summary(function: Callable) -> str:
 
 
 def _options(query: Callable, assignments: Sequence[str]) -> dict[str, object]:
-    """Keyword arguments from ``name=value`` texts: ISO dates and times where those are due, else JSON or text."""
+    """Keyword arguments from ``name=value`` texts. One without a plain type, such as a slicer, is JSON or text."""
     hints = get_type_hints(query)
     options = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
+        parsers = (parse for kind, parse in _OPTION_PARSERS.items() if hints.get(name) in (kind, kind | None))
         try:
-            options[name] = hints[name].fromisoformat(text) if hints.get(name) in (date, datetime) else json.loads(text)
-        except json.JSONDecodeError:
-            options[name] = text
+            options[name] = next(parsers, _json_or_text)(text)
+        except (ValueError, KeyError) as error:
+            raise ValueError(f"{name} can't be {text!r}") from error
     try:
         inspect.signature(query).bind(None, None, **options)
     except TypeError as error:
         raise ValueError(f"{query.__name__} {error}") from error
     return options
+
+
+def _json_or_text(text: str) -> object:
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return text

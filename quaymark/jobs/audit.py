@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from quaymark.model.tables import REQUESTS
 from quaymark.operators.frames import constant_rows, summarise, union_all
 from quaymark.plans.quality import columns, consistency, keys
 from quaymark.sources.store import TableStore, Transaction
@@ -11,6 +12,7 @@ from quaymark.sources.warehouse import Warehouse
 
 ORPHAN_ROWS, ORPHAN_SUMMARY = "orphan_rows", "orphan_summary"
 CHECK_VIOLATIONS, CHECK_SUMMARY = "check_violations", "check_summary"
+REQUEST_ERRORS = "request_field_errors"
 
 # Each audit's table, its plan, and the number of findings that one of its rows stands for.
 AUDITS = {
@@ -19,7 +21,7 @@ AUDITS = {
     CHECK_VIOLATIONS: (columns.check_violations, "1"),
     "null_counts": (columns.null_counts, "null_count"),
     "text_lengths": (columns.text_lengths, "too_long_rows + empty_rows"),
-    "request_field_errors": (columns.request_field_errors, "1"),
+    REQUEST_ERRORS: (columns.request_field_errors, "1"),
     "implausible_cargo": (consistency.implausible_cargo, "1"),
     "cargo_call_mismatches": (consistency.cargo_call_mismatches, "1"),
     "contradicted_call_columns": (consistency.contradicted_call_columns, "1"),
@@ -47,14 +49,20 @@ def audit_checks(warehouse: Warehouse, store: TableStore) -> DataFrame:
 
 
 def audit_everything(warehouse: Warehouse, store: TableStore) -> DataFrame:
-    """Write the findings of all audits from one state of the tables, and return the number of findings per audit."""
+    """Write the findings of all audits from one state of the tables, and return the number of findings per audit.
+
+    Requests are only audited if the warehouse holds a table of waiting ones.
+    """
+    audits = dict(AUDITS)
+    if REQUESTS.name not in warehouse.snapshot:
+        del audits[REQUEST_ERRORS]
     with store.transaction() as changes:
-        _write_findings(changes, warehouse, *AUDITS)
+        _write_findings(changes, warehouse, *audits)
     findings = (
         changes.after.read(name).selectExpr(f"'{name}' AS audit", f"bigint({weight}) AS findings")
-        for name, (_, weight) in AUDITS.items()
+        for name, (_, weight) in audits.items()
     )
-    every_audit = constant_rows(store.spark, ["audit"], [[name] for name in AUDITS])
+    every_audit = constant_rows(store.spark, ["audit"], [[name] for name in audits])
     return summarise(union_all([every_audit, *findings]), ["audit"], finding_count="coalesce(sum(findings), 0)")
 
 

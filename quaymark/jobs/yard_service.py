@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from quaymark.model.tables import CONTAINERS, EVENTS, REQUESTS, RESERVATIONS, TERMINALS
 from quaymark.model.vocabulary import MOVE
 from quaymark.operators.frames import summarise, union_all
-from quaymark.operators.joins import lookup
+from quaymark.operators.joins import lookup, referenced
+from quaymark.operators.skew import estimated_bytes
 from quaymark.plans.yard import effects, requests
 from quaymark.plans.yard.maintenance import judge_reservations
 from quaymark.session import in_parallel
@@ -26,6 +27,9 @@ REQUEST_LOG = "request_log"
 
 _LAST_EVENT_ID_NOTE = "last_event_id"
 
+# A batch under this share of the master's size only adds the rows that it changes, and leaves the rest in place.
+_SMALL_BATCH_SHARE = 0.1
+
 
 def sort_requests(store: TableStore, feed: DataFrame) -> DataFrame:
     """File each new request of the distinct ``feed`` under valid or invalid, unchanged but for its ``verdict``.
@@ -52,7 +56,7 @@ def apply_requests(store: TableStore, feed: DataFrame, endpoint: str | None = No
         # A batch of moves names stored containers, so a number of the wrong length is simply one that isn't found.
         judged = requests.judge(warehouse, fresh, scratch, unchecked=["container_number"] if endpoint == MOVE else [])
         accepted = changes.append_split(judged, requests.IS_ACCEPTED, ACCEPTED_REQUESTS, REFUSED_REQUESTS)
-        steps = {"log": append_to_log, "master": _rewrite_master}
+        steps = {"log": append_to_log, "master": _update_master}
         in_parallel(store.spark, lambda step: step(changes, accepted), steps)
     return changes.after
 
@@ -99,11 +103,16 @@ def take_in_reservations(store: TableStore, submitted: DataFrame, *, are_stored:
     return union_all(changes.after.read(name) for name in records)
 
 
-def _rewrite_master(changes: Transaction, accepted: DataFrame) -> None:
-    if not accepted.isEmpty():
-        combined = effects.combine_effects(effects.request_effects(accepted))
-        master = effects.apply_effects(changes.before.read(CONTAINERS.name), combined)
-        changes.replace(CONTAINERS.name, changes.write(master))
+def _update_master(changes: Transaction, accepted: DataFrame) -> None:
+    if accepted.isEmpty():
+        return
+    master = changes.before.read(CONTAINERS.name)
+    combined = effects.combine_effects(effects.request_effects(accepted))
+    if estimated_bytes(accepted) < _SMALL_BATCH_SHARE * estimated_bytes(master):
+        changed = effects.apply_effects(referenced(master, accepted, *CONTAINERS.key), combined, changed_only=True)
+        changes.upsert(CONTAINERS.name, changes.write(changed), CONTAINERS.key)
+    else:
+        changes.replace(CONTAINERS.name, changes.write(effects.apply_effects(master, combined)))
 
 
 def _last_event_id(snapshot: Snapshot) -> int:

@@ -90,7 +90,7 @@ def _stored_ids(rows: DataFrame, table: Table, warehouse: Warehouse) -> DataFram
     """The ids of well-formed ``rows`` that the warehouse already has."""
     key = table.id_column
     ids = rows.where("NOT malformed").select(key)
-    return lookup(in_range_of(warehouse.table(table).select(key), ids, key), ids.distinct(), key, "left_semi")
+    return lookup(in_range_of(warehouse.distinct(table).select(key), ids, key), ids.distinct(), key, "left_semi")
 
 
 def _movements_without_call(parsed: Mapping[Table, DataFrame], warehouse: Warehouse) -> DataFrame:

@@ -28,26 +28,30 @@ class HeaderError(ValueError):
     """A file's header is missing, repeats a column or names one that the table doesn't have."""
 
 
-def csv_record(table: Table) -> Column:
-    """A row as one record without its line ending. Text is quoted only where it must be; times lose their fractions."""
+def csv_record(table: Table, *, whole_seconds: bool = True) -> Column:
+    """A row as one record without its line ending. Text is quoted only where it must be."""
     fields = []
     for column, data_type in table.types.items():
         text = f"string({column})"
         if data_type == "string":
             text = f"""if({column} RLIKE r'[,"\\r\\n]', concat('"', replace({column}, '"', '""'), '"'), {column})"""
-        elif data_type == "timestamp_ntz":
+        elif data_type == "timestamp_ntz" and whole_seconds:
             text = f"substring_index({text}, '.', 1)"
         fields.append(f"coalesce({text}, '')")
     return F.expr(f"concat_ws(',', {', '.join(fields)})")
 
 
-def write_csv(rows: DataFrame, table: Table, folder: str) -> None:
-    """Write ``rows`` to the new folder ``<folder>/<table>``, as one file per task, each with the header."""
+def write_csv(rows: DataFrame, table: Table, folder: str, *, whole_seconds: bool = True) -> None:
+    """Write ``rows`` to the new folder ``<folder>/<table>``, as one file per task, each with the header.
+
+    The files hold exactly the ``csv_record`` of each row, so an export can be checked record by record.
+    """
     header = ",".join(table.columns)
     if rows.isEmpty():
         text = constant_rows(rows.sparkSession, ["text"], [[header]])
     else:
-        text = rows.select(F.concat(F.expr(f"if({_IS_FIRST_OF_TASK}, '{header}\\n', '')"), csv_record(table)))
+        opening = F.expr(f"if({_IS_FIRST_OF_TASK}, '{header}\\n', '')")
+        text = rows.select(F.concat(opening, csv_record(table, whole_seconds=whole_seconds)))
     text.write.option("maxRecordsPerFile", 0).text(f"{folder}/{table.name}")
 
 

@@ -70,16 +70,18 @@ class Feed:
         A stream's ``dropDuplicates`` sends all copies of a row to one task, so they are thinned out before it. Only
         a job that ends with the files at hand can see beforehand that there is no need.
         """
-        name, schema = f"{table.name}.{self.file_format}", schema_text(table.types)
-        if not (Location(self.spark, self.source_dir) / name).exists():
-            raise FileNotFoundError(f"there is no {name} in {self.source_dir} to follow")
-        # Written as a pattern, the path may name a single file as well as a folder.
-        source = {"path": f"{self.source_dir}/{{{name}}}", "format": self.file_format, "schema": schema}
+        name = f"{table.name}.{self.file_format}"
+        source = Location(self.spark, self.source_dir) / name
+        if not source.exists():
+            raise FileNotFoundError(f"there is no {source} to follow")
+        layout = {"format": self.file_format, "schema": schema_text(table.types)}
         reader = self.spark.readStream.option("mode", "FAILFAST")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        rows = widen_smallints(reader.load(**source))
-        if self.interval or find_hot_keys(self.spark.read.load(**source), table.key):
+        # A stream only takes a single file if its name is written as a pattern.
+        path = str(source) if source.is_folder() else f"{self.source_dir}/{{{name}}}"
+        rows = widen_smallints(reader.load(path, **layout))
+        if self.interval or find_hot_keys(self.spark.read.load(str(source), **layout), table.key):
             return _thinned(rows, table.id_column)
         return rows
 

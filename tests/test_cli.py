@@ -46,7 +46,23 @@ def test_a_new_warehouse_gets_its_yard_from_blocks_requests_and_reservations(spa
         main(["reserve", str(reservations), "--feed-format", "json", "--data", str(warehouse)])
     usable = QUERIES["yard_usable_capacity"](spark, str(warehouse), moment=at(5))
     assert tuples(usable, "occupied", "closed_slots", "free_slots") == [(1, 8, 7)]
-    assert QUERIES["dq_duplicate_keys"](spark, str(warehouse)).count() == 0
+    main(["audit", "--data", str(warehouse), "--output", str(tmp_path / "findings")])
+    assert tuples(spark.read.parquet(str(tmp_path / "findings")), "sum(finding_count)") == [(0,)]
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["sql", "SELECT nope FROM dim_port"], "`nope` cannot be resolved"),
+        (["run", "delay_alerts", "--set", "threshold_hours=many"], "threshold_hours can't be 'many'"),
+        (["serve", "{}/dim_port.parquet"], "rows without a request_id"),
+    ],
+)
+def test_wrong_input_is_named_in_one_line(spark, folder_of, capsys, arguments, complaint):
+    folder = folder_of({})
+    with pytest.raises(SystemExit):
+        main([*(argument.format(folder) for argument in arguments), "--data", folder])
+    assert complaint in capsys.readouterr().err.splitlines()[-1]
 
 
 def test_options_reach_the_query_and_unknown_ones_are_refused(spark, folder_of, tmp_path, capsys):

@@ -37,6 +37,19 @@ def test_a_returning_container_keeps_its_attributes_and_position(spark, folder_o
     ]
 
 
+def test_a_small_batch_does_not_rewrite_a_large_master(spark, folder_of, tmp_path):
+    stored = [container(f"TESU{serial:07d}") for serial in range(30_000)]
+    requests = [request(1, "position", to_row=2), request(2, "container", container_number="NEWU0000001")]
+    source = folder_of({CONTAINERS: stored, REQUESTS: requests})
+    master = jobs.container_state_replay(spark, source, str(tmp_path))
+    assert tuples(master.groupBy("status", "current_row").count()) == [
+        ("in-yard", 2, 1),
+        ("in-yard", None, len(stored) - 1),
+        ("on-terminal", None, 1),
+    ]
+    assert any(source in file for file in master.inputFiles())
+
+
 def test_the_last_event_to_arrive_sets_the_status(spark, folder_of):
     events = [
         request(1, "event", event_timestamp=at(9)),
