@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quaymark.jobs.append import append_deliveries
 from quaymark.jobs.audit import audit_everything
 from quaymark.jobs.export import export_csv, exported_folder
-from quaymark.jobs.load import LoadOptions, full_refresh
+from quaymark.jobs.load import LoadOptions, extend_warehouse, full_refresh
 from quaymark.jobs.monthly_totals import refresh_monthly_totals
 from quaymark.jobs.publish import publish_marts, publish_report
 from quaymark.jobs.scorecard import load_to_scorecard
-from quaymark.jobs.yard_service import apply_requests, request_outcomes, take_in_reservations
+from quaymark.jobs.yard_service import apply_requests, replace_yard_table, request_outcomes, take_in_reservations
 from quaymark.model.holidays import NATIONAL_HOLIDAYS
-from quaymark.model.period import DEFAULT_PERIOD, Period
+from quaymark.model.period import Period
 from quaymark.model.tables import REQUESTS, RESERVATIONS, YARD_TABLES, Table, schema_text
 from quaymark.model.vocabulary import ENDPOINTS
 from quaymark.plans.marts.catalog import ALL_MARTS
@@ -87,9 +87,9 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace the warehouse by a folder of CSV files."""
-    options = LoadOptions(args.strict, Period(*args.years) if args.years else DEFAULT_PERIOD, args.holidays)
-    return (load_to_scorecard if args.scorecard else full_refresh)(spark, args.csv_dir, args.data, options)
+    """Replace or extend the warehouse by a folder of CSV files."""
+    options = LoadOptions(args.strict, Period(*args.years) if args.years else None, args.holidays)
+    return (args.job or full_refresh)(spark, args.csv_dir, args.data, options)
 
 
 def _append(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -133,9 +133,8 @@ def _reserve(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _import(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace one yard table, such as the blocks, by the rows of some files. They aren't checked; see audit."""
-    with TableStore(spark, args.data).transaction() as changes:
-        changes.replace(args.table, changes.write(_feed(spark, args, _YARD_TABLES[args.table])))
-    return changes.after.read(args.table).groupBy().count()
+    table = _YARD_TABLES[args.table]
+    return replace_yard_table(TableStore(spark, args.data), table, _feed(spark, args, table)).groupBy().count()
 
 
 def _feed(spark: SparkSession, args: Namespace, table: Table) -> DataFrame:
@@ -185,7 +184,12 @@ def _parser() -> ArgumentParser:
     load = command("load", _load)
     load.add_argument("csv_dir")
     load.add_argument("--strict", action="store_true", help="abort at any bad row instead of setting it aside")
-    load.add_argument("--scorecard", action="store_true", help="also write the staging tables and the scorecard")
+    variant = load.add_mutually_exclusive_group()
+    for flag, job, purpose in (
+        ("--scorecard", load_to_scorecard, "also write the staging tables and the scorecard"),
+        ("--keep", extend_warehouse, "keep the stored rows and add to them"),
+    ):
+        variant.add_argument(flag, dest="job", action="store_const", const=job, help=purpose)
     load.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"), help="the span of the calendar")
     load.add_argument("--holidays", nargs="+", choices=NATIONAL_HOLIDAYS, default=(), help="add national holidays")
     command("append", _append).add_argument("deliveries")

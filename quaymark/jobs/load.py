@@ -1,15 +1,16 @@
-"""Replacing the whole warehouse from a folder of CSV files."""
+"""Replacing or extending the warehouse from a folder of CSV files."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymark.jobs.append import DELIVERY_LEDGER, ROLLED_BACK_LINES
 from quaymark.jobs.export import exported_folder
-from quaymark.model.period import DEFAULT_PERIOD, Period
+from quaymark.model.period import Period
 from quaymark.model.tables import (
     CALLS,
     FACTS,
@@ -24,14 +25,14 @@ from quaymark.model.tables import (
     Table,
 )
 from quaymark.operators.frames import constant_rows, summarise, union_all
-from quaymark.plans.quality.screening import repeated_keys, screen
+from quaymark.plans.quality.screening import screen
 from quaymark.plans.staging.calendar import national_holiday_members
 from quaymark.session import in_parallel
 from quaymark.sources import dimension_files
 from quaymark.sources.csv_files import RAW_RECORD, read_csv
 from quaymark.sources.files import Location
 from quaymark.sources.scratch import Scratch
-from quaymark.sources.store import Snapshot, StoredTable, TableStore, Transaction
+from quaymark.sources.store import StoredTable, TableStore, Transaction
 from quaymark.sources.warehouse import PERIOD_NOTE, UNIQUE_TABLES_NOTE, Warehouse
 
 # Each stage refers only to the tables of earlier ones.
@@ -48,39 +49,72 @@ class RejectedRowsError(ValueError):
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """``strict`` aborts at any bad row. ``holidays`` names countries whose public holidays the calendar should have."""
+    """How to load.
+
+    ``strict`` aborts at any bad row. ``period`` gives the calendar new years, and ``holidays`` names countries whose
+    public holidays it should have.
+    """
 
     strict: bool = False
-    period: Period = DEFAULT_PERIOD
+    period: Period | None = None
     holidays: Sequence[str] = ()
 
 
+class LoadedRows(NamedTuple):
+    """What a load made of one table's records. Both parts have each row's number of ``copies`` and its ``reason``."""
+
+    sound: StoredTable
+    rejected: StoredTable
+
+
 def full_refresh(spark: SparkSession, csv_dir: str, target: str, options: LoadOptions | None = None) -> DataFrame:
-    """Replace the warehouse in ``target`` by the CSV files in ``csv_dir``, and return the ``load_counts``.
+    """Replace the warehouse in ``target`` by the CSV files in ``csv_dir``, and return the row counts per table.
 
     Exact copies load once. Rows that break a rule go to ``rejected_<table>`` with their reason. An absent file gives
     an empty table. The yard's tables stay as they are, or start out empty. Until the last table is written, readers
     see the previous warehouse.
     """
     with TableStore(spark, target).transaction() as changes:
-        load_tables(changes, csv_dir, options or LoadOptions())
-    return load_counts(changes.after)
+        loaded = replace_tables(changes, csv_dir, options or LoadOptions())
+    return _load_counts(spark, loaded)
 
 
-def load_tables(changes: Transaction, csv_dir: str, options: LoadOptions) -> None:
+def extend_warehouse(spark: SparkSession, csv_dir: str, target: str, options: LoadOptions | None = None) -> DataFrame:
+    """Like ``full_refresh``, but the stored rows stay and the files add to them, new dimension rows included.
+
+    A row whose key is stored already is rejected, so loading the same files again adds nothing.
+    """
+    with TableStore(spark, target).transaction() as changes:
+        loaded = _add_rows(changes, csv_dir, options or LoadOptions())
+    return _load_counts(spark, loaded)
+
+
+def replace_tables(changes: Transaction, csv_dir: str, options: LoadOptions) -> dict[Table, LoadedRows]:
     """Do the work of ``full_refresh`` as part of a larger transaction."""
-    spark = changes.before.spark
-    if not Location(spark, csv_dir).exists():
-        raise FileNotFoundError(f"there is no folder {csv_dir} to load from")
-    folder = exported_folder(spark, csv_dir)
+    changes.forget(*(table.name for table in LOADED_TABLES), *map(dimension_files.details_table, LOOKUP_DETAILS))
     # The facts that deliveries brought go with the old warehouse, so those deliveries may be appended again.
     changes.forget(DELIVERY_LEDGER, ROLLED_BACK_LINES)
-    changes.notes[PERIOD_NOTE] = [options.period.first_year, options.period.last_year]
     changes.notes[UNIQUE_TABLES_NOTE] = [table.name for table in FACTS]
     for table in YARD_TABLES:
         changes.append(table.name, StoredTable(table.types, []))
+    return _add_rows(changes, csv_dir, options)
+
+
+def rejected_table(table: Table) -> str:
+    """The name of the table that holds the rows which the last load refused."""
+    return f"rejected_{table.name}"
+
+
+def _add_rows(changes: Transaction, csv_dir: str, options: LoadOptions) -> dict[Table, LoadedRows]:
+    """Parse all files side by side, then check and add their rows stage by stage."""
+    spark = changes.before.spark
+    if not Location(spark, csv_dir).exists():
+        raise FileNotFoundError(f"there is no folder {csv_dir} to load from")
+    if options.period:
+        changes.notes[PERIOD_NOTE] = [options.period.first_year, options.period.last_year]
+    folder = exported_folder(spark, csv_dir)
     own_files = dimension_files.read_dimension_files(spark, folder)
-    _replace_details(changes, own_files)
+    loaded = {}
     with Scratch(spark) as scratch:
 
         def parse(table: Table) -> DataFrame:
@@ -90,34 +124,38 @@ def load_tables(changes: Transaction, csv_dir: str, options: LoadOptions) -> Non
             distinct = summarise(records, records.columns, copies="count(*)")
             return scratch.keep(distinct.selectExpr("*", f"{RAW_RECORD} IS NOT NULL AS malformed"))
 
-        def sort_out(table: Table) -> tuple[StoredTable, StoredTable]:
-            rows = parsed[table]
-            screened = screen(rows, table, Warehouse(changes.after), repeated_keys(rows, table), scratch)
-            return changes.write_split(screened.drop("malformed"), "reason IS NULL", table.file_order)
+        def sort_out(table: Table) -> LoadedRows:
+            screened = screen(parsed[table], table, Warehouse(changes.after), scratch).drop("malformed")
+            return LoadedRows(*changes.write_split(screened, "reason IS NULL", table.file_order))
 
         parsed = in_parallel(spark, parse, {table: table for table in LOADED_TABLES})
         for stage in LOAD_STAGES:
-            for table, (loaded, rejected) in in_parallel(spark, sort_out, {table: table for table in stage}).items():
-                if options.strict and rejected.paths:
-                    raise RejectedRowsError(f"{table.name} has bad rows, such as {rejected.read(spark).first()}")
-                changes.replace(table.name, replace(loaded, types=table.types))
-                changes.replace(rejected_table(table), rejected)
-
-
-def rejected_table(table: Table) -> str:
-    """The name of the table that holds the rows which the last load refused."""
-    return f"rejected_{table.name}"
-
-
-def load_counts(snapshot: Snapshot) -> DataFrame:
-    """Per table of a fresh load: the records read, and how they divide into extra copies, rejected and loaded rows."""
-    counted = [constant_rows(snapshot.spark, ["table_name"], [[table.name] for table in LOADED_TABLES])]
-    for table in LOADED_TABLES:
-        paths = [*snapshot.tables[table.name].paths, *snapshot.tables[rejected_table(table)].paths]
-        verdicts = StoredTable({"copies": "bigint", "reason": "string"}, paths).read(snapshot.spark)
-        counted.append(verdicts.selectExpr(f"'{table.name}' AS table_name", "*"))
+            loaded |= in_parallel(spark, sort_out, {table: table for table in stage})
+            for table in stage:
+                _store(changes, table, loaded[table], strict=options.strict)
+    _add_details(changes, own_files, loaded[LOOKUP].sound)
+    return loaded
+
+
+def _store(changes: Transaction, table: Table, rows: LoadedRows, *, strict: bool) -> None:
+    if strict and rows.rejected.paths:
+        example = rows.rejected.read(changes.before.spark).first()
+        raise RejectedRowsError(f"{table.name} has bad rows, such as {example}")
+    changes.append(table.name, replace(rows.sound, types=table.types))
+    changes.replace(rejected_table(table), rows.rejected)
+
+
+def _load_counts(spark: SparkSession, loaded: Mapping[Table, LoadedRows]) -> DataFrame:
+    """Per table: the records read, and how they divide into extra copies, rejected and loaded rows."""
+    verdicts = (
+        part.read(spark).selectExpr(f"'{table.name}' AS table_name", "copies", "reason")
+        for table, parts in loaded.items()
+        for part in parts
+        if part.paths
+    )
+    every_table = constant_rows(spark, ["table_name"], [[table.name] for table in loaded])
     return summarise(
-        union_all(counted),
+        union_all([every_table.selectExpr("*", "bigint(NULL) AS copies", "string(NULL) AS reason"), *verdicts]),
         ["table_name"],
         rows_read="coalesce(sum(copies), 0)",
         rows_repeated="coalesce(sum(copies - 1), 0)",
@@ -140,11 +178,8 @@ def _further_members(spark: SparkSession, own_files: Mapping[str, DataFrame], op
     return members
 
 
-def _replace_details(changes: Transaction, own_files: Mapping[str, DataFrame]) -> None:
-    changes.forget(*map(dimension_files.details_table, LOOKUP_DETAILS))
-    changes.replace_all(
-        {
-            dimension_files.details_table(dimension): dimension_files.details(dimension, own_files[dimension])
-            for dimension in own_files.keys() & LOOKUP_DETAILS.keys()
-        }
-    )
+def _add_details(changes: Transaction, own_files: Mapping[str, DataFrame], members: StoredTable) -> None:
+    """Keep the descriptive columns of the newly loaded ``members``."""
+    for dimension in sorted(own_files.keys() & LOOKUP_DETAILS.keys()):
+        rows = dimension_files.details(dimension, own_files[dimension], members.read(changes.before.spark))
+        changes.append(dimension_files.details_table(dimension), changes.write(rows))

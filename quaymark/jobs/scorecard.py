@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaymark.functions.dates import date_key_periods
 from quaymark.functions.exact import percent
-from quaymark.jobs.load import LoadOptions, load_tables
+from quaymark.jobs.load import LoadOptions, replace_tables
 from quaymark.model.tables import PORTS
 from quaymark.operators.joins import with_dimensions
 from quaymark.plans.marts.cargo import PORT_YEAR
@@ -23,7 +23,7 @@ SCORECARD = "port_scorecard"
 def load_to_scorecard(spark: SparkSession, csv_dir: str, target: str, options: LoadOptions | None = None) -> DataFrame:
     """Load ``csv_dir``, stage the loaded facts, score the ports, publish all of it at once and return the scorecard."""
     with TableStore(spark, target).transaction() as changes:
-        load_tables(changes, csv_dir, options or LoadOptions())
+        replace_tables(changes, csv_dir, options or LoadOptions())
         warehouse = Warehouse(changes.after)
         changes.replace_all({STAGED_CALLS: staged_calls(warehouse), STAGED_MOVEMENTS: staged_movements(warehouse)})
         calls, movements = changes.after.read(STAGED_CALLS), changes.after.read(STAGED_MOVEMENTS)

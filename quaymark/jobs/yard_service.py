@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from quaymark.model.tables import CONTAINERS, EVENTS, REQUESTS, RESERVATIONS, TERMINALS
+from quaymark.model.tables import CONTAINERS, EVENTS, REQUESTS, RESERVATIONS, TERMINALS, Table
 from quaymark.model.vocabulary import MOVE
 from quaymark.operators.frames import summarise, union_all
 from quaymark.operators.joins import lookup, referenced
@@ -103,6 +103,15 @@ def take_in_reservations(store: TableStore, submitted: DataFrame, *, are_stored:
     return union_all(changes.after.read(name) for name in records)
 
 
+def replace_yard_table(store: TableStore, table: Table, rows: DataFrame) -> DataFrame:
+    """Take over a whole yard table from elsewhere, unchecked, and return it."""
+    with store.transaction() as changes:
+        changes.replace(table.name, changes.write(rows.select(*table.columns)))
+        if table == EVENTS:
+            changes.notes.pop(_LAST_EVENT_ID_NOTE, None)
+    return changes.after.read(table.name)
+
+
 def _update_master(changes: Transaction, accepted: DataFrame) -> None:
     if accepted.isEmpty():
         return

@@ -45,7 +45,7 @@ def referenced(parents: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
 
     This is done while the parents are scanned, so a small batch never shuffles the large table that it is joined to.
     """
-    if fits_broadcast(parents) or not fits_broadcast(rows):
+    if rows.isStreaming or fits_broadcast(parents) or not fits_broadcast(rows):
         return parents
     return in_range_of(parents, rows, keys[0]).join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
 

@@ -21,17 +21,12 @@ COMMITTED = "committed"
 
 
 def screen(
-    rows: DataFrame,
-    table: Table,
-    warehouse: Warehouse,
-    taken: DataFrame,
-    scratch: Scratch,
-    unchecked: Collection[str] = (),
+    rows: DataFrame, table: Table, warehouse: Warehouse, scratch: Scratch, unchecked: Collection[str] = ()
 ) -> DataFrame:
     """Add the ``reason`` to refuse each row, as ``flaw`` or ``flaw:column``; null for a sound row.
 
-    ``rows`` is a stored table with a boolean ``malformed``, and ``taken`` holds the keys that they may not use. Foreign
-    keys but the ``unchecked`` are looked up in ``warehouse``.
+    ``rows`` is a stored table with a boolean ``malformed``. Their own keys must be new to ``warehouse`` and to each
+    other, and their foreign keys but the ``unchecked`` must be known to it.
     """
     required = table.columns if table in FULLY_REQUIRED else table.key
     keys = [key for key in foreign_keys(table) if key not in unchecked]
@@ -44,15 +39,11 @@ def screen(
     }
     row_id = f"xxhash64({', '.join(rows.columns)})"
     flagged = flag_orphans(rows, keys, warehouse, scratch, row_id)
-    flagged = flag_known(flagged, scratch.measured(taken), "key_is_taken", row_id=row_id)
+    taken = scratch.measured(_taken_keys(rows, table, warehouse))
+    flagged = flag_known(flagged, taken, "key_is_taken", row_id=row_id)
     return flagged.select(*rows.columns, first_match(reasons).alias("reason"))
 
 
-def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
-    """The keys that more than one well-formed row has."""
-    return rows.where("NOT malformed").groupBy(*table.key).count().where("count > 1").select(*table.key)
-
-
 def delivery_outcomes(
     deliveries: DataFrame, parsed: Mapping[Table, DataFrame], warehouse: Warehouse, scratch: Scratch
 ) -> DataFrame:
@@ -63,8 +54,7 @@ def delivery_outcomes(
     """
     lines = [deliveries.selectExpr("delivery_id")]
     for table, rows in parsed.items():
-        taken = repeated_keys(rows, table).union(_stored_ids(rows, table, warehouse)).distinct()
-        screened = screen(rows, table, warehouse, taken, scratch, unchecked=["port_call_id"])
+        screened = screen(rows, table, warehouse, scratch, unchecked=["port_call_id"])
         lines.append(screened.selectExpr("delivery_id", f"'{table.name}' AS file_stem", "line_no", "reason"))
     lines.append(_movements_without_call(parsed, warehouse))
     severity = mapped("substring_index(reason, ':', 1)", {flaw: rank for rank, flaw in enumerate(FLAWS)})
@@ -86,11 +76,14 @@ def delivery_outcomes(
     )
 
 
-def _stored_ids(rows: DataFrame, table: Table, warehouse: Warehouse) -> DataFrame:
-    """The ids of well-formed ``rows`` that the warehouse already has."""
-    key = table.id_column
-    ids = rows.where("NOT malformed").select(key)
-    return lookup(in_range_of(warehouse.distinct(table).select(key), ids, key), ids.distinct(), key, "left_semi")
+def _taken_keys(rows: DataFrame, table: Table, warehouse: Warehouse) -> DataFrame:
+    """The keys of well-formed ``rows`` that another of them has too, or that are stored already."""
+    keys = rows.where("NOT malformed").select(*table.key)
+    repeated = keys.groupBy(*table.key).count().where("count > 1").drop("count")
+    if table.name not in warehouse.snapshot:
+        return repeated
+    nearby = in_range_of(warehouse.distinct(table).select(*table.key), keys, table.id_column)
+    return repeated.union(lookup(nearby, keys.distinct(), table.key, "left_semi")).distinct()
 
 
 def _movements_without_call(parsed: Mapping[Table, DataFrame], warehouse: Warehouse) -> DataFrame:

@@ -22,10 +22,11 @@ def as_members(dimension: str, records: DataFrame) -> DataFrame:
     return records.selectExpr(f"'{dimension}' AS dimension", *renamed, RAW_RECORD)
 
 
-def details(dimension: str, records: DataFrame) -> DataFrame:
-    """One row per key with the columns that the lookup table has no place for."""
+def details(dimension: str, records: DataFrame, members: DataFrame) -> DataFrame:
+    """The columns that the lookup table has no place for, once for each record that is among its ``members``."""
     key = f"{dimension}_key"
-    return records.select(key, *LOOKUP_DETAILS[dimension]).dropDuplicates([key])
+    keys = members.where(f"dimension = '{dimension}'").selectExpr(f"member_key AS {key}")
+    return records.select(key, *LOOKUP_DETAILS[dimension]).join(keys, key, "left_semi").dropDuplicates([key])
 
 
 def details_table(dimension: str) -> str:

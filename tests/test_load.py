@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from quaymark.jobs.export import export_csv, exported_folder
-from quaymark.jobs.load import LoadOptions, RejectedRowsError, full_refresh, rejected_table
+from quaymark.jobs.load import LoadOptions, RejectedRowsError, extend_warehouse, full_refresh, rejected_table
 from quaymark.jobs.scorecard import STAGED_CALLS, STAGED_MOVEMENTS, load_to_scorecard
 from quaymark.model.period import Period
 from quaymark.model.tables import CALLS, LOOKUP, MOVEMENTS, PORTS, TERMINALS, VESSELS
@@ -164,9 +164,15 @@ def test_small_dimensions_may_come_in_files_of_their_own(spark, tmp_path):
     ]
 
 
-def test_loaded_facts_lie_in_date_order(spark, tmp_path):
+def test_facts_load_in_date_order_and_a_later_load_can_add_to_them(spark, tmp_path):
     days = [20230301 + number * 11 % 28 for number in range(28)]
     folder = csv_folder(tmp_path / "csv", {CALLS: [call(number, date_key=day) for number, day in enumerate(days)]})
-    full_refresh(spark, folder, str(tmp_path / "warehouse"))
-    stored = TableStore(spark, str(tmp_path / "warehouse")).read(CALLS.name)
-    assert [row.date_key for row in stored.collect()] == sorted(days)
+    target = str(tmp_path / "warehouse")
+    full_refresh(spark, folder, target, LoadOptions(period=Period(2023, 2025)))
+    assert [row.date_key for row in TableStore(spark, target).read(CALLS.name).collect()] == sorted(days)
+
+    further = {VESSELS: [vessel(1), vessel(2)], CALLS: [call(0), call(99, vessel_key=2, date_key=20250101)]}
+    counts = tuples(extend_warehouse(spark, csv_folder(tmp_path / "further", further), target))
+    assert {(LOOKUP.name, 7, 0, 7, 0), (VESSELS.name, 2, 0, 1, 1), (CALLS.name, 2, 0, 1, 1)} <= set(counts)
+    calls = by_key(TableStore(spark, target).read(CALLS.name), "port_call_id", "date_key")
+    assert calls == {**dict(enumerate(days)), 99: 20250101}

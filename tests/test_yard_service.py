@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from quaymark.jobs import queries as jobs
+from quaymark.jobs import yard_service
 from quaymark.jobs.yard_service import ACCEPTED_RESERVATIONS, INVALID_REQUESTS, REFUSED_REQUESTS, REQUEST_LOG
 from quaymark.model.tables import CONTAINERS, EVENTS, REQUESTS, RESERVATIONS, TERMINALS
 from quaymark.sources.store import TableStore
@@ -81,6 +82,16 @@ def test_master_and_log_change_together_and_no_request_is_served_twice(spark, fo
     assert by_key(store.read(REFUSED_REQUESTS), "request_id", "outcome") == {6: "unknown_container"}
 
 
+def test_new_entries_follow_those_of_a_log_that_was_taken_over(spark, folder_of, tmp_path):
+    source = folder_of({REQUESTS: [request(1, "container"), request(2, "position")]})
+    store = TableStore(spark, str(tmp_path), origin=source)
+    yard_service.apply_requests(store, store.read(REQUESTS.name), "container")
+    other_log = TableStore(spark, folder_of({EVENTS: [event(500, "load")]})).read(EVENTS.name)
+    yard_service.replace_yard_table(store, EVENTS, other_log)
+    yard_service.apply_requests(store, store.read(REQUESTS.name))
+    assert by_key(store.read(EVENTS.name), "event_id", "event_type") == {500: "load", 501: "shift"}
+
+
 def test_invalid_requests_are_kept_as_they_were_sent(spark, folder_of, tmp_path):
     requests = [
         request(1, "position"),
