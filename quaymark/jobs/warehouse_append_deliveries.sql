@@ -22,8 +22,8 @@ WITH calls AS {{csv_scan_port_calls}}, movements AS {{delivered_movements}}, key
 ), outcomes AS (
     SELECT
         delivery_id,
-        ['malformed', 'null_value', 'failed_check', 'duplicate_key', 'missing_parent',
-            'committed'][min(severity)] AS outcome
+        ['malformed', 'null_value', 'failed_check', 'duplicate_key', 'missing_parent', 'committed'][min(severity)]
+            AS outcome
     FROM flaws
     GROUP BY delivery_id
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Settings belong to the whole session, so only one thread at a time may change them for a while.
+_SETTINGS_LOCK = RLock()
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results don't depend on them, so any other session works too."""
@@ -55,12 +59,13 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Ma
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the session doesn't set itself."""
-    unset = _set_defaults(spark, settings)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    with _SETTINGS_LOCK:
+        unset = _set_defaults(spark, settings)
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def _set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

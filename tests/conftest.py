@@ -16,16 +16,27 @@ from quaymark.sources.scratch import CHECKPOINT_SETTING
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 
+JVM_OPTIONS = (
+    "-Xms3g",
+    "-XX:+UseParallelGC",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        # The tests run thousands of tiny tasks, for which small pages and the JVM's quick compiler are faster.
+        # The tests run thousands of tiny queries, so these trim what each one costs before it reads a row.
         "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

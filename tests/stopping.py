@@ -9,17 +9,26 @@ import pytest
 
 from quaymark.sources.files import Location
 
+STOP_MESSAGE = "stopped for the test"
+
 
 @contextmanager
 def stopped(*, after_publishing: bool = False) -> Iterator[None]:
-    """The block's job dies with all of its files written: just before its first version appears, or just after."""
+    """The block's job is ``stopping``, and must get that far."""
+    with stopping(after_publishing=after_publishing), pytest.raises(Exception, match=STOP_MESSAGE):
+        yield
+
+
+@contextmanager
+def stopping(*, after_publishing: bool = False) -> Iterator[None]:
+    """Any job dies with all of its files written: just before its first version appears, or just after."""
     publish = Location.create_text
 
     def die(location: Location, text: str) -> None:
         if after_publishing:
             publish(location, text)
-        raise OSError("stopped for the test")
+        raise OSError(STOP_MESSAGE)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Location, "create_text", die)
         yield

@@ -27,7 +27,7 @@ def results(request, setups):
     def run(name: str, tables: str):
         return QUERIES[name](*setups[tables]).toArrow()
 
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from quaymark.streaming import queries as streams
 from quaymark.streaming.feed import Feed
 from tests.building import BOX, at, call, event, plain_dimensions, request, write_parquet
 from tests.comparing import assert_matches_sql, tuples
-from tests.stopping import stopped
+from tests.stopping import STOP_MESSAGE, stopping
 
 STREAMED_TABLES = {
     streams.stream_hourly_event_counts: [EVENTS],
@@ -42,21 +43,34 @@ class Arrivals:
         write_parquet(Path(self.source, f"{table.name}.parquet", f"{self._files}.parquet"), table, rows)
 
 
+@pytest.fixture(scope="module")
+def interrupted(spark, awkward, tmp_path_factory):
+    """Every stream's source and three runs, each after a third of its rows came. The streams run side by side."""
+    sources = {}
+    for stream, streamed in STREAMED_TABLES.items():
+        still = {table: rows for table, rows in awkward.items() if table not in streamed}
+        sources[stream] = Arrivals(tmp_path_factory.mktemp("feed"), still)
+
+    def deliver_and_run(third: int) -> dict:
+        for stream, streamed in STREAMED_TABLES.items():
+            for table in streamed:
+                sources[stream].add(table, awkward[table][third::3])
+        with ThreadPoolExecutor() as pool:
+            return {stream: pool.submit(stream, spark, own.source, own.target) for stream, own in sources.items()}
+
+    with stopping(after_publishing=True):
+        first = deliver_and_run(0)
+    with stopping():
+        second = deliver_and_run(1)
+    return sources, first, second, deliver_and_run(2)
+
+
 @pytest.mark.parametrize("stream", STREAMED_TABLES, ids=lambda stream: stream.__name__)
-def test_shuffled_batches_and_stops_change_nothing(spark, awkward, tmp_path, stream):
-    streamed = STREAMED_TABLES[stream]
-    arrivals = Arrivals(tmp_path, {table: rows for table, rows in awkward.items() if table not in streamed})
-
-    def deliver_and_run(third: int):
-        for table in streamed:
-            arrivals.add(table, awkward[table][third::3])
-        return stream(spark, arrivals.source, arrivals.target)
-
-    with stopped(after_publishing=True):
-        deliver_and_run(0)
-    with stopped():
-        deliver_and_run(1)
-    assert_matches_sql(deliver_and_run(2), sql_text(stream.__name__), arrivals.source)
+def test_shuffled_batches_and_stops_change_nothing(interrupted, stream):
+    arrivals, first, second, last = (by_stream[stream] for by_stream in interrupted)
+    assert STOP_MESSAGE in str(first.exception())
+    assert STOP_MESSAGE in str(second.exception())
+    assert_matches_sql(last.result(), sql_text(stream.__name__), arrivals.source)
 
 
 def test_landed_events_stay_unique_across_restarts(spark, awkward, tmp_path):
