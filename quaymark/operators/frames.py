@@ -29,6 +29,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def without_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Each row once, given that rows which are equal in the ``identity`` columns are exact copies."""
+    # Grouping by identity lets Spark prune unused columns, but it would sort rather than hash rows that carry text.
+    has_text = any(data_type == "string" for _, data_type in rows.dtypes)
+    return rows.distinct() if has_text else rows.dropDuplicates(list(identity))
+
+
 def zero_nulls(rows: DataFrame, *columns: str) -> DataFrame:
     """Replace nulls by 0 in numeric columns, which keep their exact types."""
     types = dict(rows.dtypes)

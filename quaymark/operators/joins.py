@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaymark.operators.frames import without_copies
 from quaymark.operators.skew import find_hot_keys, fits_broadcast
 
 
@@ -22,22 +23,25 @@ def lookup(
     """Join ``rows`` to the ``parents`` they refer to. ``how`` is inner, left, left_semi or left_anti.
 
     Parents that pass the size check are broadcast. Otherwise both sides are shuffled, though only the ``referenced``
-    parents if the rows are few. If ``rows`` may have hot keys, null included, name the column that tells them apart
-    as ``row_id``: the rows of such a key are then spread over the tasks by that id, and only this key's parents are
-    repeated for each. The keys must have the same types on both sides. ``parent_bytes`` is a better bound of the
-    parents' size than the optimizer's, which overlooks an ``explode`` and multiplies across joins.
+    parents if the rows are few. The keys must have the same types on both sides.
+
+    If ``rows`` may have hot keys, null included, name the column that tells them apart as ``row_id``. The rows of
+    such a key are then spread over the tasks by that id, and only this key's parents are repeated for each.
+
+    ``parent_bytes`` is a better bound of the parents' size than the optimizer's, which overlooks an ``explode`` and
+    multiplies across joins.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(parents, parent_bytes):
         return rows.join(F.broadcast(parents), keys, how)
-    parents = referenced(parents, rows, *keys)
-    hot = find_hot_keys(rows, keys, row_id) if row_id else None
-    if hot is None:
-        return rows.join(parents, keys, how)
-    salts = hot.most_pieces
-    spread = rows.withColumn("_salt", F.expr(f"if({hot.condition}, pmod(hash({row_id}), {salts}), 0)"))
-    repeated = parents.withColumn("_salt", F.expr(f"explode(sequence(0, if({hot.condition}, {salts - 1}, 0)))"))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    rows, parents, keys = _ready_to_shuffle(rows, parents, keys, row_id)
+    return rows.join(parents, keys, how).drop("_salt")
+
+
+def lookup_dropping_copies(rows: DataFrame, parents: DataFrame, on: str, how: str, row_id: str) -> DataFrame:
+    """A shuffled ``lookup`` of rows that may hold a few copies. These meet in the join's shuffle and go there."""
+    rows, parents, keys = _ready_to_shuffle(rows, parents, [on], row_id)
+    return without_copies(rows.repartition(*keys), [*keys, row_id]).join(parents, keys, how).drop("_salt")
 
 
 def referenced(parents: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
@@ -70,3 +74,17 @@ def flag_known(rows: DataFrame, keys: DataFrame, flag: str, *, row_id: str | Non
     """Add the boolean ``flag``: whether ``keys``, one column of distinct values, has the row's value of that column."""
     joined = lookup(rows, keys.selectExpr("*", f"true AS {flag}"), keys.columns, "left", row_id=row_id)
     return joined.selectExpr(*rows.columns, f"{flag} IS NOT NULL AS {flag}")
+
+
+def _ready_to_shuffle(
+    rows: DataFrame, parents: DataFrame, keys: list[str], row_id: str | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the keys to join them on, which include a ``_salt`` if any key is hot."""
+    parents = referenced(parents, rows, *keys)
+    hot = find_hot_keys(rows, keys, row_id) if row_id else None
+    if hot is None:
+        return rows, parents, keys
+    salts = hot.most_pieces
+    spread = rows.withColumn("_salt", F.expr(f"if({hot.condition}, pmod(hash({row_id}), {salts}), 0)"))
+    repeated = parents.withColumn("_salt", F.expr(f"explode(sequence(0, if({hot.condition}, {salts - 1}, 0)))"))
+    return spread, repeated, [*keys, "_salt"]

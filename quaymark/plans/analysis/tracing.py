@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from quaymark.functions.conditions import first_match
 from quaymark.model.tables import CALLS, MOVEMENTS, PORTS, TERMINALS, VESSELS
-from quaymark.operators.joins import lookup, with_dimensions
+from quaymark.operators.joins import with_dimensions
 from quaymark.sources.warehouse import Warehouse
 
 _OWN_DIMENSIONS = ("route", "direction", "cargo_type")
@@ -27,13 +27,12 @@ def trace_cargo(warehouse: Warehouse, port_call_id: int | None = None) -> DataFr
     chosen = "true" if port_call_id is None else f"port_call_id = {port_call_id:d}"
     call_columns = ("arrival_datetime", "port_key", "terminal_key", "vessel_key", "carrier_key")
     vessels = warehouse.table(VESSELS).select("vessel_key", "vessel_name")
-    calls = warehouse.distinct(CALLS, *call_columns, where=chosen)
-    sailings = lookup(calls, vessels, "vessel_key", "left", row_id="port_call_id")
-    own_keys = (f"{dimension}_key" for dimension in _OWN_DIMENSIONS)
-    movements = warehouse.distinct(MOVEMENTS, "port_call_id", *own_keys, *MOVEMENTS.measures, where=chosen)
+    calls = warehouse.distinct_joined(CALLS, *call_columns, to=vessels, how="left", where=chosen)
+    sailings = calls.select("port_call_id", *call_columns, "vessel_name")
+    own_columns = ("port_call_id", *(f"{dimension}_key" for dimension in _OWN_DIMENSIONS), *MOVEMENTS.measures)
     broken_link = first_match({link: f"{column} IS NULL" for link, column in _LINKS.items()}).alias("broken_link")
     return with_dimensions(
-        lookup(movements, sailings, "port_call_id", "left", row_id="cargo_movement_id"),
+        warehouse.distinct_joined(MOVEMENTS, *own_columns, to=sailings, how="left", where=chosen),
         warehouse.table(PORTS).select("port_key", "port_name"),
         warehouse.table(TERMINALS).select("terminal_key", "terminal_name"),
         *(warehouse.members(dimension) for dimension in ("carrier", *_OWN_DIMENSIONS)),

@@ -9,7 +9,7 @@ from quaymark.functions.bands import turnaround_band
 from quaymark.functions.exact import percent, ratio, row_ratio
 from quaymark.model.tables import CALLS, PORTS, TERMINALS, VESSELS
 from quaymark.operators.frames import summarise
-from quaymark.operators.joins import lookup, with_dimensions
+from quaymark.operators.joins import with_dimensions
 from quaymark.plans.marts.cargo import CALL, FLEET_YEAR, cargo_per
 from quaymark.plans.marts.figures import call_figures, with_cargo
 from quaymark.plans.staging.calendar import date_dimension
@@ -23,7 +23,7 @@ def described_calls(warehouse: Warehouse) -> DataFrame:
     """The calls whose keys are all known, with the names behind the keys and the periods of their ``date_key``."""
     vessels = warehouse.table(VESSELS).select("vessel_key", *_VESSEL_COLUMNS)
     return with_dimensions(
-        lookup(warehouse.distinct(CALLS).drop("year", "month"), vessels, "vessel_key", row_id="port_call_id"),
+        warehouse.distinct_joined(CALLS, to=vessels).drop("year", "month"),
         date_dimension(warehouse).select("date_key", *_DAY_COLUMNS),
         warehouse.table(PORTS).select("port_key", "port_name"),
         warehouse.table(TERMINALS).select("terminal_key", "terminal_name", "terminal_type"),

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from quaymark.functions import bands
 from quaymark.functions.exact import if_positive, row_ratio
-from quaymark.model.tables import CALLS, MOVEMENTS, PORTS, Table
+from quaymark.model.tables import CALLS, MOVEMENTS, PORTS
 from quaymark.operators.frames import zero_nulls
-from quaymark.operators.joins import lookup, with_dimensions
+from quaymark.operators.joins import with_dimensions
 from quaymark.plans.staging.calendar import date_dimension
 from quaymark.sources.warehouse import Warehouse
 
@@ -17,7 +17,7 @@ _DAY_COLUMNS = ("is_weekend", "is_public_holiday", "season_name")
 
 def staged_calls(warehouse: Warehouse) -> DataFrame:
     """Port calls with null measures as 0, performance bands, calendar flags and the port's region."""
-    return _with_day_and_region(warehouse, _null_safe(warehouse, CALLS)).select(
+    return _with_day_and_region(warehouse, zero_nulls(warehouse.distinct(CALLS), *CALLS.measures)).select(
         *CALLS.columns,
         bands.turnaround_band_id().alias("turnaround_band_id"),
         bands.turnaround_band().alias("turnaround_band"),
@@ -30,9 +30,8 @@ def staged_calls(warehouse: Warehouse) -> DataFrame:
 
 def staged_movements(warehouse: Warehouse) -> DataFrame:
     """Cargo movements of known calls with null measures as 0, value tier, cargo family and the call's band."""
-    turnarounds = _null_safe(warehouse, CALLS).select("port_call_id", "turnaround_hours")
-    movements = lookup(_null_safe(warehouse, MOVEMENTS), turnarounds, "port_call_id", row_id="cargo_movement_id")
-    return _with_day_and_region(warehouse, movements).select(
+    movements = warehouse.distinct_joined(MOVEMENTS, to=warehouse.distinct(CALLS, "turnaround_hours"))
+    return _with_day_and_region(warehouse, zero_nulls(movements, *MOVEMENTS.measures, "turnaround_hours")).select(
         *MOVEMENTS.columns,
         row_ratio("weight_tonnes", if_positive("teu_count"), 2).alias("tonnes_per_teu"),
         bands.cargo_value_tier().alias("cargo_value_tier"),
@@ -43,10 +42,6 @@ def staged_movements(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _null_safe(warehouse: Warehouse, table: Table) -> DataFrame:
-    return zero_nulls(warehouse.distinct(table), *table.measures)
-
-
 def _with_day_and_region(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     days = date_dimension(warehouse).select("date_key", *_DAY_COLUMNS)
     return with_dimensions(facts, days, warehouse.table(PORTS).selectExpr("port_key", "region AS port_region"))

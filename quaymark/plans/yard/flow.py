@@ -91,14 +91,6 @@ def daily_stock(warehouse: Warehouse, first_day: date, last_day: date) -> DataFr
 
 def lift_reconciliation(warehouse: Warehouse) -> DataFrame:
     """Per call, the lifts that the yard logged against the crane moves and the stay that the call reports."""
-    lifts = warehouse.distinct(
-        EVENTS,
-        "port_call_id",
-        "container_number",
-        "event_type = 'load' AS is_load",
-        "unix_micros(event_timestamp) AS lifted",
-        where="event_type IN ('discharge', 'load') AND port_call_id IS NOT NULL",
-    )
     calls = warehouse.calls().selectExpr(
         "port_call_id",
         "true AS call_known",
@@ -106,8 +98,18 @@ def lift_reconciliation(warehouse: Warehouse) -> DataFrame:
         f"{wall_clock_micros('berth_datetime')} AS berthed",
         f"{wall_clock_micros('departure_datetime')} AS departed",
     )
+    lifts = warehouse.distinct_joined(
+        EVENTS,
+        "port_call_id",
+        "container_number",
+        "event_type = 'load' AS is_load",
+        "unix_micros(event_timestamp) AS lifted",
+        to=calls,
+        how="left",
+        where="event_type IN ('discharge', 'load') AND port_call_id IS NOT NULL",
+    )
     return summarise(
-        lookup(lifts, calls, "port_call_id", "left", row_id="event_id"),
+        lifts,
         ["port_call_id"],
         call_known="count(call_known) > 0",
         discharge_count="count_if(NOT is_load)",

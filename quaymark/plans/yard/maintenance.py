@@ -11,7 +11,7 @@ from quaymark.functions.dates import hours_between, instant
 from quaymark.model.constraints import CHECKS, TEXT_LIMITS
 from quaymark.model.tables import CONTAINERS, EVENTS, RESERVATIONS
 from quaymark.operators.intervals import join_containing, merge_overlapping
-from quaymark.operators.joins import flag_known, lookup
+from quaymark.operators.joins import flag_known
 from quaymark.sources.warehouse import Warehouse
 
 BLOCK_KEY = ["terminal_key", "block_code"]
@@ -62,16 +62,16 @@ def closures(warehouse: Warehouse) -> DataFrame:
 
 def conflicts(warehouse: Warehouse) -> DataFrame:
     """Each event that put a container into a block of its terminal, with each reservation that closed it just then."""
-    arrivals = warehouse.distinct(
+    arrivals = warehouse.distinct_joined(
         EVENTS,
         "container_number",
         "substring_index(to_position, ':', 1) AS block_code",
         "event_timestamp",
+        to=warehouse.table(CONTAINERS).select("container_number", "terminal_key"),
         where="contains(to_position, ':')",
     )
-    terminals = warehouse.table(CONTAINERS).select("container_number", "terminal_key")
     return join_containing(
-        lookup(arrivals, terminals, "container_number", row_id="event_id"),
+        arrivals,
         _block_reservations(warehouse),
         BLOCK_KEY,
         at="event_timestamp",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from itertools import groupby
 
@@ -12,8 +12,9 @@ from quaymark.functions.conditions import one_of
 from quaymark.functions.dates import date_key_periods, is_calendar_day, quarter_of
 from quaymark.model.period import DEFAULT_PERIOD, Period
 from quaymark.model.tables import CALLS, LOOKUP, LOOKUP_ATTRIBUTES, MOVEMENTS, PORTS, REPEATING_TABLES, TERMINALS, Table
-from quaymark.operators.frames import union_all, widen_smallints
-from quaymark.operators.skew import find_hot_keys
+from quaymark.operators.frames import union_all, widen_smallints, without_copies
+from quaymark.operators.joins import lookup, lookup_dropping_copies
+from quaymark.operators.skew import find_hot_keys, fits_broadcast
 from quaymark.sources.store import Snapshot, TableStore
 
 # Notes that the loader publishes: the calendar's years, and the tables that are known to hold no repeated rows.
@@ -59,20 +60,21 @@ class Warehouse:
 
         They are the stored rows, unless one of them comes so often that its copies would swamp a task.
         """
-        if table not in self._flooded:
-            self._flooded[table] = self.may_repeat(table) and find_hot_keys(self.table(table), table.key) is not None
-        return self.distinct(table) if self._flooded[table] else self.table(table)
+        return self.distinct(table) if self._is_flooded(table) else self.table(table)
 
     def distinct(self, table: Table, *columns: str, where: str = "true") -> DataFrame:
         """Each row that meets ``where`` once, with its id and ``columns``, or with all columns if none are named."""
-        rows = self.table(table).where(where)
-        if columns:
-            rows = rows.selectExpr(table.id_column, *columns)
-        if not self.may_repeat(table):
-            return rows
-        # Grouping by id lets Spark prune unused columns, but it would sort rather than hash rows that carry text.
-        has_text = any(data_type == "string" for _, data_type in rows.dtypes)
-        return rows.distinct() if has_text else rows.dropDuplicates([table.id_column])
+        rows = self._chosen(table, columns, where)
+        return without_copies(rows, table.key) if self.may_repeat(table) else rows
+
+    def distinct_joined(
+        self, table: Table, *columns: str, to: DataFrame, how: str = "inner", where: str = "true"
+    ) -> DataFrame:
+        """The ``distinct`` rows joined ``to`` their parents on the parents' first column, in one shuffle if it can."""
+        key, row_id = to.columns[0], table.id_column
+        if self.may_repeat(table) and not fits_broadcast(to) and not self._is_flooded(table):
+            return lookup_dropping_copies(self._chosen(table, columns, where), to, key, how, row_id)
+        return lookup(self.distinct(table, *columns, where=where), to, key, how, row_id=row_id)
 
     def calls(self, where: str = "true") -> DataFrame:
         """Each port call once, with the ``quarter`` of its booking month."""
@@ -115,6 +117,15 @@ class Warehouse:
         changed._unique = self._unique | {table.name for table in unique}
         return changed
 
+    def _chosen(self, table: Table, columns: Sequence[str], where: str) -> DataFrame:
+        rows = self.table(table).where(where)
+        return rows.selectExpr(table.id_column, *columns) if columns else rows
+
+    def _is_flooded(self, table: Table) -> bool:
+        if table not in self._flooded:
+            self._flooded[table] = self.may_repeat(table) and find_hot_keys(self.table(table), table.key) is not None
+        return self._flooded[table]
+
     def _dated(self, table: Table, where: str) -> DataFrame:
         rows = self.distinct(table, where=f"{is_calendar_day(self.period)} AND ({where})")
         return rows.withColumns(date_key_periods())
