@@ -145,7 +145,7 @@ def _open(spark: SparkSession, data_dir: str, target: str | None) -> tuple[Wareh
 
 def _serve(spark: SparkSession, data_dir: str, target: str | None, endpoint: str | None = None) -> Snapshot:
     warehouse, store = _open(spark, data_dir, target)
-    return yard_service.apply_requests(store, warehouse.distinct(REQUESTS), endpoint)
+    return yard_service.apply_requests(store, warehouse.with_few_copies(REQUESTS), endpoint)
 
 
 def _of_endpoint(snapshot: Snapshot, name: str, endpoint: str) -> DataFrame:

@@ -44,7 +44,7 @@ def sort_requests(store: TableStore, feed: DataFrame) -> DataFrame:
 
 
 def apply_requests(store: TableStore, feed: DataFrame, endpoint: str | None = None) -> Snapshot:
-    """Serve the new requests of the distinct ``feed``, or those of one ``endpoint``, in ``request_id`` order.
+    """Serve the new requests of ``feed``, or those of one ``endpoint``, once each in ``request_id`` order.
 
     The master, the log and the records of accepted and refused requests change together. A request that is in those
     records is never served again. Returns the tables as they then stand.

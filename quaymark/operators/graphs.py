@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``node`` of the undirected edges ``(source, target)`` with a ``component`` label that its group shares.
 
     In each pass every node joins the neighbour, or itself, that a hash ranks first, and the edges are rewritten
-    between the merged nodes. Even a path halves, so the passes grow with the logarithm of the graph, not its diameter.
+    between the merged nodes. Even a path shrinks by a third, so the passes grow with the logarithm of the graph.
     ``edges`` is read several times and should be a stored table.
     """
     merges = []

@@ -38,8 +38,12 @@ def lookup(
     return rows.join(parents, keys, how).drop("_salt")
 
 
-def lookup_dropping_copies(rows: DataFrame, parents: DataFrame, on: str, how: str, row_id: str) -> DataFrame:
-    """A shuffled ``lookup`` of rows that may hold a few copies. These meet in the join's shuffle and go there."""
+def lookup_dropping_copies(
+    rows: DataFrame, parents: DataFrame, on: str, how: str, *, row_id: str, parent_bytes: int | None = None
+) -> DataFrame:
+    """``lookup`` for rows that may hold a few copies. If the join shuffles, they meet there and need no other."""
+    if fits_broadcast(parents, parent_bytes):
+        return without_copies(rows, [row_id]).join(F.broadcast(parents), on, how)
     rows, parents, keys = _ready_to_shuffle(rows, parents, [on], row_id)
     return without_copies(rows.repartition(*keys), [*keys, row_id]).join(parents, keys, how).drop("_salt")
 

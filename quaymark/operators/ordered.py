@@ -48,50 +48,55 @@ class Histories:
     def with_previous(self, name: str, *columns: str) -> Histories:
         """Add a struct of the previous row's ``columns``; null in a group's first row."""
         values = F.struct(*columns)
-        ranked = F.struct(F.struct(*self._order).alias("place"), values.alias("values"))
-        inside = F.lag(values).over(self._window())
-        return self._adding(name, inside, ranked, F.max, lambda earlier: F.coalesce(inside, earlier["values"]))
+        in_slice = F.lag(values).over(self._window())
+        if self._hot is None:
+            return self._adding(name, in_slice)
+        placed = self._hot_rows(F.struct(F.struct(*self._order).alias("place"), values.alias("values")))
+        return self._adding(name, F.coalesce(in_slice, "_earlier.values"), self._over_earlier_slices(F.max, placed))
 
     def with_sum_before(self, name: str, value: str) -> Histories:
         """Add the sum of ``value`` over the earlier rows; 0 if there are none."""
-        inside = F.coalesce(self._over_earlier_rows(F.sum, value), F.lit(0))
-        return self._adding(name, inside, F.expr(value), F.sum, lambda earlier: inside + F.coalesce(earlier, F.lit(0)))
+        in_slice = F.coalesce(self._over_earlier_rows(F.sum, value), F.lit(0))
+        if self._hot is None:
+            return self._adding(name, in_slice)
+        terms = self._hot_rows(F.expr(value))
+        if self._with_copies is not None:
+            # Copies must add to a sum only once. Zeros need no id for that, so they collapse before the shuffle.
+            terms = terms.selectExpr(*self._slice_key, "_value", f"if(_value != 0, {self._order[-1]}, NULL)").distinct()
+        return self._adding(name, in_slice + F.coalesce("_earlier", F.lit(0)), self._over_earlier_slices(F.sum, terms))
 
     def with_max_before(self, name: str, value: str) -> Histories:
         """Add the greatest ``value`` of the earlier rows; null if they have none."""
-        inside = self._over_earlier_rows(F.max, value)
-        return self._adding(name, inside, F.expr(value), F.max, lambda earlier: F.greatest(inside, earlier))
+        in_slice = self._over_earlier_rows(F.max, value)
+        if self._hot is None:
+            return self._adding(name, in_slice)
+        carried = self._over_earlier_slices(F.max, self._hot_rows(F.expr(value)))
+        return self._adding(name, F.greatest(in_slice, "_earlier"), carried)
+
+    @property
+    def _slice_key(self) -> list[str]:
+        return [*self._keys, "_slice"] if self._hot else list(self._keys)
 
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys, *(["_slice"] if self._hot else [])).orderBy(*self._order)
+        return Window.partitionBy(*self._slice_key).orderBy(*self._order)
+
+    def _hot_rows(self, value: Column) -> DataFrame:
+        rows = self._sliced if self._with_copies is None else self._with_copies
+        return rows.where(self._hot.condition).withColumn("_value", value)
 
     def _over_earlier_rows(self, aggregate: Aggregate, value: str) -> Column:
         return aggregate(F.expr(value)).over(self._window().rowsBetween(Window.unboundedPreceding, -1))
 
-    def _adding(
-        self, name: str, inside: Column, value: Column, aggregate: Aggregate, complete: Callable[[Column], Column]
-    ) -> Histories:
-        """Add ``inside``, the result within a slice, completed by the aggregate of ``value`` over earlier slices."""
-        if self._hot is None:
-            return self._holding(self._sliced.withColumn(name, inside))
-        slice_key = [*self._keys, "_slice"]
-        earlier_slices = Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        source = self._sliced if self._with_copies is None else self._with_copies
-        values = source.where(self._hot.condition).withColumn("_value", value)
-        if self._with_copies is not None and aggregate is F.sum:
-            # Copies must add to a sum only once. Zeros need no id for that, so they collapse before the shuffle.
-            values = values.selectExpr(*slice_key, "_value", f"if(_value != 0, {self._order[-1]}, NULL)").distinct()
-        carried = (
-            values.groupBy("_slice", *self._keys)
-            .agg(aggregate("_value").alias("_summary"))
-            .select(*slice_key, aggregate("_summary").over(earlier_slices).alias("_earlier"))
-        )
-        # One row per slice, and the number of slices is a small multiple of the number of tasks.
-        joined = self._sliced.join(F.broadcast(carried), slice_key, "left")
-        return self._holding(joined.select(*self._sliced.columns, complete(F.col("_earlier")).alias(name)))
-
-    def _holding(self, sliced: DataFrame) -> Histories:
-        return Histories(sliced, self._keys, self._order, self._hot)
+    def _over_earlier_slices(self, aggregate: Aggregate, hot_rows: DataFrame) -> DataFrame:
+        """One row per slice, with the aggregate of ``_value`` over its key's earlier slices as ``_earlier``."""
+        earlier = Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        summaries = hot_rows.groupBy("_slice", *self._keys).agg(aggregate("_value").alias("_summary"))
+        return summaries.select(*self._slice_key, aggregate("_summary").over(earlier).alias("_earlier"))
+
+    def _adding(self, name: str, column: Column, carried: DataFrame | None = None) -> Histories:
+        # There are only about eight slices per task, so what is carried between them is always small.
+        rows = self._sliced if carried is None else self._sliced.join(F.broadcast(carried), self._slice_key, "left")
+        return Histories(rows.select(*self._sliced.columns, column.alias(name)), self._keys, self._order, self._hot)
 
 
 def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame:

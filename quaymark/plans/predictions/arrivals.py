@@ -44,7 +44,7 @@ _BERTH_PREDICTORS = {
 _MOST_TRAITS = 4096
 
 # How strongly each effect is pulled towards none. The pull doesn't grow with the data, so it fades as calls add up.
-_DELAY_PENALTY = 15.0
+_DELAY_PENALTY = 40.0
 _BERTH_PENALTY = 5.0
 
 

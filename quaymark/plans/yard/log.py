@@ -43,17 +43,23 @@ def container_histories(warehouse: Warehouse, *columns: str, where: str = "true"
 def recent_events(warehouse: Warehouse, limit: int = 50, numbers: str | Collection[str] | None = None) -> DataFrame:
     """The newest events of every container, or of those with the given ``numbers``, numbered from 1.
 
-    Spark keeps only the best ``limit`` rows per container in each task before it shuffles them, provided that the
-    limit is at most ``spark.sql.optimizer.windowGroupLimitThreshold``. So a hot container arrives already cut down.
+    Spark keeps only the best ``limit`` rows per container in each task before it shuffles them, so a hot container
+    arrives already cut down. For a limit too high for that, a hot history is numbered in slices instead.
     """
-    newest_first = "OVER (PARTITION BY container_number ORDER BY event_timestamp DESC, event_id DESC)"
     events = warehouse.with_few_copies(EVENTS) if numbers is None else warehouse.distinct(EVENTS)
-    ranked = events.where(has_number(numbers)).selectExpr(
-        "*",
-        f"dense_rank() {newest_first} AS recency_rank",
-        f"row_number() {newest_first} > rank() {newest_first} AS is_copy",
-    )
-    return ranked.where(f"recency_rank <= {limit:d} AND NOT is_copy").drop("is_copy")
+    events = events.where(has_number(numbers))
+    if limit <= int(warehouse.spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        newest_first = "OVER (PARTITION BY container_number ORDER BY event_timestamp DESC, event_id DESC)"
+        ranked = events.selectExpr(
+            "*",
+            f"dense_rank() {newest_first} AS recency_rank",
+            f"row_number() {newest_first} > rank() {newest_first} AS is_copy",
+        ).where("NOT is_copy")
+    else:
+        reversed_order = events.selectExpr("*", "~unix_micros(event_timestamp) AS age", "~event_id AS id_age")
+        histories = Histories.of(reversed_order, ["container_number"], ["age", "id_age"]).without_copies()
+        ranked = histories.with_sum_before("newer", "1").rows.selectExpr("*", "newer + 1 AS recency_rank")
+    return ranked.where(f"recency_rank <= {limit:d}").selectExpr(*EVENTS.columns, "int(recency_rank) AS recency_rank")
 
 
 def latest_status(events: DataFrame, *, by_event_time: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from quaymark.model.requests import is_storable
 from quaymark.model.tables import CONTAINERS, REQUESTS
 from quaymark.model.vocabulary import GATE_IN
 from quaymark.operators.frames import summarise
-from quaymark.operators.joins import lookup, referenced
+from quaymark.operators.joins import lookup_dropping_copies, referenced
 from quaymark.operators.skew import estimated_bytes
 from quaymark.plans.quality.keys import flag_orphans
 from quaymark.sources.scratch import Scratch
@@ -38,7 +38,7 @@ def judge(warehouse: Warehouse, requests: DataFrame, scratch: Scratch, unchecked
 
     A move or event needs its container to be in the master or to have been gated in by an earlier request. The number
     is put in upper case, and rows also get it as ``sent_number`` and the container's ``stored_status`` and
-    ``stored_position``. ``unchecked`` names fields whose rules are waived.
+    ``stored_position``. Repeated requests come out once. ``unchecked`` names fields whose rules are waived.
     """
     checked = _with_checks(warehouse, requests, scratch, unchecked)
     gate_ins = checked.where(f"endpoint = '{GATE_IN}' AND is_storable AND NOT names_unknown_key")
@@ -59,7 +59,10 @@ def judge(warehouse: Warehouse, requests: DataFrame, scratch: Scratch, unchecked
     }
     # There is at most one container for each that is stored and each that is requested.
     size = estimated_bytes(stored) + estimated_bytes(requests.select("container_number", "request_id"))
-    return lookup(checked, containers, "container_number", "left", row_id="request_id", parent_bytes=size).select(
+    matched = lookup_dropping_copies(
+        checked, containers, "container_number", "left", row_id="request_id", parent_bytes=size
+    )
+    return matched.select(
         *REQUESTS.columns,
         "sent_number",
         "stored_status",
@@ -78,7 +81,8 @@ def _with_checks(
         flag_orphans(requests, [*_GATE_IN_KEYS, "port_call_id"], warehouse, scratch, "request_id")
         .withColumns({"sent_number": number, "container_number": F.upper(number)})
         .selectExpr(
-            "*",
+            *REQUESTS.columns,
+            "sent_number",
             f"{is_storable(unchecked)} AS is_storable",
             f"endpoint = '{GATE_IN}' AND ({unknown_key}) AS names_unknown_key",
             f"endpoint != '{GATE_IN}' AND port_call_id_orphan AS names_unknown_call",

@@ -14,7 +14,7 @@ from quaymark.model.period import DEFAULT_PERIOD, Period
 from quaymark.model.tables import CALLS, LOOKUP, LOOKUP_ATTRIBUTES, MOVEMENTS, PORTS, REPEATING_TABLES, TERMINALS, Table
 from quaymark.operators.frames import union_all, widen_smallints, without_copies
 from quaymark.operators.joins import lookup, lookup_dropping_copies
-from quaymark.operators.skew import find_hot_keys, fits_broadcast
+from quaymark.operators.skew import find_hot_keys
 from quaymark.sources.store import Snapshot, TableStore
 
 # Notes that the loader publishes: the calendar's years, and the tables that are known to hold no repeated rows.
@@ -72,8 +72,8 @@ class Warehouse:
     ) -> DataFrame:
         """The ``distinct`` rows joined ``to`` their parents on the parents' first column, in one shuffle if it can."""
         key, row_id = to.columns[0], table.id_column
-        if self.may_repeat(table) and not fits_broadcast(to) and not self._is_flooded(table):
-            return lookup_dropping_copies(self._chosen(table, columns, where), to, key, how, row_id)
+        if self.may_repeat(table) and not self._is_flooded(table):
+            return lookup_dropping_copies(self._chosen(table, columns, where), to, key, how, row_id=row_id)
         return lookup(self.distinct(table, *columns, where=where), to, key, how, row_id=row_id)
 
     def calls(self, where: str = "true") -> DataFrame:

@@ -17,6 +17,11 @@ LANDED_EVENTS = "landed_events"
 HOURLY_COUNTS = "hourly_event_counts"
 FINAL_HOURLY_COUNTS = "final_hourly_counts"
 
+LANDED_SCHEMA = {**EVENTS.types, "event_date": "date"}
+FINAL_COUNTS_SCHEMA = {"window_start": "timestamp", "event_type": "string", "event_count": "bigint"}
+
+_COUNTED_COLUMNS = ("event_type", "event_timestamp", "created_at")
+
 # An event dated further than this after its own recording comes from a faulty clock.
 CLOCK_TOLERANCE = timedelta(minutes=15)
 
@@ -33,7 +38,7 @@ def start_event_landing(feed: Feed) -> StreamingQuery:
 
 def start_hourly_counts(feed: Feed) -> StreamingQuery:
     """Keep ``hourly_event_counts`` current. No hour is ever closed, so a late event corrects its row."""
-    events = feed.distinct(EVENTS, "event_type", "event_timestamp", "created_at")
+    events = feed.distinct(EVENTS, *_COUNTED_COLUMNS)
     return feed.start_upserting(HOURLY_COUNTS, hourly_counts(events), ["window_start", "event_type"])
 
 
@@ -47,7 +52,7 @@ def closed_hours(feed: Feed, cutoff: timedelta = LATE_AFTER) -> DataFrame:
     open_seconds = int((timedelta(hours=1) + cutoff).total_seconds())
     recorded = "unix_seconds(created_at)"
     timely = (
-        feed.read(EVENTS)
+        feed.read(EVENTS, *_COUNTED_COLUMNS)
         .selectExpr("*", f"{utc_hour('event_timestamp')} AS window_start")
         .where(f"{recorded} < unix_seconds(window_start) + {open_seconds}")
         .where(f"unix_seconds(event_timestamp) <= {recorded} + {int(CLOCK_TOLERANCE.total_seconds())}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -64,31 +64,29 @@ class Feed:
     def still_tables(self) -> Warehouse:
         return Warehouse.open(self.spark, self.tables_dir or self.source_dir)
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of ``table`` as they arrive. They may still repeat, but none so often that it swamps a task.
+    def read(self, table: Table, *columns: str, where: str = "true") -> DataFrame:
+        """The rows that meet ``where`` as they arrive, with their id and ``columns``, or all if none are named.
 
-        A stream's ``dropDuplicates`` sends all copies of a row to one task, so they are thinned out before it. Only
-        a job that ends with the files at hand can see beforehand that there is no need.
+        They may still repeat. But a stream's ``dropDuplicates`` sends all copies of a row to one task, so floods of
+        them are thinned out here. Only a job that ends with the files at hand can see that there is no need.
         """
         name = f"{table.name}.{self.file_format}"
         source = Location(self.spark, self.source_dir) / name
         if not source.exists():
             raise FileNotFoundError(f"there is no {source} to follow")
         layout = {"format": self.file_format, "schema": schema_text(table.types)}
-        reader = self.spark.readStream.option("mode", "FAILFAST")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A stream only takes a single file if its name is written as a pattern.
         path = str(source) if source.is_folder() else f"{self.source_dir}/{{{name}}}"
-        rows = widen_smallints(reader.load(path, **layout))
+        pace = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        arriving = self.spark.readStream.load(path, mode="FAILFAST", **layout, **pace)
+        rows = widen_smallints(arriving).where(where).select(table.id_column, *(columns or table.columns[1:]))
         if self.interval or find_hot_keys(self.spark.read.load(str(source), **layout), table.key):
             return _thinned(rows, table.id_column)
         return rows
 
     def distinct(self, table: Table, *columns: str, where: str = "true") -> DataFrame:
-        """The first arrival of each row that meets ``where``, with its id and ``columns``, or all if none are named."""
-        rows = self.read(table).where(where)
-        return (rows.select(table.id_column, *columns) if columns else rows).dropDuplicates([table.id_column])
+        """The first arrival of each row that ``read`` gives."""
+        return self.read(table, *columns, where=where).dropDuplicates(table.key)
 
     def start(self, name: str, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Run ``handle`` on each micro-batch of ``rows``. It gets a stored copy to read at will, and scratch space."""
@@ -112,9 +110,9 @@ class Feed:
         """Append ``rows`` to the folder ``<target>/<name>``, through Spark's own exactly-once file sink."""
         return self._start(name, rows.writeStream.format("parquet").option("path", f"{self.target}/{name}"))
 
-    def landed(self, name: str, like: DataFrame) -> DataFrame:
-        """What ``start_landing`` has written under ``name``, which has the columns of ``like``."""
-        return self.spark.read.schema(like.schema).parquet(f"{self.target}/{name}")
+    def landed(self, name: str, types: Mapping[str, str]) -> DataFrame:
+        """What ``start_landing`` has written under ``name``, which has the given types by column."""
+        return self.spark.read.schema(schema_text(types)).parquet(f"{self.target}/{name}")
 
     def _exactly_once(self, name: str, write: BatchWriter) -> Callable[[DataFrame, int], None]:
         """A batch's number is published with its changes, so a batch that Spark replays after a stop is recognised."""

@@ -24,7 +24,7 @@ from quaymark.streaming.feed import Feed
 def stream_event_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The exported event log, landed with each event exactly once."""
     feed = _catch_up(events.start_event_landing, spark, data_dir, target)
-    return feed.landed(events.LANDED_EVENTS, like=events.unique_events(feed))
+    return feed.landed(events.LANDED_EVENTS, events.LANDED_SCHEMA)
 
 
 def stream_hourly_event_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def stream_hourly_event_counts(spark: SparkSession, data_dir: str, target: str |
 def stream_hourly_counts_with_cutoff(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Events per type and hour, final two hours after the hour ends. The last hours of the feed are still open."""
     feed = _catch_up(events.start_final_hourly_counts, spark, data_dir, target)
-    return feed.landed(events.FINAL_HOURLY_COUNTS, like=events.closed_hours(feed))
+    return feed.landed(events.FINAL_HOURLY_COUNTS, events.FINAL_COUNTS_SCHEMA)
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

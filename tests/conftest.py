@@ -30,6 +30,7 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.stage.maxConsecutiveAttempts": "100",
         # The tests run thousands of tiny queries, so these trim what each one costs before it reads a row.
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.useIdInClassName": "false",

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +20,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(QUERIES)
     assert all(purpose.endswith(".") for purpose in listed.values())
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert dict(re.findall(r"^\| `(\w+)` \| (.+?) \|", catalogue, re.MULTILINE)) == listed
 
 
 def test_export_load_append_and_ask(spark, folder_of, tmp_path):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quaymark.operators import graphs
 from quaymark.operators.frames import constant_rows
 from quaymark.operators.intervals import join_containing, merge_overlapping
-from quaymark.operators.joins import lookup, referenced
+from quaymark.operators.joins import lookup, lookup_dropping_copies, referenced
 from quaymark.operators.ordered import Histories
 from quaymark.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS, find_hot_keys
 from quaymark.sources.scratch import Scratch
@@ -73,6 +73,14 @@ def test_salted_lookup_equals_a_plain_join(session, skewed, how):
     assert_same_rows(lookup(rows, parents, "key", how, row_id="id"), rows.join(parents, "key", how))
 
 
+@pytest.mark.parametrize("parent_bytes", [0, None], ids=["broadcast", "shuffled"])
+def test_a_lookup_can_drop_copies_on_its_way(session, skewed, parent_bytes):
+    rows = skewed.withColumn("key", F.expr("if(id % 5 = 1, NULL, key)"))
+    parents = session.range(900).selectExpr("id AS key", "id * 2 AS attribute")
+    found = lookup_dropping_copies(rows.union(rows), parents, "key", "left", row_id="id", parent_bytes=parent_bytes)
+    assert_same_rows(found, rows.join(parents, "key", "left"))
+
+
 def test_lookup_spreads_a_hot_key_over_the_tasks(session, skewed):
     parents = session.range(997).selectExpr("id AS key")
     assert largest_task_share(skewed.join(parents, "key")) > 1 / 3

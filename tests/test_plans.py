@@ -81,5 +81,6 @@ def test_calls_are_broadcast_only_while_they_are_small(spark, spark_at_scale, aw
 
 def test_copies_are_dropped_in_the_shuffle_that_a_large_join_needs_anyway(spark_at_scale, awkward_dir):
     plan = plan_of(QUERIES["stg_cargo_movements"](spark_at_scale, awkward_dir))
-    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
-    assert sum("cargo_movement_id" in columns for columns in shuffled) == 1
+    shuffle_keys = re.findall(r"cargo_movement_id.*\nArguments: hashpartitioning\((\w+)", plan)
+    # This session takes even the calendar for too large to broadcast.
+    assert shuffle_keys == ["port_call_id", "date_key"]

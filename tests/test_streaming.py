@@ -86,7 +86,7 @@ def test_a_flood_of_copies_is_thinned_out_before_the_state_sees_it(spark_at_scal
     arrivals.add(EVENTS, [event(max(number, 0), "shift") for number in range(-100, 200)])
     feed = Feed(spark_at_scale, arrivals.source, arrivals.target)
     feed.start_landing("as_read", feed.read(EVENTS)).awaitTermination()
-    assert tuples(feed.landed("as_read", like=feed.read(EVENTS)), "event_id") == [(number,) for number in range(200)]
+    assert tuples(feed.landed("as_read", EVENTS.types), "event_id") == [(number,) for number in range(200)]
 
 
 def test_a_late_gate_in_admits_the_moves_that_followed_it(spark, tmp_path):

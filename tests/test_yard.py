@@ -9,7 +9,7 @@ import pytest
 from quaymark.model.tables import CONTAINERS, EVENTS, RESERVATIONS, YARD_BLOCKS
 from quaymark.plans.yard import queries as yard
 from tests.building import BOX, OTHER_BOX, at, block, container, event, reservation
-from tests.comparing import by_key, duckdb_over, tuples
+from tests.comparing import assert_same_rows, by_key, duckdb_over, tuples
 
 BLOCK_TYPES_FOR = {"hazmat": ["hazmat"], "reefer": ["reefer"], "general": ["import", "export"]}
 
@@ -26,6 +26,11 @@ def test_copies_take_no_place_in_the_history(spark, folder_of):
     assert by_key(yard.container_event_history(spark, folder, limit=2), "event_id", "recency_rank") == {2: 2, 3: 1}
 
 
+def test_a_limit_too_high_to_push_down_numbers_the_events_alike(spark_at_scale, awkward_dir):
+    pushed, sliced = (yard.container_event_history(spark_at_scale, awkward_dir, limit=limit) for limit in (1000, 1001))
+    assert_same_rows(sliced, pushed)
+
+
 def test_visits_end_at_an_exit_or_stay_open(spark, folder_of):
     types = ["gate-in", "shift", "load", "gate-out", "discharge"]
     visits = yard.container_visits(spark, folder_of({EVENTS: [event(*numbered) for numbered in enumerate(types)]}))
