@@ -6,7 +6,7 @@ import inspect
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from typing import get_type_hints
 
 from pyspark.errors import AnalysisException
@@ -53,7 +53,7 @@ _OPTION_PARSERS = {
     int: int,
     bool: lambda text: {"true": True, "false": False}[text.lower()],
     date: date.fromisoformat,
-    datetime: datetime.fromisoformat,
+    datetime: lambda text: datetime.now(UTC) if text == "now" else datetime.fromisoformat(text),
 }
 
 

@@ -26,6 +26,8 @@ BatchHandler = Callable[[DataFrame, Transaction, Scratch], None]
 # Every batch adds a part to the tables that it appends to. They are merged beyond this number.
 MAX_APPENDED_PARTS = 32
 
+_CHECKPOINTS_FOLDER = "_checkpoints"
+
 # Remembered ids have no age limit, so they are kept on disk rather than on the heap, and checkpointed as changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -68,7 +70,7 @@ class Feed:
         """The rows that meet ``where`` as they arrive, with their id and ``columns``, or all if none are named.
 
         They may still repeat. But a stream's ``dropDuplicates`` sends all copies of a row to one task, so floods of
-        them are thinned out here. Only a job that ends with the files at hand can see that there is no need.
+        them are thinned out here. Only a run that is to read exactly the files at hand looks whether there is a need.
         """
         name = f"{table.name}.{self.file_format}"
         source = Location(self.spark, self.source_dir) / name
@@ -80,7 +82,8 @@ class Feed:
         pace = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         arriving = self.spark.readStream.load(path, mode="FAILFAST", **layout, **pace)
         rows = widen_smallints(arriving).where(where).select(table.id_column, *(columns or table.columns[1:]))
-        if self.interval or find_hot_keys(self.spark.read.load(str(source), **layout), table.key):
+        resumes = (Location(self.spark, self.target) / _CHECKPOINTS_FOLDER).exists()
+        if self.interval or resumes or find_hot_keys(self.spark.read.load(str(source), **layout), table.key):
             return _thinned(rows, table.id_column)
         return rows
 
@@ -135,7 +138,7 @@ class Feed:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         paced = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         with default_settings(self.spark, {**_STATE_SETTINGS, **machine_settings(self.spark)}):
-            return paced.option("checkpointLocation", f"{self.target}/_checkpoints/{name}").start()
+            return paced.option("checkpointLocation", f"{self.target}/{_CHECKPOINTS_FOLDER}/{name}").start()
 
 
 def _thinned(rows: DataFrame, id_column: str) -> DataFrame:

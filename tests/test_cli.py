@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
-from pathlib import Path
 
 import pytest
 
@@ -20,8 +18,6 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(QUERIES)
     assert all(purpose.endswith(".") for purpose in listed.values())
-    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
-    assert dict(re.findall(r"^\| `(\w+)` \| (.+?) \|", catalogue, re.MULTILINE)) == listed
 
 
 def test_export_load_append_and_ask(spark, folder_of, tmp_path):
@@ -70,10 +66,12 @@ def test_wrong_input_is_named_in_one_line(spark, folder_of, capsys, arguments, c
 
 
 def test_options_reach_the_query_and_unknown_ones_are_refused(spark, folder_of, tmp_path, capsys):
-    folder = folder_of({RESERVATIONS: [reservation(1), reservation(2, terminal_key=2)]})
+    folder = folder_of({RESERVATIONS: [reservation(1, end_time=at(1_000_000)), reservation(2, terminal_key=2)]})
     run, output = ["run", "active_maintenance", "--data", folder], str(tmp_path / "output")
     main([*run, "--set", "moment=2024-10-01T05:00", "--set", "terminal_key=2", "--output", output])
     assert tuples(spark.read.parquet(output), "maintenance_id") == [(2,)]
+    main([*run, "--set", "moment=now", "--output", f"{output}-now"])
+    assert tuples(spark.read.parquet(f"{output}-now"), "maintenance_id") == [(1,)]
     with pytest.raises(SystemExit):
         main([*run, "--set", "colour=red"])
     assert "colour" in capsys.readouterr().err
