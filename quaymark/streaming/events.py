@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quaymark.functions.dates import utc_date, utc_hour
 from quaymark.model.tables import EVENTS
 from quaymark.operators.frames import summarise
 from quaymark.plans.yard.log import LATE_AFTER, hourly_counts
-from quaymark.streaming.feed import Feed
+from quaymark.streaming.feed import SPLIT, Feed
 
 LANDED_EVENTS = "landed_events"
 HOURLY_COUNTS = "hourly_event_counts"
@@ -22,9 +23,6 @@ FINAL_COUNTS_SCHEMA = {"window_start": "timestamp", "event_type": "string", "eve
 
 _COUNTED_COLUMNS = ("event_type", "event_timestamp", "created_at")
 
-# An event dated further than this after its own recording comes from a faulty clock.
-CLOCK_TOLERANCE = timedelta(minutes=15)
-
 
 def unique_events(feed: Feed) -> DataFrame:
     """Each event once, however late it or its repeats come, with the UTC day on which it happened."""
@@ -43,23 +41,22 @@ def start_hourly_counts(feed: Feed) -> StreamingQuery:
 
 
 def closed_hours(feed: Feed, cutoff: timedelta = LATE_AFTER) -> DataFrame:
-    """Each hour's event counts, once, as soon as an event shows that ``cutoff`` has passed since the hour ended.
+    """Each hour's event counts, once, as soon as ``cutoff`` has passed since the hour ended.
 
-    An event that was recorded or arrives after that is dropped. So is one from a faulty clock, which would otherwise
-    close every hour up to its date. The watermark is on the hour rather than the instant, so that the ids remembered
-    against repeats and the counts are released together and an open hour never loses an event.
+    Only an event that was recorded or arrives after that is dropped; one that is dated ahead waits for its hour. Time
+    moves by the earlier of an event's two clocks, so a faulty one closes no hour early. The watermark releases whole
+    hours, so the ids remembered against repeats go together with the counts and an open hour never loses an event.
     """
     open_seconds = int((timedelta(hours=1) + cutoff).total_seconds())
-    recorded = "unix_seconds(created_at)"
-    timely = (
+    clocked = (
         feed.read(EVENTS, *_COUNTED_COLUMNS)
-        .selectExpr("*", f"{utc_hour('event_timestamp')} AS window_start")
-        .where(f"{recorded} < unix_seconds(window_start) + {open_seconds}")
-        .where(f"unix_seconds(event_timestamp) <= {recorded} + {int(CLOCK_TOLERANCE.total_seconds())}")
-        .select("event_id", "window_start", "event_type")
-        .withWatermark("window_start", f"{open_seconds} seconds")
-        .dropDuplicates(["event_id", "window_start"])
+        .selectExpr("*", f"{utc_hour('event_timestamp')} AS hour", "least(event_timestamp, created_at) AS clock")
+        .where(f"unix_seconds(created_at) < unix_seconds(hour) + {open_seconds}")
+        .withWatermark("clock", f"{open_seconds} seconds")
     )
+    # Spark holds the watermark against whichever column carries the clock's metadata.
+    hour = F.col("hour").alias("window_start", metadata=clocked.schema["clock"].metadata)
+    timely = feed.first_arrivals(EVENTS, clocked.select("event_id", hour, "event_type", SPLIT), "window_start")
     return summarise(timely, ["window_start", "event_type"], event_count="count(*)")
 
 

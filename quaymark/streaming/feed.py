@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -26,6 +24,9 @@ BatchHandler = Callable[[DataFrame, Transaction, Scratch], None]
 # Every batch adds a part to the tables that it appends to. They are merged beyond this number.
 MAX_APPENDED_PARTS = 32
 
+# The column that tells which part of which file a row was read from.
+SPLIT = "_split"
+
 _CHECKPOINTS_FOLDER = "_checkpoints"
 
 # Remembered ids have no age limit, so they are kept on disk rather than on the heap, and checkpointed as changes.
@@ -69,27 +70,30 @@ class Feed:
     def read(self, table: Table, *columns: str, where: str = "true") -> DataFrame:
         """The rows that meet ``where`` as they arrive, with their id and ``columns``, or all if none are named.
 
-        They may still repeat. But a stream's ``dropDuplicates`` sends all copies of a row to one task, so floods of
-        them are thinned out here. Only a run that is to read exactly the files at hand looks whether there is a need.
+        They may still repeat, and also have their ``SPLIT``.
         """
-        name = f"{table.name}.{self.file_format}"
-        source = Location(self.spark, self.source_dir) / name
+        source = self._source(table)
         if not source.exists():
             raise FileNotFoundError(f"there is no {source} to follow")
-        layout = {"format": self.file_format, "schema": schema_text(table.types)}
         # A stream only takes a single file if its name is written as a pattern.
-        path = str(source) if source.is_folder() else f"{self.source_dir}/{{{name}}}"
+        path = str(source) if source.is_folder() else f"{self.source_dir}/{{{table.name}.{self.file_format}}}"
         pace = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        arriving = self.spark.readStream.load(path, mode="FAILFAST", **layout, **pace)
-        rows = widen_smallints(arriving).where(where).select(table.id_column, *(columns or table.columns[1:]))
-        resumes = (Location(self.spark, self.target) / _CHECKPOINTS_FOLDER).exists()
-        if self.interval or resumes or find_hot_keys(self.spark.read.load(str(source), **layout), table.key):
-            return _thinned(rows, table.id_column)
-        return rows
+        arriving = self.spark.readStream.load(path, self.file_format, schema_text(table.types), mode="FAILFAST", **pace)
+        placed = arriving.selectExpr("*", f"xxhash64(_metadata.file_path, _metadata.file_block_start) AS {SPLIT}")
+        return widen_smallints(placed).where(where).select(table.id_column, *(columns or table.columns[1:]), SPLIT)
 
     def distinct(self, table: Table, *columns: str, where: str = "true") -> DataFrame:
         """The first arrival of each row that ``read`` gives."""
-        return self.read(table, *columns, where=where).dropDuplicates(table.key)
+        return self.first_arrivals(table, self.read(table, *columns, where=where))
+
+    def first_arrivals(self, table: Table, rows: DataFrame, *further_keys: str) -> DataFrame:
+        """Each id of ``rows`` once. A watermarked column among the ``further_keys`` lets old ids be forgotten.
+
+        All copies of a row meet in one task. If they may come in floods, each split's are cut down to one beforehand.
+        """
+        key = [*table.key, *further_keys]
+        thinned = rows.dropDuplicates([*key, SPLIT]) if self._may_flood(table) else rows
+        return thinned.drop(SPLIT).dropDuplicates(key)
 
     def start(self, name: str, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Run ``handle`` on each micro-batch of ``rows``. It gets a stored copy to read at will, and scratch space."""
@@ -117,6 +121,17 @@ class Feed:
         """What ``start_landing`` has written under ``name``, which has the given types by column."""
         return self.spark.read.schema(schema_text(types)).parquet(f"{self.target}/{name}")
 
+    def _source(self, table: Table) -> Location:
+        return Location(self.spark, self.source_dir) / f"{table.name}.{self.file_format}"
+
+    def _may_flood(self, table: Table) -> bool:
+        """True of any live feed, and else if the files at hand show it. A restart must get the same answer."""
+        decided = Location(self.spark, self.target) / f"{_CHECKPOINTS_FOLDER}/_floods/{table.name}"
+        if not decided.names():
+            at_hand = self.spark.read.load(str(self._source(table)), self.file_format, schema_text(table.types))
+            (decided / ("likely" if self.interval or find_hot_keys(at_hand, table.key) else "unlikely")).make_folder()
+        return "likely" in decided.names()
+
     def _exactly_once(self, name: str, write: BatchWriter) -> Callable[[DataFrame, int], None]:
         """A batch's number is published with its changes, so a batch that Spark replays after a stop is recognised."""
         progress = f"last_batch_of_{name}"
@@ -139,14 +154,3 @@ class Feed:
         paced = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         with default_settings(self.spark, {**_STATE_SETTINGS, **machine_settings(self.spark)}):
             return paced.option("checkpointLocation", f"{self.target}/{_CHECKPOINTS_FOLDER}/{name}").start()
-
-
-def _thinned(rows: DataFrame, id_column: str) -> DataFrame:
-    """Keep one row per id of each Arrow batch. This needs neither state nor a shuffle."""
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, places = np.unique(batch[id_column].to_numpy(), return_index=True)
-            yield batch.take(places)
-
-    return rows.mapInArrow(first_of_each, rows.schema)
