@@ -8,8 +8,10 @@ facts. A null or unseen trait simply has no effect, so every call gets a predict
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,17 +42,17 @@ _BERTH_PREDICTORS = {
     "vessel_weight": "round(2 * log2(deadweight_tonnes))",
 }
 
-# Spark's direct solvers take this many features, which is far more traits than the small dimensions give.
-_MOST_TRAITS = 4096
+# Both solvers iterate over sparse rows, so they take any number of traits.
+_SOLVER = {"standardization": False, "tol": 1e-9, "maxIter": 300, "weightCol": "calls"}
 
 # How strongly each effect is pulled towards none. The pull doesn't grow with the data, so it fades as calls add up.
-_DELAY_PENALTY = 40.0
+_DELAY_PENALTY = 7.0
 _BERTH_PENALTY = 5.0
 
 
 def delay_risk(warehouse: Warehouse, from_year: int) -> DataFrame:
     """The ``delay_probability`` of each call booked in ``from_year`` or later, learnt from the earlier ones."""
-    model = GeneralizedLinearRegression(family="binomial")
+    model = LogisticRegression(family="binomial", **_SOLVER)
     label = "if(is_delayed IN (0, 1), is_delayed, NULL)"
     scored = _learn_and_predict(warehouse, from_year, _DELAY_PREDICTORS, label, model, _DELAY_PENALTY)
     return scored.selectExpr("port_call_id", "is_delayed", "round(prediction, 6) AS delay_probability")
@@ -61,7 +63,7 @@ def berth_hours(warehouse: Warehouse, from_year: int) -> DataFrame:
 
     The model fits the logarithm of the hours, so effects multiply and the prediction is a positive, typical stay.
     """
-    model = LinearRegression(solver="normal", standardization=False)
+    model = LinearRegression(solver="l-bfgs", **_SOLVER)
     scored = _learn_and_predict(warehouse, from_year, _BERTH_PREDICTORS, "ln(at_berth_hours)", model, _BERTH_PENALTY)
     return scored.selectExpr("port_call_id", "at_berth_hours", "exp(round(prediction, 6)) AS predicted_berth_hours")
 
@@ -72,14 +74,18 @@ def _learn_and_predict(
     """The later calls with a ``prediction`` of ``label``. If that never varied, or was never seen, it is a constant."""
     past = _arrivals(warehouse, f"year < {from_year} AND {label} IS NOT NULL", predictors)
     coming = _arrivals(warehouse, f"year >= {from_year}", predictors)
+    classifies = isinstance(model, LogisticRegression)
+    # A classifier needs a row for each outcome of a set of traits, while a regression does with their mean.
+    outcomes = past.withColumn("outcome", F.expr(label if classifies else "0"))
     with Scratch(warehouse.spark) as scratch:
-        cells = scratch.keep(summarise(past, ["traits"], label=f"avg({label})", calls="count(*)"))
+        cells = scratch.keep(summarise(outcomes, ["traits", "outcome"], label=f"avg({label})", calls="count(*)"))
         calls, lowest, highest = cells.selectExpr("sum(calls)", "min(label)", "max(label)").first()
         if lowest == highest:
             return coming.withColumn("prediction", F.lit(lowest or 0.0))
-        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MOST_TRAITS)
-        fitted = Pipeline(stages=[encoder, model.setWeightCol("calls").setRegParam(penalty / calls)]).fit(cells)
-    return fitted.transform(coming)
+        every_trait = cells.select(F.explode("traits")).distinct().count()
+        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=every_trait)
+        scored = Pipeline(stages=[encoder, model.setRegParam(penalty / calls)]).fit(cells).transform(coming)
+    return scored.withColumn("prediction", vector_to_array("probability")[1]) if classifies else scored
 
 
 def _arrivals(warehouse: Warehouse, where: str, predictors: dict[str, str]) -> DataFrame:

@@ -64,6 +64,15 @@ def test_every_later_call_gets_a_prediction_that_its_outcome_does_not_affect(
     assert by_key(model(spark, folder_of({**awkward, CALLS: changed})), "port_call_id", column) == predictions
 
 
+@pytest.mark.parametrize("model", [delay_risk_model, berth_hours_model])
+def test_even_the_rarest_of_thousands_of_traits_has_its_effect(spark, folder_of, model):
+    past = [call(number, port_key=number // 2, is_delayed=number % 2) for number in range(4400)]
+    rare = call(5000, port_key=-1, is_delayed=1, at_berth_hours=500)
+    coming = [call(6000, port_key=-1, year=2024), call(6001, port_key=-2, year=2024)]
+    (*_, seen), (*_, unseen) = tuples(model(spark, folder_of({CALLS: [*past, rare, *coming]})))
+    assert seen > unseen * 1.01
+
+
 def test_models_cope_with_no_history_and_with_one_that_never_varied(spark, folder_of):
     no_history = folder_of({CALLS: [call(2, year=2024)]})
     assert tuples(berth_hours_model(spark, no_history), "predicted_berth_hours") == [(1.0,)]
