@@ -1,11 +1,9 @@
-"""Graph algorithms as repeated joins. Every pass is written to scratch space, so a lost executor costs one task."""
+"""Graph algorithms as repeated joins. Passes are written to scratch space, so a lost executor costs little."""
 
 from __future__ import annotations
 
-import math
 from itertools import pairwise
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +12,8 @@ from quaymark.operators.joins import lookup
 from quaymark.operators.skew import estimated_bytes
 from quaymark.sources.scratch import Scratch
 
-# PageRank solves a graph of up to this many nodes as one small linear system, and iterates over a larger one.
-DIRECT_SOLVE_NODES = 500
+# PageRank takes this many steps between two writes, and stops once they move less rank than the tolerance.
+_STEPS_PER_PASS = 6
 _RANK_TOLERANCE = 1e-12
 
 
@@ -76,36 +74,29 @@ def page_rank(nodes: DataFrame, edges: DataFrame, scratch: Scratch, damping: flo
 
     A node passes its rank on in proportion to the weights, or evenly to all nodes if it has no edges.
     """
-    size = nodes.count()
-    outflow = summarise(edges, ["source"], outflow="sum(weight)")
+    outflow = scratch.keep(summarise(edges, ["source"], outflow="sum(weight)"))
     weighed = lookup(edges, outflow, "source", row_id="target")
     shares = weighed.selectExpr("source", "target", "weight / outflow AS share")
-    if size <= DIRECT_SOLVE_NODES:
-        return _solved_ranks(nodes, shares, damping)
-    return _iterated_ranks(nodes, scratch.keep(shares), size, damping, scratch)
-
-
-def _solved_ranks(nodes: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
-    """Rank that is spread evenly only scales the solution, so it is enough to normalise at the end."""
-    ids = nodes.select("node").toArrow().sort_by("node")
-    links = shares.toArrow()
-    source, target = (np.searchsorted(ids["node"].to_numpy(), links[end].to_numpy()) for end in ("source", "target"))
-    system = np.eye(len(ids))
-    system[target, source] -= damping * links["share"].to_numpy()
-    weights = np.linalg.solve(system, np.ones(len(ids)))
-    return nodes.sparkSession.createDataFrame(ids.append_column("rank", [weights / weights.sum()]))
-
-
-def _iterated_ranks(nodes: DataFrame, shares: DataFrame, size: int, damping: float, scratch: Scratch) -> DataFrame:
-    ranks = nodes.select("node", F.lit(1 / size).alias("rank"))
-    for _ in range(math.ceil(math.log(_RANK_TOLERANCE, damping))):
-        flows = lookup(shares, ranks.selectExpr("node AS source", "rank"), "source", row_id="target")
-        inflow = summarise(flows, ["target"], inflow="sum(share * rank)").withColumnRenamed("target", "node")
-        updated = f"{1 / size}D + {damping}D * coalesce(inflow, 0)"
-        ranks = scratch.keep(
-            ranks.join(inflow, "node", "left").selectExpr("node", f"{updated} AS rank", f"{updated} - rank AS gain")
-        )
-        total, gain = ranks.selectExpr("sum(rank)", "sum(gain)").first()
-        if gain < _RANK_TOLERANCE:
-            break
-    return ranks.select("node", (F.col("rank") / total).alias("rank"))
+    # A loop without a share keeps every node in each step's result, so that a step reads the ranks only once.
+    loops = lookup(nodes.selectExpr("node AS source"), outflow, "source", "left")
+    loops = loops.selectExpr("source", "source AS target", "0D AS share", "outflow IS NULL AS is_dead_end")
+    links = scratch.keep(union_all([shares, loops]))
+    ranks = scratch.keep(loops.selectExpr("source", "is_dead_end", "1D AS rank", "0D AS earlier"))
+    while True:
+        size, total, stranded, moved = ranks.selectExpr(
+            "count(*)", "sum(rank)", "sum(if(is_dead_end, rank, 0))", "sum(abs(rank - earlier))"
+        ).first()
+        start = ranks.select("source", (F.col("rank") / F.lit(total)).alias("rank"))
+        if not size or moved < _RANK_TOLERANCE:
+            return start.withColumnRenamed("source", "node")
+        # What is spread evenly stays the same within a pass, which leaves the fixed point where it is.
+        spread, stepped = (1 - damping + damping * stranded / total) / size, start
+        for _ in range(_STEPS_PER_PASS):
+            senders = stepped.select("source", "rank")
+            stepped = summarise(
+                lookup(links, senders, "source", row_id="target", parent_bytes=estimated_bytes(ranks)),
+                ["target"],
+                is_dead_end="any(is_dead_end)",
+                rank=f"{spread}D + {damping}D * sum(share * rank)",
+            ).withColumnRenamed("target", "source")
+        ranks = scratch.keep(lookup(stepped, start.withColumnRenamed("rank", "earlier"), "source"))

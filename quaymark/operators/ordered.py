@@ -3,17 +3,23 @@
 A plain window sends all rows of a key to one task. Here the history of a hot key is cut into slices at sampled
 points of its order, and the window runs on each slice. What a slice needs to know about the earlier ones is a single
 aggregate, which is computed from one summary row per slice and joined back. Other keys are one slice each.
+
+One stored sample gives both the hot keys and their cut points, and the hot rows are stored once for all summaries. So
+the table is probed once and then scanned twice, or only once if no key is hot.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quaymark.operators.skew import PROBES_PER_GROUP, HotKeys, find_hot_keys, probe
+from quaymark.operators.joins import lookup
+from quaymark.operators.skew import HotKeys, hot_keys_in, probe, probe_share
+from quaymark.sources.scratch import Scratch
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -25,15 +31,39 @@ class Histories:
     _sliced: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _hot: HotKeys | None
+    _hot: HotKeys | None = None
+    _scratch: Scratch | None = None
     # The same rows before their copies were dropped. Slices are summarised from these, which needn't be sorted first.
     _with_copies: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Histories:
-        """Keys and order columns must not be null. The last order column is an id that only copies of a row share."""
-        hot = find_hot_keys(rows, keys, order[-1])
-        return cls(_with_slices(rows, keys, order, hot) if hot else rows, keys, order, hot)
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        may_flood: bool = False,
+        scratch: Scratch | None = None,
+    ) -> Histories:
+        """Keys and order columns must not be null. The last order column is an id that only copies of a row share.
+
+        If one row ``may_flood`` a task with its copies, the sample also tells whether they must be dropped first.
+        """
+        if not (share := probe_share(rows)):
+            return cls(rows, keys, order)
+        scratch = scratch or Scratch(rows.sparkSession)
+        sample = scratch.keep(probe(rows.select(*keys, *order), None if may_flood else order[-1], share))
+        hot = hot_keys_in(sample, share, keys)
+        if hot and may_flood and hot_keys_in(sample, share, order[-1:]):
+            rows, sample = rows.distinct(), sample.distinct()
+            hot = hot_keys_in(sample, share, keys)
+        if hot is None:
+            return cls(rows, keys, order)
+        cuts = scratch.keep(_cut_points(sample.where(hot.condition), keys, order, math.ceil(hot.piece_rows * share)))
+        sliced = scratch.keep(_with_slices(rows.where(hot.condition), cuts, order, hot))
+        whole = rows.where(f"NOT ({hot.condition})").withColumn("_slice", F.lit(-1))
+        return cls(whole.unionByName(sliced), keys, order, hot, scratch)
 
     @property
     def rows(self) -> DataFrame:
@@ -82,7 +112,7 @@ class Histories:
 
     def _hot_rows(self, value: Column) -> DataFrame:
         rows = self._sliced if self._with_copies is None else self._with_copies
-        return rows.where(self._hot.condition).withColumn("_value", value)
+        return rows.where("_slice >= 0").withColumn("_value", value)
 
     def _over_earlier_rows(self, aggregate: Aggregate, value: str) -> Column:
         return aggregate(F.expr(value)).over(self._window().rowsBetween(Window.unboundedPreceding, -1))
@@ -94,26 +124,28 @@ class Histories:
         return summaries.select(*self._slice_key, aggregate("_summary").over(earlier).alias("_earlier"))
 
     def _adding(self, name: str, column: Column, carried: DataFrame | None = None) -> Histories:
-        # There are only about eight slices per task, so what is carried between them is always small.
-        rows = self._sliced if carried is None else self._sliced.join(F.broadcast(carried), self._slice_key, "left")
-        return Histories(rows.select(*self._sliced.columns, column.alias(name)), self._keys, self._order, self._hot)
-
-
-def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Add ``_slice``: how many of its key's cut points lie at or before the row."""
-    probes_per_slice = min(PROBES_PER_GROUP, hot.piece_rows)
-    place = f"struct({', '.join(order)})"
-    cuts = (
-        probe(rows.where(hot.condition), order[-1], probes_per_slice / hot.piece_rows)
-        .selectExpr(*keys, f"{place} AS _place")
+        rows = self._sliced
+        if carried is not None:
+            rows = lookup(rows, self._scratch.keep(carried), self._slice_key, "left")
+        return replace(self, _sliced=rows.select(*self._sliced.columns, column.alias(name)), _with_copies=None)
+
+
+def _cut_points(sample: DataFrame, keys: Sequence[str], order: Sequence[str], probes_per_slice: int) -> DataFrame:
+    """Each key with its sorted ``_cuts``. All keys together have about eight per task."""
+    return (
+        sample.select(*keys, F.struct(*order).alias("_place"))
         .withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy("_place")))
         .groupBy(*keys, F.expr(f"_number div {probes_per_slice}"))
         .agg(F.max("_place").alias("_cut"))
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(_cut)) AS _cuts"))
     )
-    # All keys together have about eight cuts per task. Each row finds its place among them by bisection.
-    sliced = rows.join(F.broadcast(cuts), list(keys), "left").selectExpr("*", f"{place} AS _place", "0 AS _slice")
+
+
+def _with_slices(rows: DataFrame, cuts: DataFrame, order: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Add ``_slice``: how many of its key's cut points lie at or before the row, found by bisection."""
+    sliced = lookup(rows, cuts, cuts.columns[:-1], "left", row_id=order[-1])
+    sliced = sliced.withColumns({"_place": F.struct(*order), "_slice": F.lit(0)})
     for bit in reversed(range((2 * hot.most_pieces).bit_length())):
         further = f"_slice + {1 << bit}"
         step = f"if(try_element_at(_cuts, {further}) <= _place, {further}, _slice)"

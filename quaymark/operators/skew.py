@@ -73,21 +73,29 @@ def probe(rows: DataFrame, row_id: str | None, share: float) -> DataFrame:
     return rows.where(f"shiftrightunsigned(xxhash64({row_id}), 1) < {int(share * 2**63)}")
 
 
+def probe_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that reveals their hot keys; 0 if they are too few to have any."""
+    hot_rows = setting(rows.sparkSession, HOT_KEY_ROWS)
+    return min(1.0, PROBES_PER_GROUP / hot_rows) if estimated_bytes(rows) >= hot_rows * _BYTES_PER_ROW else 0
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str | None = None) -> HotKeys | None:
     """The values of ``keys`` with too many rows for one task, if there are any.
 
     A hot key holds a good part of one task's share, so there are only a few per task, and only their hashes are
     fetched. In a large table, any number of big but even groups stay as they are.
     """
-    spark = rows.sparkSession
+    share = probe_share(rows)
+    return hot_keys_in(probe(rows, row_id, share), share, keys) if share else None
+
+
+def hot_keys_in(sample: DataFrame, share: float, keys: Sequence[str]) -> HotKeys | None:
+    """``find_hot_keys`` for a table of which a ``sample`` of that ``share`` is at hand."""
+    spark = sample.sparkSession
     hot_rows, most_keys = setting(spark, HOT_KEY_ROWS), _KEYS_PER_TASK * task_count(spark)
-    if estimated_bytes(rows) < hot_rows * _BYTES_PER_ROW:
-        return None
-    share = min(1.0, PROBES_PER_GROUP / hot_rows)
     key_hash = f"xxhash64({', '.join(keys)})"
     whole_then_largest = (
-        probe(rows, row_id, share)
-        .selectExpr(f"{key_hash} AS key_hash")
+        sample.selectExpr(f"{key_hash} AS key_hash")
         .rollup("key_hash")
         .agg(F.expr(f"bigint(count(*) / {share}D) AS size"))
         .where(f"size >= {hot_rows}")

@@ -10,21 +10,22 @@ from quaymark.sources.scratch import Scratch
 from quaymark.sources.warehouse import Warehouse
 
 
-def waited_for(warehouse: Warehouse) -> DataFrame:
+def waited_for(warehouse: Warehouse, scratch: Scratch) -> DataFrame:
     """Each call with the one it waited for: the last to leave its terminal between its arrival and its berthing.
 
     Departures and berthings are laid on one timeline per terminal, so each berthing only has to look back for the
     latest departure. At the same instant departures come first, and among them the lowest id wins.
     """
     calls = warehouse.calls(where="arrival_datetime <= berth_datetime AND berth_datetime < departure_datetime")
-    timeline = calls.selectExpr(
+    stays = calls.select("port_call_id", "terminal_key", "arrival_datetime", "berth_datetime", "departure_datetime")
+    timeline = scratch.keep(stays).selectExpr(
         "port_call_id",
         "terminal_key",
         "arrival_datetime",
         "stack(2, departure_datetime, false, berth_datetime, true) AS (at, is_berthing)",
     )
     return (
-        Histories.of(timeline, ["terminal_key"], ["at", "is_berthing", "port_call_id"])
+        Histories.of(timeline, ["terminal_key"], ["at", "is_berthing", "port_call_id"], scratch=scratch)
         .with_max_before("freed", "if(is_berthing, NULL, struct(at, ~port_call_id AS lowest_first, port_call_id))")
         .rows.where("is_berthing")
         .selectExpr(
@@ -36,7 +37,7 @@ def waited_for(warehouse: Warehouse) -> DataFrame:
 def wait_chains(warehouse: Warehouse) -> DataFrame:
     """Each call with the call that began its queue and the number of ships in between, however many they are."""
     scratch = Scratch(warehouse.spark)
-    parents = waited_for(warehouse).withColumnsRenamed({"port_call_id": "node", "waited_for_id": "parent"})
+    parents = waited_for(warehouse, scratch).withColumnsRenamed({"port_call_id": "node", "waited_for_id": "parent"})
     return tree_roots(scratch.keep(parents), scratch).withColumnsRenamed(
         {"node": "port_call_id", "parent": "waited_for_id", "root": "root_call_id", "depth": "chain_depth"}
     )

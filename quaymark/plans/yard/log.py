@@ -36,8 +36,8 @@ _HAS_KNOWN_TYPE = one_of("event_type", EVENT_TYPES)
 def container_histories(warehouse: Warehouse, *columns: str, where: str = "true") -> Histories:
     """Each container's distinct events in the order in which they happened, with the named ``columns``."""
     order = ["event_timestamp", "event_id"]
-    events = warehouse.with_few_copies(EVENTS).where(where).select("container_number", *order, *columns)
-    return Histories.of(events, ["container_number"], order).without_copies()
+    events = warehouse.table(EVENTS).where(where).select("container_number", *order, *columns)
+    return Histories.of(events, ["container_number"], order, may_flood=True).without_copies()
 
 
 def recent_events(warehouse: Warehouse, limit: int = 50, numbers: str | Collection[str] | None = None) -> DataFrame:

@@ -114,6 +114,11 @@ def test_histories_spread_a_hot_key_even_if_its_times_tie(skewed):
     assert largest_task_share(histories.with_previous("last", "value").rows) < 0.2
 
 
+def test_histories_drop_a_flood_of_copies_before_their_shuffle(session):
+    rows = session.range(ROWS).selectExpr("greatest(id, 20000) AS id", "greatest(id, 20000) % 997 AS key")
+    assert Histories.of(rows, ["key"], ["id"], may_flood=True).rows.count() == 40_000
+
+
 def test_interval_join_equals_comparing_every_pair(spark_at_scale):
     random = Random(3)
     points = [(number, random.choice("aab"), random.randrange(-90, 90) * 1800) for number in range(200)]
@@ -182,9 +187,7 @@ def test_roots_of_a_deep_chain_and_a_wide_fan(spark_at_scale):
     assert found == [(node, 0, node) if node < 600 else (node, 600, int(node > 600)) for node in range(900)]
 
 
-@pytest.mark.parametrize("direct_limit", [graphs.DIRECT_SOLVE_NODES, 0])
-def test_page_rank_equals_power_iteration(spark, monkeypatch, direct_limit):
-    monkeypatch.setattr(graphs, "DIRECT_SOLVE_NODES", direct_limit)
+def test_page_rank_equals_power_iteration(spark):
     weights, damping = {(0, 1): 1, (0, 2): 9, (1, 0): 1, (1, 2): 7, (3, 0): 2}, 0.85
     ranks = [0.2] * 5
     outflow = [sum(weight for (source, _), weight in weights.items() if source == node) for node in range(5)]
