@@ -35,7 +35,8 @@ def format_chats(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, learn_
             opening = F.when(role == name, marks[0]).otherwise(opening)
             closing = F.when(role == name, marks[1]).otherwise(closing)
         learnt = F.when(role == "assistant", "1").otherwise("0")
-        parts = ((opening, F.lit("0")), (escape(own["text"]), learnt), (closing, learnt if learn_to_stop else F.lit("0")))
+        skipped = F.lit("0")
+        parts = ((opening, skipped), (escape(own["text"]), learnt), (closing, learnt if learn_to_stop else skipped))
         return F.array(*(F.struct(text.alias("text"), digit.alias("digit")) for text, digit in parts))
 
     carrier = Carrier(canonical_turns(records, layouts), parts=F.flatten(F.transform("turns", written)))

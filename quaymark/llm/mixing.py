@@ -55,7 +55,9 @@ class Mix:
         source = F.xxhash64(F.col("source"), F.col("source").isNull())
         size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
         self._seed = seed
-        self._carrier = Carrier(docs, **identity(source), doc_id="doc_id", name="string(source)", source=source, size=size)
+        self._carrier = Carrier(
+            docs, **identity(source), doc_id="doc_id", name="string(source)", source=source, size=size
+        )
         counted = self._carrier.rows.groupBy(*IDENTITY, "doc_id", "name", "source", "size").count()
         sized = stored(counted.withColumn("copy", F.expr("explode(sequence(1, count))")).drop("count"), scratch)
         sources = summarise(sized, ["source", "name"], source_size="sum(size)").withColumn("weight", _weight(weights))

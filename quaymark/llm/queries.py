@@ -87,7 +87,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def pieces_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' token pieces. The folder of the tokenizer defaults to the variable ``TOKENIZER_DIR``."""
-    return token_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), SEQUENCE_TOKENS)
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_pieces(docs, os.path.join(folder, TOKENIZER_FILE), SEQUENCE_TOKENS)
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:

@@ -38,7 +38,8 @@ def segment(names: DataFrame, counts: DataFrame, scratch: Scratch) -> DataFrame:
     total = counts.selectExpr("sum(count)").first()[0] or 1
     lengths = f"sequence(1, least({LONGEST_WORD}, length(name) - start + 1))"
     substrings = f"transform(sequence(1, length(name)), start -> transform({lengths}, n -> substr(name, start, n)))"
-    wanted = names.select("name").distinct().selectExpr("name", f"explode(array_distinct(flatten({substrings}))) AS word")
+    each_once = f"explode(array_distinct(flatten({substrings}))) AS word"
+    wanted = names.select("name").distinct().selectExpr("name", each_once)
     found = lookup(stored(wanted, scratch), counts, "word", "left", row_id="name")
     known = summarise(found, ["name"], known="collect_list(if(count > 0, struct(word, count), NULL))")
 

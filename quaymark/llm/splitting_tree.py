@@ -25,8 +25,8 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
     Every block goes to exactly one shard, and the shards' numbers of blocks differ by one at most.
     """
-    holdings = F.sort_array(F.collect_list(F.expr("struct(source, quota, 0L AS first, quota AS count)")))
-    nodes = quotas.where("quota > 0").select(F.lit(0).alias("shard"), F.lit(shards).alias("width"), holdings.alias("held"))
+    holdings = "sort_array(collect_list(struct(source, quota, 0L AS first, quota AS count)))"
+    nodes = quotas.where("quota > 0").selectExpr("0 AS shard", f"{shards} AS width", f"{holdings} AS held")
     for level in range((shards - 1).bit_length(), 0, -1):
         nodes = _children(nodes, seed)
         if level % _LEVELS_PER_STAGE == 1:
@@ -72,16 +72,18 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
 
     def draw_source(rest: Column, run: Column) -> Column:
         luck = F.xxhash64(F.lit(seed), "shard", "width", run["source"])
+        population, draws = rest["population"], rest["draws"]
         return let(
-            hypergeometric(rest["population"], run["count"], rest["draws"], luck),
-            lambda got: urn(rest["population"] - run["count"], rest["draws"] - got, F.concat(rest["taken"], F.array(got))),
+            hypergeometric(population, run["count"], draws, luck),
+            lambda got: urn(population - run["count"], draws - got, F.concat(rest["taken"], F.array(got))),
         )
 
     def child(shard: str, width: str, first: str, count: str) -> str:
         runs = f"zip_with(held, taken, (run, got) -> struct(run.source, run.quota, {first} AS first, {count} AS count))"
         return f"struct({shard} AS shard, {width} AS width, filter({runs}, run -> run.count > 0) AS held)"
 
-    nodes = nodes.selectExpr("*", "int(ceil(width / 2)) AS half", "aggregate(held.count, 0L, (a, b) -> a + b) AS blocks")
+    blocks = "aggregate(held.count, 0L, (total, count) -> total + count) AS blocks"
+    nodes = nodes.selectExpr("*", "int(ceil(width / 2)) AS half", blocks)
     full = urn(F.col("blocks"), F.expr("blocks * half div width"), F.expr("cast(array() AS array<bigint>)"))
     drawn = nodes.select("*", F.inline(F.array(F.aggregate("held", full, draw_source))))
     left = child("shard", "half", "run.first", "got")

@@ -88,8 +88,8 @@ def _block_scores(addresses: DataFrame, word_counts: DataFrame, scratch: Scratch
     # Names are counted before they are split, so each is split once however many URLs have it.
     examples = {"in_blocked": "count_if(blocked)", "in_allowed": "count_if(NOT blocked)"}
     usage = stored(summarise(names.where("name IS NOT NULL"), ["field", "name"], **examples), scratch)
-    tokens = usage.join(segment(usage, word_counts, scratch), "name").select(*usage.columns, F.explode("words").alias("word"))
-    tokens = stored(tokens, scratch)
+    segmented = usage.join(segment(usage, word_counts, scratch), "name")
+    tokens = stored(segmented.select(*usage.columns, F.explode("words").alias("word")), scratch)
     weights = stored(_log_odds(tokens, scratch), scratch)
     weighed = lookup(tokens, weights, ["field", "word"], row_id="name")
     name_odds = stored(summarise(weighed, ["field", "name"], log_odds="sum(log_odds)"), scratch)

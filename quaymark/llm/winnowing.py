@@ -34,7 +34,10 @@ class Winnowing:
             raise ValueError("gram lies between 1 and 63, and window is at least 1")
 
     def fingerprints(self, docs: DataFrame) -> DataFrame:
-        """Add the ``fingerprint`` of each whole ``text``, without a shuffle. Rows are kept as they are, or stay absent."""
+        """Add the ``fingerprint`` of each whole ``text``, without a shuffle.
+
+        Every row is returned, repeated ones too, whatever its other columns hold. A table without rows gives none.
+        """
         carrier = Carrier(docs, text=whole_text())
         return carrier.result(carrier.rows, fingerprint=self.fingerprint(F.col("text")))
 
@@ -77,7 +80,7 @@ def likeness(first: Column, second: Column) -> Column:
 
 def as_text(fingerprint: Column) -> Column:
     """A fingerprint written as ``position:hash`` in hexadecimal, with spaces between the entries."""
-    entries = F.transform(fingerprint, lambda entry: F.concat(F.hex(entry["position"]), F.lit(":"), F.hex(entry["hash"])))
+    entries = F.transform(fingerprint, lambda own: F.concat(F.hex(own["position"]), F.lit(":"), F.hex(own["hash"])))
     return F.array_join(entries, " ")
 
 

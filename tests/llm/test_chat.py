@@ -88,7 +88,7 @@ def test_odd_records_are_kept_without_turns(spark):
 
 
 def test_odd_rows_are_gathered_in_order_and_in_parts(spark):
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, -3, None, None)]
+    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 2, (1, -3, None, None)]
     table = corpus.with_clashing_columns(spark.createDataFrame([*rows, (None, 0, "user", "x")], ROWS_SCHEMA), "part")
     found = fetched(canonical_turns(records_from_rows(table, part_turns=2)).orderBy("conv_id", "part"))
     assert [(row["conv_id"], pairs(row["turns"])) for row in found] == [

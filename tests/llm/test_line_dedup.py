@@ -22,7 +22,8 @@ def test_the_threshold_is_exact(request, session, min_sites, sketch_bits):
     docs = documents(request.getfixturevalue(session), rows)
     found = {row["doc_id"]: row["text"] for row in fetched(remove_boilerplate(docs, "source", min_sites, sketch_bits))}
     assert found == {
-        site: "\n".join(f"on {spread} sites" for spread in page if spread < min_sites) for site, page in enumerate(pages)
+        site: "\n".join(f"on {spread} sites" for spread in page if spread < min_sites)
+        for site, page in enumerate(pages)
     }
 
 

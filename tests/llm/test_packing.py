@@ -38,7 +38,7 @@ def fills(pieces: list[dict]) -> list[int]:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_each_word_once_gives_the_tokenizers_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "_MEMORY_BYTES", 100_000)
-    parts = [*"    \n\t\r\x00\x1c\x85\xa0\u1680\u2003\u2028\u3000aé語😀1.'", "'s", "the", "<|endoftext|>"]
+    parts = [*"    \n\t\r\x00\x1c\x85\xa0\u1680\u2003\u2028\u3000aé語😀1.,'", "'s", "the", "<|endoftext|>"]
     chance, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
     for count in (1, 1, 2, 500, 500, 2000, 500):
@@ -66,8 +66,8 @@ def test_pieces_that_never_share_a_bin_are_all_placed(spark):
 
 
 def test_odd_lengths_and_clashing_columns(spark):
-    pieces = corpus.with_clashing_columns(spark.sql("VALUES (NULL), (0), (5), (5), (25)").toDF("length"), "offset", "bin")
-    packed = fetched(pack(pieces, 10))
+    pieces = spark.sql("VALUES (NULL), (0), (5), (5), (25)").toDF("length")
+    packed = fetched(pack(corpus.with_clashing_columns(pieces, "offset", "bin"), 10))
     corpus.assert_carried(packed)
     assert sorted(fills([piece | {"length": piece["length"] or 0} for piece in packed])) == [10, 25]
 

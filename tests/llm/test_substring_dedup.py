@@ -52,7 +52,8 @@ def test_matches_of_every_alignment_are_removed(request, session, window):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "a b c"), (1, None), (2, ""), (3, " a b\nc"), (3, " a b\nc"), (4, "x\n\na b c  y"), (5, "z " * 400_000)]
+    rows = [(None, "a b c"), (1, None), (2, ""), (3, " a b\nc"), (3, " a b\nc"), (4, "x\n\na b c  y")]
+    rows.append((5, "z " * 400_000))
     docs = corpus.with_clashing_columns(documents(spark, rows), "n_words", "cut")
     found = fetched(remove_repeated_passages(docs, window=3))
     corpus.assert_carried(found)

@@ -66,7 +66,8 @@ def test_odd_urls_and_the_longest_rule(spark):
     found = judged(spark, [*expected, None], rules)
     assert {row["url"]: (row["host"], row["path"], row["rule"]) for row in found} == expected
     by_rule = {str(rule): rule.verdict for rule in rules}
-    assert all(row["verdict"] == by_rule.get(row["rule"], "block" if row["block_score"] > 0.5 else "allow") for row in found)
+    for row in found:
+        assert row["verdict"] == by_rule.get(row["rule"], "block" if row["block_score"] > 0.5 else "allow")
 
 
 def test_without_examples_urls_are_allowed(spark):
