@@ -31,7 +31,7 @@ def one_of(column: str, values: Iterable[Constant]) -> str:
 def first_match(conditions: Mapping[Constant, str], otherwise: Constant = None) -> Column:
     """The label of the first condition that is true."""
     branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in conditions.items())
-    return F.expr(f"CASE {branches} ELSE {literal(otherwise)} END")
+    return F.expr(f"CASE {branches} ELSE {literal(otherwise)} END") if conditions else F.lit(otherwise)
 
 
 def each_match(conditions: Mapping[str, str]) -> Column:

@@ -32,6 +32,11 @@ def is_calendar_day(period: Period) -> str:
     )"""
 
 
+def is_booked_in(period: Period) -> str:
+    """The SQL condition that a call's ``year`` and ``month`` are a month of the period."""
+    return f"year BETWEEN {period.first_year} AND {period.last_year} AND month BETWEEN 1 AND 12"
+
+
 def date_key_periods() -> dict[str, Column]:
     """The ``year``, ``quarter`` and ``month`` of ``date_key``."""
     return {
@@ -83,6 +88,11 @@ def hours_between(start: str, end: str) -> Column:
     return F.expr(f"(unix_micros({end}) - unix_micros({start})) / {MICROS_PER_HOUR}")
 
 
+def rounded_hours(micros: str) -> str:
+    """SQL for microseconds as decimal hours with two places, where the truncated third place decides the rounding."""
+    return f"round((({micros}) div {MICROS_PER_HOUR // 1000}) * 0.001, 2)"
+
+
 def floor_div(value: str, divisor: int | str) -> str:
     """SQL for integer division that rounds down, also before 1970."""
     return f"(({value} - pmod({value}, {divisor})) div {divisor})"

@@ -1,4 +1,7 @@
-"""The rules that stored rows must keep. The loader enforces them and the audits report on them."""
+"""The rules that stored rows must keep. The audits report on them, and loads enforce them.
+
+A warehouse load checks unique codes and text limits only on request.
+"""
 
 from __future__ import annotations
 
@@ -72,6 +75,21 @@ TEXT_LIMITS = {
     RESERVATIONS: {"block_code": 10, "reason": 255, "operator": 100},
 }
 
+# The same for ports and terminals, which are only checked when they are loaded.
+SITE_TEXT_LIMITS = {
+    PORTS: {
+        "port_code": 10,
+        "port_name": 100,
+        "country_code": 2,
+        "country_name": 100,
+        "region": 50,
+        "continent": 50,
+        "un_locode": 10,
+        "port_type": 50,
+    },
+    TERMINALS: {"terminal_code": 20, "terminal_name": 100, "terminal_type": 30},
+}
+
 # The tables that foreign keys name, by column. ``date_key`` names a calendar day and any other key a lookup member.
 PARENT_TABLES = {table.id_column: table for table in (PORTS, TERMINALS, VESSELS, CALLS, CONTAINERS)}
 
@@ -84,3 +102,9 @@ def foreign_keys(table: Table) -> list[str]:
 def failed_checks(table: Table) -> dict[str, str]:
     """SQL conditions, by column, that are true where a row breaks a check."""
     return {column: f"NOT ({condition})" for column, condition in CHECKS.get(table, {}).items()}
+
+
+def overlong_texts(table: Table) -> dict[str, str]:
+    """SQL conditions, by column, that are true where a text has too many characters."""
+    limits = (TEXT_LIMITS | SITE_TEXT_LIMITS).get(table, {})
+    return {column: f"length({column}) > {limit}" for column, limit in limits.items()}

@@ -34,7 +34,7 @@ NATIONAL_HOLIDAYS = {
     "ES": (
         Holiday("Año Nuevo", 1, 1),
         Holiday("Epifanía del Señor", 1, 6),
-        Holiday("San José (aprox.)", 3, 19),
+        Holiday("San José", 3, 19),
         Holiday("Fiesta del Trabajo", 5, 1),
         Holiday("Asunción de la Virgen", 8, 15),
         Holiday("Fiesta Nacional de España", 10, 12),
@@ -50,7 +50,7 @@ NATIONAL_HOLIDAYS = {
         Holiday("Festa dei Lavoratori", 5, 1),
         Holiday("Festa della Repubblica", 6, 2),
         Holiday("Ferragosto", 8, 15),
-        Holiday("San Gennaro (Naples patron)", 9, 19),
+        Holiday("San Gennaro", 9, 19),
         Holiday("Ognissanti", 11, 1),
         Holiday("Immacolata Concezione", 12, 8),
         Holiday("Natale", 12, 25),

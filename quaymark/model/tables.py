@@ -1,4 +1,4 @@
-"""Declared schemas of the warehouse, the yard tables and the two input feeds. Nothing is ever inferred."""
+"""Declared schemas of the warehouse, the yard tables and the input feeds. Nothing is ever inferred."""
 
 from __future__ import annotations
 
@@ -240,6 +240,7 @@ CONTAINERS = Table(
         "cargo_value_usd": "decimal(15,2)",
         "created_at": "timestamp",
     },
+    file_order=("container_number",),
 )
 
 EVENTS = Table(
@@ -255,6 +256,7 @@ EVENTS = Table(
         "event_timestamp": "timestamp",
         "created_at": "timestamp",
     },
+    file_order=("container_number", "event_id"),
 )
 
 RESERVATIONS = Table(
@@ -300,6 +302,31 @@ REQUESTS = Table(
     },
 )
 
+CALL_UPDATES = Table(
+    "port_call_updates",
+    {
+        "update_id": "bigint",
+        "port_call_id": "bigint",
+        "received_at": "timestamp",
+        "berth_datetime": "timestamp_ntz",
+        "departure_datetime": "timestamp_ntz",
+        "crane_moves_total": "int",
+        "is_delayed": "smallint",
+        "delay_hours": "decimal(8,2)",
+    },
+)
+
+RESERVATION_CHANGES = Table(
+    "maintenance_changes",
+    {
+        "change_id": "bigint",
+        "maintenance_id": "bigint",
+        "received_at": "timestamp",
+        "change_type": "string",
+        "new_end_time": "timestamp",
+    },
+)
+
 DELIVERY_LINES = Table(
     "csv_lines",
     {"delivery_id": "bigint", "file_stem": "string", "line_no": "bigint", "line_text": "string"},
@@ -309,7 +336,8 @@ DELIVERY_LINES = Table(
 DIMENSIONS = (PORTS, TERMINALS, LOOKUP, VESSELS)
 FACTS = (CALLS, MOVEMENTS)
 YARD_TABLES = (YARD_BLOCKS, CONTAINERS, EVENTS, RESERVATIONS)
-ALL_TABLES = (*DIMENSIONS, *FACTS, *YARD_TABLES, REQUESTS, DELIVERY_LINES)
+FEEDS = (REQUESTS, CALL_UPDATES, RESERVATION_CHANGES)
+ALL_TABLES = (*DIMENSIONS, *FACTS, *YARD_TABLES, *FEEDS, DELIVERY_LINES)
 
 # Tables that arrive at least once: rows with the same id are exact copies and count as one.
-REPEATING_TABLES = (CALLS, MOVEMENTS, EVENTS, RESERVATIONS, REQUESTS)
+REPEATING_TABLES = (CALLS, MOVEMENTS, EVENTS, RESERVATIONS, *FEEDS)

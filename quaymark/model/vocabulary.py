@@ -26,6 +26,9 @@ MAX_SLOT_NUMBER = 32767
 GATE_IN, MOVE, EVENT = "container", "position", "event"
 ENDPOINTS = (GATE_IN, MOVE, EVENT)
 
+# The kinds of change to a maintenance reservation.
+CANCEL, EXTEND = "cancel", "extend"
+
 # Direction keys that reports single out. Coastal cargo, key 4, only shows in totals.
 DIRECTION_KEYS = {"import": 1, "export": 2, "transshipment": 3}
 

@@ -35,7 +35,7 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session with the recommended settings. Results don't depend on them, so any other session works too."""
     builder = SparkSession.builder.appName("quaymark").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_defaults(spark, machine_settings(spark))
+    set_defaults(spark, machine_settings(spark))
     return spark
 
 
@@ -60,7 +60,7 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Ma
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the session doesn't set itself."""
     with _SETTINGS_LOCK:
-        unset = _set_defaults(spark, settings)
+        unset = set_defaults(spark, settings)
         try:
             yield
         finally:
@@ -68,7 +68,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
 
 
-def _set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the session doesn't set itself, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

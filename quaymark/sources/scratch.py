@@ -9,7 +9,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymark.operators.skew import fits_broadcast
-from quaymark.session import is_single_machine
 from quaymark.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -53,11 +52,11 @@ def temporary_target(spark: SparkSession) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may do without one."""
+    """The session's checkpoint folder. Only a session that has no executors but its own process may do without one."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not is_single_machine(spark):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return _single_machine_folder()
 

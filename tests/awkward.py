@@ -56,6 +56,8 @@ def awkward_tables(seed: int) -> dict[tables.Table, list[dict]]:
         tables.EVENTS: maker.repeated([maker.event(number) for number in range(1, 901)]),
         tables.RESERVATIONS: maker.repeated([maker.reservation(number) for number in range(1, 151)]),
         tables.REQUESTS: maker.repeated([maker.request(number) for number in range(1, 701)]),
+        tables.CALL_UPDATES: maker.repeated([maker.call_update(number) for number in range(1, 601)]),
+        tables.RESERVATION_CHANGES: maker.repeated([maker.reservation_change(number) for number in range(1, 301)]),
     }
 
 
@@ -257,6 +259,22 @@ class _Maker(Random):
         }
         return self.spoil(row, 0.03, oddities)
 
+    def call_update(self, number: int) -> dict:
+        times = [self.choice(_ARRIVALS) + timedelta(seconds=18 * self.randrange(20_000)), datetime(2204, 1, 1)]
+        values = {
+            **dict.fromkeys(("berth_datetime", "departure_datetime"), [times[0], *times]),
+            "crane_moves_total": [-1, 0, 2_147_483_647],
+            "is_delayed": [0, 1, 1, 2],
+            "delay_hours": _ODD_HOURS,
+        }
+        return self.spoil(building.call_update(number, port_call_id=self.hot(7, range(-5, 150))), 0.3, values)
+
+    def reservation_change(self, number: int) -> dict:
+        kind, received = self.choice(["extend"] * 12 + ["cancel", "cancel", "Cancel", None]), self.randrange(-60, 300)
+        ends = self.draw(new_end_time=[None, *(at(received + hours) for hours in (-1, 0, 3, 20))])
+        own = self.hot(self.choice([3, 4]), range(-5, 150))
+        return building.reservation_change(number, kind, maintenance_id=own, received_at=at(received), **ends)
+
     def _shared_keys(self) -> dict:
         keys = self.draw(port_key=[1, 1, 2, 3, 4], terminal_key=[1, 1, 1, 2, 3], ship_size_class_key=[1, 2, 3])
         keys["vessel_key"] = self.hot(1, range(1, 13))

@@ -107,6 +107,14 @@ def request(number: int, kind: str, **changes) -> dict:
     return {**common, "operator": "tester", **fields[kind], **changes}
 
 
+def call_update(number: int, **values) -> dict:
+    return {"update_id": number, "port_call_id": 1, "received_at": at(number), **values}
+
+
+def reservation_change(number: int, change_type: str | None, **changes) -> dict:
+    return {"change_id": number, "maintenance_id": 1, "received_at": at(number), "change_type": change_type, **changes}
+
+
 def csv_text(rows: Sequence[dict]) -> list[str]:
     """A header and a line per row, for rows whose values need no quotes."""
     lines = (",".join("" if value is None else str(value) for value in row.values()) for row in rows)
