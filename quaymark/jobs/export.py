@@ -4,38 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from quaymark.model.tables import DIMENSIONS, FACTS, Table
 from quaymark.operators.frames import union_all
 from quaymark.session import in_parallel
 from quaymark.sources.csv_files import csv_record, write_csv
-from quaymark.sources.store import TableStore
+from quaymark.sources.files import replacing
 from quaymark.sources.warehouse import Warehouse
 
-_FOLDER_NOTE = "csv_folder"
+EXPORTED_TABLES = (*DIMENSIONS, *FACTS)
 
 
-def export_csv(warehouse: Warehouse, target: str, tables: Sequence[Table] = (*DIMENSIONS, *FACTS)) -> DataFrame:
+def export_csv(warehouse: Warehouse, target: str, tables: Sequence[Table] = EXPORTED_TABLES) -> DataFrame:
     """Write the distinct rows of ``tables``, valid or not, and return each record with its table and id.
 
-    The export goes to a new folder in ``target`` with one subfolder per table, and replaces the previous one only when
-    it is complete. ``exported_folder`` finds it, and so does the loader when it is given ``target``.
+    Each table gets the folder ``<target>/<table>``. The earlier export is only moved aside once this one is complete.
     """
-    with TableStore(warehouse.spark, target).transaction() as changes:
-        folder = changes.notes[_FOLDER_NOTE] = changes.new_path()
+    with replacing(warehouse.spark, target, retired=[table.name for table in EXPORTED_TABLES]) as draft:
 
-        def export(table: Table) -> DataFrame:
-            write_csv(warehouse.distinct(table), table, folder)
-            return _records(warehouse, table, folder)
+        def export(table: Table) -> None:
+            write_csv(warehouse.distinct(table), table, str(draft))
 
-        records = in_parallel(warehouse.spark, export, {table: table for table in tables})
-    return union_all(records.values())
-
-
-def exported_folder(spark: SparkSession, target: str) -> str:
-    """The folder of the latest complete export to ``target``, or ``target`` itself if it is a plain folder."""
-    return TableStore(spark, target).snapshot().notes.get(_FOLDER_NOTE, target)
+        in_parallel(warehouse.spark, export, {table: table for table in tables})
+    return union_all(_records(warehouse, table, target) for table in tables)
 
 
 def _records(warehouse: Warehouse, table: Table, folder: str) -> DataFrame:

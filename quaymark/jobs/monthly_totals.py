@@ -9,25 +9,33 @@ from pyspark.sql import DataFrame
 from quaymark.model.tables import FACTS
 from quaymark.operators.frames import summarise, union_all, zero_nulls
 from quaymark.plans.marts.cargo import PORT_MONTH
+from quaymark.sources.files import files_digest
 from quaymark.sources.store import Snapshot, TableStore
 from quaymark.sources.warehouse import Warehouse
 
 MONTHLY_TOTALS = "monthly_totals"
 
 _MERGED_PATHS_NOTE = "monthly_totals_inputs"
+_MERGED_FILES_NOTE = "monthly_totals_files"
 _TOTALS = ("total_calls", "total_teu")
 
 
 def refresh_monthly_totals(store: TableStore) -> DataFrame:
     """Merge the facts that were appended since the last run into ``monthly_totals``, and return the months they touch.
 
-    Other months aren't rewritten. The first run, and the first after a full load, builds the table from all facts.
+    Other months aren't rewritten. The table is built from all facts in the first run, and whenever facts that it has
+    counted were replaced or corrected, or their folders gained or lost a file.
     """
     with store.transaction() as changes:
         before = changes.before
         paths = [path for table in FACTS for path in before.tables[table.name].paths]
-        merged = set(before.notes.get(_MERGED_PATHS_NOTE, ()))
-        is_current = MONTHLY_TOTALS in before and merged.issubset(paths)
+        files, merged = files_digest(store.spark, paths), set(before.notes.get(_MERGED_PATHS_NOTE, ()))
+        is_current = (
+            MONTHLY_TOTALS in before
+            and merged.issubset(paths)
+            and not any(before.tables[table.name].upsert_key for table in FACTS)
+            and before.notes.get(_MERGED_FILES_NOTE) == files_digest(store.spark, sorted(merged))
+        )
         added = _monthly_additions(_without_paths(before, merged) if is_current else before)
         totals = [added.selectExpr("*", "calls_added AS total_calls", "teu_added AS total_teu")]
         if is_current:
@@ -39,7 +47,7 @@ def refresh_monthly_totals(store: TableStore) -> DataFrame:
             changes.upsert(MONTHLY_TOTALS, new_totals, PORT_MONTH)
         else:
             changes.replace(MONTHLY_TOTALS, new_totals)
-        changes.notes[_MERGED_PATHS_NOTE] = paths
+        changes.notes |= {_MERGED_PATHS_NOTE: paths, _MERGED_FILES_NOTE: files}
     return touched.read(store.spark)
 
 

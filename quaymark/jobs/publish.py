@@ -1,17 +1,22 @@
-"""Publishing the calendar, the marts and the standing report as tables."""
+"""Publishing the calendar, the marts and the standing report as tables.
+
+Each goes into the store, and is then also offered to other tools as plain Parquet in a folder of its own name.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from quaymark.operators.frames import constant_rows, summarise, union_all
 from quaymark.plans.analysis import questions
-from quaymark.plans.marts.catalog import DASHBOARD_MARTS, MART_INPUTS_NOTE, Mart, mart_inputs, prepared_for
+from quaymark.plans.marts.catalog import DASHBOARD_MARTS, MART_INPUTS_NOTE, Mart, prepared_for
 from quaymark.plans.staging.calendar import date_dimension
+from quaymark.session import in_parallel
+from quaymark.sources.files import replacing
 from quaymark.sources.scratch import Scratch
-from quaymark.sources.store import TableStore
+from quaymark.sources.store import Snapshot, TableStore
 from quaymark.sources.warehouse import Warehouse
 
 DATE_DIMENSION = "dim_date"
@@ -35,6 +40,7 @@ def publish_calendar(warehouse: Warehouse, store: TableStore) -> DataFrame:
     """Write the date dimension and return it."""
     with store.transaction() as changes:
         changes.replace_all({DATE_DIMENSION: date_dimension(warehouse)})
+    _offer_by_name(store, changes.after, [DATE_DIMENSION])
     return changes.after.read(DATE_DIMENSION)
 
 
@@ -44,10 +50,12 @@ def publish_marts(warehouse: Warehouse, store: TableStore, marts: Sequence[Mart]
     Published into the warehouse's own store, they serve dashboards and questions until the facts change.
     """
     with store.transaction() as changes, Scratch(store.spark) as scratch:
+        # The state is taken first, so a file that arrives during the run makes the marts out of date.
+        inputs = {mart.name: warehouse.state for mart in marts}
         prepared = prepared_for(marts, warehouse, scratch)
         changes.replace_all({mart.name: mart.compute(prepared) for mart in marts}, partition_by=["year"])
-        inputs = {mart.name: mart_inputs(warehouse) for mart in marts}
         changes.notes[MART_INPUTS_NOTE] = {**changes.notes.get(MART_INPUTS_NOTE, {}), **inputs}
+    _offer_by_name(store, changes.after, inputs, "year")
     return summarise(
         union_all(_controls(mart.name, changes.after.read(mart.name)) for mart in marts),
         ["mart_name", "year"],
@@ -63,6 +71,7 @@ def publish_report(warehouse: Warehouse, store: TableStore) -> DataFrame:
         unpublished = [mart for mart in questions.MARTS if not mart.is_current(warehouse)]
         prepared = prepared_for(unpublished, warehouse, scratch)
         changes.replace_all({name: answer(prepared) for name, (answer, _) in REPORT.items()})
+    _offer_by_name(store, changes.after, REPORT)
     answers = (
         changes.after.read(name).selectExpr(f"'{name}' AS question", "1 AS answer_row", f"{control} AS control")
         for name, (_, control) in REPORT.items()
@@ -75,6 +84,18 @@ def publish_report(warehouse: Warehouse, store: TableStore) -> DataFrame:
     )
 
 
+def _offer_by_name(store: TableStore, published: Snapshot, names: Iterable[str], *partition_by: str) -> None:
+    """These are copies, because the store's own files must stay where its running readers found them."""
+    with replacing(store.spark, str(store.root)) as draft:
+
+        def write(name: str) -> None:
+            rows = published.read(name)
+            # Without rows, a partitioned folder would have no file to tell its columns.
+            rows.write.partitionBy(*(partition_by if rows.inputFiles() else ())).parquet(f"{draft}/{name}")
+
+        in_parallel(store.spark, write, {name: name for name in names})
+
+
 def _controls(name: str, mart: DataFrame) -> DataFrame:
     figures = (
         f"{next((column for column in columns if column in mart.columns), '0L')} AS {control}"

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from hashlib import sha256
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quaymark.model.tables import CALLS, DIMENSIONS, FACTS
+from quaymark.model.tables import CALLS
 from quaymark.plans.marts import cargo, ports, routes, vessels
 from quaymark.session import in_parallel
 from quaymark.sources.scratch import Scratch
@@ -28,11 +28,14 @@ class Mart:
 
     def is_current(self, warehouse: Warehouse) -> bool:
         """Whether the mart was published from this very state of the warehouse."""
-        return warehouse.snapshot.notes.get(MART_INPUTS_NOTE, {}).get(self.name) == mart_inputs(warehouse)
+        published = warehouse.snapshot.notes.get(MART_INPUTS_NOTE, {})
+        return self.name in published and published[self.name] == warehouse.state
 
-    def of(self, warehouse: Warehouse) -> DataFrame:
-        """The published table if it is up to date with ``warehouse``, and otherwise the plan that computes it."""
-        return warehouse.snapshot.read(self.name) if self.is_current(warehouse) else self.compute(warehouse)
+    def of(self, warehouse: Warehouse, years: Collection[int] | None = None) -> DataFrame:
+        """The rows of ``years`` or of all: published ones if they are up to date, and otherwise the plan for them."""
+        is_current = self.is_current(warehouse)
+        rows = warehouse.snapshot.read(self.name) if is_current else self.compute(warehouse.during(years))
+        return rows if years is None else rows.where(F.col("year").isin(list(years)))
 
 
 def prepared_for(marts: Collection[Mart], warehouse: Warehouse, scratch: Scratch) -> Warehouse:
@@ -47,13 +50,6 @@ def prepared_for(marts: Collection[Mart], warehouse: Warehouse, scratch: Scratch
     return warehouse.with_prepared(**in_parallel(warehouse.spark, lambda step: step(), steps))
 
 
-def mart_inputs(warehouse: Warehouse) -> str:
-    """A digest of all that the marts depend on: the paths of dimensions and facts, and the calendar's years."""
-    stored = warehouse.snapshot.tables
-    paths = [path for table in (*DIMENSIONS, *FACTS) if table.name in stored for path in stored[table.name].paths]
-    return sha256(repr((paths, warehouse.period)).encode()).hexdigest()
-
-
 MONTHLY_THROUGHPUT = Mart("mart_port_monthly_throughput", ports.monthly_throughput, cargo.PORT_MONTH)
 ANNUAL_COMPARISON = Mart("mart_port_comparison_annual", ports.annual_comparison, cargo.PORT_YEAR)
 TERMINAL_PERFORMANCE = Mart("mart_terminal_performance", ports.terminal_performance, cargo.TERMINAL_QUARTER)

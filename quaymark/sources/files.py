@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Where a folder that was replaced is kept. Nothing reads it again, so its owner may delete it at any time.
+SUPERSEDED_FOLDER = "_superseded"
+
 
 class Location:
     """A file or folder on any file system of the session. ``str()`` gives its full URI."""
@@ -38,6 +43,11 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def move_to(self, other: Location) -> None:
+        """Rename this file or folder. Raises ``OSError`` rather than replace anything."""
+        if other.exists() or not self._fs.rename(self._path, other._path):
+            raise OSError(f"{self} can't be moved to {other}")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -80,3 +90,36 @@ class OwnFolder(Location):
 
     def remove_when_spark_exits(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+
+@contextmanager
+def replacing(spark: SparkSession, target: str, retired: Collection[str] = ()) -> Iterator[Location]:
+    """A draft folder whose entries take the places of those in ``target`` once the block has written them all.
+
+    So any tool finds a whole table under a name that never changes. The earlier entries, and those named ``retired``,
+    are kept in ``SUPERSEDED_FOLDER``. If the block or a move fails, ``target`` shows what it showed before.
+    """
+    draft, root = OwnFolder(spark, target, "_draft"), Location(spark, target)
+    archive, moved = root / f"{SUPERSEDED_FOLDER}/{uuid4().hex}", []
+    try:
+        yield draft
+        for name in sorted({*draft.names(), *retired}):
+            for folder, new_folder in ((root, archive), (draft, root)):
+                if (folder / name).exists():
+                    new_folder.make_folder()
+                    (folder / name).move_to(new_folder / name)
+                    moved.append((folder / name, new_folder / name))
+    except Exception:
+        for place, new_place in reversed(moved):
+            new_place.move_to(place)
+        raise
+    finally:
+        draft.remove()
+
+
+def files_digest(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A number that changes with the name, size or time of any file in or below ``paths``. No file is opened."""
+    if not paths:
+        return 0
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.selectExpr("coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)").first()[0]

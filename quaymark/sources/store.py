@@ -21,7 +21,7 @@ from quaymark.model.tables import ALL_TABLES, schema_text
 from quaymark.operators.frames import no_rows, union_all
 from quaymark.operators.skew import estimated_bytes
 from quaymark.session import in_parallel
-from quaymark.sources.files import Location, OwnFolder
+from quaymark.sources.files import SUPERSEDED_FOLDER, Location, OwnFolder
 
 VERSIONS_FOLDER = "_versions"
 DATA_FOLDER = "data"
@@ -50,7 +50,8 @@ class StoredTable:
             base, *updates = (reader.parquet(path) for path in self.paths)
             rows = _apply_updates(base, updates, list(self.upsert_key))
         else:
-            rows = reader.parquet(*self.paths)
+            # Parts may be partitioned in different ways. Only a table of one part keeps a column in folder names.
+            rows = reader.option("recursiveFileLookup", len(self.paths) > 1).parquet(*self.paths)
         return rows if rows.columns == list(self.types) else rows.select(*self.types)
 
 
@@ -193,6 +194,16 @@ class TableStore:
         """A table of the newest version."""
         return self.snapshot().read(name)
 
+    def unused_folders(self) -> list[str]:
+        """The store's own folders that the newest version doesn't need. Older versions and their readers still may."""
+        snapshot, data = self.snapshot(), self.root / DATA_FOLDER
+        paths = [path for table in snapshot.tables.values() for path in table.paths]
+        used = {tuple(path.removeprefix(f"{data}/").split("/")[:2]) for path in paths}
+        finished = [job for job in data.names() if int(job[1:].partition("-")[0]) <= snapshot.version]
+        parts = sorted({(job, part) for job in finished for part in (data / job).names()} - used)
+        replaced = self.root / SUPERSEDED_FOLDER
+        return [f"{data}/{job}/{part}" for job, part in parts] + [f"{replaced}/{name}" for name in replaced.names()]
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish the block's changes as the next version, unless it raises or changes nothing."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from copy import copy
 from functools import cached_property
 from itertools import groupby
 
@@ -11,16 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from quaymark.functions.conditions import one_of
 from quaymark.functions.dates import date_key_periods, is_calendar_day, quarter_of
 from quaymark.model.period import DEFAULT_PERIOD, Period
-from quaymark.model.tables import CALLS, LOOKUP, LOOKUP_ATTRIBUTES, MOVEMENTS, PORTS, REPEATING_TABLES, TERMINALS, Table
+from quaymark.model.tables import (
+    CALLS,
+    DIMENSIONS,
+    FACTS,
+    LOOKUP,
+    LOOKUP_ATTRIBUTES,
+    MOVEMENTS,
+    PORTS,
+    REPEATING_TABLES,
+    TERMINALS,
+    Table,
+)
 from quaymark.operators.frames import union_all, widen_smallints, without_copies
 from quaymark.operators.joins import lookup, lookup_dropping_copies
 from quaymark.operators.skew import find_hot_keys
+from quaymark.sources.files import files_digest
 from quaymark.sources.store import Snapshot, TableStore
 
 # Notes that the loader publishes: the calendar's years, and the tables that are known to hold no repeated rows.
 PERIOD_NOTE = "period"
 UNIQUE_TABLES_NOTE = "unique_tables"
 
+# A session setting such as 2022-2026, which overrides the calendar's years.
+YEARS_SETTING = "spark.quaymark.years"
+
 _MOST_FETCHED_KEYS = 1000
 
 
@@ -34,8 +50,10 @@ class Warehouse:
     def __init__(self, snapshot: Snapshot, period: Period | None = None) -> None:
         self.snapshot = snapshot
         self.spark = snapshot.spark
-        noted_years = snapshot.notes.get(PERIOD_NOTE)
-        self.period = period or (Period(*noted_years) if noted_years else DEFAULT_PERIOD)
+        set_years = self.spark.conf.get(YEARS_SETTING, None)
+        years = set_years.split("-") if set_years else snapshot.notes.get(PERIOD_NOTE)
+        self.period = period or (Period(int(years[0]), int(years[-1])) if years else DEFAULT_PERIOD)
+        self.chosen_years: Collection[int] | None = None
         self.cargo_totals: Mapping[tuple[str, ...], DataFrame] = {}
         self._unique = set(snapshot.notes.get(UNIQUE_TABLES_NOTE, ()))
         self._opened: dict[Table, DataFrame] = {}
@@ -46,6 +64,22 @@ class Warehouse:
         """The tables in ``folder``, which holds ``<table>.parquet`` files or was written by one of the jobs."""
         return cls(TableStore(spark, folder).snapshot(), period)
 
+    def during(self, years: Collection[int] | None) -> Warehouse:
+        """This warehouse for plans that will only report on ``years``, so that they skip the facts of other years."""
+        if not years:
+            return self
+        narrowed, inside = copy(self), [year for year in years if year in self.period.years]
+        narrowed.chosen_years = years
+        narrowed.period = Period(min(inside), max(inside)) if inside else self.period
+        return narrowed
+
+    @cached_property
+    def state(self) -> str:
+        """What results are computed from: the files of the dimensions and facts, and the calendar's years."""
+        stored = self.snapshot.tables
+        paths = [path for table in (*DIMENSIONS, *FACTS) if table.name in stored for path in stored[table.name].paths]
+        return f"files {files_digest(self.spark, paths)}, {self.period.first_year} to {self.period.last_year}"
+
     def table(self, table: Table) -> DataFrame:
         """All stored rows, repeats included. Smallints come as ints, so that arithmetic on them can't overflow."""
         if table not in self._opened:
@@ -78,7 +112,8 @@ class Warehouse:
 
     def calls(self, where: str = "true") -> DataFrame:
         """Each port call once, with the ``quarter`` of its booking month."""
-        return self.distinct(CALLS, where=where).withColumn("quarter", quarter_of("month"))
+        booked = one_of("year", self.chosen_years) if self.chosen_years else "true"
+        return self.distinct(CALLS, where=f"{booked} AND ({where})").withColumn("quarter", quarter_of("month"))
 
     def dated_calls(self, where: str = "true") -> DataFrame:
         """Each call on a calendar day once, with that day's year, quarter and month instead of the booking period."""
@@ -111,10 +146,11 @@ class Warehouse:
         self, unique: Mapping[Table, DataFrame], cargo_totals: Mapping[tuple[str, ...], DataFrame]
     ) -> Warehouse:
         """This warehouse with results that many plans can start from: tables without copies, and totals by grain."""
-        changed = Warehouse(self.snapshot, self.period)
+        changed = copy(self)
         changed.cargo_totals = cargo_totals
         changed._opened = {**self._opened, **unique}
         changed._unique = self._unique | {table.name for table in unique}
+        changed._flooded = {}
         return changed
 
     def _chosen(self, table: Table, columns: Sequence[str], where: str) -> DataFrame:

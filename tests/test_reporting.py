@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date, datetime
 
 import pytest
 
+from quaymark.jobs.monthly_totals import refresh_monthly_totals
 from quaymark.jobs.publish import REPORT
 from quaymark.jobs.queries import analysis_report_run, publish_bi_marts
 from quaymark.model.tables import CALLS, LOOKUP, MOVEMENTS, PORTS, TERMINALS
@@ -15,7 +17,8 @@ from quaymark.plans.marts import queries as marts
 from quaymark.plans.marts.catalog import DASHBOARD_MARTS, MONTHLY_THROUGHPUT
 from quaymark.plans.staging import queries as staging
 from quaymark.sources.store import TableStore
-from tests.building import call, clock, member, movement, plain_dimensions, port, terminal
+from quaymark.sources.warehouse import YEARS_SETTING
+from tests.building import call, clock, member, movement, plain_dimensions, port, terminal, write_parquet
 from tests.comparing import assert_same_rows, by_key, tuples
 from tests.stopping import stopped
 
@@ -118,8 +121,42 @@ def test_published_marts_serve_dashboards_until_the_facts_change(spark, folder_o
     assert by_key(dashboards.dash_delay_heatmap(spark, target), "year", "month_03")[2023] == 50.0
 
 
+def test_a_new_file_in_a_folder_of_facts_outdates_marts_and_totals(spark, tmp_path):
+    for table, rows in {**plain_dimensions(), MOVEMENTS: [movement(1)]}.items():
+        write_parquet(tmp_path / f"{table.name}.parquet", table, rows)
+    folder, store = str(tmp_path), TableStore(spark, str(tmp_path))
+    write_parquet(tmp_path / f"{CALLS.name}.parquet" / "1.parquet", CALLS, [call(1)])
+    publish_bi_marts(spark, folder, folder)
+    refresh_monthly_totals(store)
+    assert store.unused_folders() == []
+
+    write_parquet(tmp_path / f"{CALLS.name}.parquet" / "2.parquet", CALLS, [call(2)])
+    assert tuples(analysis.annual_throughput_comparison(spark, folder), "total_calls") == [(2,)]
+    assert tuples(refresh_monthly_totals(store), "total_calls") == [(2,)]
+
+    publish_bi_marts(spark, folder, folder)
+    for unused in store.unused_folders():
+        shutil.rmtree(unused.removeprefix("file:"))
+    by_name = spark.read.parquet(f"{folder}/mart_port_comparison_annual")
+    assert tuples(by_name, "year", "total_calls") == [(2023, 2)]
+    assert all(store.read(mart.name).count() > 0 for mart in DASHBOARD_MARTS)
+
+
+def test_a_chosen_year_replaces_the_latest_twelve_months(spark, folder_of):
+    folder = folder_of({CALLS: [call(1, date_key=20220105), call(2, date_key=20241201)]})
+    assert tuples(dashboards.dash_slowest_calls(spark, folder, year=2022), "port_call_id") == [(1,)]
+
+
+def test_a_session_can_set_the_years_of_a_plain_folder(spark, folder_of):
+    session = spark.newSession()
+    session.conf.set(YEARS_SETTING, "2025-2026")
+    folder = folder_of({CALLS: [call(1), call(2, date_key=20260101, year=2026)]})
+    assert tuples(analysis.seasonality_index(session, folder), "year") == [(2026,)]
+
+
 def test_the_report_lists_empty_answers_too(spark, folder_of, tmp_path):
     assert tuples(analysis_report_run(spark, folder_of({}), str(tmp_path))) == [(name, 0, 0) for name in sorted(REPORT)]
+    assert all(spark.read.parquet(str(tmp_path / name)).isEmpty() for name in REPORT)
 
 
 def test_a_trace_follows_the_call_and_names_the_first_broken_link(spark, folder_of):
