@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymark.jobs.append import DELIVERY_LEDGER, ROLLED_BACK_LINES
-from quaymark.jobs.export import exported_folder
 from quaymark.model.period import Period
 from quaymark.model.tables import (
     CALLS,
@@ -25,7 +24,7 @@ from quaymark.model.tables import (
     Table,
 )
 from quaymark.operators.frames import constant_rows, summarise, union_all
-from quaymark.plans.quality.screening import screen
+from quaymark.plans.quality.screening import screen, screen_texts_and_codes
 from quaymark.plans.staging.calendar import national_holiday_members
 from quaymark.session import in_parallel
 from quaymark.sources import dimension_files
@@ -52,12 +51,13 @@ class LoadOptions:
     """How to load.
 
     ``strict`` aborts at any bad row. ``period`` gives the calendar new years, and ``holidays`` names countries whose
-    public holidays it should have.
+    public holidays it should have. ``thorough`` also rejects overlong texts and codes that should be unique but aren't.
     """
 
     strict: bool = False
     period: Period | None = None
     holidays: Sequence[str] = ()
+    thorough: bool = False
 
 
 class LoadedRows(NamedTuple):
@@ -112,20 +112,22 @@ def _add_rows(changes: Transaction, csv_dir: str, options: LoadOptions) -> dict[
         raise FileNotFoundError(f"there is no folder {csv_dir} to load from")
     if options.period:
         changes.notes[PERIOD_NOTE] = [options.period.first_year, options.period.last_year]
-    folder = exported_folder(spark, csv_dir)
-    own_files = dimension_files.read_dimension_files(spark, folder)
+    own_files = dimension_files.read_dimension_files(spark, csv_dir)
     loaded = {}
     with Scratch(spark) as scratch:
 
         def parse(table: Table) -> DataFrame:
-            records = _read_table(spark, folder, table)
+            records = _read_table(spark, csv_dir, table)
             if table == LOOKUP:
                 records = union_all([records, *_further_members(spark, own_files, options)])
             distinct = summarise(records, records.columns, copies="count(*)")
             return scratch.keep(distinct.selectExpr("*", f"{RAW_RECORD} IS NOT NULL AS malformed"))
 
         def sort_out(table: Table) -> LoadedRows:
-            screened = screen(parsed[table], table, Warehouse(changes.after), scratch).drop("malformed")
+            warehouse = Warehouse(changes.after)
+            screened = screen(parsed[table], table, warehouse, scratch).drop("malformed")
+            if options.thorough:
+                screened = screen_texts_and_codes(screened, table, warehouse, scratch)
             return LoadedRows(*changes.write_split(screened, "reason IS NULL", table.file_order))
 
         parsed = in_parallel(spark, parse, {table: table for table in LOADED_TABLES})

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quaymark.functions.conditions import first_match, mapped
-from quaymark.model.constraints import FULLY_REQUIRED, failed_checks, foreign_keys
+from quaymark.model.constraints import FULLY_REQUIRED, UNIQUE_CODES, failed_checks, foreign_keys, overlong_texts
 from quaymark.model.tables import CALLS, MOVEMENTS, Table
 from quaymark.operators.frames import summarise, union_all
 from quaymark.operators.joins import flag_known, in_range_of, lookup
@@ -44,6 +45,32 @@ def screen(
     return flagged.select(*rows.columns, first_match(reasons).alias("reason"))
 
 
+def screen_texts_and_codes(screened: DataFrame, table: Table, warehouse: Warehouse, scratch: Scratch) -> DataFrame:
+    """Also refuse those ``screened`` rows that have an overlong text, or a unique code that is taken."""
+    too_long = first_match({f"too_long:{column}": test for column, test in overlong_texts(table).items()})
+    stored = [warehouse.table(table)] if table.name in warehouse.snapshot else []
+    measured = screened.withColumn("reason", F.coalesce("reason", too_long))
+    return _without_taken_codes(measured, "reason", table, scratch, *stored)
+
+
+def screen_records(warehouse: Warehouse, table: Table, scratch: Scratch) -> DataFrame:
+    """Each distinct record of a table with its first ``flaw`` under all of the table's rules, or null.
+
+    Its foreign keys may be null, unless all of its columns are required.
+    """
+    keys = foreign_keys(table)
+    reasons = {
+        **{f"null_value:{column}": f"{column} IS NULL" for column in table.columns if table in FULLY_REQUIRED},
+        **{f"too_long:{column}": test for column, test in overlong_texts(table).items()},
+        **{f"failed_check:{column}": test for column, test in failed_checks(table).items()},
+        **{f"missing_parent:{key}": f"{key}_orphan" for key in keys},
+    }
+    flagged = flag_orphans(warehouse.with_few_copies(table), keys, warehouse, scratch, table.id_column)
+    screened = flagged.select(*table.columns, first_match(reasons).alias("flaw"))
+    once = screened.distinct() if warehouse.may_repeat(table) else screened
+    return _without_taken_codes(once, "flaw", table, scratch)
+
+
 def delivery_outcomes(
     deliveries: DataFrame, parsed: Mapping[Table, DataFrame], warehouse: Warehouse, scratch: Scratch
 ) -> DataFrame:
@@ -76,6 +103,21 @@ def delivery_outcomes(
     )
 
 
+def _without_taken_codes(
+    screened: DataFrame, verdict: str, table: Table, scratch: Scratch, *stored: DataFrame
+) -> DataFrame:
+    """A unique code belongs to the ``stored`` row that has it, or else to the sound row with the lowest key."""
+    if table not in UNIQUE_CODES:
+        return screened
+    code, key, screened = UNIQUE_CODES[table], table.key[-1], scratch.keep(screened)
+    claims = [rows.selectExpr(*code, f"struct(0 AS turn, {key}) AS claim") for rows in stored]
+    claims.append(screened.where(f"{verdict} IS NULL").selectExpr(*code, f"struct(1 AS turn, {key}) AS claim"))
+    contested = summarise(union_all(claims), code, owner=f"min(claim).{key}", claims="count(*)").where("claims > 1")
+    reason = f"coalesce({verdict}, if(owner != {key}, 'duplicate_code:{code[-1]}', NULL))"
+    owned = lookup(screened, contested, code, "left", row_id=key)
+    return owned.withColumn(verdict, F.expr(reason)).select(*screened.columns)
+
+
 def _taken_keys(rows: DataFrame, table: Table, warehouse: Warehouse) -> DataFrame:
     """The keys of well-formed ``rows`` that another of them has too, or that are stored already."""
     keys = rows.where("NOT malformed").select(*table.key)

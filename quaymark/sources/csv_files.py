@@ -6,19 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymark.model.tables import Table, schema_text
-from quaymark.operators.frames import constant_rows, no_rows, summarise, union_all
+from quaymark.operators.frames import constant_rows, named, no_rows, summarise, union_all
+from quaymark.operators.joins import lookup
 from quaymark.sources.files import Location
+from quaymark.sources.scratch import Scratch
+from quaymark.sources.spelling import spelling
 
 # The column that holds the text of a record which doesn't fit the schema. It is null for all others.
 RAW_RECORD = "raw_record"
 
-_READ_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": RAW_RECORD,
-}
+_READ_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_RECORD}
 
 # monotonically_increasing_id() counts a task's rows in its lower 33 bits.
 _IS_FIRST_OF_TASK = f"monotonically_increasing_id() & {(1 << 33) - 1} = 0"
@@ -59,43 +56,53 @@ def read_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The typed rows of the file ``<table>.csv`` or the files in ``<table>``, with ``RAW_RECORD``.
 
     Each file is bound by its own header, in which order, case and outer spaces don't matter. A measure that the header
-    omits is 0, and any other omitted column null. Without any file there are no rows.
+    omits is 0, and any other omitted column null. A value must have its type's ``spelling`` and fit its column.
+    Without any file there are no rows.
     """
     parts = [no_rows(spark, {**table.types, RAW_RECORD: "string"})]
     for path in (f"{folder}/{table.name}.csv", f"{folder}/{table.name}"):
         if not Location(spark, path).exists():
             continue
-        layouts = _files_by_header(spark, path)
-        for header, files in layouts.items():
+        headers = _file_headers(spark, path)
+        layouts = summarise(headers, ["header"], example="min(file)").collect()
+        if len(layouts) > 1:
+            headers = Scratch(spark).keep(headers)
+        for header, example in layouts:
             names = [name.strip().strip('"').lower() for name in (header or "").split(",")]
             if len(table.types.keys() & names) < len(names):
-                raise HeaderError(f"{files[0]} doesn't start with a header of distinct {table.name} columns")
-            rows = _read_layout(spark, path, table, names)
+                raise HeaderError(f"{example} doesn't start with a header of distinct {table.name} columns")
+            fields = _read_fields(spark, path, table, names)
             if len(layouts) > 1:
-                rows = rows.where(F.col("_metadata.file_path").isin(files))
-            parts.append(_completed(rows, table))
+                own_files = headers.where(F.col("header") == header).select("file")
+                fields = lookup(fields.withColumn("file", F.col("_metadata.file_path")), own_files, "file", "left_semi")
+            parts.append(_typed(fields, table, names))
     return union_all(parts)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str | None, list[str]]:
-    """The files under each header line. Records have a numeric key, so only lines without digits are compared."""
+def _file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` with its ``header``. Records have a numeric key, so only lines without digits are compared."""
     lines = spark.read.text(path).selectExpr(
         "_metadata.file_path AS file",
         "if(_metadata.file_block_start > 0 OR value RLIKE '[0-9]', NULL, value) AS line",
         "if(line IS NULL, NULL, monotonically_increasing_id()) AS place",
     )
-    headers = summarise(lines.distinct(), ["file"], header="min_by(line, place)")
-    # This fetches one name per file, a listing that Spark has already made to plan the scan.
-    return dict(summarise(headers, ["header"], files="collect_list(file)").collect())
+    return summarise(lines.distinct(), ["file"], header="min_by(line, place)")
 
 
-def _read_layout(spark: SparkSession, path: str, table: Table, names: list[str]) -> DataFrame:
+def _read_fields(spark: SparkSession, path: str, table: Table, names: list[str]) -> DataFrame:
     """Only text can hold a line break, so the files of tables without any can be split between tasks."""
-    types = {name: table.types.get(name, "string") for name in [*names, RAW_RECORD]}
-    return spark.read.schema(schema_text(types)).options(multiLine=bool(table.text_columns), **_READ_OPTIONS).csv(path)
-
-
-def _completed(rows: DataFrame, table: Table) -> DataFrame:
-    values = {**dict.fromkeys(table.measures, "0"), **{name: name for name in rows.columns}}
-    typed = (f"cast({values.get(name, 'NULL')} AS {data_type}) AS {name}" for name, data_type in table.types.items())
-    return rows.selectExpr(*typed, RAW_RECORD)
+    as_text = schema_text(dict.fromkeys([*names, RAW_RECORD], "string"))
+    return spark.read.schema(as_text).options(multiLine=bool(table.text_columns), **_READ_OPTIONS).csv(path)
+
+
+def _typed(fields: DataFrame, table: Table, names: list[str]) -> DataFrame:
+    checked = [name for name in names if name not in table.text_columns]
+    pattern = "".join(f"(?:{spelling(table.types[name], whole_seconds=False)})?," for name in checked)
+    in_a_row = F.concat(*(F.expr(f"coalesce({name}, '') || ','") for name in checked))
+    values = {**dict.fromkeys(table.measures, "0"), **{name: name for name in names}}
+    typed = (f"try_cast({values.get(name, 'NULL')} AS {kind}) AS typed_{name}" for name, kind in table.types.items())
+    all_fit = F.expr(" AND ".join(["true", *(f"({name} IS NULL OR typed_{name} IS NOT NULL)" for name in checked)]))
+    is_sound = in_a_row.rlike(rf"\A{pattern}\z") & all_fit
+    raw_record = F.coalesce(RAW_RECORD, F.when(~is_sound, F.to_csv(F.struct(*names), {"escape": '"'})))
+    columns = named({**{name: f"typed_{name}" for name in table.columns}, RAW_RECORD: raw_record})
+    return fields.selectExpr("*", *typed).select(columns)

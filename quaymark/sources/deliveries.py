@@ -11,16 +11,7 @@ from quaymark.operators.frames import summarise
 from quaymark.operators.joins import lookup
 from quaymark.operators.ordered import Histories
 from quaymark.sources.scratch import Scratch
-
-# How values of each type must be written. Spark's own casts would also take spaces, exponents and partial dates.
-_INTEGER = "-?[0-9]+"
-_SPELLINGS = {
-    "smallint": _INTEGER,
-    "int": _INTEGER,
-    "bigint": _INTEGER,
-    "decimal": r"-?[0-9]+(\.[0-9]+)?",
-    "timestamp_ntz": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
-}
+from quaymark.sources.spelling import spelling
 
 _HEADER_NAMES = "transform(split(lower(line_text), ','), name -> trim(name))"
 
@@ -103,8 +94,8 @@ def describe_files(lines: DataFrame) -> DataFrame:
 
 def _record_pattern(table: Table) -> str:
     """A whole line in the table's column order, in which any field may be quoted or empty."""
-    spellings = (_SPELLINGS[data_type.partition("(")[0]] for data_type in table.types.values())
-    return r"\A" + ",".join(f'({spelling}|"({spelling})?")?' for spelling in spellings) + r"\z"
+    fields = (f'({value}|"({value})?")?' for value in map(spelling, table.types.values()))
+    return r"\A" + ",".join(fields) + r"\z"
 
 
 def _column_names(table: Table) -> str:

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from quaymark.jobs.export import export_csv, exported_folder
+from quaymark.jobs.export import export_csv
 from quaymark.jobs.load import LoadOptions, RejectedRowsError, extend_warehouse, full_refresh, rejected_table
 from quaymark.jobs.scorecard import STAGED_CALLS, STAGED_MOVEMENTS, load_to_scorecard
 from quaymark.model.period import Period
@@ -55,26 +55,23 @@ def csv_folder(folder: Path, rows: dict) -> str:
     return str(folder)
 
 
-def exported_files(spark, target: str, table) -> list[Path]:
-    return list(Path(exported_folder(spark, target).removeprefix("file:"), table.name).glob("part-*"))
-
-
 def test_an_export_reads_back_exactly(spark_at_scale, awkward_dir, tmp_path):
     tables = (VESSELS, CALLS, MOVEMENTS)
     export_csv(Warehouse.open(spark_at_scale, awkward_dir), str(tmp_path), tables)
     for table in tables:
-        back = read_csv(spark_at_scale, exported_folder(spark_at_scale, str(tmp_path)), table).drop(RAW_RECORD)
+        back = read_csv(spark_at_scale, str(tmp_path), table).drop(RAW_RECORD)
         assert_same_rows(back.fillna(""), TableStore(spark_at_scale, awkward_dir).read(table.name).distinct())
 
 
 def test_an_export_is_standard_csv_and_replaces_the_one_before(spark, folder_of, tmp_path):
-    export_csv(Warehouse.open(spark, folder_of({})), str(tmp_path), [VESSELS])
+    export_csv(Warehouse.open(spark, folder_of({})), str(tmp_path), [VESSELS, PORTS])
     fleet = [vessel(key, vessel_name=name) for key, name in enumerate(NAMES)]
     export_csv(Warehouse.open(spark, folder_of({VESSELS: fleet})), str(tmp_path), [VESSELS, CALLS])
-    (file,) = exported_files(spark, str(tmp_path), VESSELS)
+    assert {path.name for path in tmp_path.glob("[!_]*")} == {VESSELS.name, CALLS.name}
+    (file,) = (tmp_path / VESSELS.name).glob("part-*")
     with file.open(newline="", encoding="utf-8") as text:
         assert [row["vessel_name"] for row in csv.DictReader(text)] == NAMES
-    (header_only,) = exported_files(spark, str(tmp_path), CALLS)
+    (header_only,) = (tmp_path / CALLS.name).glob("part-*")
     assert header_only.read_text() == ",".join(CALLS.columns) + "\n"
 
 
@@ -94,6 +91,25 @@ def test_a_bad_header_stops_the_read(spark, tmp_path, text):
         read_csv(spark, str(tmp_path), PORTS)
 
 
+def test_a_value_must_be_spelt_plainly_and_fit_its_column(spark, tmp_path):
+    weights = ['"12,5"', " 12", "1e2", "+1", "99999999999", "12.5", '"12.505"']
+    rows = {CALLS: [call(1)], MOVEMENTS: [movement(n, weight_tonnes=weight) for n, weight in enumerate(weights)]}
+    folder = csv_folder(tmp_path / "csv", rows)
+    records = read_csv(spark, folder, MOVEMENTS)
+    assert tuples(records.where(f"{RAW_RECORD} IS NULL"), "weight_tonnes") == [(Decimal("12.5"),), (Decimal("12.51"),)]
+    assert '"12,5"' in by_key(records, "cargo_movement_id", RAW_RECORD)[0]
+    with pytest.raises(RejectedRowsError, match="malformed"):
+        full_refresh(spark, folder, str(tmp_path / "warehouse"), LoadOptions(strict=True))
+
+
+def test_a_thorough_load_also_checks_text_limits_and_unique_codes(spark, tmp_path):
+    fleet = [vessel(1, vessel_name="x" * 101), vessel(2, imo_number=1), vessel(3, imo_number=1)]
+    target, options = str(tmp_path / "warehouse"), LoadOptions(thorough=True)
+    full_refresh(spark, csv_folder(tmp_path / "csv", {VESSELS: fleet}), target, options)
+    rejected = TableStore(spark, target).read(rejected_table(VESSELS))
+    assert by_key(rejected, "vessel_key", "reason") == {1: "too_long:vessel_name", 3: "duplicate_code:imo_number"}
+
+
 def test_bad_rows_are_set_aside_with_their_reason(spark_at_scale, tmp_path):
     target = str(tmp_path / "warehouse")
     counts = full_refresh(spark_at_scale, csv_folder(tmp_path / "csv", FLAWED), target)
