@@ -110,8 +110,7 @@ def seasonality(warehouse: Warehouse) -> DataFrame:
 def carrier_shares(warehouse: Warehouse, year: int | None = None) -> DataFrame:
     """The carriers' shares of each port in one year, by default the last of the period."""
     return (
-        catalog.MARKET_SHARE.of(warehouse)
-        .where(F.col("year") == (year or warehouse.period.last_year))
+        catalog.MARKET_SHARE.of(warehouse, [year or warehouse.period.last_year])
         .drop("year", "carrier_weight_tonnes")
         .orderBy("port_name", F.desc_nulls_first("teu_share_pct"))
     )

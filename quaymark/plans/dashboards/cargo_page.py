@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quaymark.functions.conditions import first_match
 from quaymark.operators.frames import named
-from quaymark.plans.dashboards.slicers import Choice, sliced
+from quaymark.plans.dashboards.slicers import Choice, chosen_years, sliced
 from quaymark.plans.marts import catalog
 from quaymark.plans.marts.routes import FLOW_TOTALS, cargo_flows
 from quaymark.sources.warehouse import Warehouse
@@ -29,7 +29,8 @@ def cargo_visuals(warehouse: Warehouse, **slicers: Choice) -> DataFrame:
             for name, axes in _VISUALS.items()
         }
     )
-    groups = sliced(cargo_flows(warehouse), **slicers).groupingSets(list(_VISUALS.values()), *_AXES)
+    flows = cargo_flows(warehouse.during(chosen_years(slicers)))
+    groups = sliced(flows, **slicers).groupingSets(list(_VISUALS.values()), *_AXES)
     return groups.agg(visual.alias("visual"), *named(FLOW_TOTALS)).select("visual", *_AXES, *FLOW_TOTALS)
 
 
@@ -38,7 +39,7 @@ def top_routes(warehouse: Warehouse, top: int = 10, **slicers: Choice) -> DataFr
     choices = [["port_name", "year"], ["port_name"], ["year"], []]
     largest_first = Window.partitionBy("port_name", "year").orderBy(F.desc("total_teu"), "route_name")
     return (
-        sliced(catalog.CARGO_BY_ROUTE.of(warehouse), **slicers)
+        sliced(catalog.CARGO_BY_ROUTE.of(warehouse, chosen_years(slicers)), **slicers)
         .groupingSets([[*choice, "route_name"] for choice in choices], "port_name", "year", "route_name")
         .agg(F.expr("coalesce(sum(total_teu), 0) AS total_teu"))
         .select("port_name", "year", F.row_number().over(largest_first).alias("route_rank"), "route_name", "total_teu")

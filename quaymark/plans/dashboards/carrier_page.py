@@ -1,22 +1,29 @@
-"""The carrier intelligence page."""
+"""The carrier intelligence page. Choosing ports narrows the market, while choosing alliances only hides carriers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaymark.functions.conditions import as_list
+from quaymark.functions.dates import is_calendar_day
 from quaymark.functions.exact import as_decimal, percent
+from quaymark.model.constraints import foreign_keys
+from quaymark.model.period import Period
+from quaymark.model.tables import CALLS
 from quaymark.operators.frames import summarise
-from quaymark.plans.dashboards.slicers import Choice, sliced
+from quaymark.plans.dashboards.slicers import Choice, chosen_years, sliced
 from quaymark.plans.marts import catalog
 from quaymark.plans.marts.vessels import described_calls
+from quaymark.plans.quality.keys import flag_orphans
 from quaymark.plans.staging.calendar import for_each_year
+from quaymark.sources.scratch import Scratch
 from quaymark.sources.warehouse import Warehouse
 
 
-def latest_year_shares(warehouse: Warehouse, **slicers: Choice) -> DataFrame:
-    """The shares of carriers and of their alliances in all ports' TEU, in the last year that has cargo."""
-    shares = sliced(catalog.MARKET_SHARE.of(warehouse), **slicers)
+def latest_year_shares(warehouse: Warehouse, alliance: Choice = None, **slicers: Choice) -> DataFrame:
+    """The shares of carriers and of their alliances in all ports' TEU, in the last chosen year that has cargo."""
+    shares = sliced(catalog.MARKET_SHARE.of(warehouse, chosen_years(slicers)), **slicers)
     carriers = summarise(shares, ["year", "carrier_name", "alliance"], carrier_teu="coalesce(sum(carrier_teu), 0)")
     yearly = carriers.selectExpr(
         "*",
@@ -30,13 +37,13 @@ def latest_year_shares(warehouse: Warehouse, **slicers: Choice) -> DataFrame:
     )
     # A year is one row per carrier. Picking the last from these spares a second pass over the facts to find it.
     latest = summarise(yearly, ["year"], carriers="collect_list(struct(*))").orderBy(F.desc("year")).limit(1)
-    return latest.select(F.inline("carriers"))
+    return sliced(latest.select(F.inline("carriers")), alliance=alliance)
 
 
 def carrier_benchmark(warehouse: Warehouse, **slicers: Choice) -> DataFrame:
     """Each carrier's unrounded mean turnaround and delay rate, most often delayed first."""
     return summarise(
-        sliced(catalog.DWELL_ANALYSIS.of(warehouse), **slicers),
+        sliced(catalog.DWELL_ANALYSIS.of(warehouse, chosen_years(slicers)), **slicers),
         ["carrier_name"],
         total_calls="count(*)",
         avg_turnaround_hours="double(sum(turnaround_hours)) / nullif(count(turnaround_hours), 0)",
@@ -44,8 +51,13 @@ def carrier_benchmark(warehouse: Warehouse, **slicers: Choice) -> DataFrame:
     ).orderBy(F.desc("delay_rate"))
 
 
-def top_carrier_share_change(warehouse: Warehouse, top: int = 5, **slicers: Choice) -> DataFrame:
-    """The largest carriers' TEU share in every year, and its change on the year before in points."""
+def top_carrier_share_change(
+    warehouse: Warehouse, top: int = 5, year: Choice = None, alliance: Choice = None, **slicers: Choice
+) -> DataFrame:
+    """The largest carriers' TEU share in each chosen year, and its change on the year before in points.
+
+    Carriers are ranked by their TEU over the whole period, whichever years are shown.
+    """
     period = warehouse.period
     shares = sliced(catalog.MARKET_SHARE.of(warehouse), **slicers).withColumnRenamed("year", "cargo_year")
     carrier_years = summarise(
@@ -53,10 +65,12 @@ def top_carrier_share_change(warehouse: Warehouse, top: int = 5, **slicers: Choi
         ["carrier_name", "year"],
         carrier_teu="coalesce(sum(carrier_teu) FILTER (WHERE cargo_year = year), 0)",
         overall_teu="coalesce(sum(carrier_teu), 0)",
+        is_shown=F.bool_or(F.lit(True) if alliance is None else F.col("alliance").isin(as_list(alliance))),
     )
     share = as_decimal("teu_share_pct")
-    return (
+    changes = (
         carrier_years.selectExpr("*", "sum(carrier_teu) OVER (PARTITION BY year) AS year_teu")
+        .where("is_shown")
         .orderBy(F.desc("overall_teu"), "carrier_name")
         .limit(top * len(period.years))
         .select("carrier_name", "year", "carrier_teu", percent("carrier_teu", "year_teu", 2).alias("teu_share_pct"))
@@ -64,12 +78,13 @@ def top_carrier_share_change(warehouse: Warehouse, top: int = 5, **slicers: Choi
             "*", f"double({share} - lag({share}) OVER (PARTITION BY carrier_name ORDER BY year)) AS share_change_points"
         )
     )
+    return sliced(changes, year=year)
 
 
 def size_classes_by_carrier(warehouse: Warehouse, **slicers: Choice) -> DataFrame:
     """Each carrier's calls and TEU by the size class of its ships."""
     return summarise(
-        sliced(catalog.VESSEL_PERFORMANCE.of(warehouse), **slicers),
+        sliced(catalog.VESSEL_PERFORMANCE.of(warehouse, chosen_years(slicers)), **slicers),
         ["carrier_name", "ship_size_class"],
         total_calls="sum(total_calls)",
         total_teu="sum(total_teu)",
@@ -77,14 +92,13 @@ def size_classes_by_carrier(warehouse: Warehouse, **slicers: Choice) -> DataFram
 
 
 def slowest_calls(warehouse: Warehouse, top: int = 100, **slicers: Choice) -> DataFrame:
-    """The longest stays of the twelve months that end with the latest call's day."""
-    calls = described_calls(warehouse)
-    latest_day = F.to_date(F.max("date_key").cast("string"), "yyyyMMdd")
-    year_before = calls.select(F.date_format(F.add_months(latest_day, -12), "yyyyMMdd").cast("int")).scalar()
+    """The longest stays of the chosen years, or else of the twelve months that end with the latest call's day."""
+    years = chosen_years(slicers)
+    first_day = _year_before(_latest_day(warehouse)) if years is None else 0
+    calls = described_calls(warehouse.during(years), where=f"date_key >= {first_day} AND turnaround_hours IS NOT NULL")
     slowest_first = [F.desc("turnaround_hours"), F.asc("port_call_id")]
     return (
         sliced(calls, **slicers)
-        .where((F.col("date_key") >= year_before) & F.col("turnaround_hours").isNotNull())
         .orderBy(*slowest_first)
         .limit(top)
         .select(
@@ -99,3 +113,21 @@ def slowest_calls(warehouse: Warehouse, top: int = 100, **slicers: Choice) -> Da
             "turnaround_hours",
         )
     )
+
+
+def _latest_day(warehouse: Warehouse) -> int:
+    """The last ``date_key`` of a call whose keys are all known, or 0. Only keys are read, from the last year back."""
+    keys = [key for key in foreign_keys(CALLS) if key != "date_key"]
+    is_described = " AND ".join(f"{key} IS NOT NULL AND NOT {key}_orphan" for key in keys)
+    with Scratch(warehouse.spark) as scratch:
+        for year in reversed(warehouse.period.years):
+            calls = warehouse.table(CALLS).where(is_calendar_day(Period(year, year)))
+            described = flag_orphans(calls, keys, warehouse, scratch, CALLS.id_column).where(is_described)
+            if latest := described.selectExpr("max(date_key)").first()[0]:
+                return latest
+    return 0
+
+
+def _year_before(date_key: int) -> int:
+    is_leap_day = date_key % 10_000 == 229
+    return date_key - 10_000 - is_leap_day

@@ -5,26 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaymark.functions.dates import is_booked_in
 from quaymark.functions.exact import percent, ratio
-from quaymark.model.tables import PORTS
+from quaymark.model.tables import CALLS, PORTS
 from quaymark.operators.frames import named, summarise, union_all
 from quaymark.operators.joins import with_dimensions
-from quaymark.plans.dashboards.slicers import Choice, sliced
+from quaymark.plans.dashboards.slicers import Choice, chosen_years, sliced
 from quaymark.plans.marts import catalog
 from quaymark.plans.marts.figures import DELAYED_CALLS
 from quaymark.sources.warehouse import Warehouse
 
+_MONTH_NUMBER = "year * 12 + month - 1"
 
-def kpi_cards(warehouse: Warehouse) -> DataFrame:
-    """The headline figures for every choice of port, year and quarter, where null stands for all.
+
+def kpi_cards(warehouse: Warehouse, **slicers: Choice) -> DataFrame:
+    """The headline figures for every choice of port, year and quarter, where null stands for all that are shown.
 
     Rates and means are rebuilt from additive parts for each choice, so that every call weighs the same. The cube runs
     on the quarterly parts rather than on the facts, which it would multiply by eight.
     """
     keys = ["port_key", "year", "quarter"]
-    period = warehouse.period
+    warehouse = warehouse.during(chosen_years(slicers))
     calls = summarise(
-        warehouse.calls(where=f"year BETWEEN {period.first_year} AND {period.last_year} AND month BETWEEN 1 AND 12"),
+        warehouse.calls(where=is_booked_in(warehouse.period)),
         keys,
         calls="count(*)",
         delayed=DELAYED_CALLS,
@@ -38,29 +41,34 @@ def kpi_cards(warehouse: Warehouse) -> DataFrame:
         "delay_rate_pct": percent("sum(delayed)", "sum(calls)", 1),
         "avg_turnaround_hours": ratio("sum(hours)", "sum(timed)", 2),
     }
-    parts = with_dimensions(union_all([calls, cargo]), warehouse.table(PORTS).select("port_key"))
-    return parts.cube(*keys).agg(*named(figures))
+    parts = with_dimensions(union_all([calls, cargo]), warehouse.table(PORTS).select("port_key", "port_name"))
+    return sliced(parts, **slicers).cube(*keys).agg(*named(figures))
 
 
 def annual_teu_and_capacity(warehouse: Warehouse, **slicers: Choice) -> DataFrame:
-    """One row per port with a column per year for TEU and for capacity use; null in a year without calls."""
-    years = warehouse.period.years
+    """One row per port with a column per chosen year for TEU and for capacity use; null in a year without calls."""
+    years = chosen_years({"year": slicers.pop("year", None)}) or warehouse.period.years
     columns = {
         f"{name}_{year}": f"max({figure}) FILTER (WHERE year = {year})"
         for name, figure in (("teu", "total_teu"), ("utilisation_pct", "capacity_utilisation_pct"))
         for year in years
     }
-    side_by_side = summarise(catalog.ANNUAL_COMPARISON.of(warehouse), ["port_key"], **columns)
+    side_by_side = summarise(catalog.ANNUAL_COMPARISON.of(warehouse, years), ["port_key"], **columns)
     ports = sliced(warehouse.table(PORTS).select("port_key", "port_name"), **slicers)
     return ports.join(side_by_side, "port_key", "left")
 
 
 def monthly_trend(warehouse: Warehouse, months: int = 12, **slicers: Choice) -> DataFrame:
-    """Calls, turnaround and TEU per port for the ``months`` that end with the last one in which any port had a call."""
-    monthly = catalog.MONTHLY_THROUGHPUT.of(warehouse).withColumn("month_number", F.expr("year * 12 + month"))
-    latest = monthly.where("total_port_calls > 0").select(F.max("month_number")).scalar()
-    recent = monthly.where((latest - F.col("month_number")).between(0, months - 1))
-    return sliced(recent, **slicers).selectExpr(
+    """Calls, turnaround and TEU per port and month.
+
+    It shows the chosen years, or else the ``months`` that end with the last one in which any port had a call.
+    """
+    years, shown = chosen_years(slicers), "true"
+    if years is None:
+        last = _latest_month(warehouse)
+        first = max(last - months + 1, warehouse.period.first_year * 12)
+        years, shown = range(first // 12, last // 12 + 1), f"{_MONTH_NUMBER} BETWEEN {first} AND {last}"
+    return sliced(catalog.MONTHLY_THROUGHPUT.of(warehouse, years).where(shown), **slicers).selectExpr(
         "port_key", "port_name", "year", "month", "total_port_calls AS total_calls", "avg_turnaround_hours", "total_teu"
     )
 
@@ -68,5 +76,15 @@ def monthly_trend(warehouse: Warehouse, months: int = 12, **slicers: Choice) ->
 def delay_heatmap(warehouse: Warehouse, **slicers: Choice) -> DataFrame:
     """Delay rates with a row per port and year and a column per month; null in a month without calls."""
     columns = {f"month_{month:02d}": f"max(delay_rate_pct) FILTER (WHERE month = {month})" for month in range(1, 13)}
-    monthly = sliced(catalog.MONTHLY_THROUGHPUT.of(warehouse), **slicers)
+    monthly = sliced(catalog.MONTHLY_THROUGHPUT.of(warehouse, chosen_years(slicers)), **slicers)
     return summarise(monthly, ["port_key", "port_name", "year"], **columns)
+
+
+def _latest_month(warehouse: Warehouse) -> int:
+    """The number of the last month with a call at a known port, or 0. Copies can't change it, so none are dropped."""
+    if catalog.MONTHLY_THROUGHPUT.is_current(warehouse):
+        active = catalog.MONTHLY_THROUGHPUT.of(warehouse).where("total_port_calls > 0")
+    else:
+        booked = warehouse.table(CALLS).where(is_booked_in(warehouse.period))
+        active = with_dimensions(booked, warehouse.table(PORTS).select("port_key"))
+    return active.selectExpr(f"coalesce(max({_MONTH_NUMBER}), 0)").first()[0]

@@ -9,9 +9,9 @@ from quaymark.plans.dashboards.slicers import Choice
 from quaymark.sources.warehouse import Warehouse
 
 
-def dash_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def dash_kpi_cards(spark: SparkSession, data_dir: str, **slicers: Choice) -> DataFrame:
     """TEU, calls, delay rate and turnaround for every choice of port, year and quarter."""
-    return port_page.kpi_cards(Warehouse.open(spark, data_dir))
+    return port_page.kpi_cards(Warehouse.open(spark, data_dir), **slicers)
 
 
 def dash_annual_teu_and_capacity(spark: SparkSession, data_dir: str, **slicers: Choice) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,3 +23,8 @@ def sliced(rows: DataFrame, **slicers: Choice) -> DataFrame:
         if choice is not None:
             rows = rows.where(F.col(name).isin(as_list(choice)))
     return rows
+
+
+def chosen_years(slicers: Mapping[str, Choice]) -> list[int] | None:
+    """The years that the slicers ask for, if any. Plans take these first, so that they read no other year's facts."""
+    return None if slicers.get("year") is None else sorted({int(year) for year in as_list(slicers["year"])})

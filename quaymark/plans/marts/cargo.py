@@ -7,8 +7,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaymark.functions.conditions import literal
 from quaymark.functions.dates import date_key_periods, is_calendar_day
-from quaymark.model.tables import MOVEMENTS
+from quaymark.model.tables import CALLS, MOVEMENTS
 from quaymark.operators.frames import named
 from quaymark.plans.marts.figures import CARGO_FIGURES, cargo_figures
 from quaymark.sources.scratch import Scratch
@@ -30,7 +31,7 @@ def cargo_per(warehouse: Warehouse, grain: Grain) -> DataFrame:
     """The ``CARGO_FIGURES`` of the distinct movements per value of ``grain``."""
     if grain in warehouse.cargo_totals:
         return warehouse.cargo_totals[grain]
-    return cargo_figures(warehouse.dated_movements() if "year" in grain else warehouse.distinct(MOVEMENTS), grain)
+    return cargo_figures(warehouse.dated_movements() if "year" in grain else _of_dated_calls(warehouse), grain)
 
 
 def cargo_per_each(warehouse: Warehouse, grains: Collection[Grain], scratch: Scratch) -> dict[Grain, DataFrame]:
@@ -47,3 +48,12 @@ def cargo_per_each(warehouse: Warehouse, grains: Collection[Grain], scratch: Scr
         return own.where("year IS NOT NULL") if "year" in grain else own
 
     return {grain: part(grain) for grain in grains}
+
+
+def _of_dated_calls(warehouse: Warehouse) -> DataFrame:
+    """At least the movements of the chosen years' calls, whatever their own dates. Ids rise roughly with time."""
+    if not warehouse.chosen_years:
+        return warehouse.distinct(MOVEMENTS)
+    calls = warehouse.table(CALLS).where(is_calendar_day(warehouse.period))
+    lowest, highest = map(literal, calls.selectExpr("min(port_call_id)", "max(port_call_id)").first())
+    return warehouse.distinct(MOVEMENTS, where=f"port_call_id >= {lowest} AND port_call_id <= {highest}")

@@ -34,8 +34,8 @@ def staged_monthly_throughput(warehouse: Warehouse) -> DataFrame:
         "avg_crane_moves_per_hour": mean(as_decimal("crane_moves_per_hour"), 1),
         **{name: f"count_if(turnaround_band_id = {band})" for band, name in enumerate(_BAND_COUNTS, start=1)},
     }
-    calls = call_figures(staged_calls(warehouse), PORT_MONTH, **further)
-    cargo = cargo_figures(staged_movements(warehouse).withColumns(date_key_periods()), PORT_MONTH)
+    calls = call_figures(staged_calls(warehouse, day_columns=()), PORT_MONTH, **further)
+    cargo = cargo_figures(staged_movements(warehouse, day_columns=()).withColumns(date_key_periods()), PORT_MONTH)
     return _port_months(warehouse, calls, list(further), cargo)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.functions.bands import turnaround_band
+from quaymark.functions.dates import is_calendar_day
 from quaymark.functions.exact import percent, ratio, row_ratio
 from quaymark.model.tables import CALLS, PORTS, TERMINALS, VESSELS
 from quaymark.operators.frames import summarise
@@ -19,11 +20,12 @@ _VESSEL_COLUMNS = ("vessel_name", "vessel_type", "teu_capacity", "deadweight_ton
 _DAY_COLUMNS = ("year", "quarter", "month", "month_name", "season_name", "is_public_holiday")
 
 
-def described_calls(warehouse: Warehouse) -> DataFrame:
+def described_calls(warehouse: Warehouse, where: str = "true") -> DataFrame:
     """The calls whose keys are all known, with the names behind the keys and the periods of their ``date_key``."""
     vessels = warehouse.table(VESSELS).select("vessel_key", *_VESSEL_COLUMNS)
+    wanted = f"{is_calendar_day(warehouse.period)} AND ({where})"
     return with_dimensions(
-        warehouse.distinct_joined(CALLS, to=vessels).drop("year", "month"),
+        warehouse.distinct_joined(CALLS, to=vessels, where=wanted).drop("year", "month"),
         date_dimension(warehouse).select("date_key", *_DAY_COLUMNS),
         warehouse.table(PORTS).select("port_key", "port_name"),
         warehouse.table(TERMINALS).select("terminal_key", "terminal_name", "terminal_type"),

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from quaymark.functions import bands
+from quaymark.functions.dates import is_calendar_day
 from quaymark.functions.exact import if_positive, row_ratio
 from quaymark.model.tables import CALLS, MOVEMENTS, PORTS
 from quaymark.operators.frames import zero_nulls
@@ -15,33 +18,36 @@ from quaymark.sources.warehouse import Warehouse
 _DAY_COLUMNS = ("is_weekend", "is_public_holiday", "season_name")
 
 
-def staged_calls(warehouse: Warehouse) -> DataFrame:
+def staged_calls(warehouse: Warehouse, day_columns: Sequence[str] = _DAY_COLUMNS) -> DataFrame:
     """Port calls with null measures as 0, performance bands, calendar flags and the port's region."""
-    return _with_day_and_region(warehouse, zero_nulls(warehouse.distinct(CALLS), *CALLS.measures)).select(
+    calls = warehouse.distinct(CALLS, where=is_calendar_day(warehouse.period))
+    return _with_day_and_region(warehouse, zero_nulls(calls, *CALLS.measures), day_columns).select(
         *CALLS.columns,
         bands.turnaround_band_id().alias("turnaround_band_id"),
         bands.turnaround_band().alias("turnaround_band"),
         row_ratio("crane_moves_total", if_positive("at_berth_hours"), 2).alias("crane_moves_per_hour"),
         bands.waiting_band().alias("waiting_band"),
-        *_DAY_COLUMNS,
+        *day_columns,
         "port_region",
     )
 
 
-def staged_movements(warehouse: Warehouse) -> DataFrame:
+def staged_movements(warehouse: Warehouse, day_columns: Sequence[str] = _DAY_COLUMNS) -> DataFrame:
     """Cargo movements of known calls with null measures as 0, value tier, cargo family and the call's band."""
-    movements = warehouse.distinct_joined(MOVEMENTS, to=warehouse.distinct(CALLS, "turnaround_hours"))
-    return _with_day_and_region(warehouse, zero_nulls(movements, *MOVEMENTS.measures, "turnaround_hours")).select(
+    calls = warehouse.distinct(CALLS, "turnaround_hours")
+    movements = warehouse.distinct_joined(MOVEMENTS, to=calls, where=is_calendar_day(warehouse.period))
+    measured = zero_nulls(movements, *MOVEMENTS.measures, "turnaround_hours")
+    return _with_day_and_region(warehouse, measured, day_columns).select(
         *MOVEMENTS.columns,
         row_ratio("weight_tonnes", if_positive("teu_count"), 2).alias("tonnes_per_teu"),
         bands.cargo_value_tier().alias("cargo_value_tier"),
         bands.cargo_family().alias("cargo_family"),
-        *_DAY_COLUMNS,
+        *day_columns,
         bands.turnaround_band().alias("turnaround_band"),
         "port_region",
     )
 
 
-def _with_day_and_region(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    days = date_dimension(warehouse).select("date_key", *_DAY_COLUMNS)
-    return with_dimensions(facts, days, warehouse.table(PORTS).selectExpr("port_key", "region AS port_region"))
+def _with_day_and_region(warehouse: Warehouse, facts: DataFrame, day_columns: Sequence[str]) -> DataFrame:
+    days = [date_dimension(warehouse).select("date_key", *day_columns)] if day_columns else []
+    return with_dimensions(facts, *days, warehouse.table(PORTS).selectExpr("port_key", "region AS port_region"))

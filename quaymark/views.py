@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from quaymark.model.tables import DIMENSIONS, FACTS, LOOKUP, LOOKUP_ATTRIBUTES
@@ -12,19 +15,24 @@ from quaymark.sources.dimension_files import details_table
 from quaymark.sources.warehouse import Warehouse
 
 
-def register_views(warehouse: Warehouse) -> list[str]:
-    """Make a temporary view of every stored table, dimension, staging table and mart, and return their names."""
+def register_views(warehouse: Warehouse, statement: str | None = None) -> list[str]:
+    """Make temporary views of the stored tables, dimensions, staging tables and marts, and return their names.
+
+    Planning a view may probe its tables. So if there is just one ``statement`` to run, only those it names are made.
+    """
     snapshot = warehouse.snapshot
-    views = {name: snapshot.read(name) for name in snapshot.tables}
+    plans = {name: partial(snapshot.read, name) for name in snapshot.tables}
     if LOOKUP.name in snapshot:
-        views["dim_date"] = date_dimension(warehouse)
-        views.update({f"dim_{dimension}": _dimension(warehouse, dimension) for dimension in LOOKUP_ATTRIBUTES})
+        plans["dim_date"] = partial(date_dimension, warehouse)
+        plans |= {f"dim_{dimension}": partial(_dimension, warehouse, dimension) for dimension in LOOKUP_ATTRIBUTES}
     if all(table.name in snapshot for table in (*DIMENSIONS, *FACTS)):
-        views.update(stg_port_calls=staged_calls(warehouse), stg_cargo_movements=staged_movements(warehouse))
-        views.update({mart.name: mart.of(warehouse) for mart in ALL_MARTS})
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return sorted(views)
+        plans["stg_port_calls"] = partial(staged_calls, warehouse)
+        plans["stg_cargo_movements"] = partial(staged_movements, warehouse)
+        plans |= {mart.name: partial(mart.of, warehouse) for mart in ALL_MARTS}
+    names = sorted(plans if statement is None else plans.keys() & re.findall(r"\w+", statement.lower()))
+    for name in names:
+        plans[name]().createOrReplaceTempView(name)
+    return names
 
 
 def _dimension(warehouse: Warehouse, dimension: str) -> DataFrame:

@@ -42,6 +42,23 @@ def test_a_question_reads_only_the_columns_and_days_that_it_needs(spark, sample_
     assert "GreaterThanOrEqual(date_key,20220101)" in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["carrier_share_for_year", "dash_cargo_page", "dash_carrier_benchmark", "dash_monthly_trend", "dash_slowest_calls"],
+)
+def test_a_chosen_year_reaches_the_scan_of_each_fact_table(spark, sample_dir, name):
+    plan = plan_of(QUERIES[name](spark, sample_dir, year=2024))
+    scans = re.findall(r"(fact_\w+)\.parquet\]\n(.*)", plan)
+    assert 0 < len(scans) == len(dict(scans))
+    for _, filters in scans:
+        assert re.search(r"GreaterThanOrEqual\((date_key,20240101|port_call_id)|EqualTo\(year,2024", filters)
+
+
+def test_a_sliced_window_scans_the_log_once_besides_its_stored_hot_rows(spark_at_scale, awkward_dir):
+    plan = plan_of(QUERIES["container_visits"](spark_at_scale, awkward_dir))
+    assert "_slice" in plan and plan.count("ops_container_event.parquet") == 1
+
+
 @pytest.mark.parametrize("name", ["terminal_efficiency_ranking", "dash_delay_heatmap"])
 def test_a_question_about_calls_does_not_read_the_cargo(spark, sample_dir, name):
     assert "cargo_movement_id" not in plan_of(QUERIES[name](spark, sample_dir))
