@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from quaymark.model.tables import REQUESTS
 from quaymark.operators.frames import constant_rows, summarise, union_all
 from quaymark.plans.quality import columns, consistency, keys
-from quaymark.sources.store import TableStore, Transaction
+from quaymark.sources.store import TableStore
 from quaymark.sources.warehouse import Warehouse
 
 ORPHAN_ROWS, ORPHAN_SUMMARY = "orphan_rows", "orphan_summary"
@@ -26,7 +28,7 @@ AUDITS = {
     "cargo_call_mismatches": (consistency.cargo_call_mismatches, "1"),
     "contradicted_call_columns": (consistency.contradicted_call_columns, "1"),
     "dimension_mismatches": (consistency.dimension_mismatches, "1"),
-    "vessel_overlaps": (consistency.vessel_overlaps, "1"),
+    "vessel_overlaps": (consistency.vessel_overlaps, "NOT is_pooled"),
     "master_log_drift": (consistency.master_log_drift, "1"),
     "position_chain_breaks": (consistency.position_chain_breaks, "1"),
 }
@@ -35,7 +37,7 @@ AUDITS = {
 def audit_foreign_keys(warehouse: Warehouse, store: TableStore) -> DataFrame:
     """Write the orphan rows and return their summary per foreign key."""
     with store.transaction() as changes:
-        _write_findings(changes, warehouse, ORPHAN_ROWS)
+        changes.replace_all({ORPHAN_ROWS: keys.orphan_rows(warehouse)})
         changes.replace_all({ORPHAN_SUMMARY: keys.orphan_summary(warehouse, changes.after.read(ORPHAN_ROWS))})
     return changes.after.read(ORPHAN_SUMMARY)
 
@@ -43,28 +45,26 @@ def audit_foreign_keys(warehouse: Warehouse, store: TableStore) -> DataFrame:
 def audit_checks(warehouse: Warehouse, store: TableStore) -> DataFrame:
     """Write the rows that break a check and their count per check, and return the rows."""
     with store.transaction() as changes:
-        _write_findings(changes, warehouse, CHECK_VIOLATIONS)
+        changes.replace_all({CHECK_VIOLATIONS: columns.check_violations(warehouse)})
         changes.replace_all({CHECK_SUMMARY: columns.violations_per_check(changes.after.read(CHECK_VIOLATIONS))})
     return changes.after.read(CHECK_VIOLATIONS)
 
 
-def audit_everything(warehouse: Warehouse, store: TableStore) -> DataFrame:
+def audit_everything(warehouse: Warehouse, store: TableStore, pooled_vessels: int | Collection[int] = ()) -> DataFrame:
     """Write the findings of all audits from one state of the tables, and return the number of findings per audit.
 
-    Requests are only audited if the warehouse holds a table of waiting ones.
+    Requests are only audited if the warehouse holds a table of waiting ones. Overlaps of ``pooled_vessels``, which each
+    stand for many ships, are written but not counted.
     """
     audits = dict(AUDITS)
     if REQUESTS.name not in warehouse.snapshot:
         del audits[REQUEST_ERRORS]
+    options = {"vessel_overlaps": [pooled_vessels]}
     with store.transaction() as changes:
-        _write_findings(changes, warehouse, *audits)
+        changes.replace_all({name: plan(warehouse, *options.get(name, ())) for name, (plan, _) in audits.items()})
     findings = (
         changes.after.read(name).selectExpr(f"'{name}' AS audit", f"bigint({weight}) AS findings")
         for name, (_, weight) in audits.items()
     )
     every_audit = constant_rows(store.spark, ["audit"], [[name] for name in audits])
     return summarise(union_all([every_audit, *findings]), ["audit"], finding_count="coalesce(sum(findings), 0)")
-
-
-def _write_findings(changes: Transaction, warehouse: Warehouse, *names: str) -> None:
-    changes.replace_all({name: plan(warehouse) for name, (plan, _) in AUDITS.items() if name in names})

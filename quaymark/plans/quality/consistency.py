@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymark.functions.conditions import any_of, each_match
-from quaymark.functions.dates import MICROS_PER_HOUR, wall_clock_micros
+from quaymark.functions.conditions import any_of, as_list, each_match
+from quaymark.functions.dates import MICROS_PER_HOUR, rounded_hours, wall_clock_micros
 from quaymark.functions.exact import if_positive, row_ratio
 from quaymark.model.tables import CALLS, CONTAINERS, EVENTS, FACTS, MOVEMENTS, TERMINALS, VESSELS, YARD_BLOCKS
 from quaymark.operators.frames import union_all, zero_nulls
@@ -83,17 +85,17 @@ def dimension_mismatches(warehouse: Warehouse) -> DataFrame:
     return union_all(findings).distinct()
 
 
-def vessel_overlaps(warehouse: Warehouse) -> DataFrame:
+def vessel_overlaps(warehouse: Warehouse, pooled_vessels: int | Collection[int] = ()) -> DataFrame:
     """Calls that begin while their vessel is still on an earlier one, each with the earlier call that ends last.
 
-    A vessel row that stands for many ships, such as all unlisted barges, is bound to show up here.
+    A vessel row that stands for many ships, such as all unlisted barges, is bound to show up here. The findings of
+    such ``pooled_vessels`` are flagged ``is_pooled``.
     """
     is_stay = "vessel_key IS NOT NULL AND departure_datetime > arrival_datetime"
-    stays = warehouse.with_few_copies(CALLS).where(is_stay).select(
-        "port_call_id", "vessel_key", "arrival_datetime", "departure_datetime"
-    )
+    columns = ("port_call_id", "vessel_key", "arrival_datetime", "departure_datetime")
+    stays = warehouse.table(CALLS).where(is_stay).select(*columns)
     return (
-        Histories.of(stays, ["vessel_key"], ["arrival_datetime", "port_call_id"])
+        Histories.of(stays, ["vessel_key"], ["arrival_datetime", "port_call_id"], may_flood=True)
         .without_copies()
         .with_max_before("earlier", "struct(departure_datetime, port_call_id)")
         .rows.where("arrival_datetime < earlier.departure_datetime")
@@ -104,6 +106,7 @@ def vessel_overlaps(warehouse: Warehouse) -> DataFrame:
             "arrival_datetime AS overlap_from",
             "least(departure_datetime, earlier.departure_datetime) AS overlap_until",
         )
+        .withColumn("is_pooled", F.col("vessel_key").isin(as_list(pooled_vessels)))
     )
 
 
@@ -113,9 +116,9 @@ def contradicted_call_columns(warehouse: Warehouse) -> DataFrame:
         "date_key": "year(arrival_datetime) * 10000 + month(arrival_datetime) * 100 + day(arrival_datetime)",
         "year": "year(arrival_datetime)",
         "month": "month(arrival_datetime)",
-        "berth_waiting_hours": _rounded_hours("berth - arrival"),
-        "turnaround_hours": _rounded_hours("departure - arrival"),
-        "at_berth_hours": _rounded_hours(f"departure - berth - bigint(delay_hours * {MICROS_PER_HOUR})"),
+        "berth_waiting_hours": rounded_hours("berth - arrival"),
+        "turnaround_hours": rounded_hours("departure - arrival"),
+        "at_berth_hours": rounded_hours(f"departure - berth - bigint(delay_hours * {MICROS_PER_HOUR})"),
     }
     pairs = ", ".join(
         f"'{column}', cast({column} AS decimal(14,2)), cast({value} AS decimal(14,2))"
@@ -164,8 +167,3 @@ def position_chain_breaks(warehouse: Warehouse) -> DataFrame:
             "from_position",
         )
     )
-
-
-def _rounded_hours(micros: str) -> str:
-    """SQL for microseconds as decimal hours with two places, where the truncated third place decides the rounding."""
-    return f"round((({micros}) div {MICROS_PER_HOUR // 1000}) * 0.001, 2)"

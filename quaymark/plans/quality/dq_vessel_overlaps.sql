@@ -9,6 +9,6 @@ WITH stays AS (
 )
 SELECT
     port_call_id, vessel_key, earlier.id AS earlier_call_id,
-    arrival_datetime AS overlap_from, least(departure_datetime, earlier.departed) AS overlap_until
+    arrival_datetime AS overlap_from, least(departure_datetime, earlier.departed) AS overlap_until, false AS is_pooled
 FROM followed
 WHERE earlier.departed > arrival_datetime

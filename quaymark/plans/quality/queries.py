@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymark.plans.quality import columns, consistency, keys
@@ -58,6 +60,6 @@ def dq_dimension_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.dimension_mismatches(Warehouse.open(spark, data_dir))
 
 
-def dq_vessel_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calls that put a vessel in two places at once."""
-    return consistency.vessel_overlaps(Warehouse.open(spark, data_dir))
+def dq_vessel_overlaps(spark: SparkSession, data_dir: str, *, pooled_vessels: int | Collection[int] = ()) -> DataFrame:
+    """Calls that put a vessel in two places at once, flagged if the vessel is one that stands for many ships."""
+    return consistency.vessel_overlaps(Warehouse.open(spark, data_dir), pooled_vessels)

@@ -8,6 +8,9 @@ WITH log AS (
 )
 SELECT
     container_number, terminal_key, carrier_key, is_reefer, is_hazardous, started_at,
-    ceil((epoch_us(TIMESTAMPTZ '2024-12-01 00:00:00+00') - epoch_us(started_at)) / 86400e6)::BIGINT - 7 AS days_over
+    ceil((epoch_us(TIMESTAMPTZ '2024-12-01 00:00:00+00') - epoch_us(started_at)) / 86400e6)::BIGINT - 7 AS days_over,
+    status,
+    CASE WHEN status IN ('departed', 'loaded') THEN 'left_by_master' WHEN days_over > 358 THEN 'implausible_start' END
+        AS doubt
 FROM stays JOIN ops_container USING (container_number)
 WHERE days_over > 0

@@ -6,14 +6,24 @@ from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 
-from quaymark.functions.containers import IS_EXIT
-from quaymark.functions.dates import MICROS_PER_DAY, hours_between, instant, utc_date, wall_clock_micros
+from quaymark.functions.conditions import first_match
+from quaymark.functions.containers import IS_EXIT, IS_ON_SITE
+from quaymark.functions.dates import (
+    MICROS_PER_DAY,
+    MICROS_PER_HOUR,
+    hours_between,
+    instant,
+    utc_date,
+    wall_clock_micros,
+)
 from quaymark.model.tables import CONTAINERS, EVENTS, TERMINALS
 from quaymark.operators.frames import named, summarise
 from quaymark.operators.joins import lookup
 from quaymark.plans.yard.log import container_histories
 from quaymark.sources.warehouse import Warehouse
 
+_LONGEST_PLAUSIBLE_DAYS = 365
+
 
 def visits(warehouse: Warehouse, until: datetime | None = None) -> DataFrame:
     """Each container's history, whole or ``until`` a moment, cut into visits that end with a gate-out or a load.
@@ -48,12 +58,68 @@ def visits(warehouse: Warehouse, until: datetime | None = None) -> DataFrame:
 
 
 def overstays(warehouse: Warehouse, moment: datetime, free_days: int) -> DataFrame:
-    """The stored containers whose visit was open at ``moment`` for longer than ``free_days``. A day begun counts."""
+    """The stored containers whose visit was open at ``moment`` for longer than ``free_days``. A day begun counts.
+
+    A ``doubt`` says that the master's ``status`` has the container gone, so the log probably lost its exit, or that
+    the visit's start can't be trusted: it lies over a year back.
+    """
     still_open = visits(warehouse, until=moment).where("ended_at IS NULL")
     days = f"(unix_micros({instant(moment)}) - unix_micros(started_at) + {MICROS_PER_DAY - 1}) div {MICROS_PER_DAY}"
     overdue = still_open.selectExpr("*", f"{days} - {free_days:d} AS days_over").where("days_over > 0")
-    return lookup(overdue, warehouse.table(CONTAINERS), "container_number").select(
-        "container_number", "terminal_key", "carrier_key", "is_reefer", "is_hazardous", "started_at", "days_over"
+    doubts = {"left_by_master": f"NOT ({IS_ON_SITE})", "implausible_start": f"{days} > {_LONGEST_PLAUSIBLE_DAYS}"}
+    record = ("container_number", "terminal_key", "carrier_key", "is_reefer", "is_hazardous")
+    stored = lookup(overdue, warehouse.table(CONTAINERS), "container_number")
+    return stored.select(*record, "started_at", "days_over", "status", first_match(doubts).alias("doubt"))
+
+
+def customs_funnel(warehouse: Warehouse) -> DataFrame:
+    """Per terminal and UTC month of discharge: how many containers customs released, and how many were collected.
+
+    A stay lasts from a discharge to the container's next discharge, gate-in, load or gate-out. Each event looks back
+    for the stay that it belongs to or ends, and a discharge also opens its own.
+    """
+    steps = "event_type IN ('discharge', 'release', 'gate-in', 'load', 'gate-out')"
+    own = "struct(event_timestamp, event_id, event_type)"
+    histories = container_histories(warehouse, "event_type", where=steps)
+    parts = histories.with_max_before("opened", f"if(event_type = 'release', NULL, {own})").rows.selectExpr(
+        "container_number", "event_timestamp", f"stack(2, opened, event_type, {own}, NULL) AS (start, step)"
+    )
+    stays = summarise(
+        parts.where("start.event_type = 'discharge'").selectExpr("*", "start.event_id AS stay"),
+        ["container_number", "stay"],
+        discharged_at="min(start.event_timestamp)",
+        released_at="min(event_timestamp) FILTER (WHERE step = 'release')",
+        collected_at="min(event_timestamp) FILTER (WHERE step = 'gate-out')",
+        is_open="count_if(step != 'release') = 0",
+    )
+    figures = {
+        "discharged": "count(*)",
+        "released": "count(released_at)",
+        "collected": "count(collected_at)",
+        "collected_unreleased": "count_if(collected_at IS NOT NULL AND released_at IS NULL)",
+        "awaiting_release": "count_if(is_open AND released_at IS NULL)",
+        "awaiting_collection": "count_if(is_open AND released_at IS NOT NULL)",
+    }
+    waits = {"release": ("discharged_at", "released_at"), "collect": ("released_at", "collected_at")}
+    # A container's stays are summed per month before they meet the master, which leaves a hot one few rows.
+    months = summarise(
+        stays.selectExpr("*", f"trunc({utc_date('discharged_at')}, 'month') AS month_start"),
+        ["container_number", "month_start"],
+        **figures,
+        **{
+            f"micros_to_{name}": f"sum(cast(unix_micros({end}) - unix_micros({start}) AS decimal(19)))"
+            for name, (start, end) in waits.items()
+        },
+    )
+    terminals = warehouse.table(CONTAINERS).select("container_number", "terminal_key")
+    return summarise(
+        lookup(months, terminals, "container_number", "left"),
+        ["terminal_key", "month_start"],
+        **{name: f"sum({name})" for name in figures},
+        avg_hours_to_release=f"try_divide(double(sum(micros_to_release)) / {MICROS_PER_HOUR}, sum(released))",
+        avg_hours_to_collect=(
+            f"try_divide(double(sum(micros_to_collect)) / {MICROS_PER_HOUR}, sum(collected - collected_unreleased))"
+        ),
     )
 
 

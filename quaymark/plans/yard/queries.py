@@ -13,7 +13,8 @@ from quaymark.model.tables import CONTAINERS, EVENTS, REQUESTS
 from quaymark.plans.yard import flow, log, maintenance, master, occupancy, slots
 from quaymark.sources.warehouse import Warehouse
 
-# Default moments: when the container master was taken, the start of that quarter, and the days that the log covers.
+# The dates of the standing year-end reports: when the master was taken, the start of that quarter, and the days of the
+# log. The command line answers for the present instead.
 MASTER_TAKEN_AT = datetime(2024, 12, 1, tzinfo=timezone.utc)
 QUARTER_START = datetime(2024, 10, 1, tzinfo=timezone.utc)
 FIRST_LOG_DAY, LAST_LOG_DAY = date(2024, 6, 1), date(2024, 11, 30)
@@ -79,6 +80,11 @@ def container_overstays(
     return flow.overstays(Warehouse.open(spark, data_dir), moment, free_days)
 
 
+def customs_clearance_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many discharged containers were released, were collected or still wait, per terminal and month."""
+    return flow.customs_funnel(Warehouse.open(spark, data_dir))
+
+
 def yard_daily_stock(
     spark: SparkSession, data_dir: str, *, first_day: date = FIRST_LOG_DAY, last_day: date = LAST_LOG_DAY
 ) -> DataFrame:

@@ -54,7 +54,7 @@ def test_a_long_call_overlaps_all_that_begin_before_it_ends(spark, folder_of):
     stays = {1: (0, 10), 2: (1, 2), 3: (5, 12), 4: (12, 13)}
     calls = [call(own, arrival_datetime=clock(a), departure_datetime=clock(b)) for own, (a, b) in stays.items()]
     findings = quality.dq_vessel_overlaps(spark, folder_of({CALLS: calls * 2}))
-    assert tuples(findings) == [(2, 1, 1, clock(1), clock(2)), (3, 1, 1, clock(5), clock(10))]
+    assert tuples(findings) == [(2, 1, 1, clock(1), clock(2), False), (3, 1, 1, clock(5), clock(10), False)]
 
 
 def test_keys_are_checked_alike_when_a_dimension_is_too_long_to_list(spark, folder_of):

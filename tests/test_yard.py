@@ -85,6 +85,13 @@ def test_an_overstay_starts_just_after_the_free_days_and_ends_with_the_exit(spar
     assert [tuples(found, "days_over") for found in overstays] == [[], [(1,)], []]
 
 
+def test_doubtful_overstays_are_flagged_but_kept(spark, folder_of):
+    events = [event(1, "gate-in"), event(2, "gate-in", container_number=OTHER_BOX, event_timestamp=at(-24 * 9000))]
+    folder = folder_of({CONTAINERS: [container(BOX, status="departed"), container(OTHER_BOX)], EVENTS: events})
+    doubts = by_key(yard.container_overstays(spark, folder), "status", "doubt")
+    assert doubts == {"departed": "left_by_master", "in-yard": "implausible_start"}
+
+
 def test_closed_and_overfull_blocks_offer_no_slots(spark, folder_of):
     tables = {
         YARD_BLOCKS: [block(1), block(2), block(3, row_count=1, bay_count=1, tier_count=1)],
