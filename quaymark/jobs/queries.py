@@ -6,11 +6,23 @@ the job left alone. Without a ``target`` it is a trial run into shared scratch s
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quaymark.jobs import append, audit, export, monthly_totals, publish, yard_service
-from quaymark.jobs.yard_service import ACCEPTED_REQUESTS, REFUSED_REQUESTS, REQUEST_LOG
-from quaymark.model.tables import CALLS, CONTAINERS, DELIVERY_LINES, FACTS, REQUESTS, RESERVATIONS, VESSELS
+from quaymark.jobs import append, audit, call_updates, export, monthly_totals, publish, yard_load, yard_service
+from quaymark.jobs.yard_service import ACCEPTED_REQUESTS, CHECKED_MOVES, REFUSED_REQUESTS, REQUEST_LOG
+from quaymark.model.tables import (
+    CALL_UPDATES,
+    CALLS,
+    CONTAINERS,
+    DELIVERY_LINES,
+    FACTS,
+    REQUESTS,
+    RESERVATION_CHANGES,
+    RESERVATIONS,
+    VESSELS,
+)
 from quaymark.model.vocabulary import EVENT, GATE_IN, MOVE
 from quaymark.operators.frames import summarise, union_all, widen_smallints
 from quaymark.plans.yard.effects import LOG_ENTRY_COLUMNS
@@ -79,9 +91,11 @@ def dq_check_violations(spark: SparkSession, data_dir: str, target: str | None =
     return audit.audit_checks(*_open(spark, data_dir, target))
 
 
-def dq_audit_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def dq_audit_summary(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, pooled_vessels: int | Collection[int] = ()
+) -> DataFrame:
     """Write the findings of all audits, and return how many each has."""
-    return audit.audit_everything(*_open(spark, data_dir, target))
+    return audit.audit_everything(*_open(spark, data_dir, target), pooled_vessels)
 
 
 def request_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -139,6 +153,32 @@ def maintenance_intake(spark: SparkSession, data_dir: str, target: str | None =
     return filed.select("maintenance_id", "terminal_key", "block_code", "outcome")
 
 
+def maintenance_cancel_apply(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Apply cancellations and extensions in arrival order, and return every sound reservation as it then stands."""
+    warehouse, store = _open(spark, data_dir, target)
+    changed = yard_service.change_reservations(store, warehouse.distinct(RESERVATION_CHANGES))
+    return yard_service.reservations_with_changes(changed)
+
+
+def closed_block_move_guard(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Serve all requests but the moves into inactive or reserved blocks, and return the verdict on each move."""
+    warehouse, store = _open(spark, data_dir, target)
+    served = yard_service.apply_requests(store, warehouse.with_few_copies(REQUESTS), guard_blocks=True)
+    left_from = _of_endpoint(served, REQUEST_LOG, MOVE).select("request_id", "from_position")
+    return served.read(CHECKED_MOVES).join(left_from, "request_id", "left")
+
+
+def call_updates_apply(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge later corrections into the calls and their monthly figures, and return every call as it then stands."""
+    warehouse, store = _open(spark, data_dir, target)
+    return call_updates.calls_with_months(call_updates.apply_call_updates(store, warehouse.distinct(CALL_UPDATES)))
+
+
+def yard_tables_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the yard's tables and their dimensions under all of their rules, and return each record's outcome."""
+    return yard_load.load_yard(Warehouse.open(spark, data_dir), target or temporary_target(spark))
+
+
 def _open(spark: SparkSession, data_dir: str, target: str | None) -> tuple[Warehouse, TableStore]:
     return Warehouse.open(spark, data_dir), TableStore(spark, target or temporary_target(spark), origin=data_dir)
 

@@ -5,14 +5,23 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quaymark.jobs.ledgers import unseen
 from quaymark.model.tables import CONTAINERS, EVENTS, REQUESTS, RESERVATIONS, TERMINALS, Table
 from quaymark.model.vocabulary import MOVE
-from quaymark.operators.frames import summarise, union_all
+from quaymark.operators.frames import summarise, union_all, zero_nulls
 from quaymark.operators.joins import lookup, referenced
 from quaymark.operators.skew import estimated_bytes
 from quaymark.plans.yard import effects, requests
 from quaymark.plans.yard.maintenance import judge_reservations
+from quaymark.plans.yard.reservation_changes import (
+    APPLIED,
+    changed_reservations,
+    check_moves,
+    judge_changes,
+    sound_reservations,
+)
 from quaymark.session import in_parallel
 from quaymark.sources.scratch import Scratch
 from quaymark.sources.store import Snapshot, StoredTable, TableStore, Transaction
@@ -21,6 +30,8 @@ from quaymark.sources.warehouse import Warehouse
 VALID_REQUESTS, INVALID_REQUESTS = "valid_requests", "invalid_requests"
 ACCEPTED_REQUESTS, REFUSED_REQUESTS = "accepted_requests", "refused_requests"
 ACCEPTED_RESERVATIONS, REFUSED_RESERVATIONS = "accepted_reservations", "refused_reservations"
+APPLIED_CHANGES, REFUSED_CHANGES = "applied_reservation_changes", "refused_reservation_changes"
+CHECKED_MOVES = "checked_moves"
 
 # The log entries that requests gave, with their request's id and endpoint. The same files are part of the event log.
 REQUEST_LOG = "request_log"
@@ -37,24 +48,29 @@ def sort_requests(store: TableStore, feed: DataFrame) -> DataFrame:
     Nothing is applied. Returns all requests filed so far.
     """
     with store.transaction() as changes, Scratch(store.spark) as scratch:
-        fresh = _unseen(feed, "request_id", changes.before, VALID_REQUESTS, INVALID_REQUESTS)
+        fresh = unseen(feed, "request_id", changes.before, VALID_REQUESTS, INVALID_REQUESTS)
         validated = requests.validate(Warehouse(changes.before), fresh, scratch)
         changes.append_split(validated, requests.IS_VALID, VALID_REQUESTS, INVALID_REQUESTS)
     return union_all(changes.after.read(name) for name in (VALID_REQUESTS, INVALID_REQUESTS))
 
 
-def apply_requests(store: TableStore, feed: DataFrame, endpoint: str | None = None) -> Snapshot:
+def apply_requests(
+    store: TableStore, feed: DataFrame, endpoint: str | None = None, *, guard_blocks: bool = False
+) -> Snapshot:
     """Serve the new requests of ``feed``, or those of one ``endpoint``, once each in ``request_id`` order.
 
     The master, the log and the records of accepted and refused requests change together. A request that is in those
-    records is never served again. Returns the tables as they then stand.
+    records is never served again. With ``guard_blocks``, moves into inactive or reserved blocks are refused too,
+    and ``checked_moves`` has the verdict on each move. Returns the tables as they then stand.
     """
     with store.transaction() as changes, Scratch(store.spark) as scratch:
         warehouse = Warehouse(changes.before)
         chosen = (feed.where(feed.endpoint == endpoint) if endpoint else feed).select(*REQUESTS.columns)
-        fresh = _unseen(chosen, "request_id", changes.before, ACCEPTED_REQUESTS, REFUSED_REQUESTS)
+        fresh = unseen(chosen, "request_id", changes.before, ACCEPTED_REQUESTS, REFUSED_REQUESTS)
         # A batch of moves names stored containers, so a number of the wrong length is simply one that isn't found.
         judged = requests.judge(warehouse, fresh, scratch, unchecked=["container_number"] if endpoint == MOVE else [])
+        if guard_blocks:
+            judged = _guarded(scratch.keep(judged), changes, scratch)
         accepted = changes.append_split(judged, requests.IS_ACCEPTED, ACCEPTED_REQUESTS, REFUSED_REQUESTS)
         steps = {"log": append_to_log, "master": _update_master}
         in_parallel(store.spark, lambda step: step(changes, accepted), steps)
@@ -67,20 +83,22 @@ def request_outcomes(snapshot: Snapshot) -> DataFrame:
     return summarise(served, ["endpoint", "outcome"], request_count="count(*)")
 
 
-def append_to_log(changes: Transaction, accepted: DataFrame) -> None:
-    """Append one log entry per accepted request.
+def append_to_log(changes: Transaction, accepted: DataFrame, *logged_moves: DataFrame) -> None:
+    """Append one log entry per accepted request. New moves may follow on from the ``logged_moves``.
 
     An entry's id is its request's id, moved up as far as it takes to follow all earlier entries. So ids rise in
-    arrival order, with gaps, and no sort or counter is needed.
+    arrival order, with gaps, and no global sort or counter is needed.
     """
     first, last = accepted.selectExpr("min(request_id)", "max(request_id)").first()
-    entries = effects.log_entries(accepted)
-    if first is None:
-        part = StoredTable({"event_id": "bigint", **dict(entries.dtypes)}, [])
-    else:
-        shift = max(_last_event_id(changes.before) + 1 - first, 0)
-        part = changes.write(entries.selectExpr(f"request_id + {shift} AS event_id", "*"))
-        changes.notes[_LAST_EVENT_ID_NOTE] = last + shift
+    with Scratch(changes.before.spark) as scratch:
+        entries = effects.log_entries(accepted, scratch, *logged_moves)
+        if first is None:
+            part = StoredTable({"event_id": "bigint", **dict(entries.dtypes)}, [])
+        else:
+            shift = max(_last_event_id(changes.before) + 1 - first, 0)
+            numbered = entries.selectExpr(f"request_id + {shift} AS event_id", "*")
+            part = changes.write(numbered.sortWithinPartitions(*EVENTS.file_order))
+            changes.notes[_LAST_EVENT_ID_NOTE] = last + shift
     changes.append(REQUEST_LOG, part)
     changes.append(EVENTS.name, replace(part, types=EVENTS.types))
 
@@ -93,7 +111,7 @@ def take_in_reservations(store: TableStore, submitted: DataFrame, *, are_stored:
     records = (ACCEPTED_RESERVATIONS, REFUSED_RESERVATIONS)
     in_use = () if are_stored else (RESERVATIONS.name,)
     with store.transaction() as changes:
-        fresh = _unseen(submitted, "maintenance_id", changes.before, *records, *in_use)
+        fresh = unseen(submitted, "maintenance_id", changes.before, *records, *in_use)
         judged = judge_reservations(fresh, Warehouse(changes.before).table(TERMINALS))
         accepted, refused = changes.write_split(judged, requests.IS_ACCEPTED)
         changes.append(ACCEPTED_RESERVATIONS, accepted)
@@ -103,15 +121,55 @@ def take_in_reservations(store: TableStore, submitted: DataFrame, *, are_stored:
     return union_all(changes.after.read(name) for name in records)
 
 
+def change_reservations(store: TableStore, feed: DataFrame) -> Snapshot:
+    """Apply the new ones of the distinct cancellations and extensions in ``feed`` in the order of their ids.
+
+    The reservations and the records of applied and refused changes are published together. A change that is in those
+    records is never looked at again. Returns the tables as they then stand.
+    """
+    with store.transaction() as changes, Scratch(store.spark) as scratch:
+        warehouse = Warehouse(changes.before)
+        fresh = unseen(feed, "change_id", changes.before, APPLIED_CHANGES, REFUSED_CHANGES)
+        judged = judge_changes(sound_reservations(warehouse), fresh, scratch)
+        applied = changes.append_split(judged, f"outcome = '{APPLIED}'", APPLIED_CHANGES, REFUSED_CHANGES)
+        if not applied.isEmpty():
+            changes.replace_all({RESERVATIONS.name: changed_reservations(warehouse.distinct(RESERVATIONS), applied)})
+    return changes.after
+
+
+def reservations_with_changes(tables: Snapshot) -> DataFrame:
+    """Each sound reservation as it stands, with its original end and the count of its applied and refused changes."""
+    is_applied = f"outcome = '{APPLIED}'"
+    counts = {"changes_applied": f"count_if({is_applied})", "changes_refused": f"count_if(NOT {is_applied})"}
+    changes = summarise(
+        union_all(tables.read(name) for name in (APPLIED_CHANGES, REFUSED_CHANGES)),
+        RESERVATIONS.key,
+        **counts,
+        first_end="min(end_before)",
+        last_change_id=f"max(change_id) FILTER (WHERE {is_applied})",
+    )
+    joined = lookup(sound_reservations(Warehouse(tables)), changes, RESERVATIONS.key, "left")
+    original_end = "coalesce(first_end, end_time) AS original_end_time"
+    return zero_nulls(joined, *counts).selectExpr(*RESERVATIONS.columns, original_end, *counts, "last_change_id")
+
+
 def replace_yard_table(store: TableStore, table: Table, rows: DataFrame) -> DataFrame:
     """Take over a whole yard table from elsewhere, unchecked, and return it."""
     with store.transaction() as changes:
-        changes.replace(table.name, changes.write(rows.select(*table.columns)))
+        changes.replace(table.name, changes.write(rows.select(*table.columns).orderBy(*table.file_order or table.key)))
         if table == EVENTS:
             changes.notes.pop(_LAST_EVENT_ID_NOTE, None)
     return changes.after.read(table.name)
 
 
+def _guarded(judged: DataFrame, changes: Transaction, scratch: Scratch) -> DataFrame:
+    checked = changes.write(check_moves(Warehouse(changes.before), judged.where(requests.IS_ACCEPTED), scratch))
+    changes.append(CHECKED_MOVES, checked)
+    refused = checked.read(judged.sparkSession).where(f"outcome != '{APPLIED}'")
+    overruled = lookup(judged, refused.selectExpr("request_id", "outcome AS refusal"), "request_id", "left")
+    return overruled.withColumn("outcome", F.coalesce("refusal", "outcome")).select(*judged.columns)
+
+
 def _update_master(changes: Transaction, accepted: DataFrame) -> None:
     if accepted.isEmpty():
         return
@@ -128,8 +186,3 @@ def _last_event_id(snapshot: Snapshot) -> int:
     if _LAST_EVENT_ID_NOTE in snapshot.notes or EVENTS.name not in snapshot:
         return snapshot.notes.get(_LAST_EVENT_ID_NOTE, 0)
     return snapshot.read(EVENTS.name).selectExpr("coalesce(max(event_id), 0)").first()[0]
-
-
-def _unseen(rows: DataFrame, id_column: str, snapshot: Snapshot, *records: str) -> DataFrame:
-    seen = [snapshot.read(name).select(id_column) for name in records if name in snapshot]
-    return lookup(rows, union_all(seen).distinct(), id_column, "left_anti") if seen else rows

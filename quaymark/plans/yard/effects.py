@@ -15,6 +15,7 @@ from quaymark.model.tables import CONTAINERS, EVENTS
 from quaymark.model.vocabulary import EVENT, GATE_IN, MOVE
 from quaymark.operators.frames import named, summarise, union_all
 from quaymark.operators.ordered import Histories
+from quaymark.sources.scratch import Scratch
 
 LOG_ENTRY_COLUMNS = ["request_id", *EVENTS.columns[1:]]
 
@@ -72,8 +73,11 @@ def apply_effects(master: DataFrame, effects: DataFrame, *, changed_only: bool =
     )
 
 
-def log_entries(accepted: DataFrame) -> DataFrame:
-    """The log entry of each judged and accepted request. A move starts where the container's previous move ended."""
+def log_entries(accepted: DataFrame, scratch: Scratch, *logged_moves: DataFrame) -> DataFrame:
+    """The log entry of each judged and accepted request. A move starts where the container's previous move ended.
+
+    That may be one of the ``logged_moves``, which have a container number, a request id and a ``to_position``.
+    """
     moves = accepted.where(f"endpoint = '{MOVE}'").select(
         "request_id",
         "endpoint",
@@ -84,7 +88,8 @@ def log_entries(accepted: DataFrame) -> DataFrame:
         "stored_position",
         encode_position(*REQUESTED_POSITION).alias("to_position"),
     )
-    chained = Histories.of(moves, ["container_number"], ["request_id"]).with_previous("previous", "to_position").rows
+    histories = Histories.of(union_all([moves, *logged_moves]), ["container_number"], ["request_id"], scratch=scratch)
+    chained = histories.with_previous("previous", "to_position").rows.where("endpoint IS NOT NULL")
     common = ("request_id", "endpoint", "container_number", "operator", "received_at AS created_at")
     on_receipt = "received_at AS event_timestamp"
     entries = [

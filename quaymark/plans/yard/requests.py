@@ -37,8 +37,9 @@ def judge(warehouse: Warehouse, requests: DataFrame, scratch: Scratch, unchecked
     """Add the ``outcome`` that each request would have if they were served one by one in ``request_id`` order.
 
     A move or event needs its container to be in the master or to have been gated in by an earlier request. The number
-    is put in upper case, and rows also get it as ``sent_number`` and the container's ``stored_status`` and
-    ``stored_position``. Repeated requests come out once. ``unchecked`` names fields whose rules are waived.
+    is put in upper case, and rows also get it as ``sent_number`` and the container's ``stored_status``,
+    ``stored_terminal`` and ``stored_position``. Repeated requests come out once. ``unchecked`` names fields whose rules
+    are waived.
     """
     checked = _with_checks(warehouse, requests, scratch, unchecked)
     gate_ins = checked.where(f"endpoint = '{GATE_IN}' AND is_storable AND NOT names_unknown_key")
@@ -46,6 +47,7 @@ def judge(warehouse: Warehouse, requests: DataFrame, scratch: Scratch, unchecked
     stored = referenced(warehouse.table(CONTAINERS), numbers, "container_number").select(
         "container_number",
         F.col("status").alias("stored_status"),
+        F.col("terminal_key").alias("stored_terminal"),
         encode_position(*MASTER_POSITION).alias("stored_position"),
     )
     containers = stored.join(
@@ -66,6 +68,7 @@ def judge(warehouse: Warehouse, requests: DataFrame, scratch: Scratch, unchecked
         *REQUESTS.columns,
         "sent_number",
         "stored_status",
+        "stored_terminal",
         "stored_position",
         first_match(outcomes, otherwise=ACCEPTED).alias("outcome"),
     )
