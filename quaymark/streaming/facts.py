@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quaymark.functions.bands import turnaround_band
-from quaymark.functions.dates import date_key_periods, is_calendar_day
+from quaymark.functions.dates import date_key_periods, is_booked_in, is_calendar_day
 from quaymark.functions.exact import mean
 from quaymark.model.tables import CALLS, MOVEMENTS, PORTS
 from quaymark.operators.frames import summarise, union_all, zero_nulls
-from quaymark.operators.joins import lookup, with_dimensions
+from quaymark.operators.joins import in_range_of, lookup, with_dimensions
 from quaymark.plans.analysis import alerts
 from quaymark.plans.marts.cargo import PORT_MONTH
 from quaymark.plans.marts.figures import DELAYED_CALLS
 from quaymark.sources.scratch import Scratch
-from quaymark.sources.store import Transaction
+from quaymark.sources.store import Snapshot, Transaction
 from quaymark.streaming.feed import Feed
 
 DELAY_ALERTS = "delay_alerts"
 LIVE_THROUGHPUT = "live_monthly_throughput"
-ARRIVED_CALLS, MATCHED_MOVEMENTS, PENDING_MOVEMENTS = "arrived_calls", "matched_movements", "pending_movements"
+ARRIVED_CALLS, MATCHED_MOVEMENTS, EARLY_MOVEMENTS = "arrived_calls", "matched_movements", "early_movements"
 
 
 def start_delay_alerts(feed: Feed, threshold_hours: int = alerts.THRESHOLD_HOURS) -> StreamingQuery:
@@ -37,8 +37,7 @@ def start_monthly_throughput(feed: Feed) -> StreamingQuery:
     """Keep the calls, delays, turnaround and cargo of each port and month current in ``live_monthly_throughput``."""
     warehouse = feed.still_tables()
     period = warehouse.period
-    in_period = f"year BETWEEN {period.first_year} AND {period.last_year} AND month BETWEEN 1 AND 12"
-    calls = feed.distinct(CALLS, *PORT_MONTH, "is_delayed", "turnaround_hours", where=in_period)
+    calls = feed.distinct(CALLS, *PORT_MONTH, "is_delayed", "turnaround_hours", where=is_booked_in(period))
     cargo = feed.distinct(MOVEMENTS, "port_key", "date_key", "teu_count", where=is_calendar_day(period))
     facts = union_all([calls, cargo.withColumns(date_key_periods())])
     months = summarise(
@@ -57,7 +56,8 @@ def start_cargo_matching(feed: Feed) -> StreamingQuery:
     """Append each movement to ``matched_movements`` once its call has come.
 
     A stream-to-stream join without a time limit would keep every movement in its state for ever, and all those of a
-    hot call in one task. Here a movement is only kept while it waits, in ``pending_movements``.
+    hot call in one task. Here a movement that comes before its call is appended to ``early_movements``. That table
+    is never rewritten: each call arrives once, so a batch only looks there for the movements of its own new calls.
     """
 
     def match(batch: DataFrame, changes: Transaction, _: Scratch) -> None:
@@ -67,16 +67,27 @@ def start_cargo_matching(feed: Feed) -> StreamingQuery:
             "arrival_datetime",
             turnaround_band().alias("turnaround_band"),
         )
-        changes.append(ARRIVED_CALLS, changes.write(new_calls))
+        arrived = changes.write(new_calls)
+        changes.append(ARRIVED_CALLS, arrived)
         new_movements = batch.where("movement IS NOT NULL").select("movement.*")
-        waiting = changes.before.read_or_empty(PENDING_MOVEMENTS, new_movements).select(*MOVEMENTS.columns)
-        calls = changes.after.read(ARRIVED_CALLS)
-        joined = lookup(new_movements.union(waiting), calls, "port_call_id", "left", row_id="cargo_movement_id")
-        flagged = joined.selectExpr("*", "turnaround_band IS NOT NULL AS matched")
-        matched, pending = changes.write_split(flagged, "matched")
-        changes.append(MATCHED_MOVEMENTS, matched)
-        changes.replace(PENDING_MOVEMENTS, pending)
+        joined = _with_calls(new_movements, changes.after.read(ARRIVED_CALLS), "left")
+        changes.append_split(joined, "matched", MATCHED_MOVEMENTS, EARLY_MOVEMENTS)
+        if EARLY_MOVEMENTS in changes.before:
+            awaited = arrived.read(feed.spark)
+            early = in_range_of(changes.before.read(EARLY_MOVEMENTS), awaited, "port_call_id")
+            changes.append(MATCHED_MOVEMENTS, changes.write(_with_calls(early, awaited, "inner")))
 
     calls = feed.distinct(CALLS, "terminal_key", "arrival_datetime", "turnaround_hours").selectExpr("struct(*) AS call")
     movements = feed.distinct(MOVEMENTS).selectExpr("struct(*) AS movement")
     return feed.start(MATCHED_MOVEMENTS, union_all([calls, movements]), match)
+
+
+def pending_movements(tables: Snapshot) -> DataFrame:
+    """The movements whose call still hasn't come."""
+    calls = tables.read(ARRIVED_CALLS).select("port_call_id")
+    return lookup(tables.read(EARLY_MOVEMENTS), calls, "port_call_id", "left_anti", row_id="cargo_movement_id")
+
+
+def _with_calls(movements: DataFrame, calls: DataFrame, how: str) -> DataFrame:
+    joined = lookup(movements.select(*MOVEMENTS.columns), calls, "port_call_id", how, row_id="cargo_movement_id")
+    return joined.selectExpr("*", "turnaround_band IS NOT NULL AS matched")

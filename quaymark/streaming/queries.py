@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quaymark.functions.containers import MASTER_POSITION
-from quaymark.jobs.yard_service import ACCEPTED_REQUESTS, REFUSED_REQUESTS
-from quaymark.model.tables import CONTAINERS
-from quaymark.operators.frames import union_all
+from quaymark.jobs.yard_service import ACCEPTED_REQUESTS, REFUSED_REQUESTS, REQUEST_LOG
+from quaymark.model.tables import CONTAINERS, EVENTS
+from quaymark.operators.frames import summarise, union_all
+from quaymark.operators.joins import lookup
+from quaymark.plans.yard.effects import LOG_ENTRY_COLUMNS
 from quaymark.sources.scratch import temporary_target
 from quaymark.sources.warehouse import Warehouse
 from quaymark.streaming import events, facts, yard
@@ -51,7 +53,7 @@ def stream_monthly_throughput(spark: SparkSession, data_dir: str, target: str |
 def stream_cargo_call_match(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every movement, with its call's terminal, arrival and turnaround band if that call has come."""
     tables = _catch_up(facts.start_cargo_matching, spark, data_dir, target).store.snapshot()
-    return union_all(tables.read(name) for name in (facts.MATCHED_MOVEMENTS, facts.PENDING_MOVEMENTS)).select(
+    return union_all([tables.read(facts.MATCHED_MOVEMENTS), facts.pending_movements(tables)]).select(
         "cargo_movement_id",
         "port_call_id",
         "teu_count",
@@ -90,6 +92,18 @@ def stream_yard_occupancy(spark: SparkSession, data_dir: str, target: str | None
     return blocks.select("yard_block_id", "terminal_key", "block_code", "capacity", "occupied", "occupancy_pct")
 
 
+def stream_yard_service(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Each log entry that the live yard service has added, with its container's state and number of entries."""
+    tables = _catch_up(yard.start_yard_service, spark, data_dir, target).store.snapshot()
+    warehouse = Warehouse(tables)
+    state = ("status", "terminal_key", *MASTER_POSITION)
+    shown = (f"{name} AS master_{name.removeprefix('current_')}" for name in state)
+    entries = summarise(warehouse.table(EVENTS), CONTAINERS.key, log_entries="count(DISTINCT event_id)")
+    containers = warehouse.table(CONTAINERS).selectExpr(*CONTAINERS.key, *shown).join(entries, CONTAINERS.key)
+    added = lookup(tables.read(REQUEST_LOG), containers, CONTAINERS.key, row_id="request_id")
+    return added.select(*LOG_ENTRY_COLUMNS, *containers.columns[1:])
+
+
 def _catch_up(start: Callable[[Feed], StreamingQuery], spark: SparkSession, data_dir: str, target: str | None) -> Feed:
     feed = Feed(spark, data_dir, target or temporary_target(spark))
     start(feed).awaitTermination()

@@ -8,37 +8,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quaymark.functions.containers import MASTER_POSITION, encode_position
 from quaymark.jobs.yard_service import (
     ACCEPTED_REQUESTS,
     INVALID_REQUESTS,
     REFUSED_REQUESTS,
+    REQUEST_LOG,
     VALID_REQUESTS,
     append_to_log,
 )
 from quaymark.model.tables import CONTAINERS, REQUESTS
-from quaymark.model.vocabulary import EVENT
+from quaymark.model.vocabulary import EVENT, GATE_IN, MOVE
 from quaymark.operators.frames import summarise, union_all
-from quaymark.operators.joins import lookup
+from quaymark.operators.joins import in_range_of, lookup
 from quaymark.plans.yard import effects, occupancy, requests
 from quaymark.plans.yard.maintenance import BLOCK_KEY
+from quaymark.session import in_parallel
 from quaymark.sources.scratch import Scratch
-from quaymark.sources.store import Transaction
+from quaymark.sources.store import Snapshot, Transaction
 from quaymark.streaming.feed import Feed
 
-# The combined effect of all applied requests per container, and the effects of those whose container doesn't exist yet.
-CONTAINER_EFFECTS, WAITING_EFFECTS = "container_effects", "waiting_effects"
+# The combined effect of all applied requests per container, and every request that came before its container did.
+CONTAINER_EFFECTS, EARLY_REQUESTS = "container_effects", "early_requests"
 LIVE_OCCUPANCY = "live_block_occupancy"
 
 _NUMBER = "container_number"
 _COUNTED_MASTER_NOTE = "live_occupancy_inputs"
+_KEEPS_LOG_NOTE = "request_stream_keeps_log"
 
 
 @dataclass(frozen=True)
-class _ChangedContainers:
-    """The master rows that a batch touched, as they were and as they are now."""
+class _Served:
+    """The requests that a batch admits, and its containers' first rows, ``earlier`` effects and rows ``now``."""
 
-    before: DataFrame
-    after: DataFrame
+    admitted: DataFrame
+    stored: DataFrame
+    earlier: DataFrame
+    now: DataFrame
 
 
 def start_event_intake(feed: Feed) -> StreamingQuery:
@@ -53,77 +59,141 @@ def start_event_intake(feed: Feed) -> StreamingQuery:
 
 def start_container_state(feed: Feed) -> StreamingQuery:
     """Keep the container master equal to what serving all requests so far in ``request_id`` order would give."""
-
-    def update(batch: DataFrame, changes: Transaction, scratch: Scratch) -> None:
-        _update_master(feed, batch, changes, scratch)
-
-    return feed.start("container_state", feed.distinct(REQUESTS), update)
+    return _start_serving(feed)
 
 
 def start_yard_occupancy(feed: Feed) -> StreamingQuery:
     """Do the work of ``start_container_state`` and keep ``live_block_occupancy`` in step with the master.
 
-    A batch only adds what the containers it touches have changed. The whole master is counted at the start, and again
-    if another job has changed it.
+    The whole master is counted at the start, and again if another job has changed it. A batch only adds what the
+    containers it touches have changed.
+    """
+    with feed.store.transaction() as changes:
+        if not _is_counted(changes.before):
+            _store_occupancy(feed, changes, occupancy.block_counts(changes.before.read(CONTAINERS.name)))
+    return _start_serving(feed)
+
+
+def start_yard_service(feed: Feed) -> StreamingQuery:
+    """Do the work of ``start_container_state`` and append each applied request's log entry along with it.
+
+    Entries never change, so a move starts where the last of the earlier moves that had come by then ended.
     """
+    with feed.store.transaction() as changes:
+        if CONTAINER_EFFECTS in changes.before and _KEEPS_LOG_NOTE not in changes.notes:
+            raise ValueError(f"requests were applied in {feed.target} without a log; the service needs a new target")
+        changes.notes[_KEEPS_LOG_NOTE] = True
+    return _start_serving(feed)
+
+
+def pending_requests(tables: Snapshot) -> DataFrame:
+    """The valid requests that still wait for a gate-in with a lower id."""
+    registered = tables.read(CONTAINER_EFFECTS).selectExpr(_NUMBER, "first_gate_in.request_id AS registered_by")
+    early = lookup(tables.read(EARLY_REQUESTS), registered, _NUMBER, "left", row_id="request_id")
+    return early.where("(registered_by < request_id) IS NOT TRUE").select(*REQUESTS.columns)
+
+
+def _start_serving(feed: Feed) -> StreamingQuery:
+    """A target has one such stream, whichever job starts it. It keeps up every table that was ever asked for there."""
 
-    def update(batch: DataFrame, changes: Transaction, scratch: Scratch) -> None:
-        changed = _update_master(feed, batch, changes, scratch)
-        if changes.notes.get(_COUNTED_MASTER_NOTE) == changes.before.tables[CONTAINERS.name].paths:
-            parts = [
-                changes.before.read(LIVE_OCCUPANCY).select(*BLOCK_KEY, "occupied").distinct(),
-                occupancy.block_counts(changed.after),
-                occupancy.block_counts(changed.before).selectExpr(*BLOCK_KEY, "-occupied AS occupied"),
-            ]
-            counts = summarise(union_all(parts), BLOCK_KEY, occupied="sum(occupied)")
-        else:
-            counts = occupancy.block_counts(changes.after.read(CONTAINERS.name))
-        blocks = occupancy.open_blocks(feed.still_tables())
-        changes.replace_all({LIVE_OCCUPANCY: occupancy.block_occupancy(blocks, counts)})
-        changes.notes[_COUNTED_MASTER_NOTE] = changes.tables[CONTAINERS.name].paths
-
-    return feed.start("container_state", feed.distinct(REQUESTS), update)
-
-
-def _update_master(feed: Feed, batch: DataFrame, changes: Transaction, scratch: Scratch) -> _ChangedContainers:
+    def serve(batch: DataFrame, changes: Transaction, scratch: Scratch) -> None:
+        served = _update_master(feed, batch, changes, scratch)
+        if _KEEPS_LOG_NOTE in changes.notes:
+            _update_log(served, changes, scratch)
+        if LIVE_OCCUPANCY in changes.before:
+            _store_occupancy(feed, changes, _block_counts(served.now, changes))
+
+    return feed.start("container_state", feed.distinct(REQUESTS), serve)
+
+
+def _update_master(feed: Feed, batch: DataFrame, changes: Transaction, scratch: Scratch) -> _Served:
     """Fold a batch into the containers' effects, and upsert the master rows of those that it touches.
 
     The effects always apply to the master as it stood when the stream began, so the order of batches doesn't matter.
     """
-    still = feed.still_tables()
+    spark, still = feed.spark, feed.still_tables()
     validated = requests.validate(still, batch, scratch)
     valid = changes.append_split(validated, requests.IS_VALID, VALID_REQUESTS, INVALID_REQUESTS)
-    new = effects.request_effects(valid.withColumn(_NUMBER, F.upper(_NUMBER)))
-    candidates = new.unionByName(changes.before.read_or_empty(WAITING_EFFECTS, new).select(*new.columns))
-    numbers = candidates.select(_NUMBER).distinct()
-    stored = lookup(still.table(CONTAINERS), numbers, _NUMBER, "left_semi")
-    earlier = lookup(changes.before.read_or_empty(CONTAINER_EFFECTS, new), numbers, _NUMBER, "left_semi")
-
-    ready, waiting = changes.write_split(_with_existence(candidates, earlier, stored), "container_exists")
-    changes.replace(WAITING_EFFECTS, waiting)
-    combined = changes.write(effects.combine_effects(union_all([ready.read(feed.spark), earlier])))
+    new = valid.withColumn(_NUMBER, F.upper(_NUMBER)).select(*REQUESTS.columns)
+
+    def touched(table: DataFrame) -> DataFrame:
+        return scratch.keep(lookup(table, new.select(_NUMBER).distinct(), _NUMBER, "left_semi"))
+
+    all_effects = changes.before.read_or_empty(CONTAINER_EFFECTS, effects.request_effects(new))
+    stored, earlier = in_parallel(spark, touched, {"stored": still.table(CONTAINERS), "earlier": all_effects}).values()
+    admitted = _admit(new, scratch.keep(_registrations(new, stored, earlier)), changes, scratch)
+    combined = changes.write(effects.combine_effects(union_all([effects.request_effects(admitted), earlier])))
     changes.upsert(CONTAINER_EFFECTS, combined, [_NUMBER])
-    updated = changes.write(effects.apply_effects(stored, combined.read(feed.spark), changed_only=True))
+    updated = changes.write(effects.apply_effects(stored, combined.read(spark), changed_only=True))
     changes.upsert(CONTAINERS.name, updated, [_NUMBER])
+    return _Served(admitted, stored, earlier, updated.read(spark))
 
-    after = updated.read(feed.spark)
-    before = lookup(changes.before.read(CONTAINERS.name), after.select(_NUMBER), _NUMBER, "left_semi")
-    return _ChangedContainers(before, after)
-
-
-def _with_existence(candidates: DataFrame, earlier: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``container_exists``. It can only turn from false to true, when a gate-in with a lower id comes late."""
-    containers = summarise(
-        union_all(
-            [
-                union_all([candidates, earlier]).selectExpr(_NUMBER, "first_gate_in.request_id").dropna(),
-                stored.selectExpr(_NUMBER, "true AS is_stored"),
-            ]
-        ),
-        [_NUMBER],
-        is_stored="any(is_stored)",
-        registered_by="min(request_id)",
-    )
-    return lookup(candidates, containers, _NUMBER, "left", row_id="last_request.request_id").selectExpr(
-        *candidates.columns, "is_stored OR registered_by <= last_request.request_id AS container_exists"
-    )
+
+def _registrations(new: DataFrame, stored: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Whether each container ``is_stored``, and its first gate-in as known now and before the batch."""
+    parts = [
+        new.where(f"endpoint = '{GATE_IN}'").select(_NUMBER, "request_id"),
+        earlier.selectExpr(_NUMBER, "first_gate_in.request_id", "first_gate_in.request_id AS known_before"),
+        stored.selectExpr(_NUMBER, "true AS is_stored"),
+    ]
+    firsts = {"registered_by": "min(request_id)", "known_before": "min(known_before)"}
+    return summarise(union_all(parts), [_NUMBER], is_stored="count(is_stored) > 0", **firsts)
+
+
+def _admit(new: DataFrame, registrations: DataFrame, changes: Transaction, scratch: Scratch) -> DataFrame:
+    """The new requests whose container exists, and the early ones that a gate-in of this batch has made good.
+
+    Early requests are only ever appended. Each is admitted by the one batch that moves its container's first gate-in
+    from after it to before it.
+    """
+    placed = lookup(new, registrations, _NUMBER, "left", row_id="request_id")
+    flagged = placed.selectExpr(*new.columns, "is_stored OR registered_by <= request_id AS container_exists")
+    ready, early = changes.write_split(flagged, "container_exists")
+    changes.append(EARLY_REQUESTS, early)
+    admitted = [ready.read(new.sparkSession)]
+    if EARLY_REQUESTS in changes.before:
+        arrived = registrations.where("NOT is_stored AND registered_by IS DISTINCT FROM known_before")
+        waiting = in_range_of(changes.before.read(EARLY_REQUESTS), arrived, _NUMBER)
+        in_between = "request_id > registered_by AND (request_id > known_before) IS NOT TRUE"
+        admitted.append(scratch.keep(lookup(waiting, arrived, _NUMBER, row_id="request_id").where(in_between)))
+    return union_all(admitted).select(*new.columns)
+
+
+def _update_log(served: _Served, changes: Transaction, scratch: Scratch) -> None:
+    """A container's last move is part of its effects. The log is only searched if a move has come out of order."""
+    last_moves = served.earlier.where("last_move IS NOT NULL").select(_NUMBER, "last_move.*")
+    known_moves = last_moves.select(_NUMBER, "request_id", encode_position(*MASTER_POSITION).alias("to_position"))
+    first_new = summarise(served.admitted.where(f"endpoint = '{MOVE}'"), [_NUMBER], first_new="min(request_id)")
+    overtaken = first_new.join(known_moves, _NUMBER).where("first_new < request_id").select(_NUMBER, "first_new")
+    if REQUEST_LOG in changes.before and not (overtaken := scratch.keep(overtaken)).isEmpty():
+        logged = changes.before.read(REQUEST_LOG).where(f"endpoint = '{MOVE}'").select(*known_moves.columns)
+        nearby = lookup(logged, overtaken, _NUMBER, row_id="request_id").selectExpr(
+            "*", "greatest(request_id, first_new) AS place"
+        )
+        latest = summarise(nearby, [_NUMBER, "place"], move="max(struct(request_id, to_position))")
+        known_moves = scratch.keep(known_moves.union(latest.select(_NUMBER, "move.*")))
+    positions = served.stored.select(_NUMBER, encode_position(*MASTER_POSITION).alias("stored_position"))
+    placed = lookup(served.admitted, positions, _NUMBER, "left", row_id="request_id")
+    append_to_log(changes, scratch.keep(placed), known_moves)
+
+
+def _is_counted(tables: Snapshot) -> bool:
+    return tables.notes.get(_COUNTED_MASTER_NOTE) == tables.tables[CONTAINERS.name].paths
+
+
+def _block_counts(changed: DataFrame, changes: Transaction) -> DataFrame:
+    if not _is_counted(changes.before):
+        return occupancy.block_counts(changes.after.read(CONTAINERS.name))
+    as_they_were = lookup(changes.before.read(CONTAINERS.name), changed.select(_NUMBER), _NUMBER, "left_semi")
+    parts = [
+        changes.before.read(LIVE_OCCUPANCY).select(*BLOCK_KEY, "occupied").distinct(),
+        occupancy.block_counts(changed),
+        occupancy.block_counts(as_they_were).selectExpr(*BLOCK_KEY, "-occupied AS occupied"),
+    ]
+    return summarise(union_all(parts), BLOCK_KEY, occupied="sum(occupied)")
+
+
+def _store_occupancy(feed: Feed, changes: Transaction, counts: DataFrame) -> None:
+    blocks = occupancy.open_blocks(feed.still_tables())
+    changes.replace_all({LIVE_OCCUPANCY: occupancy.block_occupancy(blocks, counts)})
+    changes.notes[_COUNTED_MASTER_NOTE] = changes.tables[CONTAINERS.name].paths

@@ -3,19 +3,32 @@
 from __future__ import annotations
 
 import json
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from quaymark.duckdb_sql import sql_text
-from quaymark.model.tables import CALLS, CONTAINERS, EVENTS, MOVEMENTS, REQUESTS, Table
+from quaymark.model.tables import CALLS, CONTAINERS, EVENTS, MOVEMENTS, REQUESTS, YARD_BLOCKS, Table
 from quaymark.sources.store import TableStore
-from quaymark.streaming import facts
+from quaymark.streaming import facts, yard
 from quaymark.streaming import queries as streams
 from quaymark.streaming.feed import Feed
-from tests.building import BOX, at, call, event, plain_dimensions, request, write_parquet
-from tests.comparing import assert_matches_sql, tuples
+from tests.building import (
+    BOX,
+    OTHER_BOX,
+    at,
+    block,
+    call,
+    container,
+    event,
+    movement,
+    plain_dimensions,
+    request,
+    write_parquet,
+)
+from tests.comparing import assert_matches_sql, by_key, tuples
 from tests.stopping import STOP_MESSAGE, stopping
 
 STREAMED_TABLES = {
@@ -26,6 +39,7 @@ STREAMED_TABLES = {
     streams.stream_event_intake: [REQUESTS],
     streams.stream_container_state: [REQUESTS],
     streams.stream_yard_occupancy: [REQUESTS],
+    streams.stream_yard_service: [REQUESTS],
 }
 
 
@@ -70,7 +84,9 @@ def test_shuffled_batches_and_stops_change_nothing(interrupted, stream):
     arrivals, first, second, last = (by_stream[stream] for by_stream in interrupted)
     assert STOP_MESSAGE in str(first.exception())
     assert STOP_MESSAGE in str(second.exception())
-    assert_matches_sql(last.result(), sql_text(stream.__name__), arrivals.source)
+    # Only where a move starts may depend on the order of delivery.
+    settled = f"SELECT COLUMNS(lambda name: name != 'from_position') FROM ({sql_text(stream.__name__)})"
+    assert_matches_sql(last.result().drop("from_position"), settled, arrivals.source)
 
 
 def test_landed_events_stay_unique_across_restarts(spark, awkward, tmp_path):
@@ -81,16 +97,47 @@ def test_landed_events_stay_unique_across_restarts(spark, awkward, tmp_path):
         assert_matches_sql(landed, sql_text("stream_event_dedup"), arrivals.source)
 
 
-def test_a_flood_of_copies_is_thinned_out_before_the_state_sees_it(spark_at_scale, tmp_path):
+def test_a_flood_of_copies_is_thinned_out_per_file_and_inside_the_jvm(spark_at_scale, tmp_path, capsys):
     arrivals = Arrivals(tmp_path, {})
     arrivals.add(EVENTS, [event(max(number, 0), "shift") for number in range(-100, 200)])
+    arrivals.add(EVENTS, [event(0, "shift")] * 100)
     feed = Feed(spark_at_scale, arrivals.source, arrivals.target)
-    feed.start_landing("as_read", feed.read(EVENTS)).awaitTermination()
-    assert tuples(feed.landed("as_read", EVENTS.types), "event_id") == [(number,) for number in range(200)]
+    query = feed.start_landing("once", feed.distinct(EVENTS))
+    query.awaitTermination()
+    assert tuples(feed.landed("once", EVENTS.types), "event_id") == [(number,) for number in range(200)]
+    steps = query.lastProgress.stateOperators
+    assert [step.customMetrics["numDroppedDuplicateRows"] for step in steps] == [1, 199]
+    query.explain()
+    assert not re.search("Python|Arrow", capsys.readouterr().out)
+
+
+def test_a_batch_leaves_the_waiting_movements_where_they_are(spark, tmp_path):
+    arrivals, store = Arrivals(tmp_path, {}), TableStore(spark, str(tmp_path / "target"))
+    arrivals.add(CALLS, [call(1)])
+    arrivals.add(MOVEMENTS, [movement(number, port_call_id=number) for number in (1, 2, 3)])
+    streams.stream_cargo_call_match(spark, arrivals.source, arrivals.target)
+    waiting = store.snapshot().tables[facts.EARLY_MOVEMENTS]
+    arrivals.add(CALLS, [call(2), call(1)])
+    matches = streams.stream_cargo_call_match(spark, arrivals.source, arrivals.target)
+    assert tuples(matches, "cargo_movement_id", "matched") == [(1, True), (2, True), (3, False)]
+    assert store.snapshot().tables[facts.EARLY_MOVEMENTS] == waiting
+
+
+def test_a_logged_move_starts_at_the_last_earlier_move_that_had_come(spark, tmp_path):
+    stored = {CONTAINERS: [container(BOX, ("A1", 99, 1, 1))], EVENTS: [event(50, "gate-in")], CALLS: []}
+    arrivals = Arrivals(tmp_path, {**plain_dimensions(), **stored})
+    for numbers in ([2, 3, 6], [1, 4, 7]):
+        moves = [request(number, "position", to_row=number) for number in numbers]
+        arrivals.add(REQUESTS, [*moves, request(9, "position", container_number=OTHER_BOX)])
+        entries = streams.stream_yard_service(spark, arrivals.source, arrivals.target)
+    started_in_row = by_key(entries, "request_id", "int(split(from_position, ':')[1])")
+    assert started_in_row == {1: 99, 2: 99, 3: 2, 4: 3, 6: 3, 7: 6}
+    assert set(tuples(entries, "master_row", "log_entries")) == {(7, 7)}
+    assert tuples(yard.pending_requests(TableStore(spark, arrivals.target).snapshot()), "request_id") == [(9,)]
 
 
 def test_a_late_gate_in_admits_the_moves_that_followed_it(spark, tmp_path):
-    arrivals = Arrivals(tmp_path, {**plain_dimensions(), CONTAINERS: [], CALLS: []})
+    arrivals = Arrivals(tmp_path, {**plain_dimensions(), CONTAINERS: [], CALLS: [], YARD_BLOCKS: [block(1)]})
     columns = ("status", "current_row", "requests_applied")
     arrivals.add(
         REQUESTS, [request(1, "position", to_row=1), request(3, "position", to_row=3), request(4, "container")]
@@ -103,6 +150,10 @@ def test_a_late_gate_in_admits_the_moves_that_followed_it(spark, tmp_path):
     master = TableStore(spark, arrivals.target).read(CONTAINERS.name)
     assert tuples(master, "container_number", "size_feet") == [(BOX, 20)]
 
+    assert tuples(streams.stream_yard_occupancy(spark, arrivals.source, arrivals.target), "occupied") == [(1,)]
+    with pytest.raises(ValueError, match="without a log"):
+        streams.stream_yard_service(spark, arrivals.source, arrivals.target)
+
 
 def test_an_hour_is_final_two_hours_after_it_ends(spark, tmp_path):
     arrivals = Arrivals(tmp_path, {})
@@ -119,6 +170,8 @@ def test_an_hour_is_final_two_hours_after_it_ends(spark, tmp_path):
     assert counts_after(first, from_a_faulty_clock, (3, 2.9, 2.9)) == []
     assert counts_after(first, (4, 0.1, 2.95), (5, 3, 3), recorded_too_late) == [(at(0), 2)]
     assert counts_after((7, 0.2, 0.2), (8, 5, 5)) == [(at(0), 2), (at(2), 1)]
+    dated_ahead = (9, 6.2, 5.7)
+    assert counts_after(dated_ahead, (10, 9, 9)) == [(at(0), 2), *((at(hour), 1) for hour in (2, 3, 5, 6))]
 
 
 def test_json_files_are_followed_and_many_batches_leave_few_parts(spark, tmp_path, monkeypatch):
