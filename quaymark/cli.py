@@ -6,23 +6,33 @@ import inspect
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from typing import get_type_hints
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from quaymark.jobs import yard_service
 from quaymark.jobs.append import append_deliveries
 from quaymark.jobs.audit import audit_everything
-from quaymark.jobs.export import export_csv, exported_folder
+from quaymark.jobs.call_updates import APPLIED_UPDATES, REFUSED_UPDATES, apply_call_updates
+from quaymark.jobs.export import export_csv
 from quaymark.jobs.load import LoadOptions, extend_warehouse, full_refresh
 from quaymark.jobs.monthly_totals import refresh_monthly_totals
 from quaymark.jobs.publish import publish_marts, publish_report
 from quaymark.jobs.scorecard import load_to_scorecard
-from quaymark.jobs.yard_service import apply_requests, replace_yard_table, request_outcomes, take_in_reservations
+from quaymark.jobs.yard_load import load_yard
 from quaymark.model.holidays import NATIONAL_HOLIDAYS
 from quaymark.model.period import Period
-from quaymark.model.tables import REQUESTS, RESERVATIONS, YARD_TABLES, Table, schema_text
+from quaymark.model.tables import (
+    CALL_UPDATES,
+    REQUESTS,
+    RESERVATION_CHANGES,
+    RESERVATIONS,
+    YARD_TABLES,
+    Table,
+    schema_text,
+)
 from quaymark.model.vocabulary import ENDPOINTS
 from quaymark.plans.marts.catalog import ALL_MARTS
 from quaymark.queries import QUERIES
@@ -30,7 +40,7 @@ from quaymark.session import start_session
 from quaymark.sources.deliveries import read_delivery_folders
 from quaymark.sources.scratch import Scratch
 from quaymark.sources.store import ConcurrentWriteError, TableStore
-from quaymark.sources.warehouse import Warehouse
+from quaymark.sources.warehouse import YEARS_SETTING, Warehouse
 from quaymark.streaming import events, facts, yard
 from quaymark.streaming.feed import Feed
 from quaymark.views import register_views
@@ -45,6 +55,7 @@ STREAMS = {
     "event-intake": yard.start_event_intake,
     "container-state": yard.start_container_state,
     "yard-occupancy": yard.start_yard_occupancy,
+    "yard-service": yard.start_yard_service,
 }
 
 _YARD_TABLES = {table.name: table for table in YARD_TABLES}
@@ -75,20 +86,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a named query or job."""
-    query = QUERIES[args.name]
-    return query(spark, args.data, **_options(query, args.options))
+    """Run a named query or job. Unless it is given dates, it answers for now, or for the last 30 days."""
+    query, now = QUERIES[args.name], datetime.now(UTC)
+    present = {"moment": now, "first_day": now.date() - timedelta(days=29), "last_day": now.date()}
+    dates = {name: value for name, value in present.items() if name in inspect.signature(query).parameters}
+    if args.years:
+        spark.conf.set(YEARS_SETTING, "{}-{}".format(*args.years))
+    return query(spark, args.data, **dates | _options(query, args.options))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL over the tables, dimensions, staging views and marts."""
-    register_views(Warehouse.open(spark, args.data))
+    register_views(Warehouse.open(spark, args.data), args.statement)
     return spark.sql(args.statement)
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace or extend the warehouse by a folder of CSV files."""
-    options = LoadOptions(args.strict, Period(*args.years) if args.years else None, args.holidays)
+    options = LoadOptions(args.strict, Period(*args.years) if args.years else None, args.holidays, args.thorough)
     return (args.job or full_refresh)(spark, args.csv_dir, args.data, options)
 
 
@@ -100,9 +115,12 @@ def _append(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the dimensions and facts as CSV files."""
-    records = export_csv(Warehouse.open(spark, args.data), args.target)
-    print(f"exported to {exported_folder(spark, args.target)}")
-    return records.groupBy("table_name").count()
+    return export_csv(Warehouse.open(spark, args.data), args.target).groupBy("table_name").count()
+
+
+def _load_yard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check the yard's tables and their dimensions, and write them sorted for reads of one container or day."""
+    return load_yard(Warehouse.open(spark, args.data), args.target).groupBy("table_name", "outcome").count()
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -117,24 +135,39 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the findings of all audits in the warehouse."""
-    return audit_everything(Warehouse.open(spark, args.data), TableStore(spark, args.data))
+    return audit_everything(Warehouse.open(spark, args.data), TableStore(spark, args.data), args.pooled_vessels)
 
 
 def _serve(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply files of gate-ins, moves and events to the container master and its log."""
-    return request_outcomes(apply_requests(TableStore(spark, args.data), _feed(spark, args, REQUESTS), args.endpoint))
+    store, feed = TableStore(spark, args.data), _feed(spark, args, REQUESTS)
+    served = yard_service.apply_requests(store, feed, args.endpoint, guard_blocks=args.guard_blocks)
+    return yard_service.request_outcomes(served)
 
 
 def _reserve(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check files of maintenance reservations and add the sound ones."""
-    filed = take_in_reservations(TableStore(spark, args.data), _feed(spark, args, RESERVATIONS))
+    filed = yard_service.take_in_reservations(TableStore(spark, args.data), _feed(spark, args, RESERVATIONS))
     return filed.groupBy("outcome").count()
 
 
+def _reschedule(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply files of cancellations and extensions to the maintenance reservations."""
+    tables = yard_service.change_reservations(TableStore(spark, args.data), _feed(spark, args, RESERVATION_CHANGES))
+    judged = tables.read(yard_service.APPLIED_CHANGES).union(tables.read(yard_service.REFUSED_CHANGES))
+    return judged.groupBy("outcome").count()
+
+
+def _correct(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply files of later corrections to the port calls."""
+    tables = apply_call_updates(TableStore(spark, args.data), _feed(spark, args, CALL_UPDATES))
+    return tables.read(APPLIED_UPDATES).union(tables.read(REFUSED_UPDATES)).groupBy("reason").count()
+
+
 def _import(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace one yard table, such as the blocks, by the rows of some files. They aren't checked; see audit."""
-    table = _YARD_TABLES[args.table]
-    return replace_yard_table(TableStore(spark, args.data), table, _feed(spark, args, table)).groupBy().count()
+    store, table = TableStore(spark, args.data), _YARD_TABLES[args.table]
+    return yard_service.replace_yard_table(store, table, _feed(spark, args, table)).groupBy().count()
 
 
 def _feed(spark: SparkSession, args: Namespace, table: Table) -> DataFrame:
@@ -163,6 +196,11 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
         changes.compact(args.table)
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that only earlier versions need, which can be deleted once nothing reads those."""
+    print(*TableStore(spark, args.data).unused_folders(), sep="\n")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="quaymark", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -190,20 +228,26 @@ def _parser() -> ArgumentParser:
         ("--keep", extend_warehouse, "keep the stored rows and add to them"),
     ):
         variant.add_argument(flag, dest="job", action="store_const", const=job, help=purpose)
-    load.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"), help="the span of the calendar")
+    for dated in (run, load):
+        dated.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"), help="the span of the calendar")
+    load.add_argument("--thorough", action="store_true", help="also check text limits and unique codes")
     load.add_argument("--holidays", nargs="+", choices=NATIONAL_HOLIDAYS, default=(), help="add national holidays")
     command("append", _append).add_argument("deliveries")
     command("export", _export).add_argument("target")
+    command("load-yard", _load_yard).add_argument("target")
     command("publish", _publish)
     command("report", _report)
-    command("audit", _audit)
+    pooled = "keys of vessel rows that each stand for many ships"
+    command("audit", _audit).add_argument("--pooled-vessels", type=int, nargs="+", default=(), help=pooled)
     command("totals", _totals)
     serve = command("serve", _serve)
     serve.add_argument("--endpoint", choices=ENDPOINTS, help="serve only this kind of request")
+    serve.add_argument("--guard-blocks", action="store_true", help="refuse moves into inactive or reserved blocks")
     bring_in = command("import", _import)
     bring_in.add_argument("table", choices=_YARD_TABLES)
-    reserve = command("reserve", _reserve)
-    for intake in (serve, reserve, bring_in):
+    further = {"reserve": _reserve, "reschedule": _reschedule, "correct": _correct}
+    intakes = (serve, bring_in, *(command(name, action) for name, action in further.items()))
+    for intake in intakes:
         intake.add_argument("feed", help="a file or a folder of files")
     follow = command("follow", _follow)
     follow.add_argument("job", choices=STREAMS)
@@ -211,9 +255,10 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--source", help="where the files arrive, if not in the warehouse folder")
     follow.add_argument("--interval", help="such as '1 minute'; without it the job ends once it has caught up")
     follow.add_argument("--files-per-batch", type=int)
-    for reader in (serve, reserve, bring_in, follow):
+    for reader in (*intakes, follow):
         reader.add_argument("--feed-format", choices=("parquet", "json"), default="parquet")
     command("compact", _compact).add_argument("table")
+    command("unused", _unused)
     return parser
 
 

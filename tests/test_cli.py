@@ -70,8 +70,9 @@ def test_options_reach_the_query_and_unknown_ones_are_refused(spark, folder_of,
     run, output = ["run", "active_maintenance", "--data", folder], str(tmp_path / "output")
     main([*run, "--set", "moment=2024-10-01T05:00", "--set", "terminal_key=2", "--output", output])
     assert tuples(spark.read.parquet(output), "maintenance_id") == [(2,)]
-    main([*run, "--set", "moment=now", "--output", f"{output}-now"])
-    assert tuples(spark.read.parquet(f"{output}-now"), "maintenance_id") == [(1,)]
+    for name, moment in {"now": ["--set", "moment=now"], "default": []}.items():
+        main([*run, *moment, "--output", f"{output}-{name}"])
+        assert tuples(spark.read.parquet(f"{output}-{name}"), "maintenance_id") == [(1,)]
     with pytest.raises(SystemExit):
         main([*run, "--set", "colour=red"])
     assert "colour" in capsys.readouterr().err
