@@ -45,23 +45,22 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], word_counts: DataFrame,
     score, the classifier's chance that it should be, is above a half. ``word_counts`` is the unigram model for
     splitting names. ``judged`` names a column of known verdicts, allow or block, to learn from where no rule fits.
 
-    Every row is returned, and a table without rows gives none. Repeated URLs get the same verdict and teach as one.
-    A URL that is null or lacks ``://`` has an empty host and path, so its score is the share of blocked examples.
-    With no examples at all, every score is a half and the URL is allowed.
+    Every row is returned, and a table without rows gives none. Repeated URLs get the same verdict and teach as one;
+    their ``page_id``, which may be null, only spreads them over the tasks. A URL that is null or lacks ``://`` has an
+    empty host and path, so its score is the share of blocked examples. With no examples at all, every score is a half
+    and the URL is allowed.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
     given = (F.col(judged) if judged else F.lit(None)).cast("string")
-    carrier = Carrier(pages, host=host, path=F.regexp_extract(url, _HOST_AND_PATH, 2), judged=given)
+    carrier = Carrier(pages, page_id="page_id", host=host, path=F.regexp_extract(url, _HOST_AND_PATH, 2), judged=given)
     rows = carrier.rows.withColumns({"ruling": _ruling(rules), "address": F.expr("unhex(md5(host || path))")})
     with Scratch(pages.sparkSession) as scratch:
         label = "max(CASE coalesce(ruling.verdict, judged) WHEN 'block' THEN true WHEN 'allow' THEN false END)"
         addresses = stored(summarise(rows, ["address", "host", "path"], blocked=label), scratch)
         scores = stored(_block_scores(addresses, word_counts, scratch), Scratch(pages.sparkSession))
-    # Any row may go to any piece of a hot address, so it does no harm that a task which runs again renumbers them.
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
     return carrier.result(
-        lookup(numbered, scores, "address", row_id="row"),
+        lookup(rows, scores, "address", row_id="page_id"),
         host="host",
         path="path",
         rule="ruling.rule",

@@ -16,7 +16,8 @@ from tests.llm.corpus import documents, fetched
 
 
 def judged(spark, urls, rules, **labels) -> list[dict]:
-    pages = spark.createDataFrame(pa.table({"url": pa.array(urls, pa.string()), **labels})).coalesce(2)
+    ids = pa.array([number or None for number in range(len(urls))], pa.int64())
+    pages = spark.createDataFrame(pa.table({"page_id": ids, "url": pa.array(urls, pa.string()), **labels})).coalesce(2)
     counts = word_counts(documents(spark, [(1, "Cheap pills, city news; casino online."), (2, None)]))
     found = fetched(judge_urls(corpus.with_clashing_columns(pages, "host", "address"), rules, counts, *labels))
     corpus.assert_carried(found)
