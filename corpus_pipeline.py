@@ -7,11 +7,14 @@ as each stage's operator says.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymark.llm import stages
 from quaymark.llm.documents import stored
 from quaymark.llm.queries import read_table
+from quaymark.session import start_session
 from quaymark.sources.scratch import Scratch
 
 STAGES = [
@@ -29,3 +32,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), scratch)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(start_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
