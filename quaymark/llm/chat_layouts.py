@@ -117,7 +117,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     first layout whose required paths are among them. Grouping by it shows what a new source holds.
 
     Every row is returned, repeated ones too, and a table without rows gives none. A record that is null, no JSON or
-    of no known layout has a null layout and null turns. A listed turn's null role or text is empty.
+    of no known layout has a null layout and null turns. A listed turn's null role or text is empty. Records of any
+    length are read whole. Other columns pass through, unless an output has their name.
     """
     requirements = [(layout.name, set(layout.required)) for layout in layouts]
 
@@ -139,7 +140,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
 
 def records_from_rows(rows: DataFrame, part_turns: int = 256) -> DataFrame:
-    """Gather rows of ``conv_id``, ``turn``, ``role`` and ``text`` into a JSON ``record`` per conversation and ``part``.
+    """Gather rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one per conversation and ``part``.
+
+    It has the ``turns``, and a JSON ``record`` of them that can be mixed with records from other sources.
 
     A part spans ``part_turns`` turn numbers, so an endless conversation is spread over many tasks. Parts that are
     formatted and joined in order give the formatted whole.
@@ -152,7 +155,8 @@ def records_from_rows(rows: DataFrame, part_turns: int = 256) -> DataFrame:
         F.expr(f"coalesce(bigint(turn) div {part_turns}, {2**63 - 1}) AS part"),
         F.struct("turn", turn(F.col("role").cast("string"), F.col("text").cast("string")).alias("said")).alias("entry"),
     )
-    return summarise(said, ["conv_id", "part"], record="to_json(struct(sort_array(collect_list(entry)).said AS turns))")
+    gathered = summarise(said, ["conv_id", "part"], turns="sort_array(collect_list(entry)).said")
+    return gathered.selectExpr("*", "to_json(struct(turns)) AS record")
 
 
 def field_paths(record: str | None) -> set[str]:

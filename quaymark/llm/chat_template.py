@@ -25,7 +25,8 @@ def format_chats(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, learn_
     ``learn_to_stop`` it also covers the mark that ends each of the assistant's turns. Texts are escaped, so no turn
     can open or close another whatever it says, and ``read_turns`` gives all of them back.
 
-    Turns may have any roles in any order. Both columns are null for a record whose turns are unknown.
+    Turns may have any roles in any order. Both columns are null for a record whose turns are unknown. An empty
+    text keeps its marks. Odd rows, empty tables and other columns are treated as in ``canonical_turns``.
     """
 
     def written(own: Column) -> Column:
