@@ -19,7 +19,6 @@ from quaymark.llm import occurrences
 from quaymark.llm.documents import IDENTITY, Carrier, identity, stored, whole_text
 from quaymark.llm.words import Words, bounds_of, chunk_slices, from_bytes, gram_hashes, in_chunks, numbered
 from quaymark.operators.frames import summarise
-from quaymark.operators.joins import lookup
 from quaymark.sources.scratch import Scratch
 
 # Perfect difference sets by period: each remainder is the difference of two members.
@@ -54,20 +53,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
     period = max(period for period in COVERS if period == 1 or window - period + 1 >= _SHORTEST_ANCHOR)
-    carrier = Carrier(docs, **identity(), text=whole_text())
-    texts = carrier.rows.select(*IDENTITY, "text")
-    with Scratch(docs.sparkSession) as scratch:
-        anchors = texts.mapInArrow(partial(_anchors, window, period), f"{occurrences.SCHEMA}, start int")
-        anchored = lookup(texts, stored(_by_document(occurrences.shared(anchors)), scratch), IDENTITY)
-        windows = anchored.mapInArrow(partial(_extended, window, period), f"{occurrences.SCHEMA}, check int, start int")
-        repeats = stored(_by_document(occurrences.repeated(windows)), Scratch(docs.sparkSession))
+    carrier = Carrier(docs, **identity(), doc_id="doc_id", text=whole_text())
+    texts = carrier.rows.select(*IDENTITY, "doc_id", "text")
+    anchors = texts.mapInArrow(partial(_anchors, window, period), f"{occurrences.SCHEMA}, start int")
+    # Lists of places grow with the texts, so they meet them in a shuffle. Both joins can use the same one.
+    anchored = texts.join(stored(_by_document(occurrences.shared(anchors)), Scratch(docs.sparkSession)), IDENTITY)
+    windows = anchored.mapInArrow(partial(_extended, window, period), f"{occurrences.SCHEMA}, check int, start int")
+    repeats = _by_document(occurrences.repeated(windows))
 
     @F.arrow_udf(_CUT_SCHEMA)
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut(texts[rows], starts[rows], window) for rows in chunk_slices(texts)])
 
-    rows = lookup(carrier.rows, repeats, IDENTITY, "left").withColumn("cut", cut("text", "starts"))
-    return carrier.result(rows, **{name: f"cut.{name}" for name in rows.schema["cut"].dataType.names})
+    rows = carrier.rows.join(repeats, IDENTITY, "left").withColumn("cut", cut("text", "starts"))
+    return carrier.result(rows, doc_id="doc_id", **{name: f"cut.{name}" for name in rows.schema["cut"].dataType.names})
 
 
 def _by_document(found: DataFrame) -> DataFrame:
