@@ -24,11 +24,14 @@ from quaymark.llm.shingles import Shingles
 from quaymark.operators.frames import summarise
 from quaymark.operators.graphs import connected_components
 from quaymark.operators.joins import lookup
+from quaymark.operators.skew import estimated_bytes
 from quaymark.sources.scratch import Scratch
 
 # What a set costs a task besides its n-grams, in n-grams. It bounds the number of tiny sets in one tree.
 _SET_OVERHEAD = 256
 
+_LINK_SCHEMA = "source bigint, target bigint"
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -106,7 +109,9 @@ class JaccardJoin:
         grams = grams.select("node", "size", F.explode("shingles").alias("gram"))
         holders = stored(summarise(grams, ["gram"], holders="count(*)").where("holders > 1"), scratch)
         commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("gram"))
-        ranked = lookup(grams, holders, "gram", row_id="node").withColumn("reach", F.row_number().over(commonest_first))
+        # Once in memory, the table of counts is about as large as the sets themselves.
+        counted = lookup(grams, holders, "gram", row_id="node", parent_bytes=estimated_bytes(sets))
+        ranked = counted.withColumn("reach", F.row_number().over(commonest_first))
 
         def reaches(share: Fraction) -> str:
             return f"reach * {share.denominator}L >= size * {share.numerator}L"
@@ -126,20 +131,21 @@ class JaccardJoin:
         # Two independent cuts overlap, so a large group of near copies comes together in time linear in its size.
         cuts = ", ".join(f"pmod(xxhash64(block, node, {cut}), pieces)" for cut in range(2))
         tiles = members.selectExpr("block", "node", "node AS label", f"explode(array_distinct(array({cuts}))) AS tile")
-        components = connected_components(stored(self._links(tiles, sets), scratch), scratch)
+        components = connected_components(self._links(tiles, sets, scratch), scratch)
         divided = members.where("pieces > 1")
         if divided.isEmpty():
             return components
         components = stored(components, scratch)
-        links = stored(self._links(_remaining_tiles(_labelled(divided, components, scratch), scratch), sets), scratch)
+        links = self._links(_remaining_tiles(_labelled(divided, components, scratch), scratch), sets, scratch)
         if links.isEmpty():
             return components
         return connected_components(links.union(components.select("node", "component")), scratch)
 
-    def _links(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
+    def _links(self, tiles: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
         shingles = self._shingles
-        filled = tiles.join(sets.select("node", "shingles"), "node").select("block", "tile", "label", "shingles")
-        return filled.groupBy("block", "tile").applyInArrow(lambda tile: shingles.links(tile), "source long, target long")
+        filled = lookup(sets.select("node", "shingles"), stored(tiles, scratch), "node").drop("node")
+        links = filled.groupBy("block", "tile").applyInArrow(lambda tile: shingles.links(tile), _LINK_SCHEMA)
+        return stored(links, scratch)
 
 
 def _labelled(nodes: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
