@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,10 @@ from quaymark.llm.words import bounds_of, from_bytes, in_chunks, numbered, utf8
 
 # A task forgets the words that it has encoded when they get more than this many bytes.
 _MEMORY_BYTES = 48 * 2**20
-_WORDS_PER_CALL = 256
+_WORDS_PER_RUN = 256
+
+# Each chunk is looked up among all remembered words, so chunks are larger than usual.
+_CHUNK_BYTES = 5 * 2**20
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -61,10 +65,12 @@ class Encoder:
             ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of([len(own) for own in ids])
         data, text_bounds = utf8(texts)
-        cuts = _word_bounds(data, text_bounds)
+        is_cut = _safe_cuts(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
         words = from_bytes(pa.string(), data, cuts).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
-        return ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())[np.searchsorted(cuts, text_bounds)]
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)].astype(np.int64)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
@@ -72,14 +78,21 @@ class Encoder:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         unseen = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unseen))
-        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
-        calls = (encode([some])[0].ids for some in batched(unseen.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(calls), np.uint32)
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(pc.binary_length(unseen).to_numpy()))
         self._words = pa.concat_arrays([self._words, unseen])
-        self._ids = pa.concat_arrays([self._ids, pa.ListArray.from_arrays(bounds.astype(np.int32), ids)])
+        self._ids = pa.concat_arrays([self._ids, self._tokenized(unseen)])
         return self._ids.take(places)
 
+    def _tokenized(self, words: pa.Array) -> pa.ListArray:
+        """Words go to the tokenizer in runs wherever it would cut between them anyway, which is a third faster."""
+        data, word_bounds = utf8(words)
+        ends_run = ~_safe_cuts(data)[word_bounds]
+        ends_run[::_WORDS_PER_RUN] = True
+        runs = from_bytes(pa.string(), data, word_bounds[ends_run]).to_pylist()
+        encoded = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
@@ -88,24 +101,25 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     """How many bytes of text each id stands for, if the tokenizer is plainly byte-level."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    spaced = any(token.lstrip or token.rstrip or " " in token.content or not token.content.isascii() for token in added)
-    if not plain or spaced or tokenizer.normalizer is not None:
+    cuttable = any(re.search(r"[,.]|[^!-~]", token.content) or token.lstrip or token.rstrip for token in added)
+    if not plain or cuttable or tokenizer.normalizer is not None:
         return None
     vocabulary = tokenizer.get_vocab()
     return np.bincount(list(vocabulary.values()), [len(token) for token in vocabulary]).astype(np.int64)
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each space that follows a character which can't be white space.
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether a token surely begins at each byte: a space after no white space, or a comma or stop after a to z.
 
     Beyond ASCII, white space begins with the byte C2 and has two bytes, or with E1 to E3 and has three.
     """
-    cut = np.append(data == 32, True)
-    cut[1:] &= data > 32
+    cut = np.zeros(len(data) + 1, bool)
+    own, previous = data[1:], data[:-1]
+    cut[1:-1] = (own == ord(" ")) & (previous > ord(" "))
     cut[2:] &= data[:-1] != 0xC2
     cut[3:] &= data[:-2] - 0xE1 > 2
-    cut[text_bounds] = True
-    return np.flatnonzero(cut)
+    cut[1:-1] |= ((own == ord(",")) | (own == ord("."))) & (previous - ord("a") < 26)
+    return cut
 
 
 def _pieces(definition: str, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
