@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.operators.frames import named
-from quaymark.session import default_settings
+from quaymark.session import default_settings, set_defaults
 from quaymark.sources.scratch import Scratch
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -53,6 +53,11 @@ def stored(rows: DataFrame, scratch: Scratch) -> DataFrame:
         return scratch.keep(rows)
 
 
+def limit_arrow_batches(rows: DataFrame) -> None:
+    """Have texts sent to Python 4 MB at a time, unless the session says otherwise. A batch exists in several copies."""
+    set_defaults(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 class Carrier:
     """Takes a table's columns through an operator under neutral names, so that they can't clash with its own.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymark.llm import occurrences
-from quaymark.llm.documents import IDENTITY, Carrier, identity, stored, whole_text
+from quaymark.llm.documents import IDENTITY, Carrier, identity, limit_arrow_batches, stored, whole_text
 from quaymark.llm.shingles import Shingles
 from quaymark.operators.frames import summarise
 from quaymark.operators.graphs import connected_components
@@ -81,6 +81,7 @@ class JaccardJoin:
 
     def _groups(self, docs: DataFrame) -> DataFrame:
         """The ``leader`` of each document that may not be alone in its component."""
+        limit_arrow_batches(docs)
         docs = docs.select(*IDENTITY, "doc_id", "text")
         with Scratch(docs.sparkSession) as scratch:
             suspects = lookup(docs, stored(self._screened(docs), scratch), IDENTITY, "left_semi")

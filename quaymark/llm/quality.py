@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.llm.boosting import Boosting, Forest
-from quaymark.llm.documents import Carrier, whole_text
+from quaymark.llm.documents import Carrier, limit_arrow_batches, whole_text
 from quaymark.llm.text_statistics import statistics
 from quaymark.llm.words import chunk_slices
 from quaymark.operators.frames import summarise
@@ -40,6 +40,7 @@ class QualityClassifier:
         Other labels, null ones and those of null or unknown ids are ignored. Several labels of one id are averaged,
         and rows with the same id and text count once. With nothing to learn from, every score is a half.
         """
+        limit_arrow_batches(docs)
         usable = labels.select("doc_id", F.col(label).cast("double").alias("label")).where("label IN (0, 1)")
         known = summarise(usable, ["doc_id"], label="avg(label)").join(docs.select("doc_id").distinct(), "doc_id")
         by_chance = [F.xxhash64("doc_id"), F.col("doc_id")]
@@ -61,6 +62,7 @@ class QualityClassifier:
         Every row is scored, and equal texts alike, whatever their other columns hold. A null text is scored as an
         empty one. A table without rows gives none.
         """
+        limit_arrow_batches(docs)
         forest = self.forest
 
         @F.arrow_udf("double")

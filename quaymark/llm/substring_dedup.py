@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.llm import occurrences
-from quaymark.llm.documents import IDENTITY, Carrier, identity, stored, whole_text
+from quaymark.llm.documents import IDENTITY, Carrier, identity, limit_arrow_batches, stored, whole_text
 from quaymark.llm.words import Words, bounds_of, chunk_slices, from_bytes, gram_hashes, in_chunks, numbered
 from quaymark.operators.frames import summarise
 from quaymark.sources.scratch import Scratch
@@ -52,6 +52,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window has at least one word")
+    limit_arrow_batches(docs)
     period = max(period for period in COVERS if period == 1 or window - period + 1 >= _SHORTEST_ANCHOR)
     carrier = Carrier(docs, **identity(), doc_id="doc_id", text=whole_text())
     texts = carrier.rows.select(*IDENTITY, "doc_id", "text")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from quaymark.llm.documents import whole_text
+from quaymark.llm.documents import limit_arrow_batches, whole_text
 from quaymark.llm.words import bounds_of, from_bytes, in_chunks, numbered, utf8
 
 # A task forgets the words that it has encoded when they get more than this many bytes.
@@ -37,6 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     A null or empty text gives one piece with just ``end_id``. Every row is encoded, whether its id is null or
     repeated. Other columns are left out, and a table without rows gives none.
     """
+    limit_arrow_batches(docs)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -124,19 +125,26 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 
 def _pieces(definition: str, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = None
-    for chunk in in_chunks(batches):
+    for chunk in in_chunks(batches, _CHUNK_BYTES):
         encoder = encoder or Encoder(definition)
-        ids, bounds = encoder.encode(chunk["text"])
-        ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
-        rows, pieces = numbered(-(-sizes // capacity))
-        stops = (sizes[rows] - 1) % capacity + 1 + pieces * capacity
-        lengths = np.minimum(stops, capacity)
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"].take(rows),
-                "piece": pieces.astype(np.int32),
-                "start": stops - lengths,
-                "length": lengths,
-                "ids": from_bytes(pa.binary(), ids.view(np.uint8), 4 * bounds_of(lengths)),
-            }
-        )
+        yield _cut(chunk["doc_id"], *encoder.encode(chunk["text"]), capacity, end_id)
+        pa.default_memory_pool().release_unused()
+    # The worker outlives the task and would otherwise hold on to this memory.
+    del encoder
+    pa.default_memory_pool().release_unused()
+
+
+def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int, end_id: int) -> pa.RecordBatch:
+    ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
+    rows, pieces = numbered(-(-sizes // capacity))
+    stops = (sizes[rows] - 1) % capacity + 1 + pieces * capacity
+    lengths = np.minimum(stops, capacity)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(rows),
+            "piece": pieces.astype(np.int32),
+            "start": stops - lengths,
+            "length": lengths,
+            "ids": from_bytes(pa.binary(), ids.view(np.uint8), 4 * bounds_of(lengths)),
+        }
+    )

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A task works on this much text at a time, which bounds its memory whatever the size of Spark's batches.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2**20
 
 # The constants of the SplitMix64 generator: its increment and the two multipliers of its finaliser.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -85,16 +85,16 @@ def from_bytes(kind: pa.DataType, data: np.ndarray, bounds: np.ndarray) -> pa.Ar
     return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 
 
-def chunk_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts with about ``CHUNK_BYTES`` in each."""
-    chunk = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // CHUNK_BYTES
+def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Runs of whole texts with about ``chunk_bytes`` in each."""
+    chunk = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // chunk_bytes
     cuts = [*np.flatnonzero(np.diff(chunk, prepend=-1)).tolist(), len(texts)]
     return (slice(first, last) for first, last in pairwise(cuts))
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches with a bounded amount of ``text``."""
-    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"]))
+    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], chunk_bytes))
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
