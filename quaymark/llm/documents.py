@@ -24,6 +24,11 @@ IDENTITY_SCHEMA = "doc bigint, variant bigint"
 
 _LAST_ID = 2**63 - 1
 
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -49,7 +54,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def stored(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Write ``rows`` to the shared folder and free the shuffle files behind them, which nothing needs again."""
-    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with default_settings(rows.sparkSession, _WHILE_STORING):
         return scratch.keep(rows)
 
 

@@ -59,11 +59,11 @@ def pack(
         places = lookup(rounds.pop(), merged, "bin", "left").selectExpr(
             "item", "coalesce(merged_into, bin) AS bin", "offset + coalesce(shift, 0) AS offset"
         )
-    return carrier.result(rows.join(places, "item"), sequence_id="bin", offset="offset")
+    return carrier.result(lookup(rows, stored(places, scratch), "item"), sequence_id="bin", offset="offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed token pieces: its ``ids`` end to end, and the pieces' ``doc_ids`` and ``offsets``."""
+    """Each sequence of packed token pieces with its ``ids``, and the pieces' ``doc_ids`` and ``offsets``."""
     pieces = summarise(packed, ["sequence_id"], pieces="sort_array(collect_list(struct(offset, doc_id, ids)))")
     ids = "aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids"
     return pieces.selectExpr("sequence_id", ids, "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
