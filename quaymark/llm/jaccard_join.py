@@ -96,7 +96,7 @@ class JaccardJoin:
             return stored(members.drop("digest"), Scratch(docs.sparkSession))
 
     def _screened(self, docs: DataFrame) -> DataFrame:
-        leading = docs.drop("doc_id").mapInArrow(self._shingles.leading, f"{occurrences.SCHEMA}, needed int")
+        leading = occurrences.listed(docs.drop("doc_id"), self._shingles.leading, "needed int")
         counted = occurrences.shared(leading).groupBy(*IDENTITY, "needed").count()
         return counted.where("count >= needed").select(*IDENTITY)
 

@@ -1,12 +1,14 @@
 """Finding the occurrences of a hash that have a twin anywhere in the corpus, however frequent that hash is.
 
-Twins that lie in one chunk of documents are ``settled`` right there. Only the first of them is shuffled by its hash,
-to meet those of other chunks, and the others get a key of their own. So a passage that a third of the corpus shares
-sends one row per chunk to its task, as in a map-side aggregation.
+Twins that one task meets are ``settled`` right there. Only the first of them is shuffled by its hash, to meet those of
+other tasks, and the others get a key of their own. So a passage that a third of the corpus shares sends about one row
+per task, as in a map-side aggregation.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -14,16 +16,59 @@ from pyspark.sql import functions as F
 
 from quaymark.llm.documents import IDENTITY, IDENTITY_SCHEMA
 
-SCHEMA = f"{IDENTITY_SCHEMA}, key bigint, settled boolean"
-
-
-def for_shared(chunk: pa.RecordBatch, rows: np.ndarray, keys: np.ndarray, **details: np.ndarray) -> pa.RecordBatch:
-    """The occurrences of ``keys`` in the given ``rows`` of a chunk, with integer details, as ``shared`` takes them."""
-    order = np.argsort(keys, kind="stable")
-    follows = _equals_previous(keys[order])
-    later, has_twin = np.empty((2, len(keys)), bool)
-    later[order], has_twin[order] = follows, follows | np.roll(follows, -1)
-    return _batch(chunk, rows, keys, later, has_twin, details)
+Finder = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+# A task starts afresh when it has noted more keys than this. The frequent ones are back after one chunk.
+_MOST_NOTED = 2**18
+
+
+class Thinning:
+    """One task's share of the work. It notes the keys that had twins within a chunk, and knows them in later ones."""
+
+    def __init__(self) -> None:
+        self._noted = np.empty((3, 0), np.int64)
+        self._chunks = 0
+
+    def for_shared(
+        self, chunk: pa.RecordBatch, rows: np.ndarray, keys: np.ndarray, **more: np.ndarray
+    ) -> pa.RecordBatch:
+        """The occurrences of ``keys`` in the given ``rows`` of a chunk, with ``more`` integers, for ``shared``."""
+        self._chunks += 1
+        later, leads = self._twins(keys, np.zeros_like(keys), np.full_like(keys, self._chunks))
+        return _batch(chunk, rows, keys, later, later | leads, more)
+
+    def for_repeated(
+        self, chunk: pa.RecordBatch, rows: np.ndarray, keys: np.ndarray, checks: np.ndarray, starts: np.ndarray
+    ) -> pa.RecordBatch:
+        """Occurrences, given in reading order, for ``repeated``. ``checks`` are 32 further bits of hash."""
+        later, _ = self._twins(keys, checks, chunk["doc"].to_numpy()[rows])
+        return _batch(chunk, rows, keys, later, later, {"check": np.where(later, 0, checks), "start": starts})
+
+    def _twins(self, keys: np.ndarray, checks: np.ndarray, turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which occurrences follow a twin, here or with a lower turn in an earlier chunk, and which lead some here."""
+        order = np.argsort(keys, kind="stable")
+        found = np.stack([keys, checks, turns])[:, order]
+        follows = np.zeros(len(keys), bool)
+        follows[1:] = (found[:2, 1:] == found[:2, :-1]).all(axis=0)
+        is_followed = np.roll(follows, -1)
+        noted = self._noted if self._noted.shape[1] <= _MOST_NOTED else self._noted[:, :0]
+        if noted.size:
+            nearest = noted.take(np.searchsorted(noted[0], found[0]), axis=1, mode="clip")
+            follows |= (nearest[:2] == found[:2]).all(axis=0) & (nearest[2] < found[2])
+        first = is_followed & ~follows
+        self._noted = np.insert(noted, np.searchsorted(noted[0], found[0, first]), found[:, first], axis=1)
+        later, leads = np.empty((2, len(keys)), bool)
+        later[order], leads[order] = follows, first
+        return later, leads
+
+
+def listed(docs: DataFrame, find: Finder, details: str) -> DataFrame:
+    """The occurrences that ``find`` gives for batches of documents, which have further columns as in ``details``.
+
+    Thinning depends on the order of the rows. They are sorted, so that a task which runs again sends what it sent.
+    """
+    schema = f"{IDENTITY_SCHEMA}, key bigint, settled boolean, {details}"
+    return docs.sortWithinPartitions(*IDENTITY).mapInArrow(find, schema)
 
 
 def shared(occurrences: DataFrame) -> DataFrame:
@@ -32,28 +77,12 @@ def shared(occurrences: DataFrame) -> DataFrame:
     return occurrences.withColumn("twins", twins).where("settled OR twins > 1").drop("key", "settled", "twins")
 
 
-def for_repeated(
-    chunk: pa.RecordBatch, rows: np.ndarray, keys: np.ndarray, checks: np.ndarray, starts: np.ndarray
-) -> pa.RecordBatch:
-    """Occurrences, given in reading order, as ``repeated`` takes them. ``checks`` are 32 further bits of hash."""
-    order = np.argsort(keys, kind="stable")
-    later = np.empty(len(keys), bool)
-    later[order] = _equals_previous(keys[order]) & _equals_previous(checks[order])
-    return _batch(chunk, rows, keys, later, later, {"check": np.where(later, 0, checks), "start": starts})
-
-
 def repeated(occurrences: DataFrame) -> DataFrame:
     """The document and ``start`` of each occurrence but the earliest of its key and check."""
     turn = F.rank().over(Window.partitionBy("key", "check").orderBy(*IDENTITY, "start"))
     return occurrences.withColumn("turn", turn).where("settled OR turn > 1").select(*IDENTITY, "start")
 
 
-def _equals_previous(values: np.ndarray) -> np.ndarray:
-    equal = values == np.roll(values, 1)
-    equal[:1] = False
-    return equal
-
-
 def _batch(
     chunk: pa.RecordBatch,
     rows: np.ndarray,

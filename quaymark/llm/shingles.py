@@ -35,13 +35,14 @@ class Shingles:
         A partner lacks only a known number of a set's n-grams. So that many plus a margin of its lowest include the
         first common n-grams up to the margin, and both sets list those up to the smaller of their margins.
         """
+        thinning = occurrences.Thinning()
         for chunk in in_chunks(batches):
             sets = self._sets_of_chunk(chunk["text"])
             sizes = sets.value_lengths().to_numpy().astype(np.int64)
             smallest_partner = self._least_overlap(sizes)
             rows, places = numbered(sizes - smallest_partner + self._margin(sizes))
             keys = sets.values.to_numpy()[sets.offsets.to_numpy()[rows] + places]
-            yield occurrences.for_shared(chunk, rows, keys, needed=self._margin(smallest_partner)[rows])
+            yield thinning.for_shared(chunk, rows, keys, needed=self._margin(smallest_partner)[rows])
 
     def links(self, tile: pa.Table) -> pa.Table:
         """Enough pairs of ``label`` to connect any two rows whose ``shingles`` are similar."""

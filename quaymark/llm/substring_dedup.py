@@ -56,10 +56,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     period = max(period for period in COVERS if period == 1 or window - period + 1 >= _SHORTEST_ANCHOR)
     carrier = Carrier(docs, **identity(), doc_id="doc_id", text=whole_text())
     texts = carrier.rows.select(*IDENTITY, "doc_id", "text")
-    anchors = texts.mapInArrow(partial(_anchors, window, period), f"{occurrences.SCHEMA}, start int")
+    anchors = occurrences.listed(texts, partial(_anchors, window, period), "start int")
     # Lists of places grow with the texts, so they meet them in a shuffle. Both joins can use the same one.
     anchored = texts.join(stored(_by_document(occurrences.shared(anchors)), Scratch(docs.sparkSession)), IDENTITY)
-    windows = anchored.mapInArrow(partial(_extended, window, period), f"{occurrences.SCHEMA}, check int, start int")
+    windows = occurrences.listed(anchored, partial(_extended, window, period), "check int, start int")
     repeats = _by_document(occurrences.repeated(windows))
 
     @F.arrow_udf(_CUT_SCHEMA)
@@ -77,17 +77,19 @@ def _by_document(found: DataFrame) -> DataFrame:
 def _anchors(window: int, period: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     length = window - period + 1
     in_cover = np.isin(np.arange(period), COVERS[period])
+    thinning = occurrences.Thinning()
     for chunk in map(_in_reading_order, in_chunks(batches)):
         words = Words(chunk["text"])
         rows, starts = numbered(np.where(words.counts >= window, words.counts - length + 1, 0))
         chosen = in_cover[starts % period]
         rows, starts = rows[chosen], starts[chosen]
         keys = gram_hashes(words.hashes(), words.bounds[rows] + starts, length)
-        yield occurrences.for_shared(chunk, rows, keys, start=starts)
+        yield thinning.for_shared(chunk, rows, keys, start=starts)
 
 
 def _extended(window: int, period: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The windows that hold one of their document's shared anchors."""
+    thinning = occurrences.Thinning()
     for chunk in map(_in_reading_order, in_chunks(batches)):
         words = Words(chunk["text"])
         rows, anchors = _word_numbers(words, chunk["starts"])
@@ -97,7 +99,7 @@ def _extended(window: int, period: int, batches: Iterable[pa.RecordBatch]) -> It
         rows = np.searchsorted(words.bounds, starts, "right") - 1
         hashes = words.hashes()
         keys, checks = gram_hashes(hashes, starts, window), gram_hashes(hashes, starts, window, seed=1) >> 32
-        yield occurrences.for_repeated(chunk, rows, keys, checks, starts - words.bounds[rows])
+        yield thinning.for_repeated(chunk, rows, keys, checks, starts - words.bounds[rows])
 
 
 def _cut(texts: pa.Array, starts: pa.Array, window: int) -> pa.StructArray:
