@@ -39,8 +39,9 @@ def segment(names: DataFrame, counts: DataFrame, scratch: Scratch) -> DataFrame:
     lengths = f"sequence(1, least({LONGEST_WORD}, length(name) - start + 1))"
     substrings = f"transform(sequence(1, length(name)), start -> transform({lengths}, n -> substr(name, start, n)))"
     each_once = f"explode(array_distinct(flatten({substrings}))) AS word"
-    wanted = names.select("name").distinct().selectExpr("name", each_once)
-    found = lookup(stored(wanted, scratch), counts, "word", "left", row_id="name")
+    wanted = stored(names.select("name").distinct().selectExpr("name", each_once), scratch)
+    needed = stored(lookup(counts, wanted.select("word").distinct(), "word", "left_semi"), scratch)
+    found = lookup(wanted, needed, "word", "left", row_id="name")
     known = summarise(found, ["name"], known="collect_list(if(count > 0, struct(word, count), NULL))")
 
     @F.arrow_udf("array<string>")
