@@ -7,14 +7,16 @@
 4. A task stores a block in a prefix tree and walks it. A block too large for a task is joined in random pieces first,
    and then whatever lies outside its largest group is joined to all of it.
 
-No step drops a link. Pairs are never listed: tasks return only as many links as it takes to connect their groups.
+No step drops a link. For grouping, pairs are never listed: tasks return only the links that connect their groups.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +40,9 @@ class JaccardJoin:
     """Links two documents if their sets of ``shingle_words`` consecutive words have at least ``threshold`` in common.
 
     Words lie between ASCII white space, A to Z are lower-cased, and n-grams are compared by a 64-bit hash. A text
-    with fewer words has one n-gram of them all. A null or wordless text has none and is linked with nothing.
+    with fewer words has one n-gram of them all. A null or wordless text has none and is linked with nothing. Texts of
+    any length are read whole, and other columns pass through unless an output has their name.
+
     ``piece_shingles`` is how many n-grams make one piece of a block; it changes no result.
     """
 
@@ -71,6 +75,30 @@ class JaccardJoin:
         once = carrier.rows.drop("doc_id", "text").dropDuplicates(IDENTITY)
         return carrier.result(lookup(once, followers.select(*IDENTITY), IDENTITY, "left_anti"))
 
+    def pairs(self, docs: DataFrame) -> DataFrame:
+        """Every link between different texts, as the ``doc_id`` and ``other_id`` of their first documents.
+
+        Each further document with one of these texts is paired with its first only. All come with their
+        ``similarity``, and a repeated row counts once. The result grows with the square of a group of near copies,
+        so use ``components`` wherever the groups are enough.
+        """
+        scratch = Scratch(docs.sparkSession)
+        suspects, sets = self._sets(Carrier(docs, **identity(), doc_id="doc_id", text=whole_text()).rows, scratch)
+        own = "pmod(xxhash64(node), pieces)"
+        grid = f"transform(sequence(0, pieces - 1), other -> least({own}, other) * pieces + greatest({own}, other))"
+        tiles = self._blocks(sets, scratch).selectExpr("block", "node", "node AS label", f"explode({grid}) AS tile")
+        links = _per_tile(tiles, sets, self._shingles.pairs, f"{_LINK_SCHEMA}, overlap bigint", scratch)
+        for end, other in (("source", "target"), ("target", "source")):
+            about = sets.selectExpr(f"node AS {end}", f"first AS {end}_first", f"size(shingles) AS {end}_size")
+            links = lookup(links, about, end, row_id=other)
+        different = links.selectExpr(
+            "least(source_first, target_first).doc_id AS doc_id",
+            "greatest(source_first, target_first).doc_id AS other_id",
+            "overlap / (source_size + target_size - overlap) AS similarity",
+        )
+        copies = lookup(suspects, sets.select("digest", "first"), "digest", row_id="doc").where("doc != first.doc")
+        return different.union(copies.selectExpr("first.doc_id", "doc_id", "1D"))
+
     @property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
@@ -81,19 +109,24 @@ class JaccardJoin:
 
     def _groups(self, docs: DataFrame) -> DataFrame:
         """The ``leader`` of each document that may not be alone in its component."""
-        limit_arrow_batches(docs)
-        docs = docs.select(*IDENTITY, "doc_id", "text")
         with Scratch(docs.sparkSession) as scratch:
-            suspects = lookup(docs, stored(self._screened(docs), scratch), IDENTITY, "left_semi")
-            suspects = stored(suspects.withColumn("digest", F.unhex(F.sha2("text", 256))), scratch)
-            texts = summarise(suspects, ["digest"], first="min(struct(doc, variant, doc_id))", text="first(text)")
-            sets = texts.withColumn("shingles", F.arrow_udf(self._shingles.sets, "array<bigint>")("text"))
-            sets = stored(sets.drop("text").withColumn("node", F.monotonically_increasing_id()), scratch)
+            suspects, sets = self._sets(docs, scratch)
             groups = _labelled(sets.drop("shingles"), self._connected(sets, scratch), scratch)
             leaders = stored(summarise(groups, ["label"], leader="min(first)"), scratch)
             led = stored(lookup(groups, leaders, "label", row_id="node").select("digest", "leader"), scratch)
-            members = lookup(suspects.select(*IDENTITY, "digest").distinct(), led, "digest", row_id="doc")
-            return stored(members.drop("digest"), Scratch(docs.sparkSession))
+            members = lookup(suspects, led, "digest", row_id="doc")
+            return stored(members.select(*IDENTITY, "leader"), Scratch(docs.sparkSession))
+
+    def _sets(self, docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """The documents that may have a partner, with their ``digest``, and a ``node`` with the set of each text."""
+        limit_arrow_batches(docs)
+        docs = docs.select(*IDENTITY, "doc_id", "text")
+        suspects = lookup(docs, stored(self._screened(docs), scratch), IDENTITY, "left_semi")
+        suspects = stored(suspects.withColumn("digest", F.unhex(F.sha2("text", 256))), scratch)
+        texts = summarise(suspects, ["digest"], first="min(struct(doc, variant, doc_id))", text="first(text)")
+        sets = texts.withColumn("shingles", F.arrow_udf(self._shingles.sets, "array<bigint>")("text"))
+        numbered = sets.drop("text").withColumn("node", F.monotonically_increasing_id())
+        return suspects.drop("text").distinct(), stored(numbered, scratch)
 
     def _screened(self, docs: DataFrame) -> DataFrame:
         leading = occurrences.listed(docs.drop("doc_id"), self._shingles.leading, "needed int")
@@ -121,7 +154,7 @@ class JaccardJoin:
         rarest = stored(ranked.where(reaches(self._ratio)).selectExpr("node", "size", "gram", if_smaller), scratch)
         owners = summarise(rarest, ["gram"], block="min(node)", joins="count(*) > 1 AND bool_or(if_smaller)")
         members = lookup(rarest, stored(owners.where("joins"), scratch), "gram", row_id="node")
-        load = f"(size + {_SET_OVERHEAD}) / {self.piece_shingles} AS load"
+        load = f"least((size + {_SET_OVERHEAD}) / {self.piece_shingles}, 1) AS load"
         members = stored(members.selectExpr("block", "node", load).distinct(), scratch)
         pieces = stored(summarise(members, ["block"], pieces="ceil(sum(load))"), scratch)
         return lookup(members, pieces, "block", row_id="node")
@@ -143,10 +176,14 @@ class JaccardJoin:
         return connected_components(links.union(components.select("node", "component")), scratch)
 
     def _links(self, tiles: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
-        shingles = self._shingles
-        filled = lookup(sets.select("node", "shingles"), stored(tiles, scratch), "node").drop("node")
-        links = filled.groupBy("block", "tile").applyInArrow(lambda tile: shingles.links(tile), _LINK_SCHEMA)
-        return stored(links, scratch)
+        return _per_tile(tiles, sets, self._shingles.links, _LINK_SCHEMA, scratch)
+
+
+def _per_tile(
+    tiles: DataFrame, sets: DataFrame, join: Callable[[pa.Table], pa.Table], schema: str, scratch: Scratch
+) -> DataFrame:
+    filled = lookup(sets.select("node", "shingles"), stored(tiles, scratch), "node").drop("node")
+    return stored(filled.groupBy("block", "tile").applyInArrow(lambda tile: join(tile), schema), scratch)
 
 
 def _labelled(nodes: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:

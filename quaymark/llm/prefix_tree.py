@@ -13,6 +13,9 @@ from quaymark.llm.words import bounds_of
 # Sets walk the tree together in batches, whose table of who holds which token has at most this many cells.
 _BATCH_CELLS = 2**25
 
+# A stored set, the probing sets that are similar to it, and their overlaps with it.
+_Match = tuple[int, np.ndarray, np.ndarray]
+
 
 @dataclass
 class _Node:
@@ -52,14 +55,24 @@ class PrefixTree:
     def links(self, labels: np.ndarray, threshold: Fraction) -> list[tuple[int, int]]:
         """The fewest pairs of labels that connect the labels of any two sets that are at least that similar."""
         groups, links = labels.copy(), []
-        batch = max(1, _BATCH_CELLS // max(self._width, 1))
-        for first in range(0, len(labels), batch):
-            for member, similar in self._walk(first, min(first + batch, len(labels)), groups, threshold):
-                others = np.setdiff1d(groups[similar], groups[member])
-                links += [(int(groups[member]), other) for other in others.tolist()]
-                groups[np.isin(groups, others)] = groups[member]
+        for member, similar, _ in self._matches(groups, threshold):
+            others = np.setdiff1d(groups[similar], groups[member])
+            links += [(int(groups[member]), other) for other in others.tolist()]
+            groups[np.isin(groups, others)] = groups[member]
         return links
 
+    def pairs(self, threshold: Fraction) -> np.ndarray:
+        """A row for every two sets that are at least that similar: their numbers and their overlap."""
+        found = [np.empty((0, 3), np.int64)]
+        for member, similar, overlaps in self._matches(np.arange(len(self._sizes)), threshold):
+            found.append(np.column_stack([similar, np.full_like(similar, member), overlaps])[similar < member])
+        return np.concatenate(found)
+
+    def _matches(self, groups: np.ndarray, threshold: Fraction) -> Iterator[_Match]:
+        batch = max(1, _BATCH_CELLS // max(self._width, 1))
+        for first in range(0, len(groups), batch):
+            yield from self._walk(first, min(first + batch, len(groups)), groups, threshold)
+
     def _insert(self, number: int, path: np.ndarray) -> None:
         node = self._root
         while len(path):
@@ -73,8 +86,8 @@ class PrefixTree:
             path = path[common:]
         node.ending.append(number)
 
-    def _walk(self, first: int, stop: int, groups: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
-        """Stored sets, each with those of the sets from ``first`` to ``stop`` that are similar to it.
+    def _walk(self, first: int, stop: int, groups: np.ndarray, threshold: Fraction) -> Iterator[_Match]:
+        """What the sets from ``first`` to ``stop`` find when they probe the tree.
 
         The probing sets go down together and carry their overlap with the path, which all sets below share. A probe
         leaves a subtree when that overlap plus what remains on both sides is too little for the smallest set there,
@@ -106,5 +119,6 @@ class PrefixTree:
                 continue
             for member in node.ending:
                 union = self._sizes[probes] + self._sizes[member] - overlap
-                yield member, probes[overlap * threshold.denominator >= union * threshold.numerator]
+                similar = overlap * threshold.denominator >= union * threshold.numerator
+                yield member, probes[similar], overlap[similar]
             pending += [(child, depth, probes, overlap) for child in node.children.values()]

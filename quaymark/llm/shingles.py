@@ -46,11 +46,15 @@ class Shingles:
 
     def links(self, tile: pa.Table) -> pa.Table:
         """Enough pairs of ``label`` to connect any two rows whose ``shingles`` are similar."""
-        sets = tile["shingles"].combine_chunks()
-        tree = PrefixTree(sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64))
-        links = np.array(tree.links(tile["label"].to_numpy(), self.threshold), np.int64).reshape(-1, 2)
+        links = np.array(_tree_of(tile).links(tile["label"].to_numpy(), self.threshold), np.int64).reshape(-1, 2)
         return pa.table({"source": links[:, 0], "target": links[:, 1]})
 
+    def pairs(self, tile: pa.Table) -> pa.Table:
+        """The lower and the higher ``label`` of every two rows whose ``shingles`` are similar, and their overlap."""
+        found = _tree_of(tile).pairs(self.threshold)
+        labels = np.sort(tile["label"].to_numpy()[found[:, :2]])
+        return pa.table({"source": labels[:, 0], "target": labels[:, 1], "overlap": found[:, 2]})
+
     def _sets_of_chunk(self, texts: pa.Array) -> pa.ListArray:
         words = Words(pc.ascii_lower(texts))
         grams, rows, _ = sorted_grams(words, words.hashes(), self.words)
@@ -62,3 +66,8 @@ class Shingles:
     def _margin(self, sizes: np.ndarray) -> np.ndarray:
         overlap = self._least_overlap(sizes)
         return np.minimum(overlap, (sizes - overlap) // 2 + 4)
+
+
+def _tree_of(tile: pa.Table) -> PrefixTree:
+    sets = tile["shingles"].combine_chunks()
+    return PrefixTree(sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 from quaymark.llm import prefix_tree
 from quaymark.llm.jaccard_join import JaccardJoin
 from quaymark.llm.prefix_tree import PrefixTree
+from tests.comparing import tuples
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, fetched, linked_groups, prose, shingle_set
 
@@ -69,6 +71,15 @@ def test_components_equal_those_of_all_pairs(request, session, join):
     assert sorted((row["doc_id"], row["n_shingles"], row["component_id"]) for row in found) == list(expected)
 
 
+def test_pairs_are_all_links_between_texts_and_each_copy_with_its_first(spark):
+    texts = near_copies(random.Random(3))
+    sets = {texts.index(text): shingle_set(text, 5) for text in texts if text}
+    shares = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2))
+    copies = [(texts.index(text), number, 1.0) for number, text in enumerate(texts) if text and number not in sets]
+    found = JaccardJoin(piece_shingles=8000).pairs(documents(spark, enumerate(texts)))
+    assert tuples(found) == sorted([pair for pair in shares if pair[2] >= 0.8] + copies)
+
+
 LONG = prose(random.Random(2), 150_000, vocabulary=10**9)
 ODD_ROWS = [
     (1, None),
