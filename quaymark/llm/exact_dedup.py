@@ -22,7 +22,8 @@ def exact_duplicates(
     ``with_text`` the result lacks the text, and no text is written or shuffled at all.
 
     Every row is returned, and exactly one of each group is ``kept``, even if its id or the whole row is repeated. A
-    null text equals an empty one. A null id stays only if its group has no other. A table without rows gives none.
+    null text equals an empty one. A null id stays only if its group has no other. Long texts are compared to their end.
+    Other columns pass through unless an output has their name, and a table without rows gives none.
     """
     spark, text = docs.sparkSession, whole_text()
     prefix = F.xxhash64(F.substring(text, 1, prefix_chars))

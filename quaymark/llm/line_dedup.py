@@ -15,6 +15,8 @@ from quaymark.sources.scratch import Scratch
 # An estimate is trusted only if it lies this many standard errors from the threshold.
 _TRUSTED_ERRORS = 8
 
+_DOCUMENT = "struct(doc, variant)"
+
 
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 10) -> DataFrame:
     """Cut from each ``text`` all lines that occur under ``min_sites`` or more values of the column ``site``.
@@ -23,15 +25,16 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
     stay. Adds ``n_lines`` and ``n_removed``, which count the lines that the text had and those that were cut.
 
     Every row is returned, even if nothing is left of it, and a table without rows gives none. A null text comes back
-    empty, with no lines. Rows with a null site count as one site. Repeated rows and ids change no count.
+    empty, with no lines. Rows with a null site count as one site. Repeated rows and ids change no count. Texts of any
+    length are read whole, and other columns pass through unless an output has their name.
     """
     site_key = F.xxhash64(F.col(site), F.col(site).isNull())
     carrier = Carrier(docs, **identity(), site=site_key, text=whole_text())
     digests = F.posexplode(F.transform(_lines(), _digest)).alias("number", "line")
     with Scratch(docs.sparkSession) as scratch:
         lines = stored(carrier.rows.select(*IDENTITY, "site", digests).where("line IS NOT NULL"), scratch)
-        boilerplate = stored(widespread_lines(lines, min_sites, sketch_bits, scratch), scratch)
-        found = lookup(lines, boilerplate, "line", "left_semi", row_id="doc, variant")
+        boilerplate = stored(_widespread_lines(lines, min_sites, sketch_bits, scratch), scratch)
+        found = lookup(lines, boilerplate, "line", "left_semi", row_id=_DOCUMENT)
         removals = stored(summarise(found, IDENTITY, removed="collect_set(number)"), Scratch(docs.sparkSession))
     removed = F.col("removed")
     return carrier.result(
@@ -42,7 +45,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
     )
 
 
-def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, scratch: Scratch) -> DataFrame:
+def _widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, scratch: Scratch) -> DataFrame:
     """Each ``line`` that occurs with at least ``min_sites`` values of ``site``.
 
     Every task sums up a line's sites in a HyperLogLog sketch of 2 ** ``sketch_bits`` registers, and the aggregation
@@ -53,7 +56,7 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, scratch
     estimate = f"hll_sketch_estimate(hll_sketch_agg(site, {sketch_bits}))"
     spread = stored(summarise(lines, ["line"], sites=estimate).where(f"sites >= {min_sites - margin}"), scratch)
     certain = F.col("sites") >= min_sites + margin
-    doubtful = lookup(lines, spread.where(~certain).select("line"), "line", "left_semi", row_id="doc, variant")
+    doubtful = lookup(lines, spread.where(~certain).select("line"), "line", "left_semi", row_id=_DOCUMENT)
     counted = summarise(doubtful, ["line"], sites="count(DISTINCT site)").where(f"sites >= {min_sites}")
     return spread.where(certain).union(counted).select("line")
 

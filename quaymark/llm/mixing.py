@@ -36,7 +36,8 @@ class Mix:
 
     A null source is a source like any other and comes last. Texts that are null or have no words are never drawn.
     Every row counts, whether its id is null or repeated; if rows have the same id, text and source, their other
-    columns come from any one of them. A table without rows gives none.
+    columns come from any one of them. A very long text is drawn whole or not at all. Other columns pass through unless
+    an output has their name, and a table without rows gives none.
     """
 
     def __init__(
@@ -62,10 +63,10 @@ class Mix:
         sized = stored(counted.withColumn("copy", F.expr("explode(sequence(1, count))")).drop("count"), scratch)
         sources = summarise(sized, ["source", "name"], source_size="sum(size)").withColumn("weight", _weight(weights))
         targets = stored(_targets(sources, budget, max_epochs), scratch)
-        self._rows = lookup(sized, targets, "source", row_id=", ".join(_ROW))
+        self._rows = lookup(sized, targets, "source", row_id="struct(doc, variant, copy)")
 
-        shards = max(min_shards, math.ceil((targets.selectExpr("sum(target)").first()[0] or 0) / shard_words))
-        blocks = deal_blocks(targets.selectExpr("source", f"ceil(target / {block_words}) AS quota"), shards, seed)
+        self.shards = max(min_shards, math.ceil((targets.selectExpr("sum(target)").first()[0] or 0) / shard_words))
+        blocks = deal_blocks(targets.selectExpr("source", f"ceil(target / {block_words}) AS quota"), self.shards, seed)
         passes = _laid_end_to_end(self._rows.where("size > 0"), seed, scratch).selectExpr(
             "*", f"explode(sequence(0, {max(math.ceil(max_epochs) - 1, 0)})) AS epoch"
         )
@@ -88,10 +89,10 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """One row per draw, with its ``epoch`` from 0 and its ``shard``. A shard's rows lie together, shuffled."""
+        """One row per draw, with its ``epoch`` from 0 and its ``shard``. Each shard is a partition, shuffled."""
         drawn = lookup(self._carrier.rows.drop("size").dropDuplicates(IDENTITY), self._draws, IDENTITY)
         by_chance = F.xxhash64(*_ROW, "epoch", F.lit(self._seed))
-        shuffled = drawn.repartition("shard").sortWithinPartitions("shard", by_chance)
+        shuffled = drawn.repartitionById(self.shards, "shard").sortWithinPartitions("shard", by_chance)
         return self._carrier.result(shuffled, epoch="epoch", shard="shard")
 
 

@@ -1,7 +1,7 @@
 """Hierarchical best-fit packing of pieces into training sequences.
 
 Random groups of pieces are packed side by side, longest piece first. Bins that are nearly full are final. The others
-become single items, and the items of several groups are packed together in the next round, up a tree to its root.
+become single items, and the items of several groups are packed together at the next level, up a tree to its root.
 """
 
 from __future__ import annotations
@@ -29,11 +29,12 @@ def pack(
 ) -> DataFrame:
     """Add to rows with a ``length`` the ``sequence_id`` that they go into and their ``offset`` there, without gaps.
 
-    A task packs about ``group_items`` items, and ``fan_in`` groups meet in the next round. So that this stays true at
-    every level, a group passes on only its emptiest bins below the share ``nearly_full``; the others are final too.
+    A task packs about ``group_items`` items, and ``fan_in`` groups meet at the next level. So that this stays true up
+    to the root, a group passes on only its emptiest bins below the share ``nearly_full``; the others are final too.
 
     Every row is placed once, repeated ones too, and a table without rows gives none. Equal lengths go in the order
-    of the input. A null length takes no room, and a length above ``capacity`` gets a sequence to itself.
+    of the input. A null length takes no room, and a length above ``capacity`` gets a sequence to itself. Other
+    columns pass through unless an output has their name.
     """
     if not 2 <= fan_in <= group_items:
         raise ValueError("fan_in lies between 2 and group_items")
@@ -46,17 +47,17 @@ def pack(
         return stored(items.groupBy("group").applyInArrow(lambda group: pack_group(group), _PLACED_SCHEMA), scratch)
 
     groups = max(1, math.ceil(rows.count() / group_items))
-    rounds = [packed(rows.selectExpr(f"pmod(xxhash64(item), {groups}) AS group", "item", "length"))]
+    levels = [packed(rows.selectExpr(f"pmod(xxhash64(item), {groups}) AS group", "item", "length"))]
     while groups > 1:
         groups = math.ceil(groups / fan_in)
-        underfull = rounds[-1].where("residual IS NOT NULL")
-        rounds.append(packed(underfull.selectExpr(f"group % {groups} AS group", "item", "residual AS length")))
+        underfull = levels[-1].where("residual IS NOT NULL")
+        levels.append(packed(underfull.selectExpr(f"group % {groups} AS group", "item", "residual AS length")))
 
     # Places are handed down from the root, so only the last join sees all pieces.
-    places = rounds.pop()
-    while rounds:
+    places = levels.pop()
+    while levels:
         merged = stored(places.selectExpr("item AS bin", "bin AS merged_into", "offset AS shift"), scratch)
-        places = lookup(rounds.pop(), merged, "bin", "left").selectExpr(
+        places = lookup(levels.pop(), merged, "bin", "left").selectExpr(
             "item", "coalesce(merged_into, bin) AS bin", "offset + coalesce(shift, 0) AS offset"
         )
     return carrier.result(lookup(rows, stored(places, scratch), "item"), sequence_id="bin", offset="offset")
@@ -90,7 +91,7 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
 
 
 def _packed_group(capacity: int, full_enough: float, most_residuals: int, group: pa.Table) -> pa.Table:
-    """Each item's bin and offset. The first item of a bin that goes on to the next round has its fill as residual."""
+    """Each item's bin and offset. The first item of a bin that goes on to the next level has its fill as residual."""
     group = group.sort_by([("length", "descending"), ("item", "ascending")])
     lengths = group["length"].to_numpy()
     bins, offsets = map(np.array, best_fit(lengths.tolist(), capacity))

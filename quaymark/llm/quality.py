@@ -60,7 +60,8 @@ class QualityClassifier:
         """Add ``score``, the chance that the whole text is good, and ``predicted``, which is 1 from ``threshold`` on.
 
         Every row is scored, and equal texts alike, whatever their other columns hold. A null text is scored as an
-        empty one. A table without rows gives none.
+        empty one, and a long text by all of it. Other columns pass through unless an output has their name, and a
+        table without rows gives none.
         """
         limit_arrow_batches(docs)
         forest = self.forest

@@ -48,7 +48,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Every row is returned. A null text comes back empty, and a text shorter than the window is unchanged. Null ids
     come last, different texts under one id are ordered by their hashes, and repeated rows are one document and get
-    the same result. A table without rows gives none.
+    the same result. Texts of any length are read whole. Other columns pass through unless an output has their name,
+    and a table without rows gives none.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -48,7 +48,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], word_counts: DataFrame,
     Every row is returned, and a table without rows gives none. Repeated URLs get the same verdict and teach as one;
     their ``page_id``, which may be null, only spreads them over the tasks. A URL that is null or lacks ``://`` has an
     empty host and path, so its score is the share of blocked examples. With no examples at all, every score is a half
-    and the URL is allowed.
+    and the URL is allowed. URLs of any length are read whole. Other columns pass through unless an output has their
+    name.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)

@@ -36,7 +36,8 @@ class Winnowing:
     def fingerprints(self, docs: DataFrame) -> DataFrame:
         """Add the ``fingerprint`` of each whole ``text``, without a shuffle.
 
-        Every row is returned, repeated ones too, whatever its other columns hold. A table without rows gives none.
+        Every row is returned, repeated ones too, and a table without rows gives none. A null text is empty, and the
+        fingerprint grows with the text. Other columns pass through, null or not, unless they have the output's name.
         """
         carrier = Carrier(docs, text=whole_text())
         return carrier.result(carrier.rows, fingerprint=self.fingerprint(F.col("text")))
