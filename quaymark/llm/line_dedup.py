@@ -18,11 +18,14 @@ _TRUSTED_ERRORS = 8
 _DOCUMENT = "struct(doc, variant)"
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 10) -> DataFrame:
+def remove_boilerplate(
+    docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 10, *, keep_first: bool = False
+) -> DataFrame:
     """Cut from each ``text`` all lines that occur under ``min_sites`` or more values of the column ``site``.
 
     Lines end at a line feed and are compared by their MD5, without the white space around them. Blank lines always
-    stay. Adds ``n_lines`` and ``n_removed``, which count the lines that the text had and those that were cut.
+    stay. Adds ``n_lines`` and ``n_removed``, which count the lines that the text had and those that were cut. With
+    ``keep_first`` such a line stays in the document with the smallest id, so a page that many sites mirror isn't lost.
 
     Every row is returned, even if nothing is left of it, and a table without rows gives none. A null text comes back
     empty, with no lines. Rows with a null site count as one site. Repeated rows and ids change no count. Texts of any
@@ -34,7 +37,9 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
     with Scratch(docs.sparkSession) as scratch:
         lines = stored(carrier.rows.select(*IDENTITY, "site", digests).where("line IS NOT NULL"), scratch)
         boilerplate = stored(_widespread_lines(lines, min_sites, sketch_bits, scratch), scratch)
-        found = lookup(lines, boilerplate, "line", "left_semi", row_id=_DOCUMENT)
+        found = lookup(lines, boilerplate, "line", row_id=_DOCUMENT)
+        if keep_first:
+            found = found.where(f"{_DOCUMENT} != first")
         removals = stored(summarise(found, IDENTITY, removed="collect_set(number)"), Scratch(docs.sparkSession))
     removed = F.col("removed")
     return carrier.result(
@@ -46,7 +51,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
 
 
 def _widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, scratch: Scratch) -> DataFrame:
-    """Each ``line`` that occurs with at least ``min_sites`` values of ``site``.
+    """Each ``line`` that occurs with at least ``min_sites`` values of ``site``, and its ``first`` document.
 
     Every task sums up a line's sites in a HyperLogLog sketch of 2 ** ``sketch_bits`` registers, and the aggregation
     merges these, so even a line on every page costs one small row per task. Only the lines whose estimate is too
@@ -54,11 +59,12 @@ def _widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, scratc
     """
     margin = 1 + math.ceil(min_sites * _TRUSTED_ERRORS * 1.04 / math.sqrt(2**sketch_bits))
     estimate = f"hll_sketch_estimate(hll_sketch_agg(site, {sketch_bits}))"
-    spread = stored(summarise(lines, ["line"], sites=estimate).where(f"sites >= {min_sites - margin}"), scratch)
+    sketched = summarise(lines, ["line"], sites=estimate, first=f"min({_DOCUMENT})")
+    spread = stored(sketched.where(f"sites >= {min_sites - margin}"), scratch)
     certain = F.col("sites") >= min_sites + margin
     doubtful = lookup(lines, spread.where(~certain).select("line"), "line", "left_semi", row_id=_DOCUMENT)
-    counted = summarise(doubtful, ["line"], sites="count(DISTINCT site)").where(f"sites >= {min_sites}")
-    return spread.where(certain).union(counted).select("line")
+    counted = summarise(doubtful, ["line"], sites="count(DISTINCT site)", first=f"min({_DOCUMENT})")
+    return spread.where(certain).union(counted.where(f"sites >= {min_sites}")).drop("sites")
 
 
 def _lines() -> Column:

@@ -30,12 +30,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the lines that ten or more sources have, and bring any ``n_chars`` up to date.
+    """Cut the lines that ten or more sources have from all but their first document, and update any ``n_chars``.
 
     A row goes only if it was nothing but such lines. Null texts stay, as empty ones, and so do repeated rows.
     """
     carrier = Carrier(docs, doc_id="doc_id", source="source", text="text")
-    cleaned = remove_boilerplate(carrier.rows, site="source", min_sites=10)
+    cleaned = remove_boilerplate(carrier.rows, site="source", min_sites=10, keep_first=True)
     kept = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
     sizes = {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
     return carrier.result(kept, text="text", **sizes)

@@ -46,7 +46,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, folder):
 
     assert ids["quality_filter"] == Counter([*(n for n in range(120) if n not in JUNK), 200, 2, None, 3, 201])
     assert ids["line_dedup"] == ids["quality_filter"]
-    assert all(FOOTER not in row["text"] and row["n_chars"] == len(row["text"]) for row in kept["line_dedup"])
+    assert [row["doc_id"] for row in kept["line_dedup"] if FOOTER in row["text"]] == [1]
+    assert all(row["n_chars"] == len(row["text"]) for row in kept["line_dedup"])
     assert ids["line_dedup"] - ids["near_dedup"] == Counter([200, 2])
     assert set(Counter(row["text"] for row in kept["source_mix"]).values()) == {1, 2}
     first_pieces = corpus_pipeline.run(spark, folder).where("piece = 0").select("doc_id")
@@ -58,10 +59,10 @@ def test_no_documents_give_no_rows(spark, folder, stage):
     assert fetched(stage(spark, documents(spark, []), folder)) == []
 
 
-def test_only_a_document_that_was_nothing_but_boilerplate_goes(spark, folder):
+def test_a_mirrored_page_stays_once_and_blank_ones_are_left_alone(spark, folder):
     rows = [*((n, f"{FOOTER}\n ", str(n)) for n in range(10)), (10, None, None), (11, " ", "0")]
     kept = fetched(stages.cut_boilerplate(spark, documents(spark, rows), folder))
-    assert sorted((row["doc_id"], row["text"]) for row in kept) == [(10, ""), (11, " ")]
+    assert sorted((row["doc_id"], row["text"]) for row in kept) == [rows[0][:2], (10, ""), (11, " ")]
 
 
 def test_without_labels_no_document_is_rejected(spark, tmp_path):
