@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quaymark.functions.dates import is_booked_in
 from quaymark.functions.exact import percent, ratio

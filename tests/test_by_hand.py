@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -257,6 +258,18 @@ def folder(tmp_path_factory) -> str:
     return building.write_tables(tmp_path_factory.mktemp("by_hand"), facts | YARD)
 
 
-@pytest.mark.parametrize(("name", "options", "where", "columns", "expected"), ANSWERS, ids=[own[0] for own in ANSWERS])
-def test_the_answer_is_the_one_worked_out_by_hand(spark, folder, name, options, where, columns, expected):
-    assert tuples(QUERIES[name](spark, folder, **options).where(where), *columns.split()) == expected
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    """All cases, started ahead and a few at a time, since each one alone leaves most cores idle."""
+
+    def run(name: str, options: dict, where: str, columns: str) -> list[tuple]:
+        return tuples(QUERIES[name](spark, folder, **options).where(where), *columns.split())
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield [pool.submit(run, *case[:-1]) for case in ANSWERS]
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", range(len(ANSWERS)), ids=[name for name, *_ in ANSWERS])
+def test_the_answer_is_the_one_worked_out_by_hand(results, case):
+    assert results[case].result() == ANSWERS[case][-1]
