@@ -111,7 +111,7 @@ class JaccardJoin:
         """The ``leader`` of each document that may not be alone in its component."""
         with Scratch(docs.sparkSession) as scratch:
             suspects, sets = self._sets(docs, scratch)
-            groups = _labelled(sets.drop("shingles"), self._connected(sets, scratch), scratch)
+            groups = self._connected(sets, scratch)
             leaders = stored(summarise(groups, ["label"], leader="min(first)"), scratch)
             led = stored(lookup(groups, leaders, "label", row_id="node").select("digest", "leader"), scratch)
             members = lookup(suspects, led, "digest", row_id="doc")
@@ -160,23 +160,24 @@ class JaccardJoin:
         return lookup(members, pieces, "block", row_id="node")
 
     def _connected(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
-        """The ``component`` of each ``node`` that has a link."""
+        """The ``sets`` without their shingles, and with a ``label`` that those of one component share."""
         members = self._blocks(sets, scratch)
         # Two independent cuts overlap, so a large group of near copies comes together in time linear in its size.
         cuts = ", ".join(f"pmod(xxhash64(block, node, {cut}), pieces)" for cut in range(2))
         tiles = members.selectExpr("block", "node", "node AS label", f"explode(array_distinct(array({cuts}))) AS tile")
-        components = connected_components(self._links(tiles, sets, scratch), scratch)
+        groups = self._merged(sets.drop("shingles").withColumn("label", F.col("node")), tiles, sets, scratch)
         divided = members.where("pieces > 1")
         if divided.isEmpty():
-            return components
-        components = stored(components, scratch)
-        links = self._links(_remaining_tiles(_labelled(divided, components, scratch), scratch), sets, scratch)
-        if links.isEmpty():
-            return components
-        return connected_components(links.union(components.select("node", "component")), scratch)
+            return groups
+        labelled = stored(divided.join(groups.select("node", "label"), "node"), scratch)
+        return self._merged(groups, _remaining_tiles(labelled, scratch), sets, scratch)
 
-    def _links(self, tiles: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
-        return _per_tile(tiles, sets, self._shingles.links, _LINK_SCHEMA, scratch)
+    def _merged(self, groups: DataFrame, tiles: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+        """``groups`` after merging the labels that are linked within ``tiles``."""
+        links = _per_tile(tiles, sets, self._shingles.links, _LINK_SCHEMA, scratch)
+        merges = stored(connected_components(links, scratch).withColumnRenamed("node", "label"), scratch)
+        joined = lookup(groups, merges, "label", "left", row_id="node")
+        return stored(joined.withColumn("label", F.coalesce("component", "label")).drop("component"), scratch)
 
 
 def _per_tile(
@@ -186,12 +187,6 @@ def _per_tile(
     return stored(filled.groupBy("block", "tile").applyInArrow(lambda tile: join(tile), schema), scratch)
 
 
-def _labelled(nodes: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
-    """``nodes`` with a ``label``: their component, or their own number if they have no link."""
-    joined = nodes.join(components, "node", "left")
-    return stored(joined.selectExpr(*nodes.columns, "coalesce(component, node) AS label"), scratch)
-
-
 def _remaining_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Tiles in which each set outside its block's largest group meets every set of the block.
 
