@@ -87,7 +87,7 @@ class JaccardJoin:
         own = "pmod(xxhash64(node), pieces)"
         grid = f"transform(sequence(0, pieces - 1), other -> least({own}, other) * pieces + greatest({own}, other))"
         tiles = self._blocks(sets, scratch).selectExpr("block", "node", "node AS label", f"explode({grid}) AS tile")
-        links = _per_tile(tiles, sets, self._shingles.pairs, f"{_LINK_SCHEMA}, overlap bigint", scratch)
+        links = _per_tile(tiles, sets, self._shingles.pairs, f"{_LINK_SCHEMA}, overlap bigint", scratch).distinct()
         for end, other in (("source", "target"), ("target", "source")):
             about = sets.selectExpr(f"node AS {end}", f"first AS {end}_first", f"size(shingles) AS {end}_size")
             links = lookup(links, about, end, row_id=other)
