@@ -17,7 +17,7 @@ from quaymark.llm.quality import QualityClassifier
 from quaymark.llm.segmentation import word_counts
 from quaymark.llm.substring_dedup import remove_repeated_passages
 from quaymark.llm.tokens import token_pieces
-from quaymark.llm.url_filter import Rule, judge_urls
+from quaymark.llm.url_filter import SUSPECT_WORDS, Rule, judge_urls
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -77,7 +77,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed. Names are split by the word frequencies of the pages themselves."""
     pages = read_table(spark, data_dir, "pages")
     prose = pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text"))
-    judged = judge_urls(pages.select("page_id", "url"), URL_RULES, word_counts(prose))
+    judged = judge_urls(pages.select("page_id", "url"), URL_RULES, word_counts(prose), suspect_words=SUSPECT_WORDS)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections import ChainMap
+from collections.abc import Collection, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from quaymark.sources.scratch import Scratch
 LONGEST_NAME = 63
 LONGEST_WORD = 24
 
+_COMMON_FREQUENCY = 2e-4
+
 
 def names_in(text: Column) -> Column:
     """The runs of letters, in lower case."""
@@ -29,13 +32,15 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select(F.explode(names_in(whole_text())).alias("word")).groupBy("word").count()
 
 
-def segment(names: DataFrame, counts: DataFrame, scratch: Scratch) -> DataFrame:
+def segment(names: DataFrame, counts: DataFrame, scratch: Scratch, common_words: Collection[str] = ()) -> DataFrame:
     """The ``words`` of each distinct ``name``.
 
-    The model stays a table of any size: each name fetches the counts of its own substrings by a join.
+    The model stays a table of any size: each name fetches the counts of its own substrings by a join. The
+    ``common_words`` count as fairly frequent even if the model has hardly seen them.
     """
     counts = stored(counts, scratch)
     total = counts.selectExpr("sum(count)").first()[0] or 1
+    common = dict.fromkeys(common_words, math.ceil(total * _COMMON_FREQUENCY))
     lengths = f"sequence(1, least({LONGEST_WORD}, length(name) - start + 1))"
     substrings = f"transform(sequence(1, length(name)), start -> transform({lengths}, n -> substr(name, start, n)))"
     each_once = f"explode(array_distinct(flatten({substrings}))) AS word"
@@ -47,7 +52,8 @@ def segment(names: DataFrame, counts: DataFrame, scratch: Scratch) -> DataFrame:
     @F.arrow_udf("array<string>")
     def likeliest(names: pa.Array, known: pa.Array) -> pa.Array:
         tables = ({entry["word"]: entry["count"] for entry in own.as_py()} for own in known)
-        words = [viterbi(name, table, total) for name, table in zip(names.to_pylist(), tables, strict=True)]
+        models = (ChainMap(common, table) for table in tables)
+        words = [viterbi(name, model, total) for name, model in zip(names.to_pylist(), models, strict=True)]
         return pa.array(words, pa.list_(pa.string()))
 
     return known.select("name", likeliest("name", "known").alias("words"))

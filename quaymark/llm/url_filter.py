@@ -1,7 +1,7 @@
 """Allowing or blocking URLs: by rules where one fits, and elsewhere by the words in the host and the path.
 
 Names like ``cheappillsonline`` are first split into words. Multinomial naive Bayes then learns which words speak for
-blocking, from all the URLs that the rules decide and any others that were judged by hand.
+blocking, so it also catches the names that only keep company with known bad ones.
 """
 
 from __future__ import annotations
@@ -19,11 +19,20 @@ from pyspark.sql import functions as F
 from quaymark.llm.documents import Carrier, stored
 from quaymark.llm.segmentation import names_in, segment
 from quaymark.operators.frames import summarise
-from quaymark.operators.joins import lookup
+from quaymark.operators.joins import flag_known, lookup
 from quaymark.sources.scratch import Scratch
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
+# Words that mark adult, gambling, drug, piracy and advertising sites.
+SUSPECT_WORDS = (
+    *("adult", "escort", "porn", "xxx"),
+    *("bets", "betting", "casino", "gambling", "jackpot", "poker"),
+    *("cialis", "pills", "viagra"),
+    *("keygen", "warez"),
+    *("ads", "adserver", "spam"),
+)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -37,13 +46,23 @@ class Rule:
         return self.host + self.path
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], word_counts: DataFrame, judged: str | None = None) -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    word_counts: DataFrame,
+    judged: str | None = None,
+    suspect_words: Sequence[str] = (),
+) -> DataFrame:
     """Add each ``url``'s ``host`` and ``path``, the ``rule`` that fits it, its ``block_score`` and the ``verdict``.
 
     The host follows the first ``://`` and has A to Z lower-cased; the path ends before any query or fragment. Of the
     rules that fit, the longest wins, or the first given of equally long ones. Without a rule, a URL is blocked if its
     score, the classifier's chance that it should be, is above a half. ``word_counts`` is the unigram model for
-    splitting names. ``judged`` names a column of known verdicts, allow or block, to learn from where no rule fits.
+    splitting names.
+
+    The classifier learns from all URLs whose column ``judged`` says allow or block, and from those that a rule
+    decides. Given ``suspect_words``, these take the place of the rules as teachers: a URL that holds one is an example
+    to block, and any other one to allow. That suits rules which are about particular places and shouldn't spread.
 
     Every row is returned, and a table without rows gives none. Repeated URLs get the same verdict and teach as one;
     their ``page_id``, which may be null, only spreads them over the tasks. A URL that is null or lacks ``://`` has an
@@ -57,9 +76,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], word_counts: DataFrame,
     carrier = Carrier(pages, page_id="page_id", host=host, path=F.regexp_extract(url, _HOST_AND_PATH, 2), judged=given)
     rows = carrier.rows.withColumns({"ruling": _ruling(rules), "address": F.expr("unhex(md5(host || path))")})
     with Scratch(pages.sparkSession) as scratch:
-        label = "max(CASE coalesce(ruling.verdict, judged) WHEN 'block' THEN true WHEN 'allow' THEN false END)"
+        taught = "judged" if suspect_words else "coalesce(ruling.verdict, judged)"
+        label = f"max(CASE {taught} WHEN 'block' THEN true WHEN 'allow' THEN false END)"
         addresses = stored(summarise(rows, ["address", "host", "path"], blocked=label), scratch)
-        scores = stored(_block_scores(addresses, word_counts, scratch), Scratch(pages.sparkSession))
+        split = stored(segment(_names(addresses).dropna(subset="name"), word_counts, scratch, suspect_words), scratch)
+        if suspect_words:
+            addresses = stored(_labelled_by_words(addresses, split, suspect_words, scratch), scratch)
+        scores = stored(_block_scores(addresses, split, scratch), Scratch(pages.sparkSession))
     return carrier.result(
         lookup(rows, scores, "address", row_id="page_id"),
         host="host",
@@ -79,17 +102,28 @@ def _ruling(rules: Sequence[Rule]) -> Column:
     return reduce(lambda chain, rule: chain.when(*case(rule)), sorted(rules, key=lambda rule: -len(str(rule))), none)
 
 
-def _block_scores(addresses: DataFrame, word_counts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``address`` with its ``block_score``. A word in the host and the same word in the path are two tokens."""
+def _names(addresses: DataFrame) -> DataFrame:
+    """Each ``name`` in each ``field`` of each address. A field without any has one null name."""
     fields = F.create_map(F.lit("host"), names_in(F.col("host")), F.lit("path"), names_in(F.col("path")))
     names = addresses.select("address", "blocked", F.explode(fields).alias("field", "names"))
-    names = stored(names.select("address", "blocked", "field", F.explode_outer("names").alias("name")), scratch)
+    return names.select("address", "blocked", "field", F.explode_outer("names").alias("name"))
+
+
+def _labelled_by_words(addresses: DataFrame, split: DataFrame, words: Sequence[str], scratch: Scratch) -> DataFrame:
+    suspect_names = stored(split.where(F.arrays_overlap("words", F.lit(list(words)))).select("name"), scratch)
+    suspects = lookup(_names(addresses), suspect_names, "name", "left_semi", row_id="address").select("address")
+    flagged = flag_known(addresses, stored(suspects.distinct(), scratch), "is_suspect")
+    return flagged.withColumn("blocked", F.coalesce("blocked", "is_suspect"))
+
+
+def _block_scores(addresses: DataFrame, split: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``address`` with its ``block_score``. A word in the host and the same word in the path are two tokens."""
+    names = stored(_names(addresses), scratch)
 
-    # Names are counted before they are split, so each is split once however many URLs have it.
+    # Names are counted before they meet their words, so a name that most URLs have is one row from here on.
     examples = {"in_blocked": "count_if(blocked)", "in_allowed": "count_if(NOT blocked)"}
     usage = stored(summarise(names.where("name IS NOT NULL"), ["field", "name"], **examples), scratch)
-    segmented = usage.join(segment(usage, word_counts, scratch), "name")
-    tokens = stored(segmented.select(*usage.columns, F.explode("words").alias("word")), scratch)
+    tokens = stored(usage.join(split, "name").select(*usage.columns, F.explode("words").alias("word")), scratch)
     weights = stored(_log_odds(tokens, scratch), scratch)
     weighed = lookup(tokens, weights, ["field", "word"], row_id="name")
     name_odds = stored(summarise(weighed, ["field", "name"], log_odds="sum(log_odds)"), scratch)

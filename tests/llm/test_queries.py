@@ -13,6 +13,7 @@ import pytest
 
 from quaymark.duckdb_sql import sql_text
 from quaymark.llm import queries
+from quaymark.llm.url_filter import SUSPECT_WORDS
 from tests.comparing import assert_same_table
 from tests.llm.corpus import fetched
 
@@ -60,4 +61,6 @@ def test_every_page_gets_a_verdict(spark, sample_dir):
     rows = fetched(queries.url_verdicts(spark, sample_dir))
     pages = pq.read_metadata(f"{sample_dir}/pages.parquet").num_rows
     assert len({row["page_id"] for row in rows}) == len(rows) == pages
-    assert {row["verdict"] for row in rows if row["rule"] is None} == {"allow", "block"}
+    unruled = [row for row in rows if row["rule"] is None]
+    assert {row["verdict"] for row in unruled} == {"allow", "block"}
+    assert all((row["verdict"] == "block") == any(word in row["host"] for word in SUSPECT_WORDS) for row in unruled)

@@ -15,11 +15,12 @@ from tests.llm import corpus
 from tests.llm.corpus import documents, fetched
 
 
-def judged(spark, urls, rules, **labels) -> list[dict]:
+def judged(spark, urls, rules, suspect_words=(), **labels) -> list[dict]:
     ids = pa.array([number or None for number in range(len(urls))], pa.int64())
     pages = spark.createDataFrame(pa.table({"page_id": ids, "url": pa.array(urls, pa.string()), **labels})).coalesce(2)
     counts = word_counts(documents(spark, [(1, "Cheap pills, city news; casino online."), (2, None)]))
-    found = fetched(judge_urls(corpus.with_clashing_columns(pages, "host", "address"), rules, counts, *labels))
+    pages = corpus.with_clashing_columns(pages, "host", "address")
+    found = fetched(judge_urls(pages, rules, counts, *labels, suspect_words=suspect_words))
     corpus.assert_carried(found)
     assert len(found) == len(urls)
     return sorted(found, key=lambda row: urls.index(row["url"]))
@@ -50,6 +51,14 @@ def test_words_learnt_from_some_hosts_decide_new_ones(spark_at_scale):
     assert found[3]["block_score"] == pytest.approx(odds / (1 + odds))
 
 
+def test_suspect_words_teach_which_words_keep_their_company(spark):
+    bad = [f"a://cheap{word}online/{page}" for word in ("poker", "pills") for page in range(5)]
+    good = [f"a://citynews/{page}" for page in range(20)]
+    urls = ["a://cheaponline/", "a://newscity/", *bad, *good]
+    found = judged(spark, urls, [Rule("block", "citynews")], suspect_words=["poker", "pills"])
+    assert [row["verdict"] for row in found] == ["block", "allow"] + ["block"] * 30
+
+
 def test_odd_urls_and_the_longest_rule(spark):
     rules = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/")]
     long = "x" * 100_000
