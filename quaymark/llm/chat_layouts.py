@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymark.llm.documents import Carrier, let
+from quaymark.llm.documents import Carrier, let, limit_arrow_batches
 from quaymark.operators.frames import summarise
 
 TURNS_SCHEMA = "array<struct<role: string, text: string>>"
@@ -120,6 +120,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     of no known layout has a null layout and null turns. A listed turn's null role or text is empty. Records of any
     length are read whole. Other columns pass through, unless an output has their name.
     """
+    limit_arrow_batches(records)
     requirements = [(layout.name, set(layout.required)) for layout in layouts]
 
     @F.arrow_udf("fingerprint string, layout string")
