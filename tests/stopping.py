@@ -1,16 +1,21 @@
-"""Stopping a job at the worst moments."""
+"""Stopping a job at the worst moments, and taking its shuffle output away."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import SparkSession
 
 from quaymark.sources.files import Location
 
 STOP_MESSAGE = "stopped for the test"
 
+MOST_LOSSES = 60
+SECONDS_BETWEEN_LOSSES = 0.5
+
 
 @contextmanager
 def stopped(*, after_publishing: bool = False) -> Iterator[None]:
@@ -32,3 +37,19 @@ def stopping(*, after_publishing: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Location, "create_text", die)
         yield
+
+
+def despite_losses(spark: SparkSession, queries: Mapping[str, Callable], folder: str) -> dict[str, Future]:
+    """Run the queries side by side while all shuffle output keeps vanishing, and return their fetched results."""
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+
+    def run(name: str):
+        return queries[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor() as pool:
+        runs = {name: pool.submit(run, name) for name in queries}
+        for _ in range(MOST_LOSSES):
+            if not wait(runs.values(), timeout=SECONDS_BETWEEN_LOSSES).not_done:
+                break
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    return runs

@@ -7,9 +7,33 @@ import json
 import pytest
 
 from quaymark.cli import main
-from quaymark.model.tables import CALLS, MOVEMENTS, REQUESTS, RESERVATIONS, YARD_BLOCKS
+from quaymark.jobs.yard_service import CHECKED_MOVES
+from quaymark.model.tables import (
+    CALL_UPDATES,
+    CALLS,
+    CONTAINERS,
+    MOVEMENTS,
+    REQUESTS,
+    RESERVATION_CHANGES,
+    RESERVATIONS,
+    YARD_BLOCKS,
+)
 from quaymark.queries import QUERIES
-from tests.building import at, block, call, csv_text, movement, request, reservation, write_parquet
+from quaymark.sources.store import TableStore
+from tests.building import (
+    BOX,
+    at,
+    block,
+    call,
+    call_update,
+    container,
+    csv_text,
+    movement,
+    request,
+    reservation,
+    reservation_change,
+    write_parquet,
+)
 from tests.comparing import tuples
 
 
@@ -50,6 +74,25 @@ def test_a_new_warehouse_gets_its_yard_from_blocks_requests_and_reservations(spa
     assert tuples(spark.read.parquet(str(tmp_path / "findings")), "sum(finding_count)") == [(0,)]
 
 
+def test_corrections_and_cancellations_come_from_files(spark, folder_of, tmp_path, capsys):
+    warehouse = folder_of({CALLS: [call(1)], CONTAINERS: [container(BOX)], RESERVATIONS: [reservation(1)]})
+    sent = [
+        ("correct", CALL_UPDATES, call_update(1, crane_moves_total=7)),
+        ("serve --guard-blocks", REQUESTS, request(1, "position")),
+        ("reschedule", RESERVATION_CHANGES, reservation_change(2, "cancel")),
+        ("serve --guard-blocks", REQUESTS, request(3, "position")),
+    ]
+    for number, (command, table, row) in enumerate(sent):
+        write_parquet(tmp_path / str(number), table, [row])
+        main([*command.split(), str(tmp_path / str(number)), "--data", warehouse])
+    store = TableStore(spark, warehouse)
+    assert tuples(store.read(CALLS.name), "crane_moves_total") == [(7,)]
+    assert tuples(store.read(CHECKED_MOVES), "request_id", "outcome") == [(1, "under_maintenance"), (3, "applied")]
+    capsys.readouterr()
+    main(["unused", "--data", warehouse])
+    assert capsys.readouterr().out.split() == store.unused_folders()
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -2,36 +2,20 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor, wait
-
 import pytest
 
 from quaymark.duckdb_sql import sql_text
 from quaymark.queries import QUERIES
 from tests.comparing import assert_same_table, duckdb_over
+from tests.stopping import despite_losses
 
 # A job that changes several tables, an iterative one, a sliced window and a stateful stream.
 JOBS = ("container_log_append", "berth_wait_chains", "container_visits", "stream_hourly_event_counts")
 
-MOST_LOSSES = 60
-SECONDS_BETWEEN_LOSSES = 0.5
-
 
 @pytest.fixture(scope="module")
 def results(spark_at_scale, awkward_dir):
-    context = spark_at_scale.sparkContext
-    environment = context._jvm.org.apache.spark.SparkEnv.get()
-
-    def run(name: str):
-        return QUERIES[name](spark_at_scale, awkward_dir).toArrow()
-
-    with ThreadPoolExecutor() as pool:
-        runs = {name: pool.submit(run, name) for name in JOBS}
-        for _ in range(MOST_LOSSES):
-            if not wait(runs.values(), timeout=SECONDS_BETWEEN_LOSSES).not_done:
-                break
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    return runs
+    return despite_losses(spark_at_scale, {name: QUERIES[name] for name in JOBS}, awkward_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
