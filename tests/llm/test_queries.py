@@ -16,17 +16,21 @@ from quaymark.llm import queries
 from quaymark.llm.url_filter import SUSPECT_WORDS
 from tests.comparing import assert_same_table
 from tests.llm.corpus import fetched
+from tests.stopping import despite_losses
 
+WITH_SQL = ("exact_copies", "similar_documents", "texts_without_boilerplate", "repeated_passages")
 
-@pytest.mark.parametrize(
-    "query",
-    [queries.exact_copies, queries.similar_documents, queries.texts_without_boilerplate, queries.repeated_passages],
-)
-def test_query_matches_its_sql(spark, sample_dir, query):
+
+@pytest.fixture(scope="module")
+def results(spark, sample_dir):
+    return despite_losses(spark, {name: getattr(queries, name) for name in WITH_SQL}, sample_dir)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql_even_if_shuffle_output_is_lost(results, sample_dir, name):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
-        expected = connection.sql(sql_text(query.__name__)).to_arrow_table()
-    assert_same_table(query(spark, sample_dir).toArrow(), expected)
+        assert_same_table(results[name].result(), connection.sql(sql_text(name)).to_arrow_table())
 
 
 def test_packing_comes_close_to_the_fewest_sequences_possible(spark, sample_dir):
