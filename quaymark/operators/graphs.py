@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.operators.frames import summarise, union_all
-from quaymark.operators.joins import lookup
+from quaymark.operators.joins import flag_known, lookup
 from quaymark.operators.skew import estimated_bytes
 from quaymark.sources.scratch import Scratch
 
 # PageRank takes this many steps between two writes, and stops once they move less rank than the tolerance.
-_STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 3
 _RANK_TOLERANCE = 1e-12
 
 
@@ -72,31 +72,32 @@ def tree_roots(parents: DataFrame, scratch: Scratch) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, scratch: Scratch, damping: float = 0.85) -> DataFrame:
     """The converged ``rank`` of each bigint ``node``, given stored distinct edges ``(source, target, weight)``.
 
-    A node passes its rank on in proportion to the weights, or evenly to all nodes if it has no edges.
+    A node passes its rank on in proportion to the weights, or evenly to all nodes if it has no edges. How much is
+    spread evenly only scales the solution. So each pass spreads what keeps the total of the nodes with edges steady,
+    which converges fastest, and the ranks are normalised at the end.
     """
     outflow = scratch.keep(summarise(edges, ["source"], outflow="sum(weight)"))
-    weighed = lookup(edges, outflow, "source", row_id="target")
-    shares = weighed.selectExpr("source", "target", "weight / outflow AS share")
+    weighed = lookup(edges, outflow, "source", row_id="target").withColumn("share", F.expr("weight / outflow"))
+    shares = flag_known(weighed, outflow.selectExpr("source AS target"), "leads_on", row_id="source")
     # A loop without a share keeps every node in each step's result, so that a step reads the ranks only once.
-    loops = lookup(nodes.selectExpr("node AS source"), outflow, "source", "left")
-    loops = loops.selectExpr("source", "source AS target", "0D AS share", "outflow IS NULL AS is_dead_end")
-    links = scratch.keep(union_all([shares, loops]))
-    ranks = scratch.keep(loops.selectExpr("source", "is_dead_end", "1D AS rank", "0D AS earlier"))
+    links = scratch.keep(union_all([shares, nodes.selectExpr("node AS source", "node AS target", "0D AS share")]))
+    traits = {"has_edges": "sum(share) > 0", "passed_on": "sum(if(leads_on, share, 0))"}
+    ranks = scratch.keep(summarise(links, ["source"], **traits).selectExpr("*", "1D AS rank", "0D AS earlier"))
     while True:
-        size, total, stranded, moved = ranks.selectExpr(
-            "count(*)", "sum(rank)", "sum(if(is_dead_end, rank, 0))", "sum(abs(rank - earlier))"
+        total, moved, senders, held, passed_on = ranks.selectExpr(
+            "sum(rank)",
+            "sum(abs(rank - earlier))",
+            "count_if(has_edges)",
+            "sum(if(has_edges, rank, 0))",
+            "sum(rank * passed_on)",
         ).first()
-        start = ranks.select("source", (F.col("rank") / F.lit(total)).alias("rank"))
-        if not size or moved < _RANK_TOLERANCE:
-            return start.withColumnRenamed("source", "node")
-        # What is spread evenly stays the same within a pass, which leaves the fixed point where it is.
-        spread, stepped = (1 - damping + damping * stranded / total) / size, start
+        if not senders or moved < _RANK_TOLERANCE * total:
+            return ranks.select(F.col("source").alias("node"), (F.col("rank") / F.lit(total)).alias("rank"))
+        spread, size = (1 - damping * passed_on / held) / senders, estimated_bytes(ranks)
+        start = ranks.selectExpr("source", *traits, f"rank / {held}D AS earlier")
+        stepped = start.selectExpr("source", "earlier AS rank")
         for _ in range(_STEPS_PER_PASS):
-            senders = stepped.select("source", "rank")
-            stepped = summarise(
-                lookup(links, senders, "source", row_id="target", parent_bytes=estimated_bytes(ranks)),
-                ["target"],
-                is_dead_end="any(is_dead_end)",
-                rank=f"{spread}D + {damping}D * sum(share * rank)",
-            ).withColumnRenamed("target", "source")
-        ranks = scratch.keep(lookup(stepped, start.withColumnRenamed("rank", "earlier"), "source"))
+            flows = lookup(links, stepped, "source", row_id="target", parent_bytes=size)
+            inflows = summarise(flows, ["target"], rank=f"{spread}D + {damping}D * sum(share * rank)")
+            stepped = inflows.withColumnRenamed("target", "source")
+        ranks = scratch.keep(lookup(stepped, start, "source"))
