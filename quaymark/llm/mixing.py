@@ -2,7 +2,7 @@
 
 Each source's documents are laid end to end in a random order, as many times over as its target needs, and this stream
 is cut into blocks of equally many words. A splitting tree deals the blocks to the output shards, and each shard is
-shuffled on its own. There is no global sort, and the plan is made on sizes alone.
+shuffled on its own. The plan is made on sizes alone, and no task sees all documents of a source or all sources.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymark.llm.documents import IDENTITY, WORD, Carrier, identity, stored, whole_text
+from quaymark.llm.running_totals import with_total_before
 from quaymark.llm.splitting_tree import deal_blocks
 from quaymark.operators.frames import summarise
 from quaymark.operators.joins import lookup
@@ -52,6 +53,8 @@ class Mix:
         block_words: int = 2**12,
         seed: int = 0,
     ) -> None:
+        if not weights or not 0 <= budget < math.inf or not 0 <= max_epochs < math.inf:
+            raise ValueError("a mix needs a weight, and its budget and epochs are finite and not negative")
         scratch = Scratch(docs.sparkSession)
         source = F.xxhash64(F.col("source"), F.col("source").isNull())
         size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
@@ -61,8 +64,8 @@ class Mix:
         )
         counted = self._carrier.rows.groupBy(*IDENTITY, "doc_id", "name", "source", "size").count()
         sized = stored(counted.withColumn("copy", F.expr("explode(sequence(1, count))")).drop("count"), scratch)
-        sources = summarise(sized, ["source", "name"], source_size="sum(size)").withColumn("weight", _weight(weights))
-        targets = stored(_targets(sources, budget, max_epochs), scratch)
+        sources = summarise(sized, ["source", "name"], source_size="sum(size)")
+        targets = _targets(stored(_weighed(sources, weights, scratch), scratch), budget, max_epochs)
         self._rows = lookup(sized, targets, "source", row_id="struct(doc, variant, copy)")
 
         self.shards = max(min_shards, math.ceil((targets.selectExpr("sum(target)").first()[0] or 0) / shard_words))
@@ -96,31 +99,32 @@ class Mix:
         return self._carrier.result(shuffled, epoch="epoch", shard="shard")
 
 
-def _weight(weights: Weights) -> Column:
+def _weighed(sources: DataFrame, weights: Weights, scratch: Scratch) -> DataFrame:
     if isinstance(weights, Mapping):
         cases = [(F.col("name").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
-        return reduce(lambda chain, case: chain.when(*case), cases, F.when(F.lit(False), 0.0)).otherwise(0.0)
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("name"))) - 1
-    return F.lit([float(weight) for weight in weights])[turn % len(weights)]
+        by_name = reduce(lambda chain, case: chain.when(*case), cases, F.when(F.lit(False), 0.0))
+        return sources.withColumn("weight", by_name.otherwise(0.0))
+    numbered = with_total_before(sources, F.asc_nulls_last("name"), F.lit(1), scratch)
+    pattern = F.lit([float(weight) for weight in weights])
+    return numbered.withColumn("weight", pattern[F.col("before") % len(weights)])
 
 
 def _targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
-    """Each source's ``target``: its weight times a common level, or its limit if that is less.
+    """Each stored source's ``target``: its weight times a common level, or its limit if that is less.
 
-    Sources reach their limits in a fixed order as the level rises. Supposing that just the first few have reached
-    theirs gives a level that is never too high, and right for the true number, so the highest of these is the answer.
-    The windows are over one row per source.
+    Each pass takes the sources that are used up at the level so far, and raises the level until the others would
+    supply the rest. Weights are summed as decimals, so the level doesn't depend on the order in which rows arrive.
     """
-    order = Window.orderBy(F.try_divide("limit", "weight").asc_nulls_first(), "source")
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    supplied = F.sum("limit").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    weight_before = F.sum("weight").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    unmet = budget * F.sum("source_size").over(everything) - F.zeroifnull(supplied)
-    level = F.try_divide(unmet, F.sum("weight").over(everything) - F.zeroifnull(weight_before))
-    limited = sources.withColumn("limit", F.when(F.col("weight") > 0, F.col("source_size") * float(max_epochs)))
-    share = F.col("weight") * F.max("level").over(everything)
-    target = F.when(F.col("weight") > 0, F.least("limit", share)).otherwise(0.0)
-    return limited.withColumn("level", level).select("source", "source_size", target.alias("target"))
+    size, weight = F.col("source_size"), F.greatest("weight", F.lit(0.0))
+    level, limit = 0.0, size * float(max_epochs)
+    while True:
+        used_up = limit <= weight * level
+        sums = (size, F.when(used_up, size), F.when(~used_up, weight.cast("decimal(38, 18)")))
+        words, used_words, open_weight = sources.select(*(F.zeroifnull(F.sum(part)) for part in sums)).first()
+        raised = (budget * words - max_epochs * used_words) / float(open_weight) if open_weight else level
+        if raised <= level:
+            return sources.select("source", "source_size", F.least(limit, weight * level).alias("target"))
+        level = raised
 
 
 def _laid_end_to_end(rows: DataFrame, seed: int, scratch: Scratch) -> DataFrame:

@@ -1,17 +1,25 @@
 """Dealing exact quotas of blocks to shards as a uniform shuffle would, while handling only counts.
 
-The root of a binary tree holds every source's quota. Each node passes its left half of the shards their even share of
+The root of a binary tree holds the sources' quotas. Each node passes its left half of the shards their even share of
 its blocks, and how many of them come from each source is a multivariate hypergeometric draw. All randomness is a hash
 of the seed and the node, so a task that runs again draws the same.
+
+Many sources are divided among several trees, which keeps every node small. A tree's blocks have the places from its
+``start`` to its ``stop`` in one line, and the shards own these places in turn, so they stay even over all trees.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.llm.documents import let
+from quaymark.llm.running_totals import with_total_before
+from quaymark.operators.frames import summarise
 from quaymark.operators.skew import task_count
+from quaymark.sources.scratch import Scratch
 
 # The nodes are spread over the tasks again after this many levels.
 _LEVELS_PER_STAGE = 6
@@ -20,17 +28,24 @@ _LEVELS_PER_STAGE = 6
 _STRIDE = 2**61 - 1
 
 
-def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+def deal_blocks(quotas: DataFrame, shards: int, seed: int, tree_sources: int = 256) -> DataFrame:
     """The ``shard`` of each ``block`` from 0 below the ``quota`` of each bigint ``source``.
 
-    Every block goes to exactly one shard, and the shards' numbers of blocks differ by one at most.
+    Every block goes to exactly one shard, and the shards' numbers of blocks differ by one at most. A tree holds about
+    ``tree_sources`` sources.
     """
+    spark, quotas = quotas.sparkSession, quotas.where("quota > 0")
+    trees = max(1, math.ceil(quotas.count() / tree_sources))
     holdings = "sort_array(collect_list(struct(source, quota, 0L AS first, quota AS count)))"
-    nodes = quotas.where("quota > 0").selectExpr("0 AS shard", f"{shards} AS width", f"{holdings} AS held")
+    divided = quotas.selectExpr("*", f"pmod(xxhash64(source, {seed}), {trees}) AS tree")
+    roots = summarise(divided, ["tree"], held=holdings, blocks="sum(quota)")
+    nodes = with_total_before(roots, F.col("tree"), F.col("blocks"), Scratch(spark)).selectExpr(
+        "before AS start", "before + blocks AS stop", "0 AS shard", f"{shards} AS width", "held"
+    )
     for level in range((shards - 1).bit_length(), 0, -1):
-        nodes = _children(nodes, seed)
+        nodes = _children(nodes, shards, seed)
         if level % _LEVELS_PER_STAGE == 1:
-            nodes = nodes.repartition(min(shards, task_count(nodes.sparkSession)), "shard")
+            nodes = nodes.repartition(min(trees * shards, task_count(spark)), "start", "shard")
     runs = nodes.selectExpr("shard", "inline(held)")
     draws = runs.selectExpr("*", "explode(sequence(first, first + count - 1)) AS draw")
     block = f"bigint(pmod(cast(draw AS decimal(18)) * ({_STRIDE} % quota) + xxhash64(source, {seed}), quota)) AS block"
@@ -64,7 +79,7 @@ def hypergeometric(population: Column, marked: Column, draws: Column, seed: Colu
     return F.aggregate(F.sequence(lowest, highest), start, step, lambda end: end["best"]["outcome"])
 
 
-def _children(nodes: DataFrame, seed: int) -> DataFrame:
+def _children(nodes: DataFrame, shards: int, seed: int) -> DataFrame:
     """A node is its first ``shard``, its ``width`` in shards, and the run of draws that it has ``held`` per source."""
 
     def urn(population: Column, draws: Column, taken: Column) -> Column:
@@ -82,10 +97,14 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
         runs = f"zip_with(held, taken, (run, got) -> struct(run.source, run.quota, {first} AS first, {count} AS count))"
         return f"struct({shard} AS shard, {width} AS width, filter({runs}, run -> run.count > 0) AS held)"
 
+    def left_places_below(place: str) -> Column:
+        return F.expr(f"{place} div {shards} * half + least(greatest({place} % {shards} - shard, 0), half)")
+
     blocks = "aggregate(held.count, 0L, (total, count) -> total + count) AS blocks"
     nodes = nodes.selectExpr("*", "int(ceil(width / 2)) AS half", blocks)
-    full = urn(F.col("blocks"), F.expr("blocks * half div width"), F.expr("cast(array() AS array<bigint>)"))
+    share = left_places_below("stop") - left_places_below("start")
+    full = urn(F.col("blocks"), share, F.expr("cast(array() AS array<bigint>)"))
     drawn = nodes.select("*", F.inline(F.array(F.aggregate("held", full, draw_source))))
     left = child("shard", "half", "run.first", "got")
     right = child("shard + half", "width - half", "run.first + got", "run.count - got")
-    return drawn.selectExpr(f"inline(filter(array({left}, {right}), node -> node.width > 0))")
+    return drawn.selectExpr("start", "stop", f"inline(filter(array({left}, {right}), node -> size(node.held) > 0))")

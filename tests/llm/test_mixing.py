@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import cycle
 from statistics import pvariance
 
 import pytest
@@ -44,6 +45,27 @@ def test_each_block_is_dealt_once_and_shards_are_even(spark, shards):
     assert spread == pytest.approx(len(dealt) / shards * 2 / 9 * (1 - 1 / shards), rel=0.25)
 
 
+@pytest.mark.parametrize("tree_sources", [1, 20])
+def test_shards_stay_even_over_many_trees(spark, tree_sources):
+    quotas = {source: source % 5 for source in range(300)} | {300: 1000}
+    table = spark.createDataFrame(quotas.items(), "source long, quota long")
+    dealt = tuples(deal_blocks(table, 13, seed=0, tree_sources=tree_sources))
+    assert [row[:2] for row in dealt] == [(source, block) for source in quotas for block in range(quotas[source])]
+    sizes = Counter(shard for _, _, shard in dealt)
+    assert sorted(sizes) == list(range(13)) and max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_thousands_of_sources_are_weighed_in_order_by_several_tasks(spark):
+    session, chance = spark.newSession(), random.Random(1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sizes = {name: chance.randint(0, 40) for name in [*sorted(f"site{n}" for n in range(3000)), None]}
+    targets = reshared(sizes, dict(zip(sizes, cycle((0.5, 0.2, 0.1)))), 1.5 * sum(sizes.values()), 2)
+    docs = documents(session, [(n, "w " * size, name) for n, (name, size) in enumerate(sizes.items())])
+    found = fetched(Mix(docs, (0.5, 0.2, 0.1), budget=1.5, max_epochs=2).report())
+    assert {row["source"]: row["target"] for row in found} == pytest.approx(targets)
+    assert all(abs(row["taken"] - row["target"]) <= row["size"] / 2 for row in found)
+
+
 def test_sources_meet_their_targets_however_the_rows_are_laid_out(spark, spark_at_scale):
     chance, names = random.Random(0), ["B", "a", "hot", "é", None]
     rows = [(n, "w " * chance.randint(0, 60), chance.choices(names, [1, 3, 9, 2, 2])[0]) for n in range(900)]
@@ -73,6 +95,12 @@ def test_odd_rows(spark):
     assert Counter((row["doc_id"], row["epoch"]) for row in mixed) == expected
 
 
+@pytest.mark.parametrize("settings", [{"weights": ()}, {"budget": -1}, {"budget": math.nan}, {"max_epochs": math.inf}])
+def test_senseless_settings_are_refused(spark, settings):
+    with pytest.raises(ValueError, match="a mix needs"):
+        Mix(documents(spark, []), **{"weights": (1,), **settings})
+
+
 def test_no_documents_give_an_empty_mix(spark):
     mix = Mix(documents(spark, []), (1,))
     assert fetched(mix.report()) == fetched(mix.documents()) == []
