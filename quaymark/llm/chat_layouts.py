@@ -12,8 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymark.llm.documents import Carrier, let, limit_arrow_batches
+from quaymark.llm.documents import Carrier, let, limit_arrow_batches, stored
+from quaymark.llm.running_totals import with_total_before
 from quaymark.operators.frames import summarise
+from quaymark.operators.joins import lookup
+from quaymark.sources.scratch import Scratch
 
 TURNS_SCHEMA = "array<struct<role: string, text: string>>"
 
@@ -145,18 +148,20 @@ def records_from_rows(rows: DataFrame, part_turns: int = 256) -> DataFrame:
 
     It has the ``turns``, and a JSON ``record`` of them that can be mixed with records from other sources.
 
-    A part spans ``part_turns`` turn numbers, so an endless conversation is spread over many tasks. Parts that are
-    formatted and joined in order give the formatted whole.
+    A part is a ``span`` of ``part_turns`` turn numbers, or one ``piece`` of a span that has over twice as many rows. So
+    an endless conversation is spread over many tasks, even if all its rows are alike. Parts that are formatted and
+    joined in order give the formatted whole.
 
     Every row becomes a turn, repeated ones too. Null turns come last, and ties are ordered by role and text. A null
     role or text is empty, and rows with a null id are one conversation. Other columns are left out.
     """
     said = rows.select(
         "conv_id",
-        F.expr(f"coalesce(bigint(turn) div {part_turns}, {2**63 - 1}) AS part"),
+        F.expr(f"coalesce(bigint(turn) div {part_turns}, {2**63 - 1}) AS span"),
         F.struct("turn", turn(F.col("role").cast("string"), F.col("text").cast("string")).alias("said")).alias("entry"),
     )
-    gathered = summarise(said, ["conv_id", "part"], turns="sort_array(collect_list(entry)).said")
+    parts = _in_pieces(said, part_turns).withColumn("part", F.struct("span", "piece"))
+    gathered = summarise(parts, ["conv_id", "part"], turns="sort_array(collect_list(entry)).said")
     return gathered.selectExpr("*", "to_json(struct(turns)) AS record")
 
 
@@ -176,3 +181,23 @@ def field_paths(record: str | None) -> set[str]:
         else:
             paths.add(path)
     return paths
+
+
+def _in_pieces(said: DataFrame, size: int) -> DataFrame:
+    """Add the ``piece`` of each entry. Crowded spans are laid end to end in order and cut after every ``size`` rows.
+
+    Equal rows travel as one with their number of ``copies``, and are repeated again only within their pieces.
+    """
+    scratch = Scratch(said.sparkSession)
+    uncut = said.selectExpr("*", "xxhash64(conv_id, span) AS key", "0L AS piece")
+    crowded = stored(uncut.groupBy("key").count().where(f"count > {2 * size}").select("key"), scratch)
+    if crowded.isEmpty():
+        return uncut.drop("key")
+    few, many = (lookup(uncut, crowded, "key", how, row_id="entry").drop("key") for how in ("left_anti", "left_semi"))
+    counted = stored(summarise(many, said.columns, copies="count(*)"), scratch)
+    pieces = with_total_before(counted, F.struct(*said.columns), F.col("copies"), scratch).selectExpr(
+        "*", f"explode(sequence(before div {size}, (before + copies - 1) div {size})) AS piece"
+    )
+    in_piece = F.expr(f"int(least(before + copies, (piece + 1) * {size}) - greatest(before, piece * {size}))")
+    repeated = pieces.repartition("piece").withColumn("entry", F.explode(F.array_repeat("entry", in_piece)))
+    return few.union(repeated.select(*few.columns))

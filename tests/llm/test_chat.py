@@ -98,3 +98,14 @@ def test_odd_rows_are_gathered_in_order_and_in_parts(spark):
         (1, [("user", "last")]),
     ]
     assert fetched(records_from_rows(table.limit(0))) == []
+
+
+def test_rows_that_share_a_turn_are_cut_into_bounded_parts(spark_at_scale):
+    tied = [(None, 0, "user", f"{n:03}") for n in range(100)]
+    repeated = [(1, 0, "user", "a"), *[(1, 1, "user", "b")] * 203, (1, 2, "user", "c"), (1, 50, "user", "d")]
+    rows = [*tied, *repeated, *[(1, None, "user", "e")] * 40, (2, 0, "user", "f")]
+    table = spark_at_scale.createDataFrame(random.Random(0).sample(rows, len(rows)), ROWS_SCHEMA)
+    found = fetched(records_from_rows(table, part_turns=8).orderBy("conv_id", "part"))
+    assert max(len(row["turns"]) for row in found) <= 16
+    in_order = [(row["conv_id"], said["text"]) for row in found for said in row["turns"]]
+    assert in_order == [(conv_id, text) for conv_id, _, _, text in rows]
