@@ -25,6 +25,7 @@ from quaymark.sources.scratch import Scratch
 Weights = Mapping[str | None, float] | Sequence[float]
 
 _ROW = [*IDENTITY, "copy"]
+_COPIES_PER_RUN = 2**14
 
 
 class Mix:
@@ -63,7 +64,7 @@ class Mix:
             docs, **identity(source), doc_id="doc_id", name="string(source)", source=source, size=size
         )
         counted = self._carrier.rows.groupBy(*IDENTITY, "doc_id", "name", "source", "size").count()
-        sized = stored(counted.withColumn("copy", F.expr("explode(sequence(1, count))")).drop("count"), scratch)
+        sized = stored(_each_copy(counted), scratch)
         sources = summarise(sized, ["source", "name"], source_size="sum(size)")
         targets = _targets(stored(_weighed(sources, weights, scratch), scratch), budget, max_epochs)
         self._rows = lookup(sized, targets, "source", row_id="struct(doc, variant, copy)")
@@ -99,6 +100,13 @@ class Mix:
         return self._carrier.result(shuffled, epoch="epoch", shard="shard")
 
 
+def _each_copy(counted: DataFrame) -> DataFrame:
+    """Each row ``count`` times, with its ``copy`` from 1. They are listed in runs, so no list holds all of a flood."""
+    runs = counted.withColumn("first", F.expr(f"explode(sequence(1, count, {_COPIES_PER_RUN}))"))
+    copies = F.expr(f"explode(sequence(first, least(first + {_COPIES_PER_RUN - 1}, count)))")
+    return runs.withColumn("copy", copies).drop("first", "count")
+
+
 def _weighed(sources: DataFrame, weights: Weights, scratch: Scratch) -> DataFrame:
     if isinstance(weights, Mapping):
         cases = [(F.col("name").eqNullSafe(name), float(weight)) for name, weight in weights.items()]

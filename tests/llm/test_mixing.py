@@ -95,6 +95,11 @@ def test_odd_rows(spark):
     assert Counter((row["doc_id"], row["epoch"]) for row in mixed) == expected
 
 
+def test_every_row_of_a_flood_counts(spark):
+    flood = spark.range(40_000).selectExpr("bigint(NULL) AS doc_id", "'w' AS text", "'a' AS source")
+    assert tuples(Mix(flood, {"a": 1}, budget=0.25).report().groupBy("taken").count()) == [(0, 30_000), (1, 10_000)]
+
+
 @pytest.mark.parametrize("settings", [{"weights": ()}, {"budget": -1}, {"budget": math.nan}, {"max_epochs": math.inf}])
 def test_senseless_settings_are_refused(spark, settings):
     with pytest.raises(ValueError, match="a mix needs"):
