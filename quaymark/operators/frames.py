@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaymark.functions.conditions import Constant, literal
@@ -32,8 +32,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def without_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Each row once, given that rows which are equal in the ``identity`` columns are exact copies."""
     # Grouping by identity lets Spark prune unused columns, but it would sort rather than hash rows that carry text.
-    has_text = any(data_type == "string" for _, data_type in rows.dtypes)
-    return rows.distinct() if has_text else rows.dropDuplicates(list(identity))
+    return rows.distinct() if _has_text(rows) else rows.dropDuplicates(list(identity))
+
+
+def sorted_without_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """``without_copies`` for rows that are already shuffled by some of the ``identity`` columns.
+
+    Grouping them there would hold every row in two hash tables. One sort holds it once, and also serves a join on the
+    first of these columns.
+    """
+    compared = dict.fromkeys([*identity, *rows.columns] if _has_text(rows) else identity)
+    copies = Window.partitionBy(*compared).orderBy(identity[-1])
+    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
 def zero_nulls(rows: DataFrame, *columns: str) -> DataFrame:
@@ -56,3 +66,7 @@ def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Se
 def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
     """An empty table with the given types by column."""
     return spark.range(0).selectExpr(*(f"cast(NULL AS {kind}) AS `{name}`" for name, kind in types.items())).limit(0)
+
+
+def _has_text(rows: DataFrame) -> bool:
+    return any(data_type == "string" for _, data_type in rows.dtypes)

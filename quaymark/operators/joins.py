@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymark.operators.frames import without_copies
-from quaymark.operators.skew import find_hot_keys, fits_broadcast
+from quaymark.operators.frames import sorted_without_copies
+from quaymark.operators.skew import find_hot_keys, fits_broadcast, in_small_tasks
 
 
 def lookup(
@@ -43,9 +43,9 @@ def lookup_dropping_copies(
 ) -> DataFrame:
     """``lookup`` for rows that may hold a few copies. If the join shuffles, they meet there and need no other."""
     if fits_broadcast(parents, parent_bytes):
-        return without_copies(rows, [row_id]).join(F.broadcast(parents), on, how)
+        return sorted_without_copies(in_small_tasks(rows, [row_id]), [row_id]).join(F.broadcast(parents), on, how)
     rows, parents, keys = _ready_to_shuffle(rows, parents, [on], row_id)
-    return without_copies(rows.repartition(*keys), [*keys, row_id]).join(parents, keys, how).drop("_salt")
+    return sorted_without_copies(in_small_tasks(rows, keys), [*keys, row_id]).join(parents, keys, how).drop("_salt")
 
 
 def referenced(parents: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:

@@ -12,10 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Session settings with their defaults: the most that is broadcast, and the rows from which a key counts as hot.
+# Session settings with their defaults: the most that is broadcast, the rows from which a key counts as hot, and the
+# stored bytes whose rows one task sorts.
 BROADCAST_BYTES = "spark.quaymark.broadcastBytes"
 HOT_KEY_ROWS = "spark.quaymark.hotKeyRows"
-_DEFAULTS = {BROADCAST_BYTES: 10 * 1024 * 1024, HOT_KEY_ROWS: 50_000}
+TASK_BYTES = "spark.quaymark.taskBytes"
+_DEFAULTS = {BROADCAST_BYTES: 10 * 1024 * 1024, HOT_KEY_ROWS: 50_000, TASK_BYTES: 16 * 1024 * 1024}
+
+# A shuffle only gets more tasks than this if the session asks for them.
+_MOST_TASKS = 20_000
+
+# The size that the optimizer gives a source which it can't measure.
+_UNKNOWN_BYTES = 2**63 - 1
 
 # A group of the size in question shows up this many times in a probe, which measures it to about a sixth.
 PROBES_PER_GROUP = 32
@@ -64,6 +72,26 @@ def fits_broadcast(rows: DataFrame, known_bytes: int | None = None) -> bool:
     return size <= setting(rows.sparkSession, BROADCAST_BYTES)
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that ``rows`` are read from, as far as it is known. Joins add up."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
+def in_small_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle ``rows`` by ``keys``, into more tasks rather than larger ones as their tables grow.
+
+    Spark merges tasks by their compressed size, which is a small part of what their rows take in memory. So the number
+    is only left to Spark while one task per core is enough.
+    """
+    spark = rows.sparkSession
+    needed = min(math.ceil(source_bytes(rows) / setting(spark, TASK_BYTES)), _MOST_TASKS)
+    if needed <= min(task_count(spark), spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    return rows.repartition(max(needed, task_count(spark)), *keys)
+
+
 def probe(rows: DataFrame, row_id: str | None, share: float) -> DataFrame:
     """About ``share`` of the rows. Chosen by a hash of their id, they are repeatable and picked before any shuffle."""
     if share >= 1:
