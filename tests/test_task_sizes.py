@@ -64,3 +64,12 @@ def test_source_sizes_add_up_across_joins_and_leave_out_unknown_ones(spark):
     first, second = spark.range(1000), spark.range(500)
     unmeasured = spark.createDataFrame(spark.sparkContext.emptyRDD(), "id bigint")
     assert source_bytes(first.join(second, "id").union(unmeasured)) == source_bytes(first) + source_bytes(second) > 0
+
+
+def test_port_throughput_spreads_more_movements_over_more_tasks(session, folder_of):
+    for movement_count in (2000, 8000):
+        folder = folder_of(cargo_tables(movement_count))
+        months = QUERIES["mart_port_throughput"](session, folder)
+        (tasks,) = re.findall(r"cargo_movement_id.*\nArguments: hashpartitioning\(.*?, (\d+)\)", plan_of(months))
+        assert movement_count / int(tasks) < 500
+        assert_matches_sql(months, sql_text("mart_port_throughput"), folder)
