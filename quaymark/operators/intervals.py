@@ -12,7 +12,7 @@ from quaymark.functions.dates import MICROS_PER_HOUR, floor_div
 from quaymark.operators.frames import summarise
 from quaymark.operators.joins import lookup
 from quaymark.operators.ordered import Histories
-from quaymark.operators.skew import estimated_bytes
+from quaymark.operators.skew import estimated_bytes, fits_broadcast
 
 # Time is laid out in grids with cells of an hour, 32 hours, 43 days and so on, up to millennia.
 _CELLS_PER_INTERVAL = 32
@@ -26,19 +26,22 @@ def join_containing(
 
     Joining on the key alone would compare every point of a key with every one of its intervals. Instead an interval
     is entered in the few cells that it covers in the finest grid that suits its length, and a point looks into its
-    own cell of each grid in use. So the work follows the number of matches, and an interval of decades costs no more
-    than one of a day.
+    own cell of each grid that its key uses. So the work follows the number of matches, and an interval of decades costs
+    no more than one of a day.
     """
     first, last = f"unix_micros({start})", f"unix_micros({end})"
     suits = {width: f"{last} - {first} <= {width * _CELLS_PER_INTERVAL}" for width in _CELL_WIDTHS[:-1]}
     sized = intervals.where(f"{start} <= {end}").withColumn("_width", first_match(suits, otherwise=_CELL_WIDTHS[-1]))
-    widths = sorted(width for (width,) in sized.select("_width").distinct().take(len(_CELL_WIDTHS)))
+    grids = sized.select(*keys, "_width").distinct()
     cells = f"sequence({floor_div(first, '_width')}, {floor_div(last, '_width')})"
     entered = sized.withColumn("_cell", F.expr(f"explode({cells})"))
-    looking = points.withColumn("_width", F.explode(F.lit(widths or _CELL_WIDTHS[:1]))).withColumn(
+    looking = lookup(points, grids, keys, row_id=row_id).withColumn(
         "_cell", F.expr(floor_div(f"unix_micros({at})", "_width"))
     )
     entered_bytes = estimated_bytes(entered) * (_CELLS_PER_INTERVAL + 1)
+    if not fits_broadcast(entered, entered_bytes):
+        # Spark counts one cell per interval, so left to itself it might still broadcast them.
+        entered = entered.hint("merge")
     nearby = lookup(looking, entered, [*keys, "_width", "_cell"], row_id=row_id, parent_bytes=entered_bytes)
     return nearby.where(f"{at} BETWEEN {start} AND {end}").drop("_width", "_cell")
 

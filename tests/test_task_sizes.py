@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymark.duckdb_sql import sql_text
-from quaymark.model.tables import CALLS, MOVEMENTS
+from quaymark.model.tables import CALLS, CONTAINERS, EVENTS, MOVEMENTS, RESERVATIONS
 from quaymark.operators.frames import constant_rows, sorted_without_copies
 from quaymark.operators.skew import BROADCAST_BYTES, TASK_BYTES, source_bytes
 from quaymark.queries import QUERIES
 from quaymark.sources.warehouse import Warehouse
-from tests.building import call, movement
+from tests.building import BOX, at, call, container, event, movement, reservation
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.test_plans import plan_of
 
@@ -73,3 +73,17 @@ def test_port_throughput_spreads_more_movements_over_more_tasks(session, folder_
         (tasks,) = re.findall(r"cargo_movement_id.*\nArguments: hashpartitioning\(.*?, (\d+)\)", plan_of(months))
         assert movement_count / int(tasks) < 500
         assert_matches_sql(months, sql_text("mart_port_throughput"), folder)
+
+
+def test_reservations_are_not_broadcast_once_their_cells_are_large(spark, folder_of):
+    reservations = [
+        reservation(number, block_code=f"A{number % 5}", start_time=at(number), end_time=at(number + hours))
+        for number, hours in enumerate([30] * 497 + [900, 20_000, 600_000])
+    ]
+    events = [event(number, "shift", to_position=f"A{number % 6}:1:1:1") for number in range(600)]
+    folder = folder_of({CONTAINERS: [container(BOX)], EVENTS: events + events[::10], RESERVATIONS: reservations})
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, source_bytes(Warehouse.open(session, folder).table(RESERVATIONS)) * 2)
+    conflicts = QUERIES["maintenance_conflicts"](session, folder)
+    assert_matches_sql(conflicts, sql_text("maintenance_conflicts"), folder)
+    assert set(re.findall(r"\) (\w+Join).*\nLeft keys.*_cell", plan_of(conflicts))) == {"SortMergeJoin"}
