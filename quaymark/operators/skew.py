@@ -79,17 +79,21 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_BYTES)
 
 
+def needs_more_tasks(rows: DataFrame) -> bool:
+    """Whether the tables that ``rows`` are read from have outgrown one task per core."""
+    spark = rows.sparkSession
+    return _tasks_needed(rows) > min(task_count(spark), spark.sparkContext.defaultParallelism)
+
+
 def in_small_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle ``rows`` by ``keys``, into more tasks rather than larger ones as their tables grow.
 
     Spark merges tasks by their compressed size, which is a small part of what their rows take in memory. So the number
     is only left to Spark while one task per core is enough.
     """
-    spark = rows.sparkSession
-    needed = min(math.ceil(source_bytes(rows) / setting(spark, TASK_BYTES)), _MOST_TASKS)
-    if needed <= min(task_count(spark), spark.sparkContext.defaultParallelism):
+    if not needs_more_tasks(rows):
         return rows.repartition(*keys)
-    return rows.repartition(max(needed, task_count(spark)), *keys)
+    return rows.repartition(max(_tasks_needed(rows), task_count(rows.sparkSession)), *keys)
 
 
 def probe(rows: DataFrame, row_id: str | None, share: float) -> DataFrame:
@@ -136,3 +140,7 @@ def hot_keys_in(sample: DataFrame, share: float, keys: Sequence[str]) -> HotKeys
     hashes = ", ".join(f"{group.key_hash}L" for group in hot)
     piece_rows = max(hot_rows // 2, sum(group.size for group in hot) // (2 * most_keys), 1)
     return HotKeys(f"{key_hash} IN ({hashes})", hot[0].size, piece_rows)
+
+
+def _tasks_needed(rows: DataFrame) -> int:
+    return min(math.ceil(source_bytes(rows) / setting(rows.sparkSession, TASK_BYTES)), _MOST_TASKS)

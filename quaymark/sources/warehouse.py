@@ -24,9 +24,9 @@ from quaymark.model.tables import (
     TERMINALS,
     Table,
 )
-from quaymark.operators.frames import union_all, widen_smallints, without_copies
+from quaymark.operators.frames import sorted_without_copies, union_all, widen_smallints, without_copies
 from quaymark.operators.joins import lookup, lookup_dropping_copies
-from quaymark.operators.skew import find_hot_keys
+from quaymark.operators.skew import HotKeys, find_hot_keys, in_small_tasks, needs_more_tasks
 from quaymark.sources.files import files_digest
 from quaymark.sources.store import Snapshot, TableStore
 
@@ -57,7 +57,7 @@ class Warehouse:
         self.cargo_totals: Mapping[tuple[str, ...], DataFrame] = {}
         self._unique = set(snapshot.notes.get(UNIQUE_TABLES_NOTE, ()))
         self._opened: dict[Table, DataFrame] = {}
-        self._flooded: dict[Table, bool] = {}
+        self._floods: dict[Table, HotKeys | None] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, period: Period | None = None) -> Warehouse:
@@ -94,21 +94,30 @@ class Warehouse:
 
         They are the stored rows, unless one of them comes so often that its copies would swamp a task.
         """
-        return self.distinct(table) if self._is_flooded(table) else self.table(table)
+        return self.distinct(table) if self._flooding_ids(table) else self.table(table)
 
     def distinct(self, table: Table, *columns: str, where: str = "true") -> DataFrame:
-        """Each row that meets ``where`` once, with its id and ``columns``, or with all columns if none are named."""
+        """Each row that meets ``where`` once, with its id and ``columns``, or with all columns if none are named.
+
+        Grouping holds all rows of a task in a hash table, before the shuffle and after it. So only a small table is
+        grouped, while a large one is sorted in tasks of a bounded size.
+        """
         rows = self._chosen(table, columns, where)
-        return without_copies(rows, table.key) if self.may_repeat(table) else rows
+        if not self.may_repeat(table):
+            return rows
+        if not needs_more_tasks(self.table(table)):
+            return without_copies(rows, table.key)
+        return sorted_without_copies(in_small_tasks(self._without_floods(table, rows), table.key), table.key)
 
     def distinct_joined(
         self, table: Table, *columns: str, to: DataFrame, how: str = "inner", where: str = "true"
     ) -> DataFrame:
         """The ``distinct`` rows joined ``to`` their parents on the parents' first column, in one shuffle if it can."""
         key, row_id = to.columns[0], table.id_column
-        if self.may_repeat(table) and not self._is_flooded(table):
-            return lookup_dropping_copies(self._chosen(table, columns, where), to, key, how, row_id=row_id)
-        return lookup(self.distinct(table, *columns, where=where), to, key, how, row_id=row_id)
+        rows = self._chosen(table, columns, where)
+        if self.may_repeat(table):
+            return lookup_dropping_copies(self._without_floods(table, rows), to, key, how, row_id=row_id)
+        return lookup(rows, to, key, how, row_id=row_id)
 
     def calls(self, where: str = "true") -> DataFrame:
         """Each port call once, with the ``quarter`` of its booking month."""
@@ -150,17 +159,24 @@ class Warehouse:
         changed.cargo_totals = cargo_totals
         changed._opened = {**self._opened, **unique}
         changed._unique = self._unique | {table.name for table in unique}
-        changed._flooded = {}
+        changed._floods = {}
         return changed
 
     def _chosen(self, table: Table, columns: Sequence[str], where: str) -> DataFrame:
         rows = self.table(table).where(where)
         return rows.selectExpr(table.id_column, *columns) if columns else rows
 
-    def _is_flooded(self, table: Table) -> bool:
-        if table not in self._flooded:
-            self._flooded[table] = self.may_repeat(table) and find_hot_keys(self.table(table), table.key) is not None
-        return self._flooded[table]
+    def _flooding_ids(self, table: Table) -> HotKeys | None:
+        if table not in self._floods:
+            self._floods[table] = find_hot_keys(self.table(table), table.key) if self.may_repeat(table) else None
+        return self._floods[table]
+
+    def _without_floods(self, table: Table, rows: DataFrame) -> DataFrame:
+        """``rows`` of ``table``, where the few whose copies would swamp a task come once. Others keep their copies."""
+        ids = self._flooding_ids(table)
+        if ids is None:
+            return rows
+        return rows.where(f"NOT ({ids.condition})").unionByName(without_copies(rows.where(ids.condition), table.key))
 
     def _dated(self, table: Table, where: str) -> DataFrame:
         rows = self.distinct(table, where=f"{is_calendar_day(self.period)} AND ({where})")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from quaymark.duckdb_sql import sql_text
 from quaymark.model.tables import CALLS, CONTAINERS, EVENTS, MOVEMENTS, RESERVATIONS
 from quaymark.operators.frames import constant_rows, sorted_without_copies
-from quaymark.operators.skew import BROADCAST_BYTES, TASK_BYTES, source_bytes
+from quaymark.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_BYTES, source_bytes
 from quaymark.queries import QUERIES
+from quaymark.session import default_settings
 from quaymark.sources.warehouse import Warehouse
 from tests.building import BOX, at, call, container, event, movement, reservation
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -29,6 +31,13 @@ def session(spark, request) -> SparkSession:
     return own
 
 
+@pytest.fixture
+def probing_session(session) -> Iterator[SparkSession]:
+    """That session, in which fifty copies of a row are a flood."""
+    with default_settings(session, {HOT_KEY_ROWS: "50"}):
+        yield session
+
+
 def cargo_tables(movement_count: int) -> dict:
     """Ten movements per call, one of which comes twice."""
     movements = [movement(number, port_call_id=number // 10) for number in range(movement_count)]
@@ -75,6 +84,27 @@ def test_port_throughput_spreads_more_movements_over_more_tasks(session, folder_
         assert_matches_sql(months, sql_text("mart_port_throughput"), folder)
 
 
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_port_throughput_drops_the_copies_of_both_facts_in_small_tasks(probing_session, folder_of, copies):
+    facts = {**cargo_tables(2000), CALLS: [call(number) for number in range(2000)]}
+    folder = folder_of({table: rows + rows[:1] * copies for table, rows in facts.items()})
+    months = QUERIES["mart_port_throughput"](probing_session, folder)
+    task_counts = re.findall(r"hashpartitioning\(\w+_id.*, (\d+)\), REPARTITION_BY_NUM", plan_of(months))
+    # The calls are read twice: for their own figures, and as the parents of the movements.
+    assert len(task_counts) == 3 and all(2000 / int(tasks) < 500 for tasks in task_counts)
+    assert_matches_sql(months, sql_text("mart_port_throughput"), folder)
+
+
+@pytest.mark.parametrize("copies", [1, 2000])
+@pytest.mark.parametrize("table", [CALLS, EVENTS], ids=["numbers", "text"])
+def test_more_distinct_rows_do_not_make_larger_tasks(probing_session, folder_of, table, copies):
+    for row_count in (1000, 4000):
+        rows = [call(number) if table is CALLS else event(number, "shift") for number in range(row_count)]
+        warehouse = Warehouse.open(probing_session, folder_of({table: rows + rows[::10] + rows[:1] * copies}))
+        assert largest_task_rows(warehouse.distinct(table)) < 500
+        assert_same_rows(warehouse.distinct(table), warehouse.table(table).distinct())
+
+
 def test_reservations_are_not_broadcast_once_their_cells_are_large(spark, folder_of):
     reservations = [
         reservation(number, block_code=f"A{number % 5}", start_time=at(number), end_time=at(number + hours))
