Take CSV headers from the first line of each file

Symptom: warehouse_load_to_scorecard read all of its CSV text twice, and a table's files once more for each further header among them.
Evidence: On ten times sf0.1, the search for headers read 1,681,104 lines in 24 stages before any record was parsed.
Fix: Read only the first KB of each file, search the text only when a file doesn't open with its header, and let each header's scan skip the other files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 884 -> 837 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 3.23 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 356 -> 356 MB; at 6 GB of input CPU 3418 -> 3330 s, shuffle 13.01 -> 13.01 GB, spill 0.00 -> 0.00 GB, read 30.86 -> 20.94 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 947 -> 947 MB; with hot keys, at 1 GB of input CPU 872 -> 883 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 3.24 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 356 -> 356 MB.

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaymark.functions.conditions import one_of
 from quaymark.model.tables import Table, schema_text
 from quaymark.operators.frames import constant_rows, named, no_rows, summarise, union_all
-from quaymark.operators.joins import lookup
-from quaymark.sources.files import Location
-from quaymark.sources.scratch import Scratch
+from quaymark.sources.files import Location, first_lines
 from quaymark.sources.spelling import spelling
 
 # The column that holds the text of a record which doesn't fit the schema. It is null for all others.
@@ -63,30 +65,34 @@ def read_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     for path in (f"{folder}/{table.name}.csv", f"{folder}/{table.name}"):
         if not Location(spark, path).exists():
             continue
-        headers = _file_headers(spark, path)
-        layouts = summarise(headers, ["header"], example="min(file)").collect()
-        if len(layouts) > 1:
-            headers = Scratch(spark).keep(headers)
-        for header, example in layouts:
+        layouts = defaultdict(list)
+        for file, header in _file_headers(spark, path).items():
+            layouts[header].append(file)
+        for header, files in layouts.items():
             names = [name.strip().strip('"').lower() for name in (header or "").split(",")]
             if len(table.types.keys() & names) < len(names):
-                raise HeaderError(f"{example} doesn't start with a header of distinct {table.name} columns")
+                raise HeaderError(f"{min(files)} doesn't start with a header of distinct {table.name} columns")
             fields = _read_fields(spark, path, table, names)
             if len(layouts) > 1:
-                own_files = headers.where(F.col("header") == header).select("file")
-                fields = lookup(fields.withColumn("file", F.col("_metadata.file_path")), own_files, "file", "left_semi")
+                fields = fields.where(one_of("_metadata.file_path", files))
             parts.append(_typed(fields, table, names))
     return union_all(parts)
 
 
-def _file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``file`` with its ``header``. Records have a numeric key, so only lines without digits are compared."""
+def _file_headers(spark: SparkSession, path: str) -> dict[str, str | None]:
+    """The header of each file. Records have a numeric key, so it is the first line without digits.
+
+    The text is only searched if a file doesn't open with such a line.
+    """
+    openings = first_lines(spark, path)
+    if all(line is not None and not re.search("[0-9]", line) for line in openings.values()):
+        return openings
     lines = spark.read.text(path).selectExpr(
         "_metadata.file_path AS file",
         "if(_metadata.file_block_start > 0 OR value RLIKE '[0-9]', NULL, value) AS line",
         "if(line IS NULL, NULL, monotonically_increasing_id()) AS place",
     )
-    return summarise(lines.distinct(), ["file"], header="min_by(line, place)")
+    return dict(summarise(lines.distinct(), ["file"], header="min_by(line, place)").collect())
 
 
 def _read_fields(spark: SparkSession, path: str, table: Table, names: list[str]) -> DataFrame:

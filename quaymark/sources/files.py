@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -12,6 +14,10 @@ from pyspark.sql import SparkSession
 # Where a folder that was replaced is kept. Nothing reads it again, so its owner may delete it at any time.
 SUPERSEDED_FOLDER = "_superseded"
 
+# How much of a file is read for its first line, and how many files are open for that at a time.
+_HEAD_BYTES = 1024
+_MOST_OPEN_FILES = 16
+
 
 class Location:
     """A file or folder on any file system of the session. ``str()`` gives its full URI."""
@@ -117,6 +123,33 @@ def replacing(spark: SparkSession, target: str, retired: Collection[str] = ()) -
         draft.remove()
 
 
+def first_lines(spark: SparkSession, path: str) -> dict[str, str | None]:
+    """The first line of each text file that Spark finds at ``path``, by the file's ``_metadata.file_path``.
+
+    Empty files are left out. Only a file's first bytes are read; if they are unreadable or end no line, it has None.
+    """
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    as_uri, as_path = spark._jvm.java.net.URI, spark._jvm.org.apache.hadoop.fs.Path
+    open_unpacked = spark._jvm.org.apache.spark.sql.execution.datasources.CodecStreams.createInputStream
+
+    def read(uri: str) -> dict[str, str | None]:
+        file = as_path(as_uri(uri))
+        name = as_path(file.toString()).toUri().toString()
+        try:
+            with closing(open_unpacked(conf, file)) as stream:
+                head = bytes(stream.readNBytes(_HEAD_BYTES))
+        except Py4JJavaError:
+            return {name: None}
+        lines = head.removeprefix(BOM_UTF8).splitlines()
+        if len(head) == _HEAD_BYTES and len(lines) == 1:
+            return {name: None}
+        return {name: lines[0].decode(errors="replace")} if lines else {}
+
+    with ThreadPoolExecutor(_MOST_OPEN_FILES) as pool:
+        found = pool.map(read, spark.read.text(path).inputFiles())
+        return {name: line for first in found for name, line in first.items()}
+
+
 def files_digest(spark: SparkSession, paths: Sequence[str]) -> int:
     """A number that changes with the name, size or time of any file in or below ``paths``. No file is opened."""
     if not paths:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+import gzip
+from codecs import BOM_UTF8
 from decimal import Decimal
 from pathlib import Path
 
@@ -84,7 +86,47 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert found == [(1, 10, Decimal("0.5"), None), (2, 20, 0, None)]
 
 
-@pytest.mark.parametrize("text", ["port_key,colour\n1,red\n", "port_key,port_key\n1,1\n", "1,P1\n"])
+@pytest.mark.parametrize("other_header", ["port_call_id,port_key", "port_key,port_call_id"])
+def test_the_text_of_each_file_is_read_once(spark, tmp_path, other_header):
+    folder, records = tmp_path / CALLS.name, "".join(f"{number},{number}\n" for number in range(100_000))
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"port_call_id,port_key\n{records}")
+    (folder / "b.csv").write_text(f"{other_header}\n{records}")
+
+    def bytes_read() -> int:
+        return sum(system.getBytesRead() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = bytes_read()
+    assert read_csv(spark, str(tmp_path), CALLS).toArrow().num_rows == 200_000
+    assert bytes_read() - before == pytest.approx(2 * len(records), rel=0.1)
+
+
+# Deliberately odd files, made up for the test, and the calls that each holds.
+ODD_FILES = {
+    "empty.csv": (b"", []),
+    "empty.csv.gz": (b"", []),
+    "only_mark.csv": (BOM_UTF8, []),
+    "only_header.csv": (b"port_key,port_call_id", []),
+    "marked.csv": (BOM_UTF8 + b"port_key,port_call_id\n20,2\n", [(2, 20)]),
+    "returns.csv": (b"port_key,port_call_id\r20,2\r", [(2, 20)]),
+    "packed.csv.gz": (gzip.compress(b"port_key,port_call_id\n20,2\n"), [(2, 20)]),
+    "it's 100%25 [new]+{a,b}#?.csv": (b"port_key,port_call_id\n20,2\n", [(2, 20)]),
+    "padded.csv": (b"port_key" + b" " * 5000 + b",port_call_id\n20,2\n", [(2, 20)]),
+    "titled.csv": (b"Calls of 2023\nport_key,port_call_id\n20,2\n", [(2, 20), (None, None)]),
+    "gaps.csv": (b"port_key,port_call_id\n20,2\n\n20,2\n30,\n", [(2, 20), (2, 20), (None, 30)]),
+}
+
+
+@pytest.mark.parametrize("name", ODD_FILES)
+def test_an_odd_file_is_bound_by_its_header_too(spark, tmp_path, name):
+    folder, (content, calls) = tmp_path / CALLS.name, ODD_FILES[name]
+    folder.mkdir()
+    (folder / "plain.csv").write_text("port_call_id,port_key\n1,10\n")
+    (folder / name).write_bytes(content)
+    assert tuples(read_csv(spark, str(tmp_path), CALLS), "port_call_id", "port_key") == [(1, 10), *calls]
+
+
+@pytest.mark.parametrize("text", ["port_key,colour\n1,red\n", "port_key,port_key\n1,1\n", "1,P1\n", "\nport_key\n1\n"])
 def test_a_bad_header_stops_the_read(spark, tmp_path, text):
     (tmp_path / f"{PORTS.name}.csv").write_text(text)
     with pytest.raises(HeaderError, match=f"{PORTS.name}.csv"):
