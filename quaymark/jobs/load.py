Count a load's rows while they are written

Symptom: warehouse_full_refresh read every loaded and rejected table again just to report its row counts.
Evidence: On ten times sf0.1, that last step read 1,662,185 rows in 8 scans and 34 tasks, followed by a shuffle.
Fix: Observe the counts in the write itself, in a session of its own, because Spark 4.1 can no longer apply a fitted model in a session that has used an observation.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 749 -> 713 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.63 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 356 -> 356 MB; at 6 GB of input CPU 2629 -> 2702 s, shuffle 7.78 -> 7.78 GB, spill 0.00 -> 0.00 GB, read 26.40 -> 16.47 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 947 -> 947 MB; with hot keys, at 1 GB of input CPU 772 -> 745 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.65 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 356 -> 356 MB.

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from quaymark.jobs.append import DELIVERY_LEDGER, ROLLED_BACK_LINES
 from quaymark.model.period import Period
@@ -23,10 +23,10 @@ from quaymark.model.tables import (
     YARD_TABLES,
     Table,
 )
-from quaymark.operators.frames import constant_rows, summarise, union_all
+from quaymark.operators.frames import constant_rows, named, summarise, union_all
 from quaymark.plans.quality.screening import screen, screen_texts_and_codes
 from quaymark.plans.staging.calendar import national_holiday_members
-from quaymark.session import in_parallel
+from quaymark.session import in_parallel, observing_session
 from quaymark.sources import dimension_files
 from quaymark.sources.csv_files import RAW_RECORD, read_csv
 from quaymark.sources.files import Location
@@ -41,6 +41,13 @@ LOADED_TABLES = tuple(table for stage in LOAD_STAGES for table in stage)
 # Ready-made holidays get keys from here on, clear of those that the lookup table brings.
 _FIRST_NATIONAL_HOLIDAY_KEY = 1_000_001
 
+_ROW_COUNTS = {
+    "rows_read": "coalesce(sum(copies), 0)",
+    "rows_repeated": "coalesce(sum(copies - 1), 0)",
+    "rows_rejected": "count(reason)",
+    "rows_loaded": "count(copies) - count(reason)",
+}
+
 
 class RejectedRowsError(ValueError):
     """A strict load met a row that it would have had to reject."""
@@ -65,6 +72,7 @@ class LoadedRows(NamedTuple):
 
     sound: StoredTable
     rejected: StoredTable
+    counts: Observation | None
 
 
 def full_refresh(spark: SparkSession, csv_dir: str, target: str, options: LoadOptions | None = None) -> DataFrame:
@@ -75,7 +83,7 @@ def full_refresh(spark: SparkSession, csv_dir: str, target: str, options: LoadOp
     see the previous warehouse.
     """
     with TableStore(spark, target).transaction() as changes:
-        loaded = replace_tables(changes, csv_dir, options or LoadOptions())
+        loaded = replace_tables(changes, csv_dir, options or LoadOptions(), counted=True)
     return _load_counts(spark, loaded)
 
 
@@ -85,19 +93,21 @@ def extend_warehouse(spark: SparkSession, csv_dir: str, target: str, options: Lo
     A row whose key is stored already is rejected, so loading the same files again adds nothing.
     """
     with TableStore(spark, target).transaction() as changes:
-        loaded = _add_rows(changes, csv_dir, options or LoadOptions())
+        loaded = _add_rows(changes, csv_dir, options or LoadOptions(), counted=True)
     return _load_counts(spark, loaded)
 
 
-def replace_tables(changes: Transaction, csv_dir: str, options: LoadOptions) -> dict[Table, LoadedRows]:
-    """Do the work of ``full_refresh`` as part of a larger transaction."""
+def replace_tables(
+    changes: Transaction, csv_dir: str, options: LoadOptions, *, counted: bool = False
+) -> dict[Table, LoadedRows]:
+    """Do the work of ``full_refresh`` as part of a larger transaction. Rows can be ``counted`` as they are written."""
     changes.forget(*(table.name for table in LOADED_TABLES), *map(dimension_files.details_table, LOOKUP_DETAILS))
     # The facts that deliveries brought go with the old warehouse, so those deliveries may be appended again.
     changes.forget(DELIVERY_LEDGER, ROLLED_BACK_LINES)
     changes.notes[UNIQUE_TABLES_NOTE] = [table.name for table in FACTS]
     for table in YARD_TABLES:
         changes.append(table.name, StoredTable(table.types, []))
-    return _add_rows(changes, csv_dir, options)
+    return _add_rows(changes, csv_dir, options, counted=counted)
 
 
 def rejected_table(table: Table) -> str:
@@ -105,9 +115,9 @@ def rejected_table(table: Table) -> str:
     return f"rejected_{table.name}"
 
 
-def _add_rows(changes: Transaction, csv_dir: str, options: LoadOptions) -> dict[Table, LoadedRows]:
+def _add_rows(changes: Transaction, csv_dir: str, options: LoadOptions, *, counted: bool) -> dict[Table, LoadedRows]:
     """Parse all files side by side, then check and add their rows stage by stage."""
-    spark = changes.before.spark
+    spark = observing_session(changes.before.spark) if counted else changes.before.spark
     if not Location(spark, csv_dir).exists():
         raise FileNotFoundError(f"there is no folder {csv_dir} to load from")
     if options.period:
@@ -128,7 +138,10 @@ def _add_rows(changes: Transaction, csv_dir: str, options: LoadOptions) -> dict[
             screened = screen(parsed[table], table, warehouse, scratch).drop("malformed")
             if options.thorough:
                 screened = screen_texts_and_codes(screened, table, warehouse, scratch)
-            return LoadedRows(*changes.write_split(screened, "reason IS NULL", table.file_order))
+            # No shuffle may follow the observation: only in the last stage does a task that is run again count once.
+            counts = Observation() if counted else None
+            rows = screened.observe(counts, *named(_ROW_COUNTS)) if counted else screened
+            return LoadedRows(*changes.write_split(rows, "reason IS NULL", table.file_order), counts)
 
         parsed = in_parallel(spark, parse, {table: table for table in LOADED_TABLES})
         for stage in LOAD_STAGES:
@@ -149,21 +162,9 @@ def _store(changes: Transaction, table: Table, rows: LoadedRows, *, strict: bool
 
 def _load_counts(spark: SparkSession, loaded: Mapping[Table, LoadedRows]) -> DataFrame:
     """Per table: the records read, and how they divide into extra copies, rejected and loaded rows."""
-    verdicts = (
-        part.read(spark).selectExpr(f"'{table.name}' AS table_name", "copies", "reason")
-        for table, parts in loaded.items()
-        for part in parts
-        if part.paths
-    )
-    every_table = constant_rows(spark, ["table_name"], [[table.name] for table in loaded])
-    return summarise(
-        union_all([every_table.selectExpr("*", "bigint(NULL) AS copies", "string(NULL) AS reason"), *verdicts]),
-        ["table_name"],
-        rows_read="coalesce(sum(copies), 0)",
-        rows_repeated="coalesce(sum(copies - 1), 0)",
-        rows_rejected="count(reason)",
-        rows_loaded="count(copies) - count(reason)",
-    )
+    lines = [[table.name, *(rows.counts.get[name] for name in _ROW_COUNTS)] for table, rows in loaded.items()]
+    counts = constant_rows(spark, ["table_name", *_ROW_COUNTS], lines)
+    return counts.selectExpr("table_name", *(f"bigint({name}) AS {name}" for name in _ROW_COUNTS))
 
 
 def _read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -39,6 +39,17 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def observing_session(spark: SparkSession) -> SparkSession:
+    """A new session with the same settings, for plans that carry an ``Observation``.
+
+    Spark 4.1 can't serialise a session that has used one, so models fitted in that session would fail to predict.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def machine_settings(spark: SparkSession) -> dict[str, str]:
     """On a single machine, one shuffle task per core. A cluster has to size its shuffles for its data."""
     cores = spark.sparkContext.defaultParallelism

@@ -9,6 +9,8 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 from quaymark.jobs.export import export_csv
 from quaymark.jobs.load import LoadOptions, RejectedRowsError, extend_warehouse, full_refresh, rejected_table
@@ -16,6 +18,7 @@ from quaymark.jobs.scorecard import STAGED_CALLS, STAGED_MOVEMENTS, load_to_scor
 from quaymark.model.period import Period
 from quaymark.model.tables import CALLS, LOOKUP, MOVEMENTS, PORTS, TERMINALS, VESSELS
 from quaymark.plans.staging.calendar import date_dimension
+from quaymark.session import observing_session
 from quaymark.sources.csv_files import RAW_RECORD, HeaderError, read_csv
 from quaymark.sources.store import TableStore
 from quaymark.sources.warehouse import Warehouse
@@ -23,7 +26,7 @@ from quaymark.views import register_views
 from tests.awkward import NAMES
 from tests.building import call, clock, csv_text, movement, plain_dimensions, terminal, vessel
 from tests.comparing import assert_same_rows, by_key, tuples
-from tests.stopping import stopped
+from tests.stopping import despite_losses, stopped
 
 # Deliberately flawed rows, made up for the tests.
 FLAWED = {
@@ -180,6 +183,41 @@ def test_bad_rows_are_set_aside_with_their_reason(spark_at_scale, tmp_path):
     assert store.read(CALLS.name).columns == CALLS.columns
 
 
+@pytest.mark.parametrize("load", [full_refresh, extend_warehouse])
+def test_the_counts_of_a_load_read_no_table_again(spark, tmp_path, load):
+    counts = load(spark, csv_folder(tmp_path / "csv", FLAWED), str(tmp_path / "warehouse"))
+    assert (CALLS.name, 10, 1, 7, 2) in tuples(counts)
+    assert [kind for _, kind in counts.dtypes] == ["string", *["bigint"] * 4]
+    assert counts.inputFiles() == []
+
+
+def test_null_ids_copies_and_empty_tables_are_counted(spark, tmp_path):
+    calls = [call(None), call(None), call(None, port_key=None), *[call(1)] * 3, call(2), *[call(2, month=4)] * 2]
+    folder = csv_folder(tmp_path / "csv", {CALLS: calls})
+    Path(folder, f"{MOVEMENTS.name}.csv").write_text("cargo_movement_id\n")
+    counts = tuples(full_refresh(spark, folder, str(tmp_path / "warehouse")))
+    assert {(CALLS.name, 9, 4, 4, 1), (MOVEMENTS.name, 0, 0, 0, 0)} <= set(counts)
+
+
+def test_tasks_that_run_again_do_not_change_the_counts(spark_at_scale, tmp_path):
+    loads = {"load": lambda session, folder: full_refresh(session, folder, str(tmp_path / "warehouse"))}
+    counts = despite_losses(spark_at_scale, loads, csv_folder(tmp_path / "csv", FLAWED))["load"].result()
+    found = {tuple(row.values()) for row in counts.to_pylist()}
+    assert {(CALLS.name, 10, 1, 7, 2), (MOVEMENTS.name, 4, 0, 2, 2), (TERMINALS.name, 2, 0, 1, 1)} <= found
+
+
+def test_a_model_still_predicts_in_a_session_that_has_run_a_load(spark, tmp_path):
+    session = spark.newSession()
+    full_refresh(session, csv_folder(tmp_path / "csv", {}), str(tmp_path / "warehouse"), LoadOptions(thorough=True))
+    numbers = session.range(4).selectExpr("id", "double(id > 1) AS label")
+    examples = VectorAssembler(inputCols=["id"], outputCol="features").transform(numbers)
+    assert len(tuples(LogisticRegression(maxIter=1).fit(examples).transform(examples), "prediction")) == 4
+
+
+def test_an_observing_session_has_the_settings_of_its_origin(spark_at_scale):
+    assert observing_session(spark_at_scale).conf.getAll == spark_at_scale.conf.getAll
+
+
 def test_a_refused_or_stopped_load_leaves_the_warehouse_as_it_was(spark, tmp_path):
     target, flawed = str(tmp_path / "warehouse"), csv_folder(tmp_path / "flawed", FLAWED)
     counts = full_refresh(spark, csv_folder(tmp_path / "sound", {CALLS: [call(9)]}), target, LoadOptions(strict=True))
