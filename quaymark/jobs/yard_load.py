Sort and write each yard table once

Symptom: yard_tables_load shuffled the whole event log twice and parked every table in scratch files, which it then scanned several times.
Evidence: On ten times sf0.1, dropping the log's copies took a 133 MB shuffle and an 81 MB scratch table, whose 2,065,217 rows were read three times: for the rejects, the range bounds and the sorted write.
Fix: Drop copies in the sort that orders the files and write sound and rejected records together, renaming the sound folder into place; the log only goes through scratch when a flood of copies must be dropped first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 699 -> 646 s, shuffle 2.94 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 1.53 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 484 -> 201 MB; at 6 GB of input CPU 2692 -> 2168 s, shuffle 17.73 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 22.59 -> 9.22 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 675 -> 336 MB; with hot keys, at 1 GB of input CPU 695 -> 666 s, shuffle 2.93 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 1.52 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 484 -> 235 MB.

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quaymark.functions.dates import utc_date
 from quaymark.jobs.load import rejected_table
 from quaymark.model.tables import CONTAINERS, EVENTS, PORTS, RESERVATIONS, TERMINALS, VESSELS, YARD_BLOCKS, Table
-from quaymark.operators.frames import union_all
+from quaymark.operators.frames import no_rows, sorted_without_copies, union_all
+from quaymark.operators.skew import in_small_ranges, in_small_tasks
 from quaymark.plans.quality.screening import screen_records
 from quaymark.session import in_parallel
-from quaymark.sources.files import replacing
+from quaymark.sources.files import Location, OwnFolder, replacing
 from quaymark.sources.scratch import Scratch
 from quaymark.sources.store import StoredTable
 from quaymark.sources.warehouse import Warehouse
@@ -21,6 +22,10 @@ from quaymark.sources.warehouse import Warehouse
 YARD_STAGES = ((PORTS, VESSELS), (TERMINALS,), (YARD_BLOCKS, CONTAINERS, RESERVATIONS), (EVENTS,))
 YARD_FOLDER = "yard"
 
+# Spark's names for the folder of the rows whose flaw is null, and for the file that marks a finished write.
+_NO_FLAW = "flaw=__HIVE_DEFAULT_PARTITION__"
+_FINISHED = "_SUCCESS"
+
 
 def load_yard(source: Warehouse, target: str) -> DataFrame:
     """Check the seven tables of ``source``, write them to ``<target>/yard``, and return each record's outcome.
@@ -33,18 +38,20 @@ def load_yard(source: Warehouse, target: str) -> DataFrame:
     """
     spark, snapshot = source.spark, source.snapshot
     with replacing(spark, target) as draft, Scratch(spark) as scratch:
-        folder = f"{draft}/{YARD_FOLDER}"
+        folder, by_flaw = draft / YARD_FOLDER, OwnFolder(spark, str(draft), "by-flaw")
+        folder.make_folder()
 
         def load(table: Table) -> StoredTable:
-            screened = scratch.keep(screen_records(Warehouse(snapshot), table, scratch))
+            warehouse, written = Warehouse(snapshot), by_flaw / table.name
+            screened = screen_records(warehouse, table, scratch, few_copies=True)
             typed = screened.selectExpr(*(f"cast({name} AS {kind})" for name, kind in table.types.items()), "flaw")
-            typed.where("flaw IS NOT NULL").write.parquet(f"{folder}/{rejected_table(table)}.parquet")
-            _write_sorted(typed.where("flaw IS NULL").drop("flaw"), table, f"{folder}/{table.name}.parquet")
-            return StoredTable(table.types, [f"{folder}/{table.name}.parquet"])
+            _write_sorted(typed, table, str(written), may_repeat=warehouse.may_repeat(table))
+            return _separate(spark, table, written, folder)
 
         for stage in YARD_STAGES:
             loaded = in_parallel(spark, load, {table.name: table for table in stage})
             snapshot = replace(snapshot, tables={**snapshot.tables, **loaded})
+        by_flaw.remove()
 
     def outcomes(table: Table, name: str) -> DataFrame:
         records = StoredTable({**table.types, "flaw": "string"}, [f"{target}/{YARD_FOLDER}/{name}.parquet"])
@@ -58,10 +65,30 @@ def load_yard(source: Warehouse, target: str) -> DataFrame:
     return union_all(outcomes(table, name) for table in tables for name in (table.name, rejected_table(table)))
 
 
-def _write_sorted(rows: DataFrame, table: Table, path: str) -> None:
-    # Without rows, a partitioned folder would have no file to tell its columns.
-    by_day = ["event_date"] if table == EVENTS and not rows.isEmpty() else []
-    dated = rows.selectExpr("*", *(f"{utc_date('event_timestamp')} AS {name}" for name in by_day))
-    order = [*by_day, *table.file_order]
-    arranged = dated.repartitionByRange(*order).sortWithinPartitions(*order) if order else dated
-    arranged.write.partitionBy(*by_day).parquet(path)
+def _write_sorted(rows: DataFrame, table: Table, path: str, *, may_repeat: bool) -> None:
+    """Write all records to a folder per ``flaw``. The sort that orders the files also brings copies together."""
+    by_day = ["event_date"] if table == EVENTS else []
+    day_if_sound = f"if(flaw IS NULL, {utc_date('event_timestamp')}, NULL)"
+    rows = rows.selectExpr("*", *(f"{day_if_sound} AS {name}" for name in by_day))
+    order = ["flaw", *by_day, *table.file_order]
+    if table.file_order:
+        rows = in_small_ranges(rows, order)
+    elif may_repeat:
+        rows = in_small_tasks(rows, table.columns)
+    once = sorted_without_copies(rows, [*order, *table.columns]) if may_repeat else rows
+    once.sortWithinPartitions(*order).write.partitionBy("flaw", *by_day).parquet(path)
+
+
+def _separate(spark: SparkSession, table: Table, written: Location, folder: Location) -> StoredTable:
+    """Turn the ``written`` records into two tables in ``folder``, and return the sound one, which is only renamed."""
+    sound = folder / f"{table.name}.parquet"
+    if (written / _NO_FLAW).exists():
+        (written / _NO_FLAW).move_to(sound)
+        if (written / _FINISHED).exists():
+            (written / _FINISHED).move_to(sound / _FINISHED)
+    else:
+        # Without rows, a partitioned folder has no file to tell its columns.
+        no_rows(spark, table.types).write.parquet(str(sound))
+    rejected = StoredTable({**table.types, "flaw": "string"}, [str(written)])
+    rejected.read(spark).write.parquet(f"{folder}/{rejected_table(table)}.parquet")
+    return StoredTable(table.types, [str(sound)])

@@ -96,6 +96,14 @@ def in_small_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(max(_tasks_needed(rows), task_count(rows.sparkSession)), *keys)
 
 
+def in_small_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle ``rows`` into ranges of ``keys``, and into more than the session's once their tables outgrow those."""
+    tasks = _tasks_needed(rows)
+    if tasks <= task_count(rows.sparkSession):
+        return rows.repartitionByRange(*keys)
+    return rows.repartitionByRange(tasks, *keys)
+
+
 def probe(rows: DataFrame, row_id: str | None, share: float) -> DataFrame:
     """About ``share`` of the rows. Chosen by a hash of their id, they are repeatable and picked before any shuffle."""
     if share >= 1:

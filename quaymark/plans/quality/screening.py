@@ -53,10 +53,11 @@ def screen_texts_and_codes(screened: DataFrame, table: Table, warehouse: Warehou
     return _without_taken_codes(measured, "reason", table, scratch, *stored)
 
 
-def screen_records(warehouse: Warehouse, table: Table, scratch: Scratch) -> DataFrame:
+def screen_records(warehouse: Warehouse, table: Table, scratch: Scratch, *, few_copies: bool = False) -> DataFrame:
     """Each distinct record of a table with its first ``flaw`` under all of the table's rules, or null.
 
-    Its foreign keys may be null, unless all of its columns are required.
+    Its foreign keys may be null, unless all of its columns are required. A caller that drops copies within a shuffle
+    it needs anyway can have a ``few_copies`` left in.
     """
     keys = foreign_keys(table)
     reasons = {
@@ -65,9 +66,13 @@ def screen_records(warehouse: Warehouse, table: Table, scratch: Scratch) -> Data
         **{f"failed_check:{column}": test for column, test in failed_checks(table).items()},
         **{f"missing_parent:{key}": f"{key}_orphan" for key in keys},
     }
-    flagged = flag_orphans(warehouse.with_few_copies(table), keys, warehouse, scratch, table.id_column)
+    rows = warehouse.with_few_copies(table)
+    if rows is not warehouse.table(table):
+        # A flood of copies was dropped in a shuffle, which every pass over the rows would repeat.
+        rows = scratch.keep(rows)
+    flagged = flag_orphans(rows, keys, warehouse, scratch, table.id_column)
     screened = flagged.select(*table.columns, first_match(reasons).alias("flaw"))
-    once = screened.distinct() if warehouse.may_repeat(table) else screened
+    once = screened.distinct() if warehouse.may_repeat(table) and not few_copies else screened
     return _without_taken_codes(once, "flaw", table, scratch)
 
 
